@@ -1,0 +1,34 @@
+"""Runs of identical lines.
+
+Every repeated export of an item row repeats the basket line that it prices, and nothing limits how
+often that happens. From pricing onwards, a row therefore stands for `copies` identical lines in
+succession and carries the number of the first. Windows and sums work on these runs, so an item row
+exported a billion times costs an order's task one row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LINES_PER_SLICE = 10_000
+
+
+def over_copies(column: str) -> Column:
+    """What a run contributes to a sum of the column."""
+    return F.col(column) * F.col("copies")
+
+
+def expand_runs(runs: DataFrame, *counters: str, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
+    """One row per line, with the counters rising by one along each run.
+
+    Long runs are cut into slices and spread over the cluster before they are written out.
+    """
+    start, last = F.col("slice_start"), F.col("copies") - 1
+    return (
+        runs.withColumn("slice_start", F.explode(F.sequence(F.lit(0), last, F.lit(lines_per_slice))))
+        .repartition("primary_key_alt", "slice_start")
+        .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + (lines_per_slice - 1), last))))
+        .withColumns({name: F.col(name) + F.col("copy_no") for name in counters})
+        .drop("slice_start", "copy_no", "copies")
+    )

@@ -1,0 +1,65 @@
+"""Folding size lines into the product before them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyfork.rules import DEFAULT_RULES, Rules
+
+_FOLDED_AMOUNTS = ("item_price", "total_item_cost")
+
+
+def fold_sizes(balanced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Turn 'Taco', 'Large' into 'Taco [Large]' at the price of both.
+
+    Sizes are folded one after the other, and each size's bare lines go when its turn ends. A size
+    line therefore survives only if it takes up a size itself by then, so only if the next line is
+    the same size or an earlier one. That lets a single pass do the work of all turns.
+    """
+    name, next_name = F.col("product_name"), F.col("next_product_name")
+    takes_size = next_name.isin(*rules.sizes)
+    own_turn, next_turn = _turn(name, rules), _turn(next_name, rules)
+    folded = {
+        "product_name": F.concat(name, F.lit(" ["), next_name, F.lit("]")),
+        **{amount: F.col(amount) + F.col(f"next_{amount}") for amount in _FOLDED_AMOUNTS},
+    }
+    return (
+        with_next_line(balanced, *folded)
+        .where(own_turn.isNull() | (next_turn <= own_turn))
+        .withColumns({column: F.when(takes_size, value).otherwise(F.col(column)) for column, value in folded.items()})
+        .drop(*(f"next_{column}" for column in folded))
+    )
+
+
+def with_next_line(runs: DataFrame, *columns: str) -> DataFrame:
+    """Add next_<column> from the following line of the same alternate key; null after the last.
+
+    Only a run's last line is followed by something new, so a longer run is split into that line
+    and the rest, whose next line is a copy of themselves.
+    """
+    in_order = Window.partitionBy("primary_key_alt").orderBy("line_no")
+    copies, line_no, ends_run = F.col("copies"), F.col("line_no"), F.col("ends_run")
+    parts = F.when(copies > 1, F.lit([False, True])).otherwise(F.lit([True]))
+    return (
+        runs.withColumns({f"next_{name}": F.lead(name).over(in_order) for name in columns})
+        .withColumn("ends_run", F.explode(parts))
+        .withColumns(
+            {
+                "line_no": F.when(ends_run, line_no + copies - 1).otherwise(line_no),
+                "copies": F.when(ends_run, 1).otherwise(copies - 1),
+                **{f"next_{name}": F.when(ends_run, F.col(f"next_{name}")).otherwise(F.col(name)) for name in columns},
+            }
+        )
+        .drop("ends_run")
+    )
+
+
+def drop_free_modifiers(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Remove modifiers that cost nothing, such as 'no onions'."""
+    return lines.where(~(F.col("product_plu").startswith(rules.modifier_prefix) & F.col("item_price").eqNullSafe(0)))
+
+
+def _turn(name: Column, rules: Rules) -> Column:
+    """The place of a size in the folding order; null for any other name."""
+    return F.nullifzero(F.array_position(F.lit(list(rules.sizes)), name))
