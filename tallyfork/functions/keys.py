@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyfork.functions.times import time_of_day
 from tallyfork.rules import Rules
 
 # How the parts of a key are joined, and what stands in a key for a missing time or amount.
@@ -39,10 +38,10 @@ def primary_key(order: Column, location: Column, placed_date: Column) -> Column:
 
 def alternate_key(order: Column, local_pickup: Column, subtotal: Column) -> Column:
     """'#id - pickup date - pickup time - subtotal'; null only without an id."""
+    date_and_time = F.replace(local_pickup.cast("string"), F.lit(" "), F.lit(SEPARATOR))
     return _key(
         order,
-        _or_placeholder(local_pickup.cast("date").cast("string"), NO_TIME),
-        _or_placeholder(time_of_day(local_pickup), NO_TIME),
+        _or_placeholder(date_and_time, NO_TIME + SEPARATOR + NO_TIME),
         _or_placeholder(_amount_text(subtotal), NO_AMOUNT),
     )
 
@@ -52,6 +51,11 @@ def has_pickup_time(alternate: Column) -> Column:
     return ~alternate.contains(SEPARATOR + NO_TIME + SEPARATOR)
 
 
+def pickup_date(alternate: Column) -> Column:
+    """The local pickup date inside an alternate key; null if it has none."""
+    return F.split_part(alternate, F.lit(SEPARATOR), F.lit(-3)).try_cast("date")
+
+
 def product_ref(code: Column, name: Column, rules: Rules) -> Column:
     """What identifies a product within an order: its code, or its name where it has no code."""
     return F.when(code == rules.missing_code, name).otherwise(code)
@@ -73,4 +77,5 @@ def _or_placeholder(text: Column, placeholder: str) -> Column:
 
 def _amount_text(amount: Column) -> Column:
     """Two decimals less one trailing zero: 12.0, 24.5, 12.34."""
-    return F.regexp_replace(amount.cast("string"), "0$", "")
+    text = amount.cast("string")
+    return F.left(text, F.length(text) - text.endswith("0").cast("int"))

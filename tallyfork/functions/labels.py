@@ -29,7 +29,7 @@ def brand_label(evidence: Column, rules: Rules) -> Column:
 
 def status_label(raw_status: Column, rules: Rules) -> Column:
     """AUTO_FINALIZED as 'Auto Finalized'. The usual codes are looked up, which is much cheaper."""
-    usual = ",".join(f"{status.upper().replace(' ', '_')}:{status.title()}" for status in rules.status_priority)
+    usual = ",".join(f"{status_code_of(status)}:{status.title()}" for status in rules.status_priority)
     looked_up = F.try_element_at(F.str_to_map(F.lit(usual)), raw_status)
     return F.coalesce(looked_up, title_case(F.translate(raw_status, "_", " ")))
 
@@ -39,6 +39,16 @@ def status_code(raw_status: Column) -> Column:
     return F.replace(F.upper(raw_status), F.lit(" "), F.lit("_"))
 
 
+def status_code_of(label: str) -> str:
+    """The code under which the platform exports a status that the rules name."""
+    return label.upper().replace(" ", "_")
+
+
+def is_lost_status(raw_status: Column, rules: Rules) -> Column:
+    """Whether a status, listed or not, speaks of a cancellation or a failure; null for null."""
+    return mentions(raw_status, *rules.lost_keywords)
+
+
 def status_rank(status: Column, rules: Rules) -> Column:
     """1 for the best status. Null and unlisted statuses share the last rank."""
     position = F.array_position(F.lit(list(rules.status_priority)), status)

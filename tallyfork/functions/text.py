@@ -24,6 +24,7 @@ _WHITE_SPACE_CODES = (
     0x3000,
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+BEYOND_LATIN_1 = r"[^\x00-\xFF]"
 
 
 def strip(text: Column) -> Column:
@@ -69,7 +70,7 @@ def repair_encoding(text: Column) -> Column:
     Accents that were right to begin with don't decode either ('Käse' gives 'Kse'). The catalog is
     keyed by names in that form, so the loss is part of the convention.
     """
-    latin1_bytes = F.encode(F.regexp_replace(text, r"[^\x00-\xFF]", ""), "ISO-8859-1")
+    latin1_bytes = F.encode(F.regexp_replace(text, BEYOND_LATIN_1, ""), "ISO-8859-1")
     return F.replace(F.make_valid_utf8(latin1_bytes.cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
 
 

@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+_SECONDS_BEFORE_1970 = (date(1970, 1, 1) - date.min).days * SECONDS_PER_DAY
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def zoneless(moment: datetime) -> Column:
+    """A literal for a UTC time. A plain literal would be read in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def epoch_seconds(moment: Column) -> Column:
+    """Whole seconds since the start of 1970. Counting from year 1 makes the cast round down."""
+    return (moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint") - _SECONDS_BEFORE_1970
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The zone-less timestamp that many seconds after the start of 1970."""
+    return F.expr(_EPOCH) + seconds.cast("interval second")
+
 
-def local_time(utc: Column | str, zone: str) -> Column:
-    """The wall-clock time in a zone, with daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def instant(utc: Column) -> Column:
+    """The same moment as a timestamp with a zone, which is what a watermark needs."""
+    return F.timestamp_seconds((utc - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
-def local_date(utc: Column | str, zone: str) -> Column:
+def local_time(utc: Column, zone: str) -> Column:
+    """The wall-clock time in a zone, with daylight saving and without fractions of a second."""
+    return from_epoch_seconds(_local_seconds(utc, zone))
+
+
+def local_date(utc: Column, zone: str) -> Column:
     """The calendar date in a zone."""
-    return local_time(utc, zone).cast("date")
+    return F.date_from_unix_date(F.floor(_local_seconds(utc, zone) / SECONDS_PER_DAY).cast("int"))
 
 
 def month_of(day: Column | str) -> Column:
@@ -21,9 +48,14 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def time_of_day(moment: Column) -> Column:
-    """HH:mm:ss, with fractions dropped. date_format would take a detour through the session's zone."""
-    return F.substring(F.substring_index(moment.cast("string"), " ", -1), 1, 8)
+def order_month() -> Column:
+    """The column order_month of anything that has an order_placed_date."""
+    return month_of("order_placed_date").alias("order_month")
+
+
+def time_of_day(local: Column) -> Column:
+    """A local time as HH:mm:ss. date_format would take a detour through the session's zone."""
+    return F.substring_index(local.cast("string"), " ", -1)
 
 
 def hours(count: int) -> Column:
@@ -31,21 +63,11 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down, also below zero."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, rounded down."""
     return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
 
 
-def epoch_seconds(utc: Column) -> Column:
-    """Whole seconds since the start of 1970, rounded down."""
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), utc)
-
-
-def start_of_hour(moment: Column) -> Column:
-    """The timestamp cut to the full hour."""
-    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+def _local_seconds(utc: Column, zone: str) -> Column:
+    """from_utc_timestamp looks the zone up once, whereas convert_timezone parses its name for every row."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(utc)), zone))

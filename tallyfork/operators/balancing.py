@@ -2,52 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.operators.pricing import line_order
 from tallyfork.operators.runs import over_copies
+from tallyfork.operators.sequencing import CHRONOLOGICAL
 from tallyfork.rules import DEFAULT_RULES, Rules
 
-# A balancing line is booked to the first of the orders that share an alternate key.
-_FROM_FIRST_LINE = ("primary_key", "order_placed_date", "order_placed_time")
-
 
-def add_balancing_lines(numbered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def add_balancing_lines(sequenced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """End every alternate key whose lines miss its subtotal with a line for the difference.
 
-    The key's last run knows the running total, so it emits the extra line in the same pass that
-    numbered it. An unknown subtotal gives a balancing line of unknown amount. line_no is the order
-    of the result, in which the balancing line is last however long the basket.
+    The key's last run knows the running total, so it emits the extra line itself, booked to the
+    first of the orders that share the key. An unknown subtotal gives a line of unknown amount.
+    line_no is the order of the result, in which the balancing line is last however long the basket.
     """
-    so_far = line_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totalled = numbered.withColumns(
-        {
-            "residual": F.col("gross_aov") - F.bround(F.sum(over_copies("total_item_cost")).over(so_far), 2),
-            "is_last": F.lead("copies").over(line_order()).isNull(),
-            **{f"first_{name}": F.first(name).over(so_far) for name in _FROM_FIRST_LINE},
-            "line_no": F.col("item_index"),
-        }
-    )
-    is_unbalanced = F.col("is_last") & ~F.col("residual").eqNullSafe(0)
-    emitted = F.when(is_unbalanced, F.lit([False, True])).otherwise(F.lit([False]))
-    balancing_line = {
-        **{name: F.col(f"first_{name}") for name in _FROM_FIRST_LINE},
-        "line_no": F.col("line_no") + F.col("copies"),
-        "item_index": F.lit(rules.balancing_index),
-        "product_plu": F.lit(rules.balancing_code),
-        "product_name": F.lit(rules.balancing_name),
-        "item_price": F.col("residual"),
-        "item_quantity": F.lit(1),
-        "total_item_cost": F.col("residual").cast("decimal(36,5)"),
-        "copies": F.lit(1),
-    }
-    is_balancing = F.col("is_balancing")
-    return totalled.withColumn("is_balancing", F.explode(emitted)).select(
-        "primary_key_alt",
-        "gross_aov",
-        is_balancing,
-        *(F.when(is_balancing, value).otherwise(F.col(name)).alias(name) for name, value in balancing_line.items()),
+    emitted = F.expr("explode(IF(is_last AND NOT residual <=> 0, array(false, true), array(false)))")
+    return (
+        sequenced.withColumn("residual", F.expr("IF(is_last, gross_aov - bround(running_total, 2), NULL)"))
+        .withColumn("is_balancing", emitted)
+        .withColumns(_line_or_balancing_line(rules))
     )
 
 
@@ -55,7 +31,29 @@ def residuals(priced: DataFrame) -> DataFrame:
     """One row per alternate key that needs a balancing line, with the amount that is unexplained."""
     return (
         priced.groupBy("primary_key_alt", "gross_aov")
-        .agg(F.bround(F.sum(over_copies("total_item_cost")), 2).alias("total_item_cost"))
-        .where(~F.col("gross_aov").eqNullSafe(F.col("total_item_cost")))
-        .withColumn("price_difference", F.col("gross_aov") - F.col("total_item_cost"))
+        .agg(
+            F.min_by("primary_key", F.struct(*CHRONOLOGICAL)).alias("primary_key"),
+            F.bround(F.sum(over_copies("total_item_cost")), 2).alias("total_item_cost"),
+        )
+        .where("NOT gross_aov <=> total_item_cost")
+        .withColumn("price_difference", F.expr("gross_aov - total_item_cost"))
     )
+
+
+@cache
+def _line_or_balancing_line(rules: Rules) -> dict[str, Column]:
+    is_balancing, residual = F.col("is_balancing"), F.col("residual").cast("decimal(30,2)")
+    balancing_line = {
+        **{name: F.col(f"first_{name}") for name in CHRONOLOGICAL},
+        "item_index": F.lit(rules.balancing_index),
+        "product_plu": F.lit(rules.balancing_code),
+        "product_name": F.lit(rules.balancing_name),
+        "item_price": residual,
+        "item_quantity": F.lit(1),
+        "total_item_cost": residual,
+        "copies": F.lit(1),
+    }
+    return {
+        "line_no": F.expr("item_index + IF(is_balancing, copies, 0)"),
+        **{name: F.when(is_balancing, value).otherwise(F.col(name)) for name, value in balancing_line.items()},
+    }

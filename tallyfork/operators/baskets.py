@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +28,11 @@ def unpack_baskets(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
     Codes and names are paired by position, up to the shorter list. The quantity is the code's.
     """
-    pairs = F.arrays_zip(
-        F.split("product_plu", LINE_SEPARATOR).alias("code"), F.split("product_name", LINE_SEPARATOR).alias("name")
-    )
-    code, name = F.col("piece.code"), F.col("piece.name")
     lines = (
         orders.where(has_basket())
-        .select("*", F.posexplode(pairs).alias("offset", "piece"))
-        .where(code.isNotNull() & name.isNotNull())
-        .withColumns(
-            {
-                "line_pos": F.col("offset") + 1,
-                "product_plu": strip(labels.valid_code(F.substring_index(code, QUANTITY_SEPARATOR, 1), rules)),
-                "product_name": strip(labels.standard_terms(after_first(name, " "), rules)),
-                "quantity": after_first(code, QUANTITY_SEPARATOR).try_cast(QUANTITY),
-            }
-        )
+        .select("*", _pieces())
+        .where("piece.code IS NOT NULL AND piece.name IS NOT NULL")
+        .withColumns(_line_values(rules))
         .drop("offset", "piece")
     )
     return add_item_keys(lines, rules)
@@ -49,4 +40,21 @@ def unpack_baskets(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def in_reporting_period(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Orders or lines placed on or after the first reported day."""
-    return rows.where(F.col("order_placed_date") >= F.lit(rules.reporting_start.isoformat()).cast("date"))
+    return rows.where(f"order_placed_date >= DATE '{rules.reporting_start.isoformat()}'")
+
+
+@cache
+def _pieces() -> Column:
+    codes, names = F.split("product_plu", LINE_SEPARATOR), F.split("product_name", LINE_SEPARATOR)
+    return F.posexplode(F.arrays_zip(codes.alias("code"), names.alias("name"))).alias("offset", "piece")
+
+
+@cache
+def _line_values(rules: Rules) -> dict[str, Column]:
+    code, name = F.col("piece.code"), F.col("piece.name")
+    return {
+        "line_pos": F.col("offset") + 1,
+        "product_plu": strip(labels.valid_code(F.substring_index(code, QUANTITY_SEPARATOR, 1), rules)),
+        "product_name": strip(labels.standard_terms(after_first(name, " "), rules)),
+        "quantity": after_first(code, QUANTITY_SEPARATOR).try_cast(QUANTITY),
+    }

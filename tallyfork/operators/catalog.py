@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfork.functions.ordering import fields_of, nulls_last
-from tallyfork.operators.joins import broadcast_if_small, join_null_safe
+from tallyfork.operators.joins import join_null_safe
+from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY
 
 

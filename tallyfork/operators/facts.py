@@ -6,14 +6,19 @@ of its primary key alone, but lines that are partitioned by the alternate key do
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.functions.money import combined_tips, total
 from tallyfork.operators.runs import over_copies
 from tallyfork.rules import DEFAULT_RULES, Rules
+from tallyfork.schemas import CLEAN_ORDERS
 
 ORDER_KEYS = ("primary_key_alt", "primary_key")
+HEADER_COLUMNS = tuple(name for name in CLEAN_ORDERS if name not in ("product_plu", "product_name"))
 _PRODUCT_COLUMNS = ("product_plu", "product_name", "price", "rev_share", "dish_type", "item_brand")
 _SUMMED_COLUMNS = ("item_price", "item_quantity", "total_item_cost")
 
@@ -45,13 +50,18 @@ def sum_orders(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def with_order_header(rows: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the clean order's own columns and its tips, which the lines didn't have to carry."""
-    header = orders.drop("product_plu", "product_name").withColumn("tips", combined_tips(rules.missing_tip_is_zero))
+    header = orders.selectExpr(*HEADER_COLUMNS).withColumn("tips", combined_tips(rules.missing_tip_is_zero))
     return rows.join(header, list(ORDER_KEYS))
 
 
-def classified_revenue(rules: Rules) -> Column:
-    """An order fact row's revenue over all reported classes."""
-    return F.expr(" + ".join(f"CAST(`{column}` AS decimal(30,5))" for column in rules.revenue_columns))
+def exact_amount(column: str) -> Column:
+    """A stored double as the decimal it was computed as, a price times a quantity, so that sums stay exact."""
+    return F.col(column).cast("decimal(30,5)")
+
+
+def classified_revenue(fact_row: str, rules: Rules) -> Column:
+    """The revenue over all reported classes of an order fact row that is held in a struct column."""
+    return reduce(add, (exact_amount(f"{fact_row}.{column}") for column in rules.revenue_columns))
 
 
 def _listed(label: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.functions import keys, labels
@@ -10,25 +12,19 @@ from tallyfork.functions.money import cents_to_units, round_to_cents
 from tallyfork.operators.joins import join_null_safe
 from tallyfork.rules import DEFAULT_RULES, Rules
 
+# Item rows belong to the order snapshot that they were exported with.
+SNAPSHOT_KEY = ("primary_key_alt", "order_status")
+
 
 def prepare_items(standardized: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give standardized item rows a valid code, a price in currency units, a total and an item key."""
-    priced = standardized.withColumns(
-        {
-            "product_plu": labels.valid_code(F.col("product_plu"), rules),
-            "product_name": labels.standard_terms(F.col("product_name"), rules),
-            "item_price": cents_to_units(F.col("item_price")),
-        }
-    ).withColumn("total_item_cost", round_to_cents(F.col("item_price") * F.col("item_quantity")))
-    return add_item_keys(priced, rules)
+    line_total = round_to_cents(F.expr("item_price * item_quantity"))
+    return add_item_keys(standardized.withColumns(_item_values(rules)).withColumn("total_item_cost", line_total), rules)
 
 
 def add_item_keys(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add product_ref and primary_key_item to item rows or basket lines."""
-    product = keys.product_ref(F.col("product_plu"), F.col("product_name"), rules)
-    return rows.withColumns(
-        {"product_ref": product, "primary_key_item": keys.item_key(F.col("primary_key_alt"), product)}
-    )
+    return rows.withColumns(_item_keys(rules))
 
 
 def add_products(item_feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -42,22 +38,41 @@ def add_products(item_feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def join_on_snapshot(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Join item rows to the order snapshot they were exported with: same alternate key and status."""
+    """Join on the alternate key and the status. Two missing statuses are the same status."""
     return join_null_safe(items, orders, ["primary_key_alt"], ["order_status"], how)
 
 
 def align_to_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per item row and booked order that it belongs to, with that order's matched_primary_key."""
-    registry = orders.selectExpr("primary_key_alt", "order_status", "primary_key AS matched_primary_key")
-    return join_on_snapshot(items, registry)
+    return join_on_snapshot(items, orders.selectExpr(*SNAPSHOT_KEY, "primary_key AS matched_primary_key"))
+
+
+def count_matching_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The item rows of booked orders, each once, with the number of its matching_orders."""
+    return join_on_snapshot(items, orders.groupBy(*SNAPSHOT_KEY).agg(F.expr("count(*) AS matching_orders")))
 
 
 def without_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The item rows that belong to no booked order."""
-    return join_on_snapshot(items, orders.select("primary_key_alt", "order_status"), "left_anti")
+    return join_on_snapshot(items, orders.select(*SNAPSHOT_KEY), "left_anti")
 
 
 def drop_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
     """Remove item rows that a rule names by order id, site and time of day, whatever the date."""
     named = item_exclusions.withColumnRenamed("location_name", "location")
     return items.join(named, ["order_id", "location", "order_placed_time"], "left_anti")
+
+
+@cache
+def _item_values(rules: Rules) -> dict[str, Column]:
+    return {
+        "product_plu": labels.valid_code(F.col("product_plu"), rules),
+        "product_name": labels.standard_terms(F.col("product_name"), rules),
+        "item_price": cents_to_units(F.col("item_price")),
+    }
+
+
+@cache
+def _item_keys(rules: Rules) -> dict[str, Column]:
+    product = keys.product_ref(F.col("product_plu"), F.col("product_name"), rules)
+    return {"product_ref": product, "primary_key_item": keys.item_key(F.col("primary_key_alt"), product)}

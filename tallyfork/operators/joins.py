@@ -1,31 +1,12 @@
-"""Helpers for joining against lookups and on keys that may be null."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.sources.folders import file_size
-
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
-
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if the files behind the lookup are within the limit.
-
-    A larger lookup, or one that doesn't come from files, is left to a shuffle join, in which
-    adaptive execution splits the hot keys.
-    """
-    size = 0
-    for uri in lookup.inputFiles():
-        size += file_size(lookup.sparkSession, unquote(uri))
-        if size > limit_bytes:
-            return lookup
-    return F.broadcast(lookup) if size else lookup
-
 
 def join_null_safe(
     left: DataFrame,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import folded_location
-from tallyfork.functions.times import local_date
-from tallyfork.operators.joins import broadcast_if_small
+from tallyfork.functions.times import local_time
+from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
 
 
@@ -17,26 +19,20 @@ def site_directory(aliases: DataFrame, moves: DataFrame) -> DataFrame:
     Of two names for one spelling the least is taken, so that a careless entry never doubles orders.
     A licence has at most one move.
     """
-    names = aliases.groupBy(F.col("location_name").alias("spelling")).agg(F.min("cleaned_name").alias("alias_name"))
+    names = aliases.groupBy(F.expr("location_name AS spelling")).agg(F.expr("min(cleaned_name) AS alias_name"))
     moved = moves.selectExpr("from_name AS alias_name", "to_name AS moved_to", "through_date AS moved_through")
     return broadcast_if_small(names.join(moved, "alias_name", "left"))
 
 
 def locate(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add order_placed_date, alias_name and location to feed rows; unknown spellings give null.
+    """Add local_placed, order_placed_date, alias_name and location. An unknown spelling gives null.
 
     A licence that was reused served another site through a date, and orders up to then go there.
     """
-    was_elsewhere = F.col("order_placed_date") <= F.col("moved_through")
     return (
-        feed.withColumns(
-            {
-                "spelling": folded_location(F.col("location_name"), rules),
-                "order_placed_date": local_date("created_time_utc", rules.time_zone),
-            }
-        )
+        feed.withColumns(_spelling_and_date(rules))
         .join(sites, "spelling", "left")
-        .withColumn("location", F.when(was_elsewhere, F.col("moved_to")).otherwise(F.col("alias_name")))
+        .withColumn("location", F.expr("IF(order_placed_date <= moved_through, moved_to, alias_name)"))
         .drop("spelling", "moved_to", "moved_through")
     )
 
@@ -54,3 +50,13 @@ def validate_aliases(aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         )
         .withColumn("is_unreachable", folded_location(spelling, rules) != spelling)
     )
+
+
+@cache
+def _spelling_and_date(rules: Rules) -> dict[str, Column]:
+    local_placed = local_time(F.col("created_time_utc"), rules.time_zone)
+    return {
+        "spelling": folded_location(F.col("location_name"), rules),
+        "local_placed": local_placed,
+        "order_placed_date": local_placed.cast("date"),
+    }

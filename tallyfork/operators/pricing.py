@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfork.functions.money import or_zero
-from tallyfork.operators.items import join_on_snapshot
+from tallyfork.operators.items import SNAPSHOT_KEY, count_matching_orders
 from tallyfork.operators.joins import join_null_safe
 
-PRICE_COLUMNS = ("primary_key_alt", "order_status", "product_ref", "item_price", "item_quantity")
+PRICE_COLUMNS = (*SNAPSHOT_KEY, "product_ref", "item_price", "item_quantity")
 
 
-def count_prices(items: DataFrame) -> DataFrame:
+def count_prices(items: DataFrame, *also: str) -> DataFrame:
     """Collapse prepared item rows to what pricing needs, with the number of `copies` of each."""
-    return items.where(F.col("order_id").isNotNull()).groupBy(*PRICE_COLUMNS).agg(F.count("*").alias("copies"))
+    return items.where("order_id IS NOT NULL").groupBy(*PRICE_COLUMNS, *also).agg(F.expr("count(*) AS copies"))
 
 
 def prices_of_orders(prices: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the prices of booked snapshots. A price counts once for each order that it belongs to."""
-    registry = orders.groupBy("primary_key_alt", "order_status").agg(F.count("*").alias("orders"))
-    return join_on_snapshot(prices, registry).withColumn("copies", F.col("copies") * F.col("orders")).drop("orders")
+    matched = count_matching_orders(prices, orders)
+    return matched.withColumn("copies", F.expr("copies * matching_orders")).drop("matching_orders", "order_status")
 
 
 def price_by_key(lines: DataFrame, order_prices: DataFrame) -> DataFrame:
@@ -29,50 +30,47 @@ def price_by_key(lines: DataFrame, order_prices: DataFrame) -> DataFrame:
     This is the books' convention: m lines and n item rows give m times n lines, and the balancing
     line takes the surplus money out again.
     """
-    matched = lines.join(order_prices.drop("order_status"), ["primary_key_alt", "product_ref"], "left")
-    return _with_totals(matched.withColumn("copies", F.coalesce("copies", F.lit(1))))
+    return _with_totals(lines.join(order_prices, ["primary_key_alt", "product_ref"], "left"))
 
 
 def price_by_occurrence(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Give an order's k-th line of a product its k-th cheapest item row, so lines never multiply."""
-    same_product = Window.partitionBy("primary_key_alt", "primary_key", "product_ref").orderBy("line_pos")
+    same_product = Window.partitionBy("primary_key_alt", "product_ref", "primary_key").orderBy("line_pos")
     cheapest_first = (
         Window.partitionBy("primary_key_alt", "product_ref", "order_status")
         .orderBy(F.asc_nulls_last("item_price"), F.asc_nulls_last("item_quantity"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    occurrence, rows_through = F.col("occurrence"), F.col("rows_through")
     matched = join_null_safe(
         lines.withColumn("occurrence", F.row_number().over(same_product)),
         prices.withColumn("rows_through", F.sum("copies").over(cheapest_first)),
         ["primary_key_alt", "product_ref"],
         ["order_status"],
         "left",
-        where=occurrence.between(rows_through - F.col("copies") + 1, rows_through),
+        where=F.expr("occurrence > rows_through - copies AND occurrence <= rows_through"),
     )
-    single = matched.withColumns({"is_matched": rows_through.isNotNull(), "copies": F.lit(1).cast("bigint")})
+    single = matched.withColumns({"is_matched": F.expr("rows_through IS NOT NULL"), "copies": F.lit(1)})
     return _with_totals(single.drop("occurrence", "rows_through"))
 
 
-def line_order() -> WindowSpec:
-    """The priced lines of one alternate key, in the order in which they are numbered."""
-    return Window.partitionBy("primary_key_alt").orderBy(
-        "order_placed_date", "order_placed_time", "primary_key", "line_pos", "item_price", "item_quantity", "copies"
+def usual_prices(charged: DataFrame, keys: Sequence[str], times: Column) -> DataFrame:
+    """The item_price charged most often for each combination of non-null keys; of two, the lower."""
+    return (
+        charged.groupBy(*keys, "item_price")
+        .agg(F.sum(times).alias("times"))
+        .dropna()
+        .groupBy(*keys)
+        .agg(F.expr("min_by(item_price, struct(-times, item_price)) AS item_price"))
     )
 
 
-def number_lines(priced: DataFrame) -> DataFrame:
-    """Add item_index, which counts the lines of each alternate key from 1."""
-    lines_so_far = F.sum("copies").over(line_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return priced.withColumn("item_index", lines_so_far - F.col("copies") + 1)
-
-
 def _with_totals(matched: DataFrame) -> DataFrame:
     """The total uses the basket's quantity, while item_quantity reports the item feed's."""
     return matched.withColumns(
         {
-            "total_item_cost": or_zero(F.col("item_price") * F.col("quantity")),
-            "item_price": or_zero("item_price"),
-            "item_quantity": or_zero("item_quantity"),
+            "total_item_cost": F.expr("coalesce(item_price * quantity, 0)"),
+            "item_price": F.expr("coalesce(item_price, 0)"),
+            "item_quantity": F.expr("coalesce(item_quantity, 0)"),
+            "copies": F.expr("coalesce(copies, 1L)"),
         }
     )

@@ -1,0 +1,37 @@
+"""Running totals over orderings that are too long for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_totals(
+    rows: DataFrame,
+    slice_by: Sequence[str],
+    order_by: Sequence[str | Column],
+    group_by: Sequence[str] = (),
+    **amounts: Column,
+) -> DataFrame:
+    """Add, for each named amount, its sum from the start of the row's group through the row.
+
+    Rows are ordered by `slice_by` and then `order_by`; group and slice columns must not be null. A
+    task sorts one slice at a time, and only the slices' subtotals meet in one place, where they
+    become the amounts carried into each slice.
+    """
+    slices = [*group_by, *slice_by]
+    earlier_slices = Window.partitionBy(*group_by).orderBy(*slice_by).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*slices)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*slices, *(F.sum(name).over(earlier_slices).alias(f"carried_{name}") for name in amounts))
+    )
+    so_far = Window.partitionBy(*slices).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(carried, slices)
+        .withColumns({name: F.expr(f"{name} + coalesce(carried_{name}, 0)") for name in amounts})
+        .drop(*(f"carried_{name}" for name in amounts))
+    )

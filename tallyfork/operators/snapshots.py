@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyfork.functions.labels import booked_status, status_rank
 from tallyfork.functions.ordering import fields_of, nulls_last
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.schemas import CLEAN_ORDERS
+from tallyfork.schemas import CLEAN_ORDERS, UNMAPPED_ORDERS
 
-_FIRST_TIE_BREAKERS = ("order_placed_time", "primary_key_alt")
-# Snapshots of equal status are compared on all their values, so that row order never decides.
-TIE_BREAKERS = (*_FIRST_TIE_BREAKERS, *sorted(CLEAN_ORDERS.keys() - {"primary_key", *_FIRST_TIE_BREAKERS}))
+_RANKED_BY = ("status_rank", "order_placed_time", "primary_key_alt", "order_status")
+_PARTS_OF_KEYS = ("primary_key", "order_id", "location", "order_placed_date", "gross_aov")
+# Snapshots that rank equal are compared on all values that can still differ, so row order never decides.
+_TIE_BREAKERS = sorted(CLEAN_ORDERS.keys() - {*_RANKED_BY, *_PARTS_OF_KEYS})
 
 REGISTRY_COLUMNS = ("primary_key", "primary_key_alt", "location", "brand", "order_status", "gross_aov")
 
@@ -33,36 +35,28 @@ def best_snapshots(
     spares most reports the basket text. `measures` are further aggregates over an order's snapshots.
     """
     wanted = [name for name in columns if name != "primary_key"]
-    compared = TIE_BREAKERS[: max(map(TIE_BREAKERS.index, wanted), default=0) + 1]
+    last_wanted = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in wanted), default=0)
+    compared = dict.fromkeys([*_RANKED_BY, *_TIE_BREAKERS[:last_wanted], *wanted])
     measures = measures or {}
     return (
         rank_snapshots(snapshots, rules)
         .groupBy("primary_key")
         .agg(
-            F.min(nulls_last(["status_rank", *compared])).alias("best"),
+            F.min(nulls_last(compared)).alias("best"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
-        .select("primary_key", *fields_of("best", wanted), *measures)
+        .selectExpr("primary_key", *fields_of("best", wanted), *measures)
     )
 
 
 def rank_snapshots(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The snapshots that have a key, with the status they would be booked under and its status_rank."""
-    status = F.col("order_status")
-    return snapshots.where(has_order_key()).withColumns(
-        {"order_status": booked_status(status, rules), "status_rank": status_rank(status, rules)}
-    )
-
-
-def has_order_key() -> Column:
-    """Whether primary_key is set. Testing its parts saves building the key a second time."""
-    return F.col("order_id").isNotNull() & F.col("location").isNotNull()
+    return snapshots.where("order_id IS NOT NULL AND location IS NOT NULL").withColumns(_ranking(rules))
 
 
-def at_unmapped_locations(snapshots: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def at_unmapped_locations(snapshots: DataFrame) -> DataFrame:
     """The snapshots that wait for an alias, with the spelling that has to be added."""
-    waiting = snapshots.where(F.col("order_id").isNotNull() & F.col("location").isNull())
-    return waiting.select("location_name", *CLEAN_ORDERS, *also).drop("primary_key", "location", "loc_with_brand")
+    return snapshots.where("order_id IS NOT NULL AND location IS NULL").selectExpr(*UNMAPPED_ORDERS)
 
 
 def completed_sales(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -74,4 +68,16 @@ def completed_sales(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def without_tests(orders: DataFrame) -> DataFrame:
     """Rows of orders that aren't known to be tests."""
-    return orders.where(~F.col("is_test_order").eqNullSafe(True))
+    return orders.where("is_test_order IS NOT TRUE")
+
+
+@cache
+def _ranking(rules: Rules) -> dict[str, Column]:
+    status = F.col("order_status")
+    return {
+        "order_status": booked_status(status, rules),
+        "status_rank": status_rank(status, rules),
+        # Once Spark knows that the key is never null, later joins add no filters of their own
+        # to the scan, and all users of the booked orders share one scan and one shuffle.
+        "primary_key": F.coalesce("primary_key", F.lit("")),
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,62 +23,91 @@ BOOK_NAMES = {
     "sub_total": "gross_aov",
     "item_quantities": "item_quantity",
 }
+_BOOKED_COLUMNS = (
+    "order_id",
+    "created_time_utc",
+    "pickup_time_utc",
+    "location_name",
+    "channel",
+    "order_status",
+    "brands",
+    "product_plus",
+    "product_names",
+    "item_price",
+    "driver_tip",
+    "is_test_order",
+    *BOOK_NAMES,
+)
+
+
+def booked_columns(feed: DataFrame, *also: str) -> DataFrame:
+    """Only the columns that the books are kept from. Spark can't prune a stream's once it is cut into batches."""
+    return feed.selectExpr(*(name for name in feed.columns if name in (*_BOOKED_COLUMNS, *also)))
 
 
 def add_order_keys(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the site, the local date and time and both order keys. The id as exported is raw_order_id."""
-    order_id = F.col("order_id")
-    return (
-        locate(feed, sites, rules)
-        .withColumns(
-            {
-                "raw_order_id": order_id,
-                "order_id": keys.order_id(order_id),
-                "order_placed_time": time_of_day(local_time("created_time_utc", rules.time_zone)),
-                "local_pickup": local_time("pickup_time_utc", rules.time_zone),
-            }
-        )
-        .withColumns(
-            {
-                "primary_key": keys.primary_key(order_id, F.col("location"), F.col("order_placed_date")),
-                "primary_key_alt": keys.alternate_key(order_id, F.col("local_pickup"), F.col("sub_total")),
-            }
-        )
-    )
+    return locate(feed, sites, rules).withColumns(_key_parts(rules)).withColumns(_order_keys())
 
 
 def standardize(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every feed row its keys and standard labels. No row is dropped and other columns stay."""
-    brand_evidence = F.coalesce(labels.first_brand(F.col("brands")), F.col("alias_name"))
     return (
         add_order_keys(feed, sites, rules)
-        .withColumns(
-            {
-                "brand": labels.brand_label(brand_evidence, rules),
-                "channel": rewrite(F.col("channel"), rules.channel_renames),
-                "order_status": labels.status_label(F.col("order_status"), rules),
-                "product_plu": labels.product_codes(F.col("product_plus")),
-                "product_name": labels.product_names(F.col("product_names"), rules),
-            }
-        )
-        .withColumn("loc_with_brand", F.concat("location", F.lit(" - "), F.substring_index("brand", " ", 1)))
+        .withColumns(_standard_labels(rules))
+        .withColumn("loc_with_brand", F.expr("concat(location, ' - ', brand)"))
         .withColumnsRenamed(BOOK_NAMES)
     )
 
 
 def is_marked_duplicate(rules: Rules) -> Column:
-    """Whether the platform itself marked a standardized row as a duplicate; false for no status."""
-    return F.col("order_status").eqNullSafe(rules.duplicate_status)
+    """Whether the platform itself marked a row, raw or standardized, as a duplicate; false for no status."""
+    return F.expr("lower(replace(order_status, '_', ' '))").eqNullSafe(rules.duplicate_status.lower())
+
+
+def flag_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Add is_excluded: whether the row's primary_key is on the exclusion list.
+
+    The list grows with the orders, so it gets no broadcast hint; Spark decides by its size.
+    """
+    listed = exclusions.select("primary_key").distinct().withColumn("is_excluded", F.lit(True))
+    return rows.join(listed, "primary_key", "left").withColumn("is_excluded", F.expr("is_excluded IS NOT NULL"))
 
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Remove the orders on the exclusion list. Rows without a key stay.
 
-    The list grows with the orders, so it gets no broadcast hint; Spark decides by its size.
+    Spark would move an anti join ahead of an aggregate, and shuffle every copy of a hot order for it.
     """
-    return rows.join(exclusions.select("primary_key"), "primary_key", "left_anti")
+    return flag_excluded(rows, exclusions).where("NOT is_excluded").drop("is_excluded")
+
+
+@cache
+def _key_parts(rules: Rules) -> dict[str, Column]:
+    return {
+        "raw_order_id": F.col("order_id"),
+        "order_id": keys.order_id(F.col("order_id")),
+        "order_placed_time": time_of_day(F.col("local_placed")),
+        "local_pickup": local_time(F.col("pickup_time_utc"), rules.time_zone),
+    }
 
 
-def drop_known_bad(rows: DataFrame, exclusions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Remove standardized rows that are marked as duplicates or are on the exclusion list."""
-    return drop_excluded(rows.where(~is_marked_duplicate(rules)), exclusions)
+@cache
+def _order_keys() -> dict[str, Column]:
+    order_id = F.col("order_id")
+    return {
+        "primary_key": keys.primary_key(order_id, F.col("location"), F.col("order_placed_date")),
+        "primary_key_alt": keys.alternate_key(order_id, F.col("local_pickup"), F.col("sub_total")),
+    }
+
+
+@cache
+def _standard_labels(rules: Rules) -> dict[str, Column]:
+    brand_evidence = F.coalesce(labels.first_brand(F.col("brands")), F.col("alias_name"))
+    return {
+        "brand": labels.brand_label(brand_evidence, rules),
+        "channel": rewrite(F.col("channel"), rules.channel_renames),
+        "order_status": labels.status_label(F.col("order_status"), rules),
+        "product_plu": labels.product_codes(F.col("product_plus")),
+        "product_name": labels.product_names(F.col("product_names"), rules),
+    }

@@ -6,45 +6,49 @@ from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyfork.operators import balancing, baskets, catalog, facts, items, pricing, sizes
+from tallyfork.operators import audits, balancing, baskets, catalog, facts, items, modifiers, pricing
 from tallyfork.operators.locations import site_directory
-from tallyfork.operators.snapshots import best_snapshots
-from tallyfork.operators.standardize import drop_known_bad, standardize
+from tallyfork.operators.runs import expand_runs
+from tallyfork.operators.sequencing import sequence_lines
+from tallyfork.operators.sizing import spread_if_small
+from tallyfork.operators.snapshots import at_unmapped_locations, best_snapshots
+from tallyfork.operators.standardize import drop_excluded, is_marked_duplicate, standardize
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.session import apply_job_defaults
-from tallyfork.sources.tables import InputTables
+from tallyfork.schemas import CLEAN_ORDERS, Columns, conform
+from tallyfork.sources.tables import open_tables
 
 
-class Books:
-    """Prices, balances and classifies clean orders. Amounts are exact and lines are runs.
+def by_alternate_key(rows: DataFrame) -> DataFrame:
+    """Shuffle once, so that every later join, window and grouping that includes the key runs in place."""
+    return rows.repartition("primary_key_alt")
 
-    Both inputs are shuffled once, by the alternate key, with the baskets still packed. Every later
-    join, window and grouping includes that key and so runs in place.
-    """
 
-    def __init__(self, orders: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-        self.orders = orders.repartition("primary_key_alt")
-        self.prices = prices.repartition("primary_key_alt")
-        self.rules = rules
+def line_table(runs: DataFrame, columns: Columns) -> DataFrame:
+    """A stage of the books as it is stored: one row per line, under its declared schema."""
+    counters = [name for name in ("line_no", "item_index") if name in columns]
+    return expand_runs(conform(runs, {**columns, "copies": "bigint"}), *counters)
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The basket lines of the reporting period."""
-        return baskets.unpack_baskets(baskets.in_reporting_period(self.orders, self.rules), self.rules)
 
-    @cached_property
-    def order_prices(self) -> DataFrame:
-        """The prices that belong to a booked snapshot."""
-        return pricing.prices_of_orders(self.prices, self.orders)
+class Books:
+    """Balances, folds and classifies the priced lines of clean orders. Amounts are exact and lines are runs."""
 
-    @cached_property
-    def priced(self) -> DataFrame:
-        """The lines with their prices, numbered within each alternate key."""
-        if self.rules.price_by_occurrence:
-            return pricing.number_lines(pricing.price_by_occurrence(self.lines, self.prices))
-        return pricing.number_lines(pricing.price_by_key(self.lines, self.order_prices))
+    def __init__(self, orders: DataFrame, priced: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+        self.orders = orders
+        self.priced = priced
+        self.rules = rules
+
+    @classmethod
+    def from_prices(cls, orders: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES) -> Books:
+        """Price the baskets of the reporting period. They travel packed, and no line is ever shuffled."""
+        orders, prices = by_alternate_key(orders), by_alternate_key(prices)
+        lines = baskets.unpack_baskets(baskets.in_reporting_period(orders, rules), rules)
+        if rules.price_by_occurrence:
+            priced = pricing.price_by_occurrence(lines, prices)
+        else:
+            priced = pricing.price_by_key(lines, pricing.prices_of_orders(prices, orders))
+        return cls(orders, sequence_lines(priced), rules)
 
     @cached_property
     def balanced(self) -> DataFrame:
@@ -54,7 +58,7 @@ class Books:
     @cached_property
     def folded(self) -> DataFrame:
         """The balanced lines with sizes folded in and free modifiers gone."""
-        return sizes.drop_free_modifiers(sizes.fold_sizes(self.balanced, self.rules), self.rules)
+        return modifiers.drop_free_modifiers(modifiers.fold_sizes(self.balanced, self.rules), self.rules)
 
     def cataloged(self, item_catalog: DataFrame) -> DataFrame:
         """The folded lines with their catalog attributes."""
@@ -80,8 +84,8 @@ class Ledger:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> Ledger:
-        """Start a job on the Parquet tables of a folder, with the job defaults filled in."""
-        return cls(InputTables(apply_job_defaults(spark), data_dir), rules)
+        """A ledger over the tables of a folder."""
+        return cls(open_tables(spark, data_dir), rules)
 
     def with_tables(self, **tables: DataFrame) -> Ledger:
         """A ledger over other rows, such as newly arrived ones, with the remaining tables unchanged."""
@@ -93,43 +97,75 @@ class Ledger:
         return site_directory(self.tables["location_aliases"], self.tables["location_moves"])
 
     @cached_property
-    def snapshots(self) -> DataFrame:
-        """The standardized order feed, without duplicates and excluded orders."""
+    def prepared_orders(self) -> DataFrame:
+        """The standardized order feed without duplicates. Excluded orders are still in it."""
         return self._standardized("order_feed")
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """The order rows that are neither marked as duplicates nor excluded."""
+        return self.without_excluded(self.prepared_orders)
+
+    @cached_property
+    def unmapped_snapshots(self) -> DataFrame:
+        """The order rows that can't be booked until their site's spelling gets an alias."""
+        return at_unmapped_locations(self.prepared_orders)
+
     @cached_property
     def orders(self) -> DataFrame:
         """The booked snapshot of every order."""
-        return best_snapshots(self.snapshots, self.rules)
+        return self.order_columns(*CLEAN_ORDERS)
+
+    def order_columns(self, *columns: str, **measures: Column) -> DataFrame:
+        """primary_key and some columns of the booked orders; cheaper than selecting them from `orders`.
 
-    def order_columns(self, *columns: str) -> DataFrame:
-        """primary_key and some columns of the booked orders; cheaper than selecting them from `orders`."""
-        return best_snapshots(self.snapshots, self.rules, columns)
+        `measures` are aggregates over all of an order's snapshots.
+        """
+        return self.without_excluded(best_snapshots(self.prepared_orders, self.rules, columns, measures))
+
+    @cached_property
+    def order_keys(self) -> DataFrame:
+        """What item rows are matched on: both keys and the status of each booked order."""
+        return self.order_columns(*items.SNAPSHOT_KEY)
+
+    @cached_property
+    def basket_lines(self) -> DataFrame:
+        """The basket lines of all booked orders, of any date."""
+        return baskets.unpack_baskets(self.orders, self.rules)
+
+    @cached_property
+    def prepared_items(self) -> DataFrame:
+        """The standardized and keyed item feed without duplicates. Excluded orders are still in it.
+
+        Jobs that aggregate it apply `without_excluded` afterwards, to far fewer rows.
+        """
+        rows = items.prepare_items(self._standardized("item_feed"), self.rules)
+        return items.drop_ruled_out(rows, self.tables["item_exclusions"]) if self.rules.apply_item_exclusions else rows
 
     @cached_property
     def item_rows(self) -> DataFrame:
-        """The standardized and keyed item feed, whether or not a row belongs to a booked order."""
-        return items.prepare_items(self._standardized("item_feed"), self.rules)
+        """The item rows that aren't known to be bad, whether or not they belong to a booked order."""
+        return self.without_excluded(self.prepared_items)
 
     @cached_property
     def items(self) -> DataFrame:
         """The item rows of booked orders."""
-        return items.align_to_orders(self.item_rows, self.order_columns("primary_key_alt", "order_status"))
+        return items.align_to_orders(self.item_rows, self.order_keys)
 
     @cached_property
-    def prices(self) -> DataFrame:
-        """The distinct prices of the item feed, counted."""
-        return pricing.count_prices(self.item_rows)
+    def item_totals(self) -> DataFrame:
+        """The sums of the item rows per order and snapshot."""
+        return self.without_excluded(audits.totals_by_snapshot(self.prepared_items))
 
     @cached_property
-    def basket_lines(self) -> DataFrame:
-        """The basket lines of all booked orders, of any date."""
-        return baskets.unpack_baskets(self.orders, self.rules)
+    def prices(self) -> DataFrame:
+        """The prices in the item rows, with copies counted rather than repeated."""
+        return self.without_excluded(pricing.count_prices(self.prepared_items, "primary_key")).drop("primary_key")
 
     @cached_property
     def books(self) -> Books:
         """The stages from pricing to the facts."""
-        return Books(self.orders, self.prices, self.rules)
+        return Books.from_prices(self.orders, self.prices, self.rules)
 
     @cached_property
     def cataloged(self) -> DataFrame:
@@ -146,6 +182,10 @@ class Ledger:
         """The order fact under item_catalog, with exact amounts."""
         return self.books.order_fact(self.tables["item_catalog"])
 
+    def without_excluded(self, rows: DataFrame) -> DataFrame:
+        """The rows whose primary_key isn't in order_exclusions."""
+        return drop_excluded(rows, self.tables["order_exclusions"])
+
     def _standardized(self, feed: str) -> DataFrame:
-        rows = standardize(self.tables[feed], self.sites, self.rules)
-        return drop_known_bad(rows, self.tables["order_exclusions"], self.rules)
+        rows = spread_if_small(self.tables[feed], "created_time_utc").where(~is_marked_duplicate(self.rules))
+        return standardize(rows, self.sites, self.rules)

@@ -41,6 +41,8 @@ class Rules:
     completed_statuses: tuple[str, ...] = ("Delivered", "Auto Finalized")
     cancelled_statuses: tuple[str, ...] = ("Cancel", "Canceled", "Delivery Cancelled")
     failed_statuses: tuple[str, ...] = ("Failed", "Failed Resolved", "Failed Cancel", "Manual Retry")
+    # Jobs that read raw statuses take any with one of these words for a lost order.
+    lost_keywords: tuple[str, ...] = ("cancel", "failed")
 
     # An order belongs to keyword_brand if its first brand, or failing that its site, has the keyword.
     brand_keyword: str = "beast"
@@ -85,6 +87,7 @@ class Rules:
     revenue_classes: tuple[str, ...] = ("Food", "Dessert", "Drink")
 
     # Alternatives to the conventions that lose or inflate money. All are off by default.
+    apply_item_exclusions: bool = False
     keep_unknown_status: bool = False
     price_by_occurrence: bool = False
     keep_unmapped_products: bool = False

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Columns = dict[str, str]
 
@@ -79,6 +79,40 @@ INPUT_TABLES: dict[str, Columns] = {
     "item_exclusions": {"order_id": "string", "location_name": "string", "order_placed_time": "string"},
 }
 
+# The header under which each feed column appears in the CSV exports.
+CSV_HEADERS = {
+    "order_id": "OrderID",
+    "created_time_utc": "CreatedTimeUTC",
+    "pickup_time_utc": "PickupTimeUTC",
+    "location_name": "Location",
+    "location_id": "LocationID",
+    "channel": "Channel",
+    "order_status": "Status",
+    "sub_total": "SubTotal",
+    "brands": "Brands",
+    "product_plus": "ProductPLUs",
+    "product_names": "ProductNames",
+    "order_type": "Type",
+    "payment": "Payment",
+    "delivery_cost": "DeliveryCost",
+    "discount_total": "DiscountTotal",
+    "tip": "Tip",
+    "driver_tip": "DriverTip",
+    "is_test_order": "IsTestOrder",
+    "receipt_id": "ReceiptID",
+    "customer_id": "CustomerAuthenticatedUserId",
+    "scheduled_time_utc": "ScheduledTimeUTC",
+    "preparation_time_in_minutes": "PreparationTimeInMinutes",
+    "delivery_time_in_minutes": "DeliveryTimeInMinutes",
+    "service_charge": "ServiceCharge",
+    "payment_amount": "PaymentAmount",
+    "voucher": "Voucher",
+    "note": "Note",
+    "failure_message": "FailureMessage",
+    "item_price": "ItemPrice",
+    "item_quantities": "ItemQuantities",
+}
+
 ORDER_IDENTITY: Columns = {
     "primary_key": "string",
     "primary_key_alt": "string",
@@ -106,6 +140,11 @@ CLEAN_ORDERS: Columns = {
     "product_name": "string",
 }
 
+UNMAPPED_ORDERS: Columns = {
+    "location_name": "string",
+    **{name: kind for name, kind in CLEAN_ORDERS.items() if name not in ("primary_key", "location", "loc_with_brand")},
+}
+
 CLEAN_ITEMS: Columns = {
     **ORDER_IDENTITY,
     "gross_aov": MONEY,
@@ -118,6 +157,16 @@ CLEAN_ITEMS: Columns = {
     "matched_primary_key": "string",
 }
 
+ORPHAN_ITEMS: Columns = {**ORDER_IDENTITY, "gross_aov": MONEY, "total_item_cost": MONEY, "primary_key_item": "string"}
+
+TOTALS_AUDIT: Columns = {
+    "primary_key": "string",
+    "total_item_cost": MONEY,
+    "gross_aov": MONEY,
+    "price_difference": MONEY,
+    "aov_check": "string",
+}
+
 _LINE_KEYS: Columns = {"primary_key": "string", "primary_key_alt": "string", "order_placed_date": "date"}
 _PRODUCT: Columns = {"product_plu": "string", "product_name": "string"}
 _LINE_AMOUNTS: Columns = {"item_price": "double", "item_quantity": "double", "total_item_cost": "double"}
@@ -189,6 +238,16 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def as_doubles(*names: str) -> list[str]:
+    """Select expressions that hand exact amounts over as doubles, under their own names."""
+    return [f"double(`{name}`) AS `{name}`" for name in names]
+
+
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table with the declared columns."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())).limit(0)
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Keep exactly the declared columns, in their order and with their types.
 

@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Settings that a running session accepts.
 JOB_DEFAULTS = {
     # Tables that are partitioned by the order key join on that key and a product without moving.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A hot join key is split over several tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which would leave a whole stage interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs and micro-batches share their cleaning stages, and this lets them share the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM's own case mapping spares each executor several seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+# Settings that count only when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,7 +37,7 @@ def apply_job_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without a master, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tallyfork").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tallyfork").config(map={**STARTUP_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_job_defaults(builder.getOrCreate())

@@ -19,35 +19,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tallyfork/{purpose}-{uuid.uuid4().hex}"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def literal_path(location: str) -> str:
+    """The path in a form that Spark's readers don't take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths under a folder that match a glob pattern, in name order."""
+    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether the path names a single file rather than a folder."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     file_system, path = _resolve(spark, location)
-    return file_system.isFile(path)
-
-
-def file_size(spark: SparkSession, location: str) -> int:
-    """A file's length in bytes."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
+    return file_system.exists(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create the folder if it is absent, and return its full path with the file system's scheme."""
+    """Create the folder if it is absent, and return its URI."""
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def _resolve(spark: SparkSession, location: str):

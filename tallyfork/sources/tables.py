@@ -1,4 +1,4 @@
-"""Parquet tables: the inputs, stored results and intermediate results."""
+"""The input tables of a data folder, and intermediate results in scratch space."""
 
 from __future__ import annotations
 
@@ -6,18 +6,13 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfork.schemas import INPUT_TABLES, ddl
-from tallyfork.sources.folders import scratch_folder
+from tallyfork.schemas import INPUT_TABLES, ddl, no_rows
+from tallyfork.session import apply_job_defaults
+from tallyfork.sources.folders import exists, literal_path, scratch_folder
+from tallyfork.sources.lookups import LOOKUP_HEADERS, read_lookup_csv
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies. It may be one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+# Lists of exceptions, of which a chain may have none.
+OPTIONAL_TABLES = ("location_moves", "order_exclusions", "item_exclusions", "catalog_edits")
 
 
 class InputTables(Mapping[str, DataFrame]):
@@ -28,7 +23,14 @@ class InputTables(Mapping[str, DataFrame]):
         self._data_dir = data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._data_dir, name)
+        """<name>.parquet, as one file or a folder of them. A hand-kept lookup may be <name>.csv instead."""
+        columns, path = INPUT_TABLES[name], f"{self._data_dir}/{name}"
+        if not exists(self._spark, f"{path}.parquet"):
+            if name in LOOKUP_HEADERS and exists(self._spark, f"{path}.csv"):
+                return read_lookup_csv(self._spark, f"{path}.csv", name)
+            if name in OPTIONAL_TABLES:
+                return no_rows(self._spark, columns)
+        return self._spark.read.schema(ddl(columns)).parquet(literal_path(f"{path}.parquet"))
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUT_TABLES)
@@ -36,14 +38,22 @@ class InputTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(INPUT_TABLES)
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A Parquet table as a stream of its files, oldest first. Without a limit a batch takes all new ones."""
+        reader = self._spark.readStream.schema(ddl(INPUT_TABLES[name]))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream accepts a single file only if the path is a pattern.
+        return reader.parquet(f"{literal_path(self._data_dir)}/{{{name}.parquet}}")
+
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store the rows as the named table of a folder, in place of an earlier one, and read them back."""
-    path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
+    """Start a job on the tables of a folder, with the job defaults filled in."""
+    return InputTables(apply_job_defaults(spark), data_dir)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into shared scratch space, where they outlive any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"), name)
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
