@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyfork.operators.sizing import MEBIBYTE
 from tallyfork.schemas import CSV_HEADERS, ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
-from tallyfork.sources.folders import exists, literal_path, make_folder
+from tallyfork.sources.folders import any_path_matches, exists, literal_path
 from tallyfork.sources.large_files import headed_pieces
+from tallyfork.sources.tables import file_stream_reader
 from tallyfork.sources.uploads import uploaded_name
 
 # Files up to this size are read whole by one task. Larger ones are cut into pieces of this size.
@@ -54,6 +55,11 @@ class ExportFeed:
         """The schema of the feed's raw table."""
         return {"file_name": "string", **self.columns}
 
+    @property
+    def file_pattern(self) -> str:
+        """The glob pattern of the feed's file names, in which case matters."""
+        return f"*{self.name_part}*.csv"
+
     def is_own_upload(self) -> Column:
         """Whether a row of export_files is one of the feed's files."""
         name = F.col("file_name")
@@ -69,13 +75,9 @@ def read_exports(
     spark: SparkSession, exports_dir: str, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The parsed records of a feed's files (see `parse_files`). Subfolders aren't searched."""
-    folder = f"{exports_dir}/{feed.folder}"
-    if exists(spark, folder):
-        listing = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter=f"*{feed.name_part}*.csv")
-    elif exists(spark, exports_dir):
-        listing = no_rows(spark, _LISTING)
-    else:
+    if not exists(spark, exports_dir):
         raise FileNotFoundError(f"There is no folder of exports at {exports_dir}")
+    listing = _list_files(spark, f"{exports_dir}/{feed.folder}", feed.file_pattern)
     return parse_files(_with_text(listing, whole_file_bytes), feed, whole_file_bytes)
 
 
@@ -83,10 +85,9 @@ def watch_exports(spark: SparkSession, exports_dir: str, files_per_batch: int) -
     """A stream of the files that land in both feeds' folders, each once and with its `feed`."""
 
     def arrivals(feed: ExportFeed) -> DataFrame:
-        folder = f"{exports_dir}/{feed.folder}"
-        make_folder(spark, folder)
-        reader = spark.readStream.options(pathGlobFilter=f"*{feed.name_part}*.csv", maxFilesPerTrigger=files_per_batch)
-        listing = reader.load(literal_path(folder), "binaryFile", ddl(_LISTING))
+        pattern = f"{literal_path(f'{exports_dir}/{feed.folder}')}/{feed.file_pattern}"
+        reader = file_stream_reader(spark, files_per_batch).option("pathGlobFilter", feed.file_pattern)
+        listing = reader.load(pattern, "binaryFile", ddl(_LISTING))
         return _with_text(listing, WHOLE_FILE_BYTES).withColumn("feed", F.lit(feed.name))
 
     return arrivals(ORDER_EXPORTS).unionByName(arrivals(ITEM_EXPORTS))
@@ -121,6 +122,16 @@ def header_line(csv_text: Column) -> Column:
     return F.regexp_extract(csv_text, rf"\A{BYTE_ORDER_MARK}*+(?:[ \t]*+(?:\r?\n|\z))*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
 
 
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Naming the folder lists it at once, but Spark would take a subfolder like year=2023 for a partition."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+    if exists(spark, folder) and not any_path_matches(spark, folder, "*=*/*"):
+        return reader.load(literal_path(folder))
+    if any_path_matches(spark, folder, pattern):
+        return reader.load(f"{literal_path(folder)}/{pattern}")
+    return no_rows(spark, _LISTING)
+
+
 def _with_text(listing: DataFrame, whole_file_bytes: int) -> DataFrame:
     """The length filter reaches the scan, which then doesn't open the large files."""
     small = listing.where(F.col("length") <= whole_file_bytes).selectExpr("path", "length", "string(content) AS text")

@@ -26,8 +26,12 @@ def literal_path(location: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The full paths under a folder that match a glob pattern, in name order."""
-    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def any_path_matches(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a glob pattern matches anything under a folder."""
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -43,6 +47,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

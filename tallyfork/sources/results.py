@@ -8,7 +8,6 @@ stopped job leaves behind is ignored. One job at a time writes a given result.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +16,7 @@ from tallyfork.schemas import Columns, ddl
 from tallyfork.sources.csv_files import csv_reader, csv_writer
 from tallyfork.sources.folders import literal_path, matching_paths, scratch_folder
 
-_COMPLETE_VERSION = re.compile(r"(?P<folder>.*/v(?P<number>[0-9]+)-[^/]+)/_SUCCESS")
+_VERSION_AND_ATTEMPT = re.compile(r"/v([0-9]+)-([0-9]+)(?:/_SUCCESS)?$")
 
 
 class Results:
@@ -40,7 +39,8 @@ class Results:
     def publish(self, name: str, writer: DataFrameWriter, version: int | None = None) -> str:
         """Run a writer into a new folder, by default as the next version, and return the folder."""
         number = self.next_version(name) if version is None else version
-        path = f"{self.folder}/{name}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+        _, last_attempt = max(self._attempts(name, f"v{number:06d}-*"), default=(number, -1))
+        path = self._folder_of(name, number, last_attempt + 1)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return path
 
@@ -55,21 +55,23 @@ class Results:
         return reader.load(literal_path(self.path(name)))
 
     def path(self, name: str, version: int | None = None) -> str:
-        """The folder of a version, by default the current one."""
-        folders = self._complete(name, "v*" if version is None else f"v{version:06d}-*")
-        if not folders:
+        """The folder of a version, by default the current one. Of two complete attempts the later counts."""
+        complete = self._attempts(name, "v*/_SUCCESS" if version is None else f"v{version:06d}-*/_SUCCESS")
+        if not complete:
             wanted = "any version" if version is None else f"version {version}"
             raise FileNotFoundError(f"{self.folder} doesn't hold {wanted} of {name}")
-        return folders[max(folders)]
+        return self._folder_of(name, *max(complete))
 
     def next_version(self, name: str) -> int:
         """The number that a result's next version gets; 0 if it has none yet."""
-        return max(self._complete(name, "v*"), default=-1) + 1
+        return max((number + 1 for number, _ in self._attempts(name, "v*/_SUCCESS")), default=0)
 
     def __contains__(self, name: str) -> bool:
         return self.next_version(name) > 0
 
-    def _complete(self, name: str, pattern: str) -> dict[int, str]:
-        """A version that was written twice, as after a restart, counts once."""
-        markers = matching_paths(self.spark, f"{self.folder}/{name}", f"{pattern}/_SUCCESS")
-        return {int(found["number"]): found["folder"] for found in map(_COMPLETE_VERSION.fullmatch, markers) if found}
+    def _attempts(self, name: str, pattern: str) -> list[tuple[int, int]]:
+        paths = matching_paths(self.spark, f"{self.folder}/{name}", pattern)
+        return [(int(found[1]), int(found[2])) for found in map(_VERSION_AND_ATTEMPT.search, paths) if found]
+
+    def _folder_of(self, name: str, version: int, attempt: int) -> str:
+        return f"{self.folder}/{name}/v{version:06d}-{attempt}"

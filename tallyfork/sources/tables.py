@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyfork.schemas import INPUT_TABLES, ddl, no_rows
 from tallyfork.session import apply_job_defaults
@@ -40,9 +41,7 @@ class InputTables(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its files, oldest first. Without a limit a batch takes all new ones."""
-        reader = self._spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream_reader(self._spark, files_per_batch).schema(ddl(INPUT_TABLES[name]))
         # A stream accepts a single file only if the path is a pattern.
         return reader.parquet(f"{literal_path(self._data_dir)}/{{{name}.parquet}}")
 
@@ -52,6 +51,12 @@ def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(apply_job_defaults(spark), data_dir)
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark would skip one dated a week before the newest, as a copy can be."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into shared scratch space, where they outlive any executor."""
     path = scratch_folder(rows.sparkSession, name)

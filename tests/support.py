@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.definitions import sql_for
 from tallyfork.schemas import CSV_HEADERS, INPUT_TABLES, MONEY, QUANTITY, TIMESTAMP
@@ -92,6 +93,19 @@ def csv_text(columns: Sequence[str], rows: Iterable[Record], line_end: str = "\n
     return text.getvalue()
 
 
+@contextmanager
+def settings(spark: SparkSession, temporary: dict[str, str]) -> Iterator[None]:
+    """Run a block with some session settings changed."""
+    earlier = {name: spark.conf.get(name) for name in temporary}
+    try:
+        for name, value in temporary.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def query(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run SQL over a data folder's tables and any further ones."""
     with duckdb.connect() as database:
