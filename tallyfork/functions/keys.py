@@ -28,22 +28,25 @@ def repair_order_id(raw_id: Column) -> Column:
 
 def order_id(raw_id: Column) -> Column:
     """The repaired id behind a '#', which keeps spreadsheets from damaging it again."""
-    return F.concat(F.lit("#"), repair_order_id(raw_id))
+    return _null_without(raw_id, F.concat_ws("", F.lit("#"), repair_order_id(raw_id)))
 
 
 def primary_key(order: Column, location: Column, placed_date: Column) -> Column:
     """'#id - site - date'; null without an id or a site."""
-    return _key(order, location, _or_placeholder(placed_date.cast("string"), NO_TIME))
+    key = F.concat_ws(SEPARATOR, order, location, _or_placeholder(placed_date.cast("string"), NO_TIME))
+    return _null_without(order, _null_without(location, key))
 
 
 def alternate_key(order: Column, local_pickup: Column, subtotal: Column) -> Column:
     """'#id - pickup date - pickup time - subtotal'; null only without an id."""
     date_and_time = F.replace(local_pickup.cast("string"), F.lit(" "), F.lit(SEPARATOR))
-    return _key(
+    key = F.concat_ws(
+        SEPARATOR,
         order,
         _or_placeholder(date_and_time, NO_TIME + SEPARATOR + NO_TIME),
         _or_placeholder(_amount_text(subtotal), NO_AMOUNT),
     )
+    return _null_without(order, key)
 
 
 def has_pickup_time(alternate: Column) -> Column:
@@ -66,9 +69,9 @@ def item_key(alternate: Column, product: Column) -> Column:
     return F.concat(alternate, F.lit(" "), product)
 
 
-def _key(first: Column, *others: Column) -> Column:
-    separator = F.lit(SEPARATOR)
-    return F.concat(first, *(piece for part in others for piece in (separator, part)))
+def _null_without(part: Column, key: Column) -> Column:
+    """Joins first test their keys for null. In this form Spark tests the part, and builds the key only once."""
+    return F.nvl2(part, key, F.lit(None))
 
 
 def _or_placeholder(text: Column, placeholder: str) -> Column:

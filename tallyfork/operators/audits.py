@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,6 @@ def totals_reports(checked: DataFrame) -> dict[str, DataFrame]:
     return {name: checked.where(F.col("aov_check") == finding) for name, finding in findings.items()}
 
 
-def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def orphan_items(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str] = ()) -> DataFrame:
     """The distinct item rows that belong to no booked snapshot."""
-    return without_orders(conform(items, ORPHAN_ITEMS), orders).distinct()
+    return without_orders(conform(items, ORPHAN_ITEMS), orders, hot_keys).distinct()

@@ -36,15 +36,18 @@ def sum_products(cataloged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def sum_orders(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per order, with its revenue by class and its basket as two readable lists."""
-    quantity = F.concat(F.lit(": Qty "), F.col("item_quantity").cast("bigint").cast("string"))
-    amount = F.concat(F.lit(": Price "), F.bround("total_item_cost", 2).cast("string"))
-    return products.groupBy(*ORDER_KEYS).agg(
+    labelled = products.selectExpr(
+        "*",
+        "concat(product_plu, ': Qty ', bigint(item_quantity)) AS code_label",
+        "concat(product_name, ': Qty ', bigint(item_quantity), ': Price ', bround(total_item_cost, 2)) AS name_label",
+    )
+    return labelled.groupBy(*ORDER_KEYS).agg(
         *(
             total("total_item_cost", where=F.col("rev_share") == revenue_class).alias(column)
             for column, revenue_class in rules.revenue_columns.items()
         ),
-        _listed(F.concat("product_plu", quantity)).alias("product_plu"),
-        _listed(F.concat("product_name", quantity, amount)).alias("product_name"),
+        _listed("code_label").alias("product_plu"),
+        _listed("name_label").alias("product_name"),
     )
 
 
@@ -64,7 +67,7 @@ def classified_revenue(fact_row: str, rules: Rules) -> Column:
     return reduce(add, (exact_amount(f"{fact_row}.{column}") for column in rules.revenue_columns))
 
 
-def _listed(label: Column) -> Column:
+def _listed(label: str) -> Column:
     """Aggregate: one order's labels by code, name and label. The list is no longer than its basket."""
-    entries = F.sort_array(F.collect_list(F.struct("product_plu", "product_name", label.alias("label"))))
-    return F.array_join(entries.getField("label"), "; ")
+    entries = F.sort_array(F.collect_list(F.struct("product_plu", "product_name", label)))
+    return F.array_join(entries.getField(label), "; ")

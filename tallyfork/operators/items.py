@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions import keys, labels
 from tallyfork.functions.money import cents_to_units, round_to_cents
+from tallyfork.operators.hot_keys import salted
 from tallyfork.operators.joins import join_null_safe
+from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
 
 # Item rows belong to the order snapshot that they were exported with.
@@ -37,14 +40,23 @@ def add_products(item_feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def join_on_snapshot(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on the alternate key and the status. Two missing statuses are the same status."""
-    return join_null_safe(items, orders, ["primary_key_alt"], ["order_status"], how)
+def join_on_snapshot(
+    items: DataFrame, orders: DataFrame, how: str = "inner", hot_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join on the alternate key and the status. Two missing statuses are the same status.
 
+    The item rows of the alternate keys in `hot_keys` are scattered over many tasks.
+    """
+    if not hot_keys:
+        return join_null_safe(items, orders, ["primary_key_alt"], ["order_status"], how)
+    items, orders = salted(items, orders, "primary_key_alt", hot_keys)
+    return join_null_safe(items, orders, ["primary_key_alt", "salt"], ["order_status"], how).drop("salt")
 
-def align_to_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+
+def align_to_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str] = ()) -> DataFrame:
     """One row per item row and booked order that it belongs to, with that order's matched_primary_key."""
-    return join_on_snapshot(items, orders.selectExpr(*SNAPSHOT_KEY, "primary_key AS matched_primary_key"))
+    booked = orders.selectExpr(*SNAPSHOT_KEY, "primary_key AS matched_primary_key")
+    return join_on_snapshot(items, booked, "inner", hot_keys)
 
 
 def count_matching_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -52,14 +64,14 @@ def count_matching_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return join_on_snapshot(items, orders.groupBy(*SNAPSHOT_KEY).agg(F.expr("count(*) AS matching_orders")))
 
 
-def without_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+def without_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str] = ()) -> DataFrame:
     """The item rows that belong to no booked order."""
-    return join_on_snapshot(items, orders.select(*SNAPSHOT_KEY), "left_anti")
+    return join_on_snapshot(items, orders.select(*SNAPSHOT_KEY), "left_anti", hot_keys)
 
 
 def drop_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
     """Remove item rows that a rule names by order id, site and time of day, whatever the date."""
-    named = item_exclusions.withColumnRenamed("location_name", "location")
+    named = broadcast_if_small(item_exclusions.withColumnRenamed("location_name", "location"))
     return items.join(named, ["order_id", "location", "order_placed_time"], "left_anti")
 
 

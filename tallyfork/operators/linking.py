@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.sources.tables import materialize
 
 
@@ -19,7 +20,8 @@ def group_leaders(memberships: DataFrame, member: str, link: str) -> DataFrame:
     Members that have the same non-null `link` are connected. `memberships` is read twice.
     """
     links = memberships.select(F.col(member).alias("node"), F.col(link).alias("link")).where("link IS NOT NULL")
-    shared = links.groupBy("link").agg(F.min("node").alias("parent"), F.max("node").alias("last")).where("parent < last")
+    ends = links.groupBy("link").agg(F.min("node").alias("parent"), F.max("node").alias("last"))
+    shared = for_hot_keys(ends.where("parent < last"))
     edges = links.join(shared, "link").where("parent < node").select("node", "parent")
     while True:
         edges = materialize(edges.distinct(), "links")
@@ -29,7 +31,7 @@ def group_leaders(memberships: DataFrame, member: str, link: str) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least_parent"))
+    return for_hot_keys(edges.groupBy("node").agg(F.min("parent").alias("least_parent")))
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
@@ -47,4 +49,5 @@ def _unite_parents(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has only that one, and no children."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (vertex, is_child)")
-    return ends.groupBy("vertex").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_loose")).where("is_loose").isEmpty()
+    vertices = ends.groupBy("vertex").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_loose"))
+    return vertices.where("is_loose").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import folded_location
-from tallyfork.functions.times import local_time
+from tallyfork.functions.times import local_date, local_time
 from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
 
@@ -54,9 +54,9 @@ def validate_aliases(aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 @cache
 def _spelling_and_date(rules: Rules) -> dict[str, Column]:
-    local_placed = local_time(F.col("created_time_utc"), rules.time_zone)
+    created = F.col("created_time_utc")
     return {
         "spelling": folded_location(F.col("location_name"), rules),
-        "local_placed": local_placed,
-        "order_placed_date": local_placed.cast("date"),
+        "local_placed": local_time(created, rules.time_zone),
+        "order_placed_date": local_date(created, rules.time_zone),
     }

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfork.operators.hot_keys import for_hot_keys
+
 MEBIBYTE = 1024 * 1024
 BROADCAST_LIMIT_BYTES = 8 * MEBIBYTE
-# Stored bytes per core below which a scan leaves most cores idle, and the least that is worth a task.
-_IDLE_BELOW_BYTES = 2 * MEBIBYTE
+# Stored bytes below which a table has only a split or two, and the least that is worth a task.
+_FEW_SPLITS_BYTES = 16 * MEBIBYTE
 _BYTES_PER_TASK = MEBIBYTE // 8
 
 
@@ -23,16 +25,16 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
 
     A larger lookup is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if stored_bytes(lookup) <= limit_bytes else lookup
+    return F.broadcast(lookup) if stored_bytes(lookup) <= limit_bytes else for_hot_keys(lookup)
 
 
-def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out a table that has too few splits to keep the cores busy. A large one isn't moved."""
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table that has too few splits to keep the cores busy. A larger one isn't moved."""
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
     tasks = min(cores, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _IDLE_BELOW_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < _FEW_SPLITS_BYTES else rows
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

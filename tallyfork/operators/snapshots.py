@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import booked_status, status_rank
-from tallyfork.functions.ordering import fields_of, nulls_last
+from tallyfork.functions.ordering import nulls_last
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS, UNMAPPED_ORDERS
 
@@ -22,30 +22,24 @@ REGISTRY_COLUMNS = ("primary_key", "primary_key_alt", "location", "brand", "orde
 
 
 def best_snapshots(
-    snapshots: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    columns: Collection[str] = tuple(CLEAN_ORDERS),
-    measures: dict[str, Column] | None = None,
+    snapshots: DataFrame, rules: Rules = DEFAULT_RULES, columns: Collection[str] = tuple(CLEAN_ORDERS)
 ) -> DataFrame:
     """One row per primary_key: the snapshot with the best status, which need not be the latest.
 
-    The choice is a minimum, so each task reduces its own rows before the shuffle, and applying it
-    to earlier winners together with new snapshots gives the same result as applying it to all.
-    Tie-breakers after the last wanted column can't change the result and are never read, which
-    spares most reports the basket text. `measures` are further aggregates over an order's snapshots.
+    Spark applies the limit of one row in each task before the shuffle, so however many snapshots an
+    order has, only one per task moves. Choosing among earlier winners and new snapshots gives the
+    same result as choosing among all. Tie-breakers after the last wanted column can't change the
+    result and are never read, which spares most reports the basket text.
     """
     wanted = [name for name in columns if name != "primary_key"]
     last_wanted = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in wanted), default=0)
     compared = dict.fromkeys([*_RANKED_BY, *_TIE_BREAKERS[:last_wanted], *wanted])
-    measures = measures or {}
+    best_first = Window.partitionBy("primary_key").orderBy(*map(F.asc_nulls_last, compared))
     return (
         rank_snapshots(snapshots, rules)
-        .groupBy("primary_key")
-        .agg(
-            F.min(nulls_last(compared)).alias("best"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .selectExpr("primary_key", *fields_of("best", wanted), *measures)
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .selectExpr("primary_key", *wanted)
     )
 
 
@@ -54,6 +48,14 @@ def rank_snapshots(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return snapshots.where("order_id IS NOT NULL AND location IS NOT NULL").withColumns(_ranking(rules))
 
 
+def booked_snapshot() -> Column:
+    """Aggregate over an order's ranked snapshots: a struct with the booked one's order_status and gross_aov.
+
+    Snapshots that rank equal agree in both, so no tie-breaker has to be read.
+    """
+    return F.min(nulls_last([*_RANKED_BY, "gross_aov"]))
+
+
 def at_unmapped_locations(snapshots: DataFrame) -> DataFrame:
     """The snapshots that wait for an alias, with the spelling that has to be added."""
     return snapshots.where("order_id IS NOT NULL AND location IS NULL").selectExpr(*UNMAPPED_ORDERS)

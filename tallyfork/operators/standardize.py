@@ -11,6 +11,7 @@ from tallyfork.functions import keys, labels
 from tallyfork.functions.text import rewrite
 from tallyfork.functions.times import local_time, time_of_day
 from tallyfork.operators.locations import locate
+from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
 
 # Feed columns that the books know under another name.
@@ -60,6 +61,12 @@ def standardize(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
+def raw_alternate_key(rules: Rules) -> Column:
+    """The alternate key of a row as it was exported, for jobs that need nothing else of its header."""
+    pickup = local_time(F.col("pickup_time_utc"), rules.time_zone)
+    return keys.alternate_key(keys.order_id(F.col("order_id")), pickup, F.col("sub_total"))
+
+
 def is_marked_duplicate(rules: Rules) -> Column:
     """Whether the platform itself marked a row, raw or standardized, as a duplicate; false for no status."""
     return F.expr("lower(replace(order_status, '_', ' '))").eqNullSafe(rules.duplicate_status.lower())
@@ -68,16 +75,16 @@ def is_marked_duplicate(rules: Rules) -> Column:
 def flag_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Add is_excluded: whether the row's primary_key is on the exclusion list.
 
-    The list grows with the orders, so it gets no broadcast hint; Spark decides by its size.
+    The list grows with the orders, and is broadcast only as long as it is short.
     """
-    listed = exclusions.select("primary_key").distinct().withColumn("is_excluded", F.lit(True))
+    listed = broadcast_if_small(exclusions.select("primary_key").distinct()).withColumn("is_excluded", F.lit(True))
     return rows.join(listed, "primary_key", "left").withColumn("is_excluded", F.expr("is_excluded IS NOT NULL"))
 
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Remove the orders on the exclusion list. Rows without a key stay.
 
-    Spark would move an anti join ahead of an aggregate, and shuffle every copy of a hot order for it.
+    Spark would push an anti join down to the scan, and build every row's key a second time for it.
     """
     return flag_excluded(rows, exclusions).where("NOT is_excluded").drop("is_excluded")
 

@@ -35,7 +35,7 @@ def resolve_locations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
 def build_order_keys(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every order row its repaired id, local date and time, site and both order keys."""
     ledger = Ledger.open(spark, data_dir, rules)
-    keyed = add_order_keys(spread_if_small(ledger.tables["order_feed"], "created_time_utc"), ledger.sites, rules)
+    keyed = add_order_keys(spread_if_small(ledger.tables["order_feed"]), ledger.sites, rules)
     return keyed.select(
         "raw_order_id",
         "order_id",
@@ -140,6 +140,6 @@ def audit_orphan_items(
 ) -> DataFrame:
     """Find item rows without a booked order. Stores orphan_items, and missing_records as a CSV report."""
     ledger, results = Ledger.open(spark, data_dir, rules), Results(spark, output_dir)
-    orphans = results.save("orphan_items", audits.orphan_items(ledger.item_rows, ledger.order_keys))
+    orphans = results.save("orphan_items", audits.orphan_items(ledger.item_rows, ledger.order_keys, ledger.hot_keys))
     results.save_csv("missing_records", orphans)
     return orphans

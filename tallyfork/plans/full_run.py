@@ -61,7 +61,7 @@ def run_exports_to_facts(
     orders, items = together(spark, *(partial(run.raw_table, exports_dir, feed) for feed in EXPORT_FEEDS))
     ledger = Ledger.open(spark, data_dir, rules).with_tables(order_feed=orders, item_feed=items)
     _clean(run, ledger)
-    _match_and_price(run, rules)
+    _match_and_price(run, rules, ledger.hot_keys)
     _build_facts(run, rules)
     _deliver(run)
     return results.save("run_summary", _summary(run))
@@ -109,17 +109,17 @@ def _clean(run: _Run, ledger: Ledger) -> None:
     )
 
 
-def _match_and_price(run: _Run, rules: Rules) -> None:
+def _match_and_price(run: _Run, rules: Rules, hot_keys: list[str]) -> None:
     orders, item_rows = run["clean_orders"], run["item_rows"]
     checked = audits.check_totals(audits.totals_by_order(audits.totals_by_snapshot(item_rows), orders))
     run.store(
         {
             "priced_runs": Books.from_prices(orders, count_prices(item_rows), rules).priced,
-            "clean_items": conform(align_to_orders(item_rows, orders), schemas.CLEAN_ITEMS),
+            "clean_items": conform(align_to_orders(item_rows, orders, hot_keys), schemas.CLEAN_ITEMS),
             "basket_lines": conform(unpack_baskets(orders, rules), schemas.BASKET_LINES),
             "totals_audit": conform(checked, schemas.TOTALS_AUDIT),
         },
-        reports={"audit_orphan_items": audits.orphan_items(item_rows, orders)},
+        reports={"audit_orphan_items": audits.orphan_items(item_rows, orders, hot_keys)},
     )
 
 
@@ -148,7 +148,8 @@ def _deliver(run: _Run) -> None:
         },
     )
     if "item_catalog_csv" not in run.results:
-        run.results.publish("item_catalog_csv", lookup_csv_writer(run["extend_catalog"], "item_catalog"))
+        by_name = in_order(run["extend_catalog"], list(schemas.CATALOG_KEY))
+        run.results.publish("item_catalog_csv", lookup_csv_writer(by_name, "item_catalog"))
 
 
 def _summary(run: _Run) -> DataFrame:

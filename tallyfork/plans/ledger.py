@@ -6,15 +6,16 @@ from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.operators import audits, balancing, baskets, catalog, facts, items, modifiers, pricing
+from tallyfork.operators.hot_keys import hot_values
 from tallyfork.operators.locations import site_directory
 from tallyfork.operators.runs import expand_runs
 from tallyfork.operators.sequencing import sequence_lines
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.operators.snapshots import at_unmapped_locations, best_snapshots
-from tallyfork.operators.standardize import drop_excluded, is_marked_duplicate, standardize
+from tallyfork.operators.standardize import drop_excluded, is_marked_duplicate, raw_alternate_key, standardize
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS, Columns, conform
 from tallyfork.sources.tables import open_tables
@@ -116,12 +117,9 @@ class Ledger:
         """The booked snapshot of every order."""
         return self.order_columns(*CLEAN_ORDERS)
 
-    def order_columns(self, *columns: str, **measures: Column) -> DataFrame:
-        """primary_key and some columns of the booked orders; cheaper than selecting them from `orders`.
-
-        `measures` are aggregates over all of an order's snapshots.
-        """
-        return self.without_excluded(best_snapshots(self.prepared_orders, self.rules, columns, measures))
+    def order_columns(self, *columns: str) -> DataFrame:
+        """primary_key and some columns of the booked orders; cheaper than selecting them from `orders`."""
+        return self.without_excluded(best_snapshots(self.prepared_orders, self.rules, columns))
 
     @cached_property
     def order_keys(self) -> DataFrame:
@@ -147,10 +145,15 @@ class Ledger:
         """The item rows that aren't known to be bad, whether or not they belong to a booked order."""
         return self.without_excluded(self.prepared_items)
 
+    @cached_property
+    def hot_keys(self) -> list[str]:
+        """The few alternate keys with so many item rows that a join has to scatter them."""
+        return hot_values(self.tables["item_feed"], raw_alternate_key(self.rules))
+
     @cached_property
     def items(self) -> DataFrame:
         """The item rows of booked orders."""
-        return items.align_to_orders(self.item_rows, self.order_keys)
+        return items.align_to_orders(self.item_rows, self.order_keys, self.hot_keys)
 
     @cached_property
     def item_totals(self) -> DataFrame:
@@ -187,5 +190,5 @@ class Ledger:
         return drop_excluded(rows, self.tables["order_exclusions"])
 
     def _standardized(self, feed: str) -> DataFrame:
-        rows = spread_if_small(self.tables[feed], "created_time_utc").where(~is_marked_duplicate(self.rules))
+        rows = spread_if_small(self.tables[feed]).where(~is_marked_duplicate(self.rules))
         return standardize(rows, self.sites, self.rules)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyfork.functions.keys import has_pickup_time
 from tallyfork.functions.ordering import nulls_last
 from tallyfork.functions.times import epoch_seconds, seconds_between
+from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.operators.linking import group_leaders
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.operators.sequencing import CHRONOLOGICAL
+from tallyfork.operators.snapshots import booked_snapshot, rank_snapshots
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.tables import materialize, open_tables
@@ -33,7 +35,7 @@ def exclusion_candidates(spark: SparkSession, data_dir: str, rules: Rules = DEFA
         .where("group_size > 1")
     )
     return (
-        orders.join(repeated, "primary_key_alt")
+        orders.join(for_hot_keys(repeated), "primary_key_alt")
         .where("primary_key <> original.primary_key")
         .selectExpr(
             "primary_key",
@@ -49,19 +51,24 @@ def exclusion_candidates(spark: SparkSession, data_dir: str, rules: Rules = DEFA
 
 def snapshot_conflicts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List orders booked under another status than their latest, such as deliveries cancelled afterwards."""
-    orders = Ledger.open(spark, data_dir, rules).order_columns(
-        "order_status",
-        "gross_aov",
-        latest=F.expr("max(struct(exported_at, -status_rank AS merit, order_status))"),
-        export_count=F.count_distinct("exported_at"),
+    ledger = Ledger.open(spark, data_dir, rules)
+    conflicts = (
+        rank_snapshots(ledger.prepared_orders, rules)
+        .groupBy("primary_key")
+        .agg(
+            booked_snapshot().alias("booked"),
+            F.expr("max(struct(exported_at, -status_rank AS merit, order_status)) AS latest"),
+            F.count_distinct("exported_at").alias("export_count"),
+        )
+        .where("NOT booked.order_status <=> latest.order_status")
     )
-    return orders.where("NOT order_status <=> latest.order_status").selectExpr(
+    return ledger.without_excluded(conflicts).selectExpr(
         "primary_key",
-        "order_status AS kept_status",
+        "booked.order_status AS kept_status",
         "latest.order_status AS latest_status",
         "latest.exported_at AS latest_exported_at",
         "export_count",
-        "gross_aov",
+        "booked.gross_aov",
     )
 
 
@@ -101,11 +108,12 @@ def link_order_identities(spark: SparkSession, data_dir: str, rules: Rules = DEF
     sightings = keyed.select("primary_key", F.when(has_pickup_time(alternate), alternate).alias("pickup")).distinct()
     sightings = materialize(ledger.without_excluded(sightings), "order-keys")
     followers = group_leaders(sightings, "primary_key", "pickup")
-    sizes = followers.groupBy("leader").agg((F.count("*") + 1).alias("group_size"))
+    sizes = for_hot_keys(followers.groupBy("leader").agg((F.count("*") + 1).alias("group_size")))
     linked = followers.join(sizes, "leader").unionByName(sizes.withColumn("primary_key", F.col("leader")))
     return (
         sightings.select("primary_key")
         .distinct()
         .join(linked, "primary_key", "left")
-        .selectExpr("primary_key", "coalesce(leader, primary_key) AS group_key", "coalesce(group_size, 1) AS group_size")
+        .selectExpr("primary_key", "coalesce(leader, primary_key) AS group_key", "group_size")
+        .fillna({"group_size": 1})
     )

@@ -53,7 +53,7 @@ def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank and distinct values of both feeds' shared columns by month of export."""
-    rows = spread_if_small(_both_feeds(spark, data_dir, *PROFILED_COLUMNS, "exported_at"), "created_time_utc")
+    rows = spread_if_small(_both_feeds(spark, data_dir, *PROFILED_COLUMNS, "exported_at"))
     group, value = ["feed", "export_month"], F.col("value")
     return (
         rows.withColumn("export_month", month_of(F.col("exported_at").cast("date")))

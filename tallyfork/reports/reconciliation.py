@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import status_rank
 from tallyfork.functions.money import or_zero, total
-from tallyfork.functions.ordering import nulls_last
 from tallyfork.functions.times import order_month
 from tallyfork.operators import audits
 from tallyfork.operators.baskets import has_basket, in_reporting_period, unpack_baskets
+from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.operators.items import SNAPSHOT_KEY, join_on_snapshot
 from tallyfork.operators.pricing import count_prices, prices_of_orders, usual_prices
 from tallyfork.operators.runs import over_copies
 from tallyfork.operators.sizing import spread_if_small
+from tallyfork.operators.snapshots import booked_snapshot
 from tallyfork.operators.standardize import flag_excluded, is_marked_duplicate, standardize
 from tallyfork.plans.ledger import Ledger, by_alternate_key
 from tallyfork.rules import DEFAULT_RULES, Rules
@@ -36,7 +37,7 @@ def order_row_accounting(
     The dropped rows are stored with their fate as dropped_order_rows.
     """
     ledger = Ledger.open(spark, data_dir, rules)
-    standardized = standardize(spread_if_small(ledger.tables["order_feed"], "created_time_utc"), ledger.sites, rules)
+    standardized = standardize(spread_if_small(ledger.tables["order_feed"]), ledger.sites, rules)
     reason = (
         F.when(is_marked_duplicate(rules), "duplicate_status")
         .when(F.col("is_excluded"), "excluded")
@@ -47,8 +48,7 @@ def order_row_accounting(
     dropped = rows.where("fate IS NOT NULL").selectExpr("fate", "location_name", *CLEAN_ORDERS, "exported_at")
     Results(spark, output_dir).save("dropped_order_rows", dropped)
 
-    # Snapshots that tie this far have the same subtotal, so the other tie-breakers needn't be read.
-    booked = F.min(nulls_last(["status_rank", "order_placed_time", "primary_key_alt", "gross_aov"]))["gross_aov"]
+    # A booked order's rows divide into the one that is kept and the others, which it supersedes.
     fates = """
         stack(2, coalesce(fate, 'kept'), IF(fate IS NULL, 1L, all_rows), IF(fate IS NULL, booked_money, all_money),
                  'superseded', IF(fate IS NULL, all_rows - 1, 0L), CAST(all_money - booked_money AS decimal(28,2)))
@@ -57,7 +57,11 @@ def order_row_accounting(
     return (
         rows.withColumn("status_rank", status_rank(F.col("order_status"), rules))
         .groupBy("primary_key", order_month(), "fate")
-        .agg(F.count("*").alias("all_rows"), total("gross_aov").alias("all_money"), or_zero(booked).alias("booked_money"))
+        .agg(
+            F.count("*").alias("all_rows"),
+            total("gross_aov").alias("all_money"),
+            or_zero(booked_snapshot()["gross_aov"]).alias("booked_money"),
+        )
         .selectExpr("order_month", fates)
         .where("row_count > 0")
         .groupBy("order_month", "fate")
@@ -221,7 +225,7 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = D
         .withColumn("latest", F.max("evidence").over(until_then))
         .where("evidence IS NULL")
     )
-    return unpriced.join(estimates, day).selectExpr(
+    return unpriced.join(for_hot_keys(estimates), day).selectExpr(
         "primary_key",
         "line_pos",
         "location",

@@ -10,6 +10,8 @@ JOB_DEFAULTS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A hot join key is split over several tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Exports are many small files. Spark would charge each as 4 MB, and start a task for every 32.
+    "spark.sql.files.openCostInBytes": "512k",
     # The JVM never compiles a longer method, which would leave a whole stage interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs and micro-batches share their cleaning stages, and this lets them share the compiled code.
@@ -17,6 +19,8 @@ JOB_DEFAULTS = {
     # The JVM's own case mapping spares each executor several seconds of building ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
+# Files are listed by one task per core. Spark would start one for each export file, several times a batch.
+_LEAST_LISTING_TASKS = 16
 
 # Settings that count only when a session starts.
 STARTUP_DEFAULTS = {
@@ -29,7 +33,9 @@ STARTUP_DEFAULTS = {
 
 def apply_job_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the job defaults, leaving alone whatever the session's owner has set."""
-    for name, value in JOB_DEFAULTS.items():
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    defaults = {**JOB_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -36,8 +36,9 @@ _SPELLINGS = {
 }
 # The quantifiers are possessive, so a field of any length is matched in one pass and without recursion.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:[ \t]*+|({_FIELD}(?:,{_FIELD})*+))(?:\r?\n|\z)"
+_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+[^,]*+'
+# A blank line or a record, with its line end. A quote counts only where a field starts.
+_RECORD = rf'(?:[ \t]*+|((?:[^"\r\n]++|(?<![^,\n]){_OPEN_QUOTE}"?|"|\r(?!\n))*+))(?:\r?\n|\z)'
 _LISTING: Columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
@@ -145,7 +146,7 @@ def _split_records(texts: DataFrame, columns: Columns) -> DataFrame:
     headers = ", ".join(f"'{CSV_HEADERS[name]}'" for name in columns)
     return (
         texts.select(uploaded_name(F.col("path")).alias("file_name"), F.array_remove(records, "").alias("records"))
-        .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _unquoted))
+        .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _value_of))
         .selectExpr(
             "file_name",
             "size(header) AS width",
@@ -158,24 +159,20 @@ def _split_records(texts: DataFrame, columns: Columns) -> DataFrame:
 
 
 def _split_fields(records: DataFrame) -> DataFrame:
-    """Add `texts`, the wanted columns' values in declared order, and the record's `flaw`, if it has one."""
+    """Add `texts`, the values of the record's fields, and its `flaw`, if it has one."""
     fields = F.col("fields")
-    values = F.transform(F.expr("transform(positions, position -> get(fields, position))"), _unquoted)
     flaw = F.when(F.size(fields) > F.col("width"), "surplus fields").when(
         F.element_at(fields, -1).rlike(rf"\A{_OPEN_QUOTE}\z"), "unclosed quote"
     )
     return records.withColumn("fields", _fields_of(F.col("record"))).select(
-        "file_name",
-        "record",
-        F.transform(values, lambda value: F.when(~value.isin(*NULL_TOKENS), value)).alias("texts"),
-        flaw.alias("flaw"),
+        "file_name", "positions", "record", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
     )
 
 
 def _typed(split: DataFrame, columns: Columns) -> DataFrame:
     values, complaints = [], []
     for index, (name, kind) in enumerate(columns.items()):
-        text = f"texts[{index}]"
+        text = f"get(texts, get(positions, {index}))"
         if kind == "string":
             values.append(f"{text} AS {name}")
         else:
@@ -196,7 +193,13 @@ def _fields_of(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+def _value_of(field: Column) -> Column:
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(is_quoted, _unless_null_token(field, unquoted, '"')).otherwise(_unless_null_token(field, field))
+
+
+def _unless_null_token(field: Column, value: Column, quote: str = "") -> Column:
+    """The length is tested first, which settles it for most fields."""
+    tokens = [f"{quote}{token}{quote}" for token in NULL_TOKENS]
+    return F.when((F.octet_length(field) > max(map(len, tokens))) | ~field.isin(tokens), value)

@@ -19,6 +19,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tallyfork/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder that is removed, with all in it, when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def literal_path(location: str) -> str:
     """The path in a form that Spark's readers don't take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyfork.schemas import INPUT_TABLES, ddl, no_rows
 from tallyfork.session import apply_job_defaults
-from tallyfork.sources.folders import exists, literal_path, scratch_folder
+from tallyfork.sources.folders import exists, literal_path, temporary_folder
 from tallyfork.sources.lookups import LOOKUP_HEADERS, read_lookup_csv
 
 # Lists of exceptions, of which a chain may have none.
@@ -58,7 +58,7 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute the rows once into shared scratch space, where they outlive any executor."""
-    path = scratch_folder(rows.sparkSession, name)
+    """Compute the rows once into shared scratch space, where they outlive any executor but not the application."""
+    path = f"{temporary_folder(rows.sparkSession, name)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

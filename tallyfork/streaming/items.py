@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfork.functions import keys
 from tallyfork.functions.labels import status_label
-from tallyfork.functions.times import hours, local_time
+from tallyfork.functions.times import hours, local_date
 from tallyfork.operators import audits
 from tallyfork.operators.items import SNAPSHOT_KEY, add_products
 from tallyfork.operators.modifiers import is_modifier
 from tallyfork.operators.sizing import broadcast_if_small
-from tallyfork.operators.standardize import booked_columns, is_marked_duplicate
+from tallyfork.operators.standardize import booked_columns, is_marked_duplicate, raw_alternate_key
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import table_of_orders, with_pickup_date
 from tallyfork.rules import DEFAULT_RULES, Rules
@@ -139,12 +138,11 @@ def stream_new_products(
 
 
 def _with_snapshot_key(rows: DataFrame, rules: Rules) -> DataFrame:
-    pickup = local_time(F.col("pickup_time_utc"), rules.time_zone)
     return rows.withColumns(
         {
-            "primary_key_alt": keys.alternate_key(keys.order_id(F.col("order_id")), pickup, F.col("sub_total")),
+            "primary_key_alt": raw_alternate_key(rules),
             "order_status": status_label(F.col("order_status"), rules),
-            "pickup_date": pickup.cast("date"),
+            "pickup_date": local_date(F.col("pickup_time_utc"), rules.time_zone),
         }
     )
 

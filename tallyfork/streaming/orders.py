@@ -52,15 +52,17 @@ def stream_clean_orders(
     unmapped = IncrementalTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
 
     def combine(rivals: DataFrame) -> DataFrame:
-        measures = {"snapshot_count": F.sum("snapshot_count"), "last_exported_at": F.max("last_exported_at")}
-        return best_snapshots(rivals, rules, measures=measures)
+        exports = rivals.groupBy("primary_key").agg(
+            F.sum("snapshot_count").alias("snapshot_count"), F.max("last_exported_at").alias("last_exported_at")
+        )
+        return best_snapshots(rivals, rules).join(exports, "primary_key")
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         ledger = Ledger(tables, rules).with_tables(order_feed=batch)
-        best = ledger.order_columns(*CLEAN_ORDERS, snapshot_count=F.count("*"), last_exported_at=F.max("exported_at"))
+        arrived = ledger.prepared_orders.selectExpr("*", "1L AS snapshot_count", "exported_at AS last_exported_at")
         together(
             spark,
-            partial(orders.merge, batch_no, best, combine),
+            partial(orders.merge, batch_no, ledger.without_excluded(combine(arrived)), combine),
             partial(unmapped.write, batch_no, ledger.unmapped_snapshots),
         )
 

@@ -18,6 +18,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.definitions import sql_for
+from tallyfork.operators.sizing import BROADCAST_LIMIT_BYTES
+from tallyfork.plans.ledger import Ledger
 from tallyfork.schemas import CSV_HEADERS, INPUT_TABLES, MONEY, QUANTITY, TIMESTAMP
 
 Record = dict[str, Any]
@@ -106,6 +108,18 @@ def settings(spark: SparkSession, temporary: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def with_long_exclusion_list(spark: SparkSession, data_dir: str) -> Ledger:
+    """A ledger whose order exclusions come from a source that is too large to broadcast."""
+    exclusions = spark.range(BROADCAST_LIMIT_BYTES).where("id < 9").selectExpr("string(id) AS primary_key")
+    return Ledger.open(spark, data_dir).with_tables(order_exclusions=exclusions)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan that adaptive execution arrives at when the rows are computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def query(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run SQL over a data folder's tables and any further ones."""
     with duckdb.connect() as database:

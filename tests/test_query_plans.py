@@ -10,7 +10,7 @@ from tallyfork.operators.sizing import broadcast_if_small, spread_if_small
 from tallyfork.plans.cleaning import order_registry
 from tallyfork.plans.ledger import Ledger
 from tallyfork.reports.sales import daily_sales_trend
-from tests.support import settings
+from tests.support import final_plan, settings, with_long_exclusion_list
 
 
 @pytest.fixture(autouse=True)
@@ -19,21 +19,21 @@ def nothing_is_small(spark):
         yield
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_the_order_fact_scans_each_feed_once_and_never_shuffles_a_line(spark, small_dir):
-    plan = final_plan(Ledger.open(spark, small_dir).order_fact)
+    plan = final_plan(with_long_exclusion_list(spark, small_dir).order_fact)
     assert (plan.count("order_feed.parquet"), plan.count("item_feed.parquet")) == (1, 1)
     assert "Exchange" not in plan[: plan.index("posexplode")]
-    assert len(re.findall(r"- Window ", plan)) == 1
+    assert plan[: plan.index("posexplode")].count("- Window ") == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_each_task_keeps_one_snapshot_per_order_before_the_shuffle(spark, small_dir):
+    plan = final_plan(Ledger.open(spark, small_dir).orders)
+    assert re.search(r"Exchange hashpartitioning\(primary_key.*\n.*WindowGroupLimit .*, 1, Partial", plan)
+
+
 def test_only_the_sites_and_the_catalog_are_broadcast(spark, small_dir):
-    assert final_plan(Ledger.open(spark, small_dir).item_fact).count("- BroadcastExchange") == 2
+    assert final_plan(with_long_exclusion_list(spark, small_dir).item_fact).count("- BroadcastExchange") == 2
 
 
 def test_every_stage_of_the_order_fact_is_short_enough_to_be_compiled(spark, small_dir):
@@ -55,4 +55,4 @@ def test_a_lookup_over_the_limit_is_joined_by_a_shuffle(spark, small_dir):
 
 def test_a_large_table_is_not_dealt_out(spark):
     large = spark.range(10**12)
-    assert spread_if_small(large, "id") is large
+    assert spread_if_small(large) is large
