@@ -67,5 +67,7 @@ def _parser() -> argparse.ArgumentParser:
             if kind == "Rules":
                 command.add_argument(flag, type=_rules_file, default=parameter.default, help="TOML file of settings")
             elif kind in _OPTION_TYPES:
-                command.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
+                command.add_argument(
+                    flag, type=_OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s"
+                )
     return parser

@@ -1 +1,5 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Transformations that take DataFrames and return DataFrames.
+
+Long column expressions are cached for each set of rules, because building one takes hundreds of calls
+into the JVM and every micro-batch needs it again.
+"""

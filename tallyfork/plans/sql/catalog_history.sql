@@ -9,7 +9,8 @@ effective AS (
     SELECT *, (is_removal, cleaned_name, price, rev_share, dish_type, item_brand) AS state
     FROM events
     QUALIFY is_removal
-        OR state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_name, product_plu ORDER BY edited_at NULLS FIRST)
+        OR state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY product_name, product_plu ORDER BY edited_at NULLS FIRST)
 )
 SELECT
     product_name,

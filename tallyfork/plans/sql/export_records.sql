@@ -39,7 +39,9 @@ SELECT
                 AND header IN ('DeliveryCost', 'DiscountTotal', 'Tip', 'DriverTip', 'ServiceCharge', 'PaymentAmount'))
             THEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)') AND try_cast(text AS DECIMAL(18, 2)) IS NOT NULL
         WHEN feed = 'orders'
-            AND header IN ('ReceiptID', 'CustomerAuthenticatedUserId', 'PreparationTimeInMinutes', 'DeliveryTimeInMinutes')
+            AND header IN (
+                'ReceiptID', 'CustomerAuthenticatedUserId', 'PreparationTimeInMinutes', 'DeliveryTimeInMinutes'
+            )
             THEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL
         WHEN feed = 'orders' AND header = 'IsTestOrder' THEN lower(text) IN ('true', 'false')
         ELSE true

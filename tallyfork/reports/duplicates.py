@@ -82,7 +82,8 @@ def resubmitted_orders(spark: SparkSession, data_dir: str, within_seconds: int =
     feed = open_tables(spark, data_dir)["order_feed"]
     created, earlier = F.col("created_time_utc"), F.col("previous.created_time_utc")
     own_period, reached_period = (
-        F.floor((epoch_seconds(created) + offset) / (_GAPS_PER_PERIOD * within_seconds)) for offset in (0, within_seconds)
+        F.floor((epoch_seconds(created) + offset) / (_GAPS_PER_PERIOD * within_seconds))
+        for offset in (0, within_seconds)
     )
     in_time = Window.partitionBy(*alike, "period").orderBy(created, "receipt_id")
     return (

@@ -94,7 +94,9 @@ def feed_gap_days(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     )
 
 
-def export_lateness(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, closing_day: int = 3) -> DataFrame:
+def export_lateness(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, closing_day: int = 3
+) -> DataFrame:
     """Measure how many hours after the order its rows arrive, and how many miss the month's close.
 
     The percentiles are exact, and read off a count of rows per whole hour rather than sorted rows.

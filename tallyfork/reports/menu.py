@@ -70,7 +70,9 @@ def modifier_attach_rates(spark: SparkSession, data_dir: str, rules: Rules = DEF
     return attached.join(sold, "product_plu").withColumn("attach_rate", F.expr("attached_lines / product_lines"))
 
 
-def product_pairs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, least_baskets: int = 3) -> DataFrame:
+def product_pairs(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, least_baskets: int = 3
+) -> DataFrame:
     """Find the products that are ordered together, with the confidence in each direction and the lift."""
     contents, all_baskets = _basket_contents(Ledger.open(spark, data_dir, rules))
     singles, pairs = frequent_sets(contents, least_baskets, largest_size=2)

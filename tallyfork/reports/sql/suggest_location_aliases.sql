@@ -1,7 +1,8 @@
 WITH known AS (SELECT * FROM location_aliases WHERE location_name IS NOT NULL AND cleaned_name IS NOT NULL),
 spellings AS (
     SELECT
-        translate(regexp_replace(location_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), 'öü', 'ou') AS folded_name,
+        translate(regexp_replace(location_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), 'öü', 'ou')
+            AS folded_name,
         count(*) AS row_count
     FROM order_feed
     WHERE location_name IS NOT NULL

@@ -1,5 +1,6 @@
 SELECT
-    product_plu, product_name, count(*) AS row_count, min(exported_at) AS first_seen_at, max(exported_at) AS last_seen_at
+    product_plu, product_name, count(*) AS row_count,
+    min(exported_at) AS first_seen_at, max(exported_at) AS last_seen_at
 FROM all_item_rows i
 WHERE product_name NOT IN ('Regular', 'Large')
     AND NOT (product_plu LIKE 'M-%' AND coalesce(item_price, 0) = 0)

@@ -28,7 +28,8 @@ _TIMES = [
     *(datetime(2023, 7, 3, 12) + timedelta(weeks=week) for week in range(10)),
     None,
 ]
-_SITES = ["Köln Süd"] * 6 + ["\tKoln Sud\xa0", "Beast Hall", "Old Mill", "KÖLN SÜD", "Kln Sd", "Mi", "Nowhere 🌮", "", None]
+_SITES = ["Köln Süd"] * 6 + ["\tKoln Sud\xa0", "Beast Hall", "Old Mill"]
+_SITES += ["KÖLN SÜD", "Kln Sd", "Mi", "Nowhere 🌮", "", None]
 _ALIASES = [
     ("Koln Sud", "Cologne South"),
     ("Koln Sud", "Cologne Süd"),
@@ -99,7 +100,9 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
             entry(None, None, None, None),
         ],
         "catalog_edits": edits + edits[:9],
-        "order_exclusions": [{"primary_key": f"#2 - Cologne South - {day}"} for day in ("2023-10-29", "NaT", "NaT", "?")],
+        "order_exclusions": [
+            {"primary_key": f"#2 - Cologne South - {day}"} for day in ("2023-10-29", "NaT", "NaT", "?")
+        ],
         "item_exclusions": [{"order_id": "#1", "location_name": "Cologne South", "order_placed_time": "14:00:00"}] * 2,
     }
 
@@ -108,7 +111,8 @@ def _feeds(chance: Random, order_count: int) -> tuple[list[Record], list[Record]
     """Each order comes as a few snapshots, each of which differs from the one before in one value."""
     orders, items = [], []
     for _ in range(order_count):
-        lines = [(*chance.choice(_PRODUCTS), chance.choice(_QUANTITIES)) for _ in range(chance.choice([0, 1, 1, 3, 6, 12]))]
+        line_count = chance.choice([0, 1, 1, 3, 6, 12])
+        lines = [(*chance.choice(_PRODUCTS), chance.choice(_QUANTITIES)) for _ in range(line_count)]
         snapshot = _snapshot(chance, lines)
         for _ in range(chance.choice([1, 1, 2, 4])):
             changed = chance.choice(["order_status", "created_time_utc", "pickup_time_utc", chance.choice([*snapshot])])
@@ -132,7 +136,9 @@ def _snapshot(chance: Random, lines: list[tuple[str, str, str]]) -> Record:
         "sub_total": chance.choice(["8", "8", "9.5", "12.34", "100", *_AMOUNTS]),
         "brands": chance.choice(["BEAST", "Other,Beast", "Other", "", None]),
         "product_plus": ", ".join(f"{code}: {amount}" if amount else code for code, _, amount in lines),
-        "product_names": ", ".join(f"{amount} {name}" for _, name, amount in lines) or chance.choice([None, " ", "🌮 🌮"]),
+        "product_names": (
+            ", ".join(f"{amount} {name}" for _, name, amount in lines) or chance.choice([None, " ", "🌮 🌮"])
+        ),
         "is_test_order": chance.choice([False, False, None, True]),
         "receipt_id": chance.choice([None, *(chance.randrange(-(10**7), 10**8) for _ in range(9))]),
         "customer_id": chance.choice([1, 1, 1, 1, 2, chance.randrange(50), None]),
@@ -164,13 +170,15 @@ def _files(chance: Random, feed: ExportFeed, rows: list[Record]) -> list[Record]
     """Files in six layouts under awkward names, files without records, and files that don't belong."""
     texts = []
     for number in range(6):
-        columns = chance.sample([*feed.columns, "TillVersion"], len(feed.columns) - number % 3) if number else [*feed.columns]
+        columns = [*feed.columns]
+        if number:
+            columns = chance.sample([*columns, "TillVersion"], len(columns) - number % 3)
         spoiled = [{**rows[0], chance.choice(columns): junk} for junk in ("NA", "#N/A", "1,5", "asap", "2.345", "None")]
         line_end = "\r\n" if number % 2 else "\n"
         text = csv_text(columns, rows[number::6] + spoiled, line_end)
         texts.append("﻿" * (number % 2) + line_end * (number % 3) + text + f"{line_end}NA\n{',' * len(columns)}")
     part = feed.name_part
-    names = [f"{part}.csv", f"{part}.csv", f"_{part} [1]*.csv", f".{part} 50%+ä.csv", f"{part} 12:30.csv", f"a/{part}.csv"]
+    names = [f"{stem}.csv" for stem in (part, part, f"_{part} [1]*", f".{part} 50%+ä", f"{part} 12:30", f"a/{part}")]
     others = {f"{part} empty.csv": "", f"{part} head.csv": csv_text([*feed.columns], []), f"{part}.CSV": texts[0]}
     return [
         *({"folder": feed.folder, "file_name": name, "csv_text": text} for name, text in zip(names, texts)),

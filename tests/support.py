@@ -56,12 +56,16 @@ def order(codes: str | None = "P-1: 1", names: str | None = "1 Taco", **values:
     return {**HEADER, "product_plus": codes, "product_names": names, **values}
 
 
-def item(code: str | None = "P-1", name: str | None = "Taco", cents: Any = 1000, quantity: Any = 1, **values: Any) -> Record:
+def item(
+    code: str | None = "P-1", name: str | None = "Taco", cents: Any = 1000, quantity: Any = 1, **values: Any
+) -> Record:
     """A row of the item feed."""
     return order(code, name, item_price=cents, item_quantities=quantity, **values)
 
 
-def entry(name: str | None, code: str | None, cleaned: str | None, rev_share: str | None = "Food", **values: Any) -> Record:
+def entry(
+    name: str | None, code: str | None, cleaned: str | None, rev_share: str | None = "Food", **values: Any
+) -> Record:
     """A row of the catalog."""
     return {"product_name": name, "product_plu": code, "cleaned_name": cleaned, "rev_share": rev_share, **values}
 

@@ -47,8 +47,12 @@ def test_every_pair_within_the_edit_distance_is_found(spark):
 def test_every_pair_with_similar_trigrams_is_found(spark):
     names, candidates = random_words(3, 300), random_words(4, 300)
     grams = {word: {word.lower()[start : start + 3] for start in range(len(word) - 2)} for word in names + candidates}
-    scored = [(a, b, len(grams[a] & grams[b]) / max(len(grams[a] | grams[b]), 1)) for a, b in product(names, candidates)]
-    found = similar_by_trigrams(column_of(spark, "name", names), column_of(spark, "candidate", candidates), Decimal("0.5"))
+    scored = [
+        (a, b, len(grams[a] & grams[b]) / max(len(grams[a] | grams[b]), 1)) for a, b in product(names, candidates)
+    ]
+    found = similar_by_trigrams(
+        column_of(spark, "name", names), column_of(spark, "candidate", candidates), Decimal("0.5")
+    )
     assert sorted(map(tuple, found.collect())) == [pair for pair in scored if pair[2] >= 0.5]
 
 

@@ -30,14 +30,20 @@ def test_one_order_from_the_feeds_to_both_facts(spark, books_of):
     header = {"order_id": "1.23E+05", "sub_total": "24.5"}
     basket = ("P-1: 2, M-1: 2, M-2: 1, P-2: 1", "2 Käse Taco, 2 Large, 1 No Onion, 1 Cola 0,5l")
     charges = {"tip": 1, "driver_tip": "0.5", "delivery_cost": "2.9", "is_test_order": False, "payment": "CASH"}
-    priced = [("P-1", "Käse Taco", 800, 2), ("M-1", "Large", 150, 2), ("M-2", "No Onion", 0, 1), ("P-2", "Cola", 350, 1)]
+    priced = [
+        ("P-1", "Käse Taco", 800, 2),
+        ("M-1", "Large", 150, 2),
+        ("M-2", "No Onion", 0, 1),
+        ("P-2", "Cola", 350, 1),
+    ]
     data_dir = books_of(
         [order(*basket, **header, **charges, order_status=status) for status in ("ACCEPTED", "DELIVERED")],
         [item(*line, **header) for line in priced],
         [entry("Cheese Taco [Large]", "P-1", "Taco L"), entry("Cola 0.5l", "P-2", "Cola", "Drink"), BALANCING],
     )
 
-    assert values(facts.item_fact(spark, data_dir), "product_name", "item_price", "item_quantity", "total_item_cost") == [
+    item_fact = facts.item_fact(spark, data_dir)
+    assert values(item_fact, "product_name", "item_price", "item_quantity", "total_item_cost") == [
         ("Balancing Item", 2, 1, 2),
         ("Cola", 3.5, 1, 3.5),
         ("Taco L", 9.5, 2, 19),
@@ -83,7 +89,8 @@ def test_repeated_products_multiply_unless_priced_by_occurrence(spark, books_of)
 
 
 def test_the_balancing_line_is_last_in_a_long_basket(spark, books_of):
-    balanced = lines.balanced_lines(spark, books_of([order(", ".join(["P-1: 1"] * 501), ", ".join(["1 Taco"] * 501))], []))
+    long_basket = order(", ".join(["P-1: 1"] * 501), ", ".join(["1 Taco"] * 501))
+    balanced = lines.balanced_lines(spark, books_of([long_basket], []))
     assert values(balanced.where("is_balancing"), "line_no", "item_index", "total_item_cost") == [(502, 500, 10)]
 
 
@@ -98,7 +105,8 @@ def test_the_balancing_line_is_last_in_a_long_basket(spark, books_of):
 def test_sizes_fold_into_the_line_before(spark, books_of, names, folded):
     cents = {"Taco": 800, "Regular": 100, "Large": 200}
     basket = order(", ".join(f"P-{name}: 1" for name in names), ", ".join(f"1 {name}" for name in names))
-    result = lines.fold_size_modifiers(spark, books_of([basket], [item(f"P-{name}", name, cents[name]) for name in names]))
+    prices = [item(f"P-{name}", name, cents[name]) for name in names]
+    result = lines.fold_size_modifiers(spark, books_of([basket], prices))
     assert values(result.where("product_plu LIKE 'P%'"), "product_name", "total_item_cost") == folded
 
 
@@ -114,7 +122,8 @@ def test_an_item_row_exported_many_times_gives_every_line(spark, books_of, job):
 
 def test_order_numbers_continue_across_days_and_ranges(spark, books_of):
     ids = "aaabbaccccccccccccdaaaaaaaae"
-    data_dir = books_of([order(order_id=name, created_time_utc=datetime(2023, 8, day)) for day, name in enumerate(ids, 1)], [])
+    one_a_day = [order(order_id=name, created_time_utc=datetime(2023, 8, day)) for day, name in enumerate(ids, 1)]
+    data_dir = books_of(one_a_day, [])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_as_defined(lines.number_order_runs(spark, data_dir), "number_order_runs", data_dir)
 
@@ -140,7 +149,8 @@ def test_the_corrected_fact_neither_loses_nor_inflates_money(spark, books_of):
 
 def test_another_chain_gets_its_own_classes_and_calendar(spark, books_of):
     rules = Rules.from_settings({"time_zone": "UTC", "revenue_classes": ["Snack"], "sizes": ["XL"]})
-    data_dir = books_of([order("P-1: 1, M-1: 1", "1 Taco, 1 XL")], [item()], [entry("Taco [XL]", "P-1", "Taco", "Snack")])
+    catalog = [entry("Taco [XL]", "P-1", "Taco", "Snack")]
+    data_dir = books_of([order("P-1: 1, M-1: 1", "1 Taco, 1 XL")], [item()], catalog)
     fact = facts.order_fact(spark, data_dir, rules=rules)
     assert values(fact, "order_placed_date", "snack_aov") == [(date(2023, 6, 30), 10)]
 

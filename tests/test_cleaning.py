@@ -34,7 +34,13 @@ def test_only_ids_in_scientific_notation_are_repaired(spark):
 
 
 def test_alternate_key_prints_the_subtotal_less_one_zero(spark):
-    printed = {Decimal(12): "12.0", Decimal("24.5"): "24.5", Decimal("-12.34"): "-12.34", Decimal(0): "0.0", None: "nan"}
+    printed = {
+        Decimal(12): "12.0",
+        Decimal("24.5"): "24.5",
+        Decimal("-12.34"): "-12.34",
+        Decimal(0): "0.0",
+        None: "nan",
+    }
     expected = {amount: f"#1 - NaT - NaT - {ending}" for amount, ending in printed.items()}
     no_pickup = F.lit(None).cast("timestamp_ntz")
     assert_maps(spark, lambda amount: keys.alternate_key(F.lit("#1"), no_pickup, amount), expected, "decimal(18,2)")
@@ -57,17 +63,31 @@ def test_encoding_repair_equals_a_byte_level_round_trip(spark):
 
 
 def test_product_names_are_repaired_before_they_are_rewritten(spark):
-    expected = {"Stück": "Stack", "Käse": "Cheese", "KÃ¤se": "Käse", "\xa0a€b ": "ab", "Wing Hot Hot Hot": "WingHot", None: ""}
+    expected = {
+        "Stück": "Stack",
+        "Käse": "Cheese",
+        "KÃ¤se": "Käse",
+        "\xa0a€b ": "ab",
+        "Wing Hot Hot Hot": "WingHot",
+        None: "",
+    }
     assert_maps(spark, lambda raw: labels.product_names(raw, DEFAULT_RULES), expected)
 
 
 def test_every_run_of_letters_in_a_status_is_capitalized(spark):
-    expected = {"AUTO_FINALIZED": "Auto Finalized", "RE-ROUTED": "Re-Routed", "2nd  try": "2Nd  Try", "": "", None: None}
+    expected = {
+        "AUTO_FINALIZED": "Auto Finalized",
+        "RE-ROUTED": "Re-Routed",
+        "2nd  try": "2Nd  Try",
+        "": "",
+        None: None,
+    }
     assert_maps(spark, lambda raw: labels.status_label(raw, DEFAULT_RULES), expected)
 
 
 def test_half_cents_round_to_even(spark):
-    expected = {Decimal("100.5"): Decimal("1.00"), Decimal("101.5"): Decimal("1.02"), Decimal("-100.51"): Decimal("-1.01")}
+    rounded = {"100.5": "1.00", "101.5": "1.02", "-100.51": "-1.01"}
+    expected = {Decimal(cents): Decimal(units) for cents, units in rounded.items()}
     assert_maps(spark, money.cents_to_units, expected, "decimal(18,2)")
 
 
@@ -125,11 +145,13 @@ def test_asking_for_fewer_columns_never_changes_the_booked_snapshot(spark, awkwa
 
 
 def test_totals_audit_tells_repeated_exports_from_wrong_prices(spark, tmp_path):
-    cents_and_subtotal = {"a": (1000, 10), "b": (2000, 10), "c": (0, 10), "d": (30, "0.1"), "e": (500, 0), "f": (500, None)}
+    cents_and_subtotal = dict(a=(1000, 10), b=(2000, 10), c=(0, 10), d=(30, "0.1"), e=(500, 0), f=(500, None))
     data_dir = write_tables(
         tmp_path,
         order_feed=[order(order_id=name, sub_total=total) for name, (_, total) in cents_and_subtotal.items()],
-        item_feed=[item(order_id=name, cents=cents, sub_total=total) for name, (cents, total) in cents_and_subtotal.items()],
+        item_feed=[
+            item(order_id=name, cents=cents, sub_total=total) for name, (cents, total) in cents_and_subtotal.items()
+        ],
         location_aliases=ALIASES,
     )
     results = Results(spark)

@@ -15,7 +15,10 @@ from tests.support import csv_text, item, order, values
 
 def test_a_full_run_needs_only_csv_files(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "output"
-    rows = {"orders": [order("P-1: 1, P-2: 1", "1 Taco, 1 Novelty")], "items": [item(cents=600), item("P-2", "Novelty", 400)]}
+    rows = {
+        "orders": [order("P-1: 1, P-2: 1", "1 Taco, 1 Novelty")],
+        "items": [item(cents=600), item("P-2", "Novelty", 400)],
+    }
     for feed in (ORDER_EXPORTS, ITEM_EXPORTS):
         (data / feed.folder).mkdir(parents=True)
         (data / feed.folder / f"{feed.name_part}.csv").write_text(csv_text([*feed.columns], rows[feed.name]), "utf-8")
@@ -24,7 +27,7 @@ def test_a_full_run_needs_only_csv_files(spark, tmp_path):
     (data / "item_catalog.csv").write_text(catalog, "latin-1")
     (tmp_path / "rules.toml").write_text('keyword_brand = "Cantina"\nreporting_start = 2023-07-01\n')
 
-    main(["run_exports_to_facts", "--data", str(data), "--output", str(output), "--rules", str(tmp_path / "rules.toml")])
+    main(["run_exports_to_facts", f"--data={data}", f"--output={output}", f"--rules={tmp_path / 'rules.toml'}"])
 
     run = Results(spark, str(output / "run-000000"))
     assert values(run.read("order_fact"), "loc_with_brand", "product_name") == [
@@ -37,7 +40,8 @@ def test_a_full_run_needs_only_csv_files(spark, tmp_path):
 
 def test_a_report_takes_its_own_options_and_is_stored_under_its_name(spark, small_dir, tmp_path):
     main(["top_dishes", "--data", small_dir, "--output", str(tmp_path), "--places", "2"])
-    assert values(Results(spark, str(tmp_path)).read("top_dishes").select("sales_rank").distinct(), "sales_rank") == [(1,), (2,)]
+    stored = Results(spark, str(tmp_path)).read("top_dishes")
+    assert values(stored.select("sales_rank").distinct(), "sales_rank") == [(1,), (2,)]
 
 
 def test_the_help_lists_every_job(capsys):

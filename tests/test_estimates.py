@@ -48,7 +48,8 @@ def test_distinct_guests_are_close_at_every_level(spark, data_dir):
         WHERE customer_id IS NOT NULL AND location_id IS NOT NULL AND order_month IS NOT NULL
         GROUP BY CUBE (location_id, order_month)
     """
-    both = beside_truth(sketches.approx_distinct_customers(spark, data_dir), data_dir, sql, ["location_id", "order_month"])
+    estimates = sketches.approx_distinct_customers(spark, data_dir)
+    both = beside_truth(estimates, data_dir, sql, ["location_id", "order_month"])
     assert ((both.approx_customers - both.guests).abs() <= np.maximum(2, 0.05 * both.guests)).all()
 
 
@@ -114,9 +115,11 @@ def test_revenue_class_is_learned_for_all_classes(spark, medium_dir):
 
 
 def test_revenue_class_ignores_case_and_held_out_labels(spark, tmp_path):
-    labels = {"Beef Taco": "Food", "Taco": "Food", "Lime Soda": "Drink", "Soda": "Drink", "Tacos": "Dessert", "TACOS": None}
+    labels = {"Beef Taco": "Food", "Taco": "Food", "Lime Soda": "Drink", "Soda": "Drink"}
+    labels |= {"Tacos": "Dessert", "TACOS": None}
     data_dir = write_tables(tmp_path, item_catalog=[entry(name, "P-1", name, label) for name, label in labels.items()])
-    upper, mixed = values(predict_revenue_class(spark, data_dir).where("data_split <> 'train'"), "predicted_class", "confidence")
+    unseen = predict_revenue_class(spark, data_dir).where("data_split <> 'train'")
+    upper, mixed = values(unseen, "predicted_class", "confidence")
     assert upper == mixed
     assert mixed[0] == "Food"
 
@@ -124,7 +127,8 @@ def test_revenue_class_ignores_case_and_held_out_labels(spark, tmp_path):
 def test_brand_is_learned_from_the_basket(spark, medium_dir):
     sql = f"""
         SELECT receipt_id,
-               CASE WHEN split_part(brands, ',', 1) ILIKE '%beast%' THEN 'Beast' WHEN brands IS NOT NULL THEN 'House' END
+               CASE WHEN split_part(brands, ',', 1) ILIKE '%beast%' THEN 'Beast'
+                    WHEN brands IS NOT NULL THEN 'House' END
                    AS known_brand,
                IF(brands IS NULL, 'unlabelled', IF(created_time_utc < '2023-11-01', 'train', 'test')) AS data_split
         FROM {RECEIPTS} WHERE created_time_utc IS NOT NULL AND product_plus IS NOT NULL
@@ -143,7 +147,8 @@ def test_delivery_minutes_beat_the_training_mean(spark, medium_dir):
         FROM {RECEIPTS} WHERE actual_minutes BETWEEN 1 AND 180 QUALIFY created_time_utc >= '2023-11-01'
     """
     orders = beside_truth(predict_delivery_minutes(spark, medium_dir), medium_dir, sql, ["receipt_id"])
-    error, plain_error = ((orders[name] - orders.actual_minutes).abs().mean() for name in ("predicted_minutes", "training_mean"))
+    error = (orders.predicted_minutes - orders.actual_minutes).abs().mean()
+    plain_error = (orders.training_mean - orders.actual_minutes).abs().mean()
     assert (orders.predicted_minutes > 0).all()
     assert error <= 0.65 * plain_error
 
@@ -170,7 +175,8 @@ def test_forecast_beats_the_daily_average(spark, large_dir):
         FROM orders, range(28) days(ahead) GROUP BY location_id, ahead HAVING baseline_orders > 0
     """
     days = beside_truth(forecast_daily_orders(spark, large_dir), large_dir, sql, ["location_id", "forecast_date"])
-    error, plain_error = (((days[name] - days.actual_orders) ** 2).sum() for name in ("forecast_orders", "baseline_orders"))
+    error = ((days.forecast_orders - days.actual_orders) ** 2).sum()
+    plain_error = ((days.baseline_orders - days.actual_orders) ** 2).sum()
     assert (days.forecast_orders >= 0).all()
     assert error <= 0.8 * plain_error
 
@@ -205,7 +211,9 @@ def receipts(day: date, first_id: int, **outcome) -> list[dict]:
     return [order(receipt_id=first_id + number, created_time_utc=placed, **outcome) for number in range(3)]
 
 
-@pytest.mark.parametrize(("job", "key", "prediction"), [*PREDICTIONS, (forecast_daily_orders, "forecast_date", "forecast_orders")])
+@pytest.mark.parametrize(
+    ("job", "key", "prediction"), [*PREDICTIONS, (forecast_daily_orders, "forecast_date", "forecast_orders")]
+)
 def test_held_out_outcomes_change_no_prediction(spark, tmp_path, job, key, prediction):
     good = {"delivery_time_in_minutes": 20}
     bad = {"delivery_time_in_minutes": 90, "order_status": "FAILED", "brands": "Other"}
@@ -213,7 +221,8 @@ def test_held_out_outcomes_change_no_prediction(spark, tmp_path, job, key, predi
     past += receipts(date(2023, 11, 30), 20, **good)
     one = write_tables(tmp_path / "one", order_feed=past + receipts(date(2023, 12, 5), 30, **good))
     other = write_tables(
-        tmp_path / "other", order_feed=past + receipts(date(2023, 12, 5), 30, **bad) + receipts(date(2023, 12, 6), 40, **bad)
+        tmp_path / "other",
+        order_feed=past + receipts(date(2023, 12, 5), 30, **bad) + receipts(date(2023, 12, 6), 40, **bad),
     )
     expected, actual = (dict(values(job(spark, folder), key, prediction)) for folder in (one, other))
     assert {name: actual[name] for name in expected} == pytest.approx(expected)
@@ -221,7 +230,8 @@ def test_held_out_outcomes_change_no_prediction(spark, tmp_path, job, key, predi
 
 @pytest.mark.parametrize(("job", "key", "prediction"), [*PREDICTIONS, (segment_customers, "customer_id", "segment")])
 def test_models_answer_for_odd_rows_and_with_nothing_to_learn_from(spark, awkward_dir, tmp_path, job, key, prediction):
-    only_new = write_tables(tmp_path, order_feed=receipts(date(2023, 12, 5), 0, delivery_time_in_minutes=20, customer_id=1))
+    new_orders = receipts(date(2023, 12, 5), 0, delivery_time_in_minutes=20, customer_id=1)
+    only_new = write_tables(tmp_path, order_feed=new_orders)
     for folder in (awkward_dir, only_new):
         answers = job(spark, folder).toPandas()
         assert answers[key].is_unique and len(answers) > 0

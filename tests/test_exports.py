@@ -61,11 +61,14 @@ def test_unreadable_records_are_quarantined_with_their_reason(spark, tmp_path):
         "6,,,,99999999999999999999": "unreadable ReceiptID",
         '"7\n8': "unclosed quote",
     }
-    text = "\n".join(["OrderID,CreatedTimeUTC,SubTotal,IsTestOrder,ReceiptID", "0,2024-03-10 02:30:00,-.5,TRUE,7", *problems])
+    header, readable = "OrderID,CreatedTimeUTC,SubTotal,IsTestOrder,ReceiptID", "0,2024-03-10 02:30:00,-.5,TRUE,7"
+    text = "\n".join([header, readable, *problems])
     data_dir, results = land(tmp_path, {"Orders.csv": text}), Results(spark)
     for _ in range(2):
         loaded = loading.ingest_order_exports(spark, data_dir, results.folder)
-    assert values(loaded, "created_time_utc", "sub_total", "is_test_order") == [(datetime(2024, 3, 10, 2, 30), -0.5, True)]
+    assert values(loaded, "created_time_utc", "sub_total", "is_test_order") == [
+        (datetime(2024, 3, 10, 2, 30), -0.5, True)
+    ]
     assert dict(values(loading.read_quarantine(ORDER_EXPORTS, results), "record", "problem")) == problems
 
     counted = dict(values(loading.rejected_export_records(spark, data_dir), "problem", "record_count"))

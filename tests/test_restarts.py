@@ -63,7 +63,9 @@ def deliver(folder: Path, feeds: list[str], part: int, by_export_time: bool) ->
         ("stream_stalled_orders", ORDERS, "seen_receipts"),
     ],
 )
-def test_streams_agree_with_the_whole_feed_across_batches_and_stops(spark, tmp_path, run_until, name, feeds, stop_after):
+def test_streams_agree_with_the_whole_feed_across_batches_and_stops(
+    spark, tmp_path, run_until, name, feeds, stop_after
+):
     results, in_order = Results(spark), name == "stream_hourly_sales"
     deliver(tmp_path, feeds, 0, in_order)
     data_dir = write_tables(tmp_path, **TABLES)
@@ -80,7 +82,8 @@ def test_streams_agree_with_the_whole_feed_across_batches_and_stops(spark, tmp_p
     if name == "stream_hourly_sales":
         late = """
             SELECT receipt_id FROM order_feed
-            WHERE receipt_id IS NOT NULL AND location_id IS NOT NULL AND exported_at > created_time_utc + INTERVAL 7 DAYS
+            WHERE receipt_id IS NOT NULL AND location_id IS NOT NULL
+                AND exported_at > created_time_utc + INTERVAL 7 DAYS
                 AND upper(order_status) IN ('DELIVERED', 'AUTO FINALIZED')
         """
         set_aside = IncrementalTable(results, "late_sales", {"receipt_id": "bigint"}).read()
