@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -23,6 +24,8 @@ from tallyfork.sources.results import Results
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the start of its result."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyfork").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     run_job(spark, options.pop("job"), **options).show(truncate=40)
 

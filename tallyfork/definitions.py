@@ -7,13 +7,15 @@ rules with no thought for scale, so people can read them and tests can hold the
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
 # A file reads another result by its name. In braces, the result is worked out afresh at that place,
-# from whichever tables are in scope there.
+# so that it reads the file's own stand-ins for input tables or earlier results.
 _READS = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 _WORKED_OUT_IN_PLACE = re.compile(r"\{([a-z_]{2,})\}")
+_STAND_INS = re.compile(r"(\w+) AS \(")
 
 
 def is_defined(name: str) -> bool:
@@ -21,19 +23,22 @@ def is_defined(name: str) -> bool:
     return name in _statements()
 
 
-def sql_for(name: str) -> str:
-    """One self-contained query for a result, with the results it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_expanded(step)})" for step in _with_sources(name))
+def sql_for(name: str, given: Collection[str] = ()) -> str:
+    """One query for a result. Those that it builds on become common table expressions, unless they are `given`."""
+    steps = ",\n".join(f"{step} AS (\n{_expanded(step)})" for step in _with_sources(name, given))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _with_sources(name: str) -> list[str]:
-    sources = filter(is_defined, _READS.findall(_statements()[name]))
-    return list(dict.fromkeys([*(step for source in sources for step in _with_sources(source)), name]))
+def _with_sources(name: str, given: Collection[str]) -> list[str]:
+    sources = [source for source in _READS.findall(_statements()[name]) if is_defined(source) and source not in given]
+    return list(dict.fromkeys([*(step for source in sources for step in _with_sources(source, given)), name]))
 
 
 def _expanded(name: str) -> str:
-    return _WORKED_OUT_IN_PLACE.sub(lambda found: f"({sql_for(found[1])})", _statements()[name])
+    def worked_out(found: re.Match) -> str:
+        return f"({sql_for(found[1], given=_STAND_INS.findall(found.string, 0, found.start()))})"
+
+    return _WORKED_OUT_IN_PLACE.sub(worked_out, _statements()[name])
 
 
 @cache

@@ -1,4 +1,5 @@
--- Every record of the chosen files as a map from header to text, and whether it can be read.
+-- Every record of the chosen files as a map from header to text, and the headers of the fields that
+-- can't be read. A surplus field has no header.
 WITH lines AS (
     SELECT file_id, file_name, feed, unnest(found) AS line, generate_subscripts(found, 1) AS line_no
     FROM (
@@ -11,7 +12,7 @@ WITH lines AS (
 fields AS (
     SELECT * EXCLUDE (field), IF(field LIKE '"%"', replace(field[2:-2], '""', '"'), field) AS text
     FROM (
-        SELECT * EXCLUDE (line, found), unnest(found) AS field, generate_subscripts(found, 1) AS field_no
+        SELECT * EXCLUDE (found), unnest(found) AS field, generate_subscripts(found, 1) AS field_no
         FROM (SELECT *, regexp_extract_all(',' || rtrim(line, e'\r'), ',((?:"[^"]*"|[^,"])*)', 1) AS found FROM lines)
     )
 ),
@@ -27,8 +28,9 @@ named AS (
 SELECT
     feed,
     file_name,
+    rtrim(line, e'\r') AS record,
     map_from_entries(list((header, text)) FILTER (header IS NOT NULL)) AS value,
-    bool_and(CASE
+    list(header) FILTER (NOT CASE
         WHEN header IS NULL THEN false
         WHEN text IS NULL THEN true
         WHEN header IN ('CreatedTimeUTC', 'PickupTimeUTC') OR (feed = 'orders' AND header = 'ScheduledTimeUTC')
@@ -45,6 +47,7 @@ SELECT
             THEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL
         WHEN feed = 'orders' AND header = 'IsTestOrder' THEN lower(text) IN ('true', 'false')
         ELSE true
-    END) AS is_readable
+    END) AS unreadable,
+    unreadable IS NULL AS is_readable
 FROM named
-GROUP BY feed, file_id, file_name, line_no
+GROUP BY feed, file_id, file_name, line_no, line

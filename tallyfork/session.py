@@ -25,8 +25,14 @@ _LEAST_LISTING_TASKS = 16
 # Settings that count only when a session starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A week of sales is too much stream state for the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # One fact build compiles more classes than Spark keeps, and with isolation it compiles each twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting each column's Python call site takes several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

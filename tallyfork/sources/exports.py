@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfork.functions.times import from_epoch_seconds
 from tallyfork.operators.sizing import MEBIBYTE
 from tallyfork.schemas import CSV_HEADERS, ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
-from tallyfork.sources.folders import any_path_matches, exists, literal_path
+from tallyfork.sources.folders import any_path_matches, exists, file_stream_reader, literal_path
 from tallyfork.sources.large_files import headed_pieces
-from tallyfork.sources.tables import file_stream_reader
 from tallyfork.sources.uploads import uploaded_name
 
 # Files up to this size are read whole by one task. Larger ones are cut into pieces of this size.
@@ -40,6 +40,7 @@ _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+[^,]*+'
 # A blank line or a record, with its line end. A quote counts only where a field starts.
 _RECORD = rf'(?:[ \t]*+|((?:[^"\r\n]++|(?<![^,\n]){_OPEN_QUOTE}"?|"|\r(?!\n))*+))(?:\r?\n|\z)'
 _LISTING: Columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_ORIGIN = ("file_name", "exported_at")
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,11 @@ def read_exports(
     return parse_files(_with_text(listing, whole_file_bytes), feed, whole_file_bytes)
 
 
+def read_as_feed(spark: SparkSession, exports_dir: str, feed: ExportFeed) -> DataFrame:
+    """The readable records of a feed's files, with the columns of its feed table."""
+    return loaded_rows(read_exports(spark, exports_dir, feed)).select(*feed.columns, "exported_at")
+
+
 def watch_exports(spark: SparkSession, exports_dir: str, files_per_batch: int) -> DataFrame:
     """A stream of the files that land in both feeds' folders, each once and with its `feed`."""
 
@@ -95,13 +101,13 @@ def watch_exports(spark: SparkSession, exports_dir: str, files_per_batch: int) -
 
 
 def parse_files(files: DataFrame, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record, with file_name and the feed's typed columns.
+    """One row per record, with the feed's typed columns, its file_name and the file's time as exported_at.
 
     Absent columns and missing trailing fields are null, and unknown columns are ignored. A record
     that can't be read has a `problem`, and only then its text as `record`.
     """
     is_large = F.col("length") > whole_file_bytes
-    texts = files.where(~is_large).select("path", "text")
+    texts = files.where(~is_large).select("path", "modified", "text")
     piece_count = files.where(is_large).agg(F.sum(F.ceil(F.col("length") / whole_file_bytes))).first()[0]
     if piece_count:
         texts = texts.unionByName(headed_pieces(files.where(is_large), whole_file_bytes, piece_count))
@@ -135,8 +141,9 @@ def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def _with_text(listing: DataFrame, whole_file_bytes: int) -> DataFrame:
     """The length filter reaches the scan, which then doesn't open the large files."""
-    small = listing.where(F.col("length") <= whole_file_bytes).selectExpr("path", "length", "string(content) AS text")
-    large = listing.where(F.col("length") > whole_file_bytes).select("path", "length")
+    about_file = ("path", "length", "unix_seconds(modificationTime) AS modified")
+    small = listing.where(F.col("length") <= whole_file_bytes).selectExpr(*about_file, "string(content) AS text")
+    large = listing.where(F.col("length") > whole_file_bytes).selectExpr(*about_file)
     return small.unionByName(large, allowMissingColumns=True)
 
 
@@ -145,15 +152,19 @@ def _split_records(texts: DataFrame, columns: Columns) -> DataFrame:
     records = F.regexp_extract_all(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD))
     headers = ", ".join(f"'{CSV_HEADERS[name]}'" for name in columns)
     return (
-        texts.select(uploaded_name(F.col("path")).alias("file_name"), F.array_remove(records, "").alias("records"))
+        texts.select(
+            uploaded_name(F.col("path")).alias("file_name"),
+            from_epoch_seconds(F.col("modified")).alias("exported_at"),
+            F.array_remove(records, "").alias("records"),
+        )
         .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _value_of))
         .selectExpr(
-            "file_name",
+            *_ORIGIN,
             "size(header) AS width",
             f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
             "slice(records, 2, size(records)) AS records",
         )
-        .selectExpr("file_name", "width", "positions", "explode_outer(records) AS record")
+        .selectExpr(*_ORIGIN, "width", "positions", "explode_outer(records) AS record")
         .where("record IS NOT NULL")
     )
 
@@ -165,7 +176,7 @@ def _split_fields(records: DataFrame) -> DataFrame:
         F.element_at(fields, -1).rlike(rf"\A{_OPEN_QUOTE}\z"), "unclosed quote"
     )
     return records.withColumn("fields", _fields_of(F.col("record"))).select(
-        "file_name", "positions", "record", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
+        *_ORIGIN, "positions", "record", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
     )
 
 
@@ -183,7 +194,7 @@ def _typed(split: DataFrame, columns: Columns) -> DataFrame:
     problem = f"explode(array(coalesce(flaw, {', '.join(complaints)}))) AS problem"
     return (
         split.selectExpr("*", *values)
-        .selectExpr("file_name", *columns, "record", problem)
+        .selectExpr(*_ORIGIN, *columns, "record", problem)
         .withColumn("record", F.expr("IF(problem IS NULL, NULL, record)"))
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 
 def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataFrame:
-    """Turn rows of path and length into rows of path and text: the file's header and some whole records."""
+    """Turn rows of path, modified and length into rows with a text: the file's header and some whole records."""
 
     def open_file(path: str) -> BinaryIO:
         file_system, inner_path = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
@@ -52,15 +52,17 @@ def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataF
                 if remaining >= 0:
                     records = file.read(remaining)
                     text = header + records + rest_of_record(file, records.count(b'"'))
-                    yield pa.RecordBatch.from_pylist([{"path": piece["path"], "text": text.decode(errors="replace")}])
+                    yield pa.RecordBatch.from_pylist([{**piece, "text": text.decode(errors="replace")}])
 
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     through_piece = Window.partitionBy("path").orderBy("start")
+    counted = "path string, modified bigint, start bigint, quotes bigint"
     return (
-        files.select("path", starts)
+        files.select("path", "modified", starts)
         .repartition(piece_count)
-        .mapInArrow(count_quotes, "path string, start bigint, quotes bigint")
+        .mapInArrow(count_quotes, counted)
         .withColumn("quotes_before", F.sum("quotes").over(through_piece) - F.col("quotes"))
         .repartition(piece_count)
-        .mapInArrow(read_pieces, "path string, text string")
+        .mapInArrow(read_pieces, f"{counted}, quotes_before bigint, text string")
+        .select("path", "modified", "text")
     )

@@ -7,6 +7,7 @@ stopped job leaves behind is ignored. One job at a time writes a given result.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -16,6 +17,7 @@ from tallyfork.schemas import Columns, ddl
 from tallyfork.sources.csv_files import csv_reader, csv_writer
 from tallyfork.sources.folders import literal_path, matching_paths, scratch_folder
 
+_LOG = logging.getLogger(__name__)
 _VERSION_AND_ATTEMPT = re.compile(r"/v([0-9]+)-([0-9]+)(?:/_SUCCESS)?$")
 
 
@@ -42,6 +44,7 @@ class Results:
         _, last_attempt = max(self._attempts(name, f"v{number:06d}-*"), default=(number, -1))
         path = self._folder_of(name, number, last_attempt + 1)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        _LOG.info("Published %s", path)
         return path
 
     def read(self, name: str, columns: Columns | None = None, version: int | None = None) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyfork.schemas import INPUT_TABLES, ddl, no_rows
 from tallyfork.session import apply_job_defaults
-from tallyfork.sources.folders import exists, literal_path, temporary_folder
+from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS, read_as_feed
+from tallyfork.sources.folders import exists, file_stream_reader, literal_path, temporary_folder
 from tallyfork.sources.lookups import LOOKUP_HEADERS, read_lookup_csv
 
 # Lists of exceptions, of which a chain may have none.
 OPTIONAL_TABLES = ("location_moves", "order_exclusions", "item_exclusions", "catalog_edits")
+_EXPORTS_OF_FEED = {"order_feed": ORDER_EXPORTS, "item_feed": ITEM_EXPORTS}
 
 
 class InputTables(Mapping[str, DataFrame]):
@@ -24,11 +25,16 @@ class InputTables(Mapping[str, DataFrame]):
         self._data_dir = data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
-        """<name>.parquet, as one file or a folder of them. A hand-kept lookup may be <name>.csv instead."""
+        """<name>.parquet, as one file or a folder of them.
+
+        Without it, a hand-kept lookup is read from <name>.csv and a feed from its folder of exports.
+        """
         columns, path = INPUT_TABLES[name], f"{self._data_dir}/{name}"
         if not exists(self._spark, f"{path}.parquet"):
             if name in LOOKUP_HEADERS and exists(self._spark, f"{path}.csv"):
                 return read_lookup_csv(self._spark, f"{path}.csv", name)
+            if name in _EXPORTS_OF_FEED and exists(self._spark, f"{self._data_dir}/{_EXPORTS_OF_FEED[name].folder}"):
+                return read_as_feed(self._spark, self._data_dir, _EXPORTS_OF_FEED[name])
             if name in OPTIONAL_TABLES:
                 return no_rows(self._spark, columns)
         return self._spark.read.schema(ddl(columns)).parquet(literal_path(f"{path}.parquet"))
@@ -51,12 +57,6 @@ def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
     return InputTables(apply_job_defaults(spark), data_dir)
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every new file. Spark would skip one dated a week before the newest, as a copy can be."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows once into shared scratch space, where they outlive any executor but not the application."""
     path = f"{temporary_folder(rows.sparkSession, name)}/rows"

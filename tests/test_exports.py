@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyfork.plans import loading
+from tallyfork.schemas import INPUT_TABLES
 from tallyfork.sources.exports import ORDER_EXPORTS, read_exports
 from tallyfork.sources.results import Results
 from tallyfork.sources.tables import open_tables
@@ -40,6 +42,15 @@ def test_files_are_chosen_by_name_and_read_by_their_own_header(spark, tmp_path):
     ]
 
 
+def test_without_a_feed_table_the_exports_stand_in_dated_by_their_files(spark, tmp_path):
+    data_dir = land(tmp_path, {"Orders.csv": "OrderID,SubTotal\n1,2\n2,junk\n"})
+    landed = datetime(2024, 3, 10, 2, 30)
+    os.utime(tmp_path / ORDER_EXPORTS.folder / "Orders.csv", (landed.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+    feed = open_tables(spark, data_dir)["order_feed"]
+    assert feed.dtypes == [*INPUT_TABLES["order_feed"].items()]
+    assert values(feed, "order_id", "exported_at") == [("1", landed)]
+
+
 def test_a_folder_with_only_subfolders_gives_a_typed_empty_table(spark, tmp_path):
     loaded = loading.ingest_order_exports(spark, land(tmp_path, {"year=2023/Orders.csv": "OrderID\n9\n"}))
     assert dict(loaded.dtypes) == ORDER_EXPORTS.raw_columns
