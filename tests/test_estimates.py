@@ -236,3 +236,16 @@ def test_models_answer_for_odd_rows_and_with_nothing_to_learn_from(spark, awkwar
         answers = job(spark, folder).toPandas()
         assert answers[key].is_unique and len(answers) > 0
         assert np.isfinite(answers[prediction]).all()
+
+
+def test_every_odd_catalog_name_gets_a_class(spark, awkward_dir):
+    sql = "SELECT DISTINCT product_name FROM item_catalog WHERE product_name IS NOT NULL"
+    names = beside_truth(predict_revenue_class(spark, awkward_dir), awkward_dir, sql, ["product_name"])
+    assert names.predicted_class.isin(["Food", "Dessert", "Drink"]).all()
+    assert names.confidence.between(1 / 3, 1).all()
+
+
+def test_sites_with_a_patchy_history_get_a_forecast_for_every_day(spark, awkward_dir):
+    days = forecast_daily_orders(spark, awkward_dir).toPandas()
+    assert days.groupby("location_id").forecast_date.nunique().to_dict() == {"a": 28, "b": 28}
+    assert (np.isfinite(days.forecast_orders) & (days.forecast_orders >= 0)).all()
