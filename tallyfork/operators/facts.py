@@ -18,9 +18,9 @@ from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS
 
 ORDER_KEYS = ("primary_key_alt", "primary_key")
-HEADER_COLUMNS = tuple(name for name in CLEAN_ORDERS if name not in ("product_plu", "product_name"))
-_PRODUCT_COLUMNS = ("product_plu", "product_name", "price", "rev_share", "dish_type", "item_brand")
-_SUMMED_COLUMNS = ("item_price", "item_quantity", "total_item_cost")
+_HEADER_COLUMNS = tuple(name for name in CLEAN_ORDERS if name not in ("product_plu", "product_name"))
+PRODUCT_COLUMNS = ("product_plu", "product_name", "price", "rev_share", "dish_type", "item_brand")
+SUMMED_COLUMNS = ("item_price", "item_quantity", "total_item_cost")
 
 
 def sum_products(cataloged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -29,8 +29,8 @@ def sum_products(cataloged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         named = cataloged.withColumn("product_name", F.coalesce("product_name", "source_name", "product_plu"))
     else:
         named = cataloged.where(F.col("product_name").isNotNull())
-    return named.groupBy(*ORDER_KEYS, *_PRODUCT_COLUMNS).agg(
-        *(total(over_copies(name)).alias(name) for name in _SUMMED_COLUMNS)
+    return named.groupBy(*ORDER_KEYS, *PRODUCT_COLUMNS).agg(
+        *(total(over_copies(name)).alias(name) for name in SUMMED_COLUMNS)
     )
 
 
@@ -53,7 +53,7 @@ def sum_orders(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def with_order_header(rows: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the clean order's own columns and its tips, which the lines didn't have to carry."""
-    header = orders.selectExpr(*HEADER_COLUMNS).withColumn("tips", combined_tips(rules.missing_tip_is_zero))
+    header = orders.selectExpr(*_HEADER_COLUMNS).withColumn("tips", combined_tips(rules.missing_tip_is_zero))
     return rows.join(header, list(ORDER_KEYS))
 
 

@@ -212,9 +212,9 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = D
     orders = materialize(ledger.order_columns(*SNAPSHOT_KEY, *day, "product_name"), "orders")
     counted = ledger.without_excluded(count_prices(ledger.prepared_items, "primary_key", *day)).drop("primary_key")
     charged = materialize(prices_of_orders(counted, orders), "charged-prices")
-    lines = unpack_baskets(in_reporting_period(orders, rules), rules).where(F.col("product_plu") != rules.missing_code)
-    unpriced = lines.join(charged, _ITEM_KEY, "left_anti").select("primary_key", "line_pos", "quantity", *day)
-    unpriced = materialize(unpriced, "unpriced-lines")
+    lines = unpack_baskets(by_alternate_key(in_reporting_period(orders, rules)), rules)
+    unpriced = lines.where(F.col("product_plu") != rules.missing_code).join(charged, _ITEM_KEY, "left_anti")
+    unpriced = materialize(unpriced.select("primary_key", "line_pos", "quantity", *day), "unpriced-lines")
 
     evidence = usual_prices(charged, day, F.col("copies")).select(
         *day, F.expr("struct(order_placed_date AS price_date, item_price AS estimated_price) AS evidence")

@@ -148,12 +148,16 @@ def _with_snapshot_key(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _with_order_in_reach(sightings: DataFrame, within_hours: int) -> DataFrame:
-    """Item exports are placed where their reach begins, so the next order export is the earliest candidate."""
+    """Item exports are placed where their reach begins, so the next order export is the earliest candidate.
+
+    The sightings come with their copies counted, so one shuffle can serve both the sum and the window.
+    """
     exported, is_order, reach = F.col("exported_at"), F.col("is_order"), hours(within_hours)
     place = F.when(is_order, exported).otherwise(exported - reach)
     next_order = F.min(F.when(is_order, exported)).over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(place.desc()))
     return (
-        sightings.groupBy(*_SNAPSHOTS, is_order, exported)
+        sightings.repartition(*SNAPSHOT_KEY)
+        .groupBy(*_SNAPSHOTS, is_order, exported)
         .agg(F.sum("row_count").alias("row_count"))
         .withColumn("order_exported_at", F.when(next_order <= exported + reach, next_order))
     )
