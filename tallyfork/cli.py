@@ -30,12 +30,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run_job(spark, options.pop("job"), **options).show(truncate=40)
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options: Any) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, csv: bool = False, **options: Any
+) -> DataFrame:
     """Run a job. One that stores nothing itself has its result stored under its own name."""
-    job = JOBS[name]
+    job, results = JOBS[name], Results(spark, output_dir)
     if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output_dir, **options)
-    return Results(spark, output_dir).save(name, job(spark, data_dir, **options))
+        result = job(spark, data_dir, output_dir, **options)
+    else:
+        result = results.save(name, job(spark, data_dir, **options))
+    if csv:
+        results.save_csv(f"{name}_as_csv", result)
+    return result
 
 
 def _rules_file(path: str) -> Rules:
@@ -64,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", dest="data_dir", required=True, help="folder with the input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="folder for the results")
+        command.add_argument("--csv", action="store_true", help=f"also store the result as CSV, in {name}_as_csv")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         for parameter in inspect.signature(job).parameters.values():
             flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.operators.runs import over_copies
+from tallyfork.operators.line_runs import over_copies
 from tallyfork.operators.sequencing import CHRONOLOGICAL
 from tallyfork.rules import DEFAULT_RULES, Rules
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.functions.money import combined_tips, total
-from tallyfork.operators.runs import over_copies
+from tallyfork.operators.line_runs import over_copies
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS
 

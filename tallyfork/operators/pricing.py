@@ -1,4 +1,4 @@
-"""Attaching the item feed's prices to basket lines. Results are runs (see operators.runs)."""
+"""Attaching the item feed's prices to basket lines. Results are runs (see operators.line_runs)."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfork.operators.runs import over_copies
+from tallyfork.operators.line_runs import over_copies
 from tallyfork.schemas import PRICED_LINES
 
 # The order in which finance reads orders, and within an order its priced lines.

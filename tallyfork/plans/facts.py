@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.money import total
 from tallyfork.operators.facts import ORDER_KEYS, with_order_header
-from tallyfork.operators.runs import over_copies
+from tallyfork.operators.line_runs import over_copies
 from tallyfork.operators.sequencing import CHRONOLOGICAL
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.operators import audits, balancing, baskets, catalog, facts, items, modifiers, pricing
 from tallyfork.operators.hot_keys import hot_values
+from tallyfork.operators.line_runs import expand_runs
 from tallyfork.operators.locations import site_directory
-from tallyfork.operators.runs import expand_runs
 from tallyfork.operators.sequencing import sequence_lines
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.operators.snapshots import at_unmapped_locations, best_snapshots

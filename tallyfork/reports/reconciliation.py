@@ -14,8 +14,8 @@ from tallyfork.operators import audits
 from tallyfork.operators.baskets import has_basket, in_reporting_period, unpack_baskets
 from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.operators.items import SNAPSHOT_KEY, join_on_snapshot
+from tallyfork.operators.line_runs import over_copies
 from tallyfork.operators.pricing import count_prices, prices_of_orders, usual_prices
-from tallyfork.operators.runs import over_copies
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.operators.snapshots import booked_snapshot
 from tallyfork.operators.standardize import flag_excluded, is_marked_duplicate, standardize

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyfork.functions.money import combined_tips, ratio, total
 from tallyfork.functions.times import local_date, month_of, order_month
 from tallyfork.operators.receipts import orders_by_receipt
-from tallyfork.operators.running import running_totals
+from tallyfork.operators.running_totals import running_totals
 from tallyfork.operators.snapshots import completed_sales, without_tests
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules

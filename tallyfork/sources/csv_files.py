@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfork.operators.running import running_totals
+from tallyfork.operators.running_totals import running_totals
 
 # The most rows that a spreadsheet opens. It also bounds what one task reads back.
 ROWS_PER_FILE = 1_000_000

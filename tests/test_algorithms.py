@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.operators.itemsets import frequent_sets
 from tallyfork.operators.linking import group_leaders
-from tallyfork.operators.running import running_totals
+from tallyfork.operators.running_totals import running_totals
 from tallyfork.operators.similarity import similar_by_trigrams, within_edit_distance
 from tests.support import values
 

@@ -6,11 +6,11 @@ import pytest
 
 from tallyfork.cli import main
 from tallyfork.jobs import JOBS
-from tallyfork.schemas import CATALOG
+from tallyfork.schemas import BASKET_LINES, CATALOG
 from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS
 from tallyfork.sources.lookups import read_lookup_csv
 from tallyfork.sources.results import Results
-from tests.support import csv_text, item, order, values
+from tests.support import assert_as_defined, csv_text, item, order, values
 
 
 def test_a_full_run_needs_only_csv_files(spark, tmp_path):
@@ -44,6 +44,12 @@ def test_a_report_takes_its_own_options_and_is_stored_under_its_name(spark, smal
     assert values(stored.select("sales_rank").distinct(), "sales_rank") == [(1,), (2,)]
 
 
+def test_any_stage_can_be_had_as_csv(spark, small_dir, tmp_path):
+    main(["basket_lines", "--data", small_dir, "--output", str(tmp_path), "--csv"])
+    as_csv = Results(spark, str(tmp_path)).read_csv("basket_lines_as_csv", BASKET_LINES)
+    assert_as_defined(as_csv, "basket_lines", small_dir)
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
