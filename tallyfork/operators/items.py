@@ -71,7 +71,7 @@ def without_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str]
 
 def drop_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
     """Remove item rows that a rule names by order id, site and time of day, whatever the date."""
-    named = broadcast_if_small(item_exclusions.withColumnRenamed("location_name", "location"))
+    named = broadcast_if_small(item_exclusions.withColumnRenamed("location_name", "location").distinct())
     return items.join(named, ["order_id", "location", "order_placed_time"], "left_anti")
 
 

@@ -10,7 +10,8 @@ from tallyfork.functions.text import is_blank
 from tallyfork.functions.times import SECONDS_PER_HOUR, local_date, month_of, seconds_between
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.sources.exports import EXPORT_FEEDS, header_line
+from tallyfork.sources.exports import EXPORT_FEEDS
+from tallyfork.sources.records import header_line
 from tallyfork.sources.tables import materialize, open_tables
 
 PROFILED_COLUMNS = (

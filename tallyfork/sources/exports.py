@@ -1,9 +1,4 @@
-"""Reading the platform's CSV exports, each file by its own header.
-
-Spark's CSV reader binds columns by position, so files with different headers would need one scan
-each, planned ahead. Here a file's header is data: one scan reads any mix of layouts, a new layout
-can turn up in a running stream, and a record that can't be read keeps its text and a reason.
-"""
+"""Finding the platform's CSV exports in their folders, at once or as they land, and reading them."""
 
 from __future__ import annotations
 
@@ -14,33 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.times import from_epoch_seconds
 from tallyfork.operators.sizing import MEBIBYTE
-from tallyfork.schemas import CSV_HEADERS, ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
+from tallyfork.schemas import ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
 from tallyfork.sources.folders import any_path_matches, exists, file_stream_reader, literal_path
 from tallyfork.sources.large_files import headed_pieces
+from tallyfork.sources.records import parse_records
 from tallyfork.sources.uploads import uploaded_name
 
 # Files up to this size are read whole by one task. Larger ones are cut into pieces of this size.
 WHOLE_FILE_BYTES = 8 * MEBIBYTE
-# What the exports write for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 REJECTED_RECORDS: Columns = {"file_name": "string", "problem": "string", "record": "string"}
 
-# The accepted spelling of each type. Spark's casts alone would also take '12:30', 'yes' and '1e3'.
-_SPELLINGS = {
-    "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-    "decimal": "[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)",
-    "bigint": "[+-]?[0-9]+",
-    "int": "[+-]?[0-9]+",
-    "boolean": "(?i:true|false)",
-}
-# The quantifiers are possessive, so a field of any length is matched in one pass and without recursion.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"?)?+[^,]*+'
-# A blank line or a record, with its line end. A quote counts only where a field starts.
-_RECORD = rf'(?:[ \t]*+|((?:[^"\r\n]++|(?<![^,\n]){_OPEN_QUOTE}"?|"|\r(?!\n))*+))(?:\r?\n|\z)'
 _LISTING: Columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-_ORIGIN = ("file_name", "exported_at")
 
 
 @dataclass(frozen=True)
@@ -76,7 +55,7 @@ EXPORT_FEEDS = (ORDER_EXPORTS, ITEM_EXPORTS)
 def read_exports(
     spark: SparkSession, exports_dir: str, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The parsed records of a feed's files (see `parse_files`). Subfolders aren't searched."""
+    """The parsed records of a feed's files (see `parse_records`). Subfolders aren't searched."""
     if not exists(spark, exports_dir):
         raise FileNotFoundError(f"There is no folder of exports at {exports_dir}")
     listing = _list_files(spark, f"{exports_dir}/{feed.folder}", feed.file_pattern)
@@ -101,17 +80,14 @@ def watch_exports(spark: SparkSession, exports_dir: str, files_per_batch: int) -
 
 
 def parse_files(files: DataFrame, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record, with the feed's typed columns, its file_name and the file's time as exported_at.
-
-    Absent columns and missing trailing fields are null, and unknown columns are ignored. A record
-    that can't be read has a `problem`, and only then its text as `record`.
-    """
+    """The parsed records of some of a feed's files. A file's time of last change is their exported_at."""
     is_large = F.col("length") > whole_file_bytes
     texts = files.where(~is_large).select("path", "modified", "text")
     piece_count = files.where(is_large).agg(F.sum(F.ceil(F.col("length") / whole_file_bytes))).first()[0]
     if piece_count:
         texts = texts.unionByName(headed_pieces(files.where(is_large), whole_file_bytes, piece_count))
-    return _typed(_split_fields(_split_records(texts, feed.columns)), feed.columns)
+    origin = {"file_name": uploaded_name(F.col("path")), "exported_at": from_epoch_seconds(F.col("modified"))}
+    return parse_records(texts.withColumns(origin), feed.columns)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
@@ -124,11 +100,6 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select(*REJECTED_RECORDS)
 
 
-def header_line(csv_text: Column) -> Column:
-    """A file's first line that isn't blank, without byte-order mark and line end; empty if it has none."""
-    return F.regexp_extract(csv_text, rf"\A{BYTE_ORDER_MARK}*+(?:[ \t]*+(?:\r?\n|\z))*+((?:[^\r\n]++|\r(?!\n))*+)", 1)
-
-
 def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Naming the folder lists it at once, but Spark would take a subfolder like year=2023 for a partition."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
@@ -145,72 +116,3 @@ def _with_text(listing: DataFrame, whole_file_bytes: int) -> DataFrame:
     small = listing.where(F.col("length") <= whole_file_bytes).selectExpr(*about_file, "string(content) AS text")
     large = listing.where(F.col("length") > whole_file_bytes).selectExpr(*about_file)
     return small.unionByName(large, allowMissingColumns=True)
-
-
-def _split_records(texts: DataFrame, columns: Columns) -> DataFrame:
-    """One row per record, with its header's width and the header positions of the wanted columns."""
-    records = F.regexp_extract_all(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD))
-    headers = ", ".join(f"'{CSV_HEADERS[name]}'" for name in columns)
-    return (
-        texts.select(
-            uploaded_name(F.col("path")).alias("file_name"),
-            from_epoch_seconds(F.col("modified")).alias("exported_at"),
-            F.array_remove(records, "").alias("records"),
-        )
-        .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _value_of))
-        .selectExpr(
-            *_ORIGIN,
-            "size(header) AS width",
-            f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
-            "slice(records, 2, size(records)) AS records",
-        )
-        .selectExpr(*_ORIGIN, "width", "positions", "explode_outer(records) AS record")
-        .where("record IS NOT NULL")
-    )
-
-
-def _split_fields(records: DataFrame) -> DataFrame:
-    """Add `texts`, the values of the record's fields, and its `flaw`, if it has one."""
-    fields = F.col("fields")
-    flaw = F.when(F.size(fields) > F.col("width"), "surplus fields").when(
-        F.element_at(fields, -1).rlike(rf"\A{_OPEN_QUOTE}\z"), "unclosed quote"
-    )
-    return records.withColumn("fields", _fields_of(F.col("record"))).select(
-        *_ORIGIN, "positions", "record", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
-    )
-
-
-def _typed(split: DataFrame, columns: Columns) -> DataFrame:
-    values, complaints = [], []
-    for index, (name, kind) in enumerate(columns.items()):
-        text = f"get(texts, get(positions, {index}))"
-        if kind == "string":
-            values.append(f"{text} AS {name}")
-        else:
-            spelling = _SPELLINGS[kind.partition("(")[0]]
-            values.append(rf"IF({text} RLIKE r'\A{spelling}\z', try_cast({text} AS {kind}), NULL) AS {name}")
-            complaints.append(f"IF({text} IS NOT NULL AND {name} IS NULL, 'unreadable {CSV_HEADERS[name]}', NULL)")
-    # A generator keeps filters on the problem from being pushed down, where they would parse everything again.
-    problem = f"explode(array(coalesce(flaw, {', '.join(complaints)}))) AS problem"
-    return (
-        split.selectExpr("*", *values)
-        .selectExpr(*_ORIGIN, *columns, "record", problem)
-        .withColumn("record", F.expr("IF(problem IS NULL, NULL, record)"))
-    )
-
-
-def _fields_of(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _value_of(field: Column) -> Column:
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, _unless_null_token(field, unquoted, '"')).otherwise(_unless_null_token(field, field))
-
-
-def _unless_null_token(field: Column, value: Column, quote: str = "") -> Column:
-    """The length is tested first, which settles it for most fields."""
-    tokens = [f"{quote}{token}{quote}" for token in NULL_TOKENS]
-    return F.when((F.octet_length(field) > max(map(len, tokens))) | ~field.isin(tokens), value)

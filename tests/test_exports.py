@@ -13,10 +13,11 @@ from pyspark.errors import AnalysisException
 
 from tallyfork.plans import loading
 from tallyfork.schemas import INPUT_TABLES
-from tallyfork.sources.exports import ORDER_EXPORTS, read_exports
+from tallyfork.sources.exports import ORDER_EXPORTS, WHOLE_FILE_BYTES, read_exports
 from tallyfork.sources.results import Results
 from tallyfork.sources.tables import open_tables
 from tallyfork.sources.uploads import lay_out_uploads
+from tallyfork.streaming.arrivals import stream_export_files
 from tests.support import csv_text, values
 
 
@@ -101,6 +102,17 @@ def test_any_text_survives_wherever_a_large_file_is_cut(spark, tmp_path, whole_f
     assert values(parsed, "order_id", "note", "problem") == [(row["order_id"], row["note"], None) for row in rows]
 
 
+def test_a_large_file_that_lands_in_the_stream_is_read_whole(spark, tmp_path):
+    note = "ring twice,\n" * 100
+    count = 2 * WHOLE_FILE_BYTES // len(note)
+    large = csv_text(["note", "sub_total"], [{"note": note, "sub_total": 1}] * count)
+    log = stream_export_files(spark, land(tmp_path, {"Orders 1.csv": large, "Orders 2.csv": "SubTotal\n5\n"}))
+    assert values(log, "file_name", "loaded_rows", "rejected_rows", "sub_total") == [
+        ("Orders 1.csv", count, 0, count),
+        ("Orders 2.csv", 1, 0, 5),
+    ]
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     note = 'ring "twice",\nplease ' * 50_000
     data_dir = land(tmp_path, {"Orders.csv": csv_text(["note"], [{"note": note}])})
