@@ -73,12 +73,12 @@ def is_marked_duplicate(rules: Rules) -> Column:
 
 
 def flag_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Add is_excluded: whether the row's primary_key is on the exclusion list.
+    """Add is_excluded: true if the row's primary_key is on the exclusion list, otherwise null.
 
     The list grows with the orders, and is broadcast only as long as it is short.
     """
     listed = broadcast_if_small(exclusions.select("primary_key").distinct()).withColumn("is_excluded", F.lit(True))
-    return rows.join(listed, "primary_key", "left").withColumn("is_excluded", F.expr("is_excluded IS NOT NULL"))
+    return rows.join(listed, "primary_key", "left")
 
 
 def drop_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def drop_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
 
     Spark would push an anti join down to the scan, and build every row's key a second time for it.
     """
-    return flag_excluded(rows, exclusions).where("NOT is_excluded").drop("is_excluded")
+    return flag_excluded(rows, exclusions).where("is_excluded IS NULL").drop("is_excluded")
 
 
 @cache
