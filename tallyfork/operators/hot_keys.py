@@ -15,7 +15,8 @@ HOT_FROM_ROWS = 10_000
 _SAMPLED_SHARE = 0.01
 # Any further hot key holds under a hundredth of the rows, and is left to adaptive execution.
 _MOST_SALTED_KEYS = 100
-_SALTS = 4096
+# Salts are hashed to partitions, so it takes a few for each to reach nearly all of them.
+_SALTS_PER_PARTITION = 4
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -32,7 +33,8 @@ def salted(many: DataFrame, few: DataFrame, key: str, hot: Sequence) -> tuple[Da
     Copies differ in nothing but the partition that they are read in, so that is their salt. Their
     partners in `few` are repeated once for each salt; all other rows stay single.
     """
-    salts = F.when(F.col(key).isin(*hot) | F.col(key).isNull(), _SALTS).otherwise(1)
+    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(*hot) | F.col(key).isNull(), partitions * _SALTS_PER_PARTITION).otherwise(1)
     return (
         many.withColumn("salt", F.spark_partition_id() % salts),
         few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
