@@ -17,6 +17,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Once every core has a piece, a task takes up to this many, so that it writes a file of useful size.
+_PIECES_PER_TASK = 16
+
 
 def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataFrame:
     """Turn rows of path, modified and length into rows with a text: the file's header and some whole records."""
@@ -57,12 +60,14 @@ def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataF
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     through_piece = Window.partitionBy("path").orderBy("start")
     counted = "path string, modified bigint, start bigint, quotes bigint"
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(piece_count, cores), piece_count // _PIECES_PER_TASK)
     return (
         files.select("path", "modified", starts)
-        .repartition(piece_count)
+        .repartition(tasks)
         .mapInArrow(count_quotes, counted)
         .withColumn("quotes_before", F.sum("quotes").over(through_piece) - F.col("quotes"))
-        .repartition(piece_count)
+        .repartition(tasks)
         .mapInArrow(read_pieces, f"{counted}, quotes_before bigint, text string")
         .select("path", "modified", "text")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,9 @@ from tallyfork.schemas import CATALOG, CLEAN_ORDERS, ITEM_FACT, UNMAPPED_ORDERS
 from tallyfork.sources.incremental import IncrementalTable
 from tallyfork.sources.results import Results
 from tallyfork.streaming.arrivals import RawTables, stream_export_files
+from tallyfork.streaming.orders import stream_hourly_sales
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, query, row_counts, write_rows, write_tables
+from tests.support import assert_as_defined, order, query, row_counts, write_rows, write_tables
 
 TABLES = awkward_tables(seed=1)
 ORDERS, ITEMS, BOTH = ["order_feed"], ["item_feed"], ["order_feed", "item_feed"]
@@ -90,6 +92,17 @@ def test_streams_agree_with_the_whole_feed_across_batches_and_stops(
         assert row_counts(set_aside.toArrow()) == row_counts(query(data_dir, late))
 
 
+def test_sales_that_come_out_of_export_order_are_not_lost_silently(spark, tmp_path, caplog):
+    results, feed = Results(spark), tmp_path / "order_feed.parquet"
+    feed.mkdir()
+    for month, warnings in ((6, 0), (7, 0), (1, 1)):
+        sold = datetime(2023, month, 1)
+        sale = order(receipt_id=month, created_time_utc=sold, exported_at=sold)
+        write_rows(feed / f"{month}.parquet", "order_feed", [sale])
+        stream_hourly_sales(spark, str(tmp_path), results.folder)
+        assert caplog.text.count("live_hourly_sales left out 1 rows") == warnings
+
+
 def test_each_export_file_is_loaded_once(spark, tmp_path, run_until):
     results = Results(spark)
     stream_export_files(spark, write_tables(tmp_path, export_files=TABLES["export_files"][::3]), results.folder)
