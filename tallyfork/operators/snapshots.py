@@ -28,13 +28,10 @@ def best_snapshots(
 
     Spark applies the limit of one row in each task before the shuffle, so however many snapshots an
     order has, only one per task moves. Choosing among earlier winners and new snapshots gives the
-    same result as choosing among all. Tie-breakers after the last wanted column can't change the
-    result and are never read, which spares most reports the basket text.
+    same result as choosing among all.
     """
     wanted = [name for name in columns if name != "primary_key"]
-    last_wanted = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in wanted), default=0)
-    compared = dict.fromkeys([*_RANKED_BY, *_TIE_BREAKERS[:last_wanted], *wanted])
-    best_first = Window.partitionBy("primary_key").orderBy(*map(F.asc_nulls_last, compared))
+    best_first = Window.partitionBy("primary_key").orderBy(*map(F.asc_nulls_last, _compared_for(wanted)))
     return (
         rank_snapshots(snapshots, rules)
         .withColumn("place", F.row_number().over(best_first))
@@ -48,12 +45,12 @@ def rank_snapshots(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return snapshots.where("order_id IS NOT NULL AND location IS NOT NULL").withColumns(_ranking(rules))
 
 
-def booked_snapshot() -> Column:
-    """Aggregate over an order's ranked snapshots: a struct with the booked one's order_status and gross_aov.
+def booked_snapshot(*wanted: str) -> Column:
+    """Aggregate over an order's ranked snapshots: a struct with the wanted columns of the booked one.
 
-    Snapshots that rank equal agree in both, so no tie-breaker has to be read.
+    It costs more per row than `best_snapshots`, but can share its pass with other aggregates.
     """
-    return F.min(nulls_last([*_RANKED_BY, "gross_aov"]))
+    return F.min(nulls_last(_compared_for(wanted)))
 
 
 def at_unmapped_locations(snapshots: DataFrame) -> DataFrame:
@@ -73,6 +70,12 @@ def without_tests(orders: DataFrame) -> DataFrame:
     return orders.where("is_test_order IS NOT TRUE")
 
 
+def _compared_for(wanted: Collection[str]) -> list[str]:
+    """Tie-breakers after the last wanted column can't change the result, which spares most reports the basket."""
+    last_wanted = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in wanted), default=0)
+    return list(dict.fromkeys([*_RANKED_BY, *_TIE_BREAKERS[:last_wanted], *wanted]))
+
+
 @cache
 def _ranking(rules: Rules) -> dict[str, Column]:
     status = F.col("order_status")

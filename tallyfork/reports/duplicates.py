@@ -56,7 +56,7 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
         rank_snapshots(ledger.prepared_orders, rules)
         .groupBy("primary_key")
         .agg(
-            booked_snapshot().alias("booked"),
+            booked_snapshot("order_status", "gross_aov").alias("booked"),
             F.expr("max(struct(exported_at, -status_rank AS merit, order_status)) AS latest"),
             F.count_distinct("exported_at").alias("export_count"),
         )

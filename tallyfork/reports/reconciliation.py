@@ -60,7 +60,7 @@ def order_row_accounting(
         .agg(
             F.count("*").alias("all_rows"),
             total("gross_aov").alias("all_money"),
-            or_zero(booked_snapshot()["gross_aov"]).alias("booked_money"),
+            or_zero(booked_snapshot("gross_aov")["gross_aov"]).alias("booked_money"),
         )
         .selectExpr("order_month", fates)
         .where("row_count > 0")

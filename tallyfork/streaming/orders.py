@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import is_lost_status, status_code, status_code_of
 from tallyfork.functions.money import total
+from tallyfork.functions.ordering import fields_of
 from tallyfork.functions.times import from_epoch_seconds, hours, instant, zoneless
-from tallyfork.operators.snapshots import best_snapshots
+from tallyfork.operators.snapshots import booked_snapshot, rank_snapshots
 from tallyfork.operators.standardize import booked_columns
 from tallyfork.parallel import together
 from tallyfork.plans.ledger import Ledger
@@ -52,10 +53,17 @@ def stream_clean_orders(
     unmapped = IncrementalTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
 
     def combine(rivals: DataFrame) -> DataFrame:
-        exports = rivals.groupBy("primary_key").agg(
-            F.sum("snapshot_count").alias("snapshot_count"), F.max("last_exported_at").alias("last_exported_at")
+        booked = [name for name in CLEAN_ORDERS if name != "primary_key"]
+        return (
+            rank_snapshots(rivals, rules)
+            .groupBy("primary_key")
+            .agg(
+                booked_snapshot(*booked).alias("best"),
+                F.sum("snapshot_count").alias("snapshot_count"),
+                F.max("last_exported_at").alias("last_exported_at"),
+            )
+            .selectExpr("primary_key", *fields_of("best", booked), *history)
         )
-        return best_snapshots(rivals, rules).join(exports, "primary_key")
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         ledger = Ledger(tables, rules).with_tables(order_feed=batch)

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfork.schemas import ddl
+from tallyfork.sources import incremental
 from tallyfork.sources.folders import scratch_folder
 from tallyfork.sources.incremental import IncrementalTable
 from tallyfork.sources.results import Results
-from tests.support import values
+from tests.support import settings, values
 
 COLUMNS = {"name": "string", "day": "date", "amount": "int"}
 
@@ -54,6 +55,17 @@ def test_every_version_equals_a_dictionary_that_took_the_same_changes(spark):
     assert values(table.rows_for(touched, 7), "name", "amount") == [row for row in history[7] if row[0] in changed]
 
 
+@pytest.mark.parametrize(("large_from_bytes", "file_counts"), [(10**9, range(1, 2)), (1, range(4, 9))])
+def test_only_a_large_change_splits_a_month_into_several_files(spark, monkeypatch, large_from_bytes, file_counts):
+    monkeypatch.setattr(incremental, "_FILE_BY_VALUE_FROM_BYTES", large_from_bytes)
+    table = IncrementalTable(Results(spark), "amounts", COLUMNS, ["name"], "day")
+    month = spark.range(300).selectExpr("string(id) AS name", "DATE '1970-01-01' + int(id % 30) AS day", "1 AS amount")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.write(0, month)
+    assert len(table.read().inputFiles()) in file_counts
+    assert values(table.read(), *COLUMNS) == values(month, *COLUMNS)
+
+
 def test_a_lookup_reads_only_the_folders_of_its_days(spark):
     table = IncrementalTable(Results(spark), "amounts", COLUMNS, ["name"], "day")
     year = spark.range(365).selectExpr("string(id) AS name", "DATE '2023-01-01' + int(id) AS day", "1 AS amount")
