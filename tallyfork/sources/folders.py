@@ -7,6 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,14 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Create a small file that doesn't exist yet, and return its full path."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. Spark would skip one dated a week before the newest, as a copy can be."""
     reader = spark.readStream.option("maxFileAge", "36500d")
