@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The actions' results in order. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(_in_job_group_of_caller(spark, action)) for action in actions]
+        futures = [pool.submit(copy_context().run, _in_job_group_of_caller(spark, action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -7,13 +7,17 @@ import re
 import shutil
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,6 +34,26 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def working_step(spark: SparkSession) -> Iterator[None]:
+    """A step, such as one batch of a stream, whose `working_folder`s are removed as soon as it ends."""
+    folder = scratch_folder(spark, "step")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    outer = _STEP_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _STEP_FOLDER.reset(outer)
+        file_system.delete(path, True)
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder that lasts as long as the `working_step` that asks for it, or else the application."""
+    step = _STEP_FOLDER.get()
+    return f"{step}/{purpose}-{uuid.uuid4().hex}" if step else temporary_folder(spark, purpose)
+
+
 def literal_path(location: str) -> str:
     """The path in a form that Spark's readers don't take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
@@ -58,6 +82,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind one of Spark's URIs, for Python tasks, which have no JVM to ask."""
+    return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", uri))
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     """Create a small file that doesn't exist yet, and return its full path."""
     file_system, path = _resolve(spark, location)

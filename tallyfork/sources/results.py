@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyfork.schemas import Columns, ddl
 from tallyfork.sources.csv_files import csv_reader, csv_writer
-from tallyfork.sources.folders import literal_path, matching_paths, scratch_folder
+from tallyfork.sources.folders import literal_path, matching_paths, scratch_folder, write_file
 
 _LOG = logging.getLogger(__name__)
 _VERSION_AND_ATTEMPT = re.compile(r"/v([0-9]+)-([0-9]+)(?:/_SUCCESS)?$")
@@ -40,18 +40,28 @@ class Results:
 
     def publish(self, name: str, writer: DataFrameWriter, version: int | None = None) -> str:
         """Run a writer into a new folder, by default as the next version, and return the folder."""
-        number = self.next_version(name) if version is None else version
-        _, last_attempt = max(self._attempts(name, f"v{number:06d}-*"), default=(number, -1))
-        path = self._folder_of(name, number, last_attempt + 1)
+        path = self._next_attempt(name, self.next_version(name) if version is None else version)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         _LOG.info("Published %s", path)
         return path
 
+    def publish_files(self, name: str, fill: Callable[[str], None]) -> None:
+        """Publish the next version of a result that `fill` writes into the folder that it is given."""
+        path = self._next_attempt(name, self.next_version(name))
+        fill(path)
+        write_file(self.spark, f"{path}/_SUCCESS", b"")
+
     def read(self, name: str, columns: Columns | None = None, version: int | None = None) -> DataFrame:
         """A version of a Parquet table, by default the current one."""
         reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read
         return reader.parquet(literal_path(self.path(name, version)))
 
+    def read_every_version(self, name: str, columns: Columns) -> DataFrame:
+        """The rows of all versions of a Parquet table together."""
+        attempts = dict(sorted(self._attempts(name, "v*/_SUCCESS")))
+        paths = [literal_path(self._folder_of(name, *version)) for version in attempts.items()]
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+
     def read_csv(self, name: str, columns: Columns) -> DataFrame:
         """The current version of a CSV report. A file that doesn't fit the columns is an error."""
         reader = csv_reader(self.spark).schema(ddl(columns)).options(mode="FAILFAST", enforceSchema=False)
@@ -72,6 +82,10 @@ class Results:
     def __contains__(self, name: str) -> bool:
         return self.next_version(name) > 0
 
+    def _next_attempt(self, name: str, version: int) -> str:
+        _, last_attempt = max(self._attempts(name, f"v{version:06d}-*"), default=(version, -1))
+        return self._folder_of(name, version, last_attempt + 1)
+
     def _attempts(self, name: str, pattern: str) -> list[tuple[int, int]]:
         paths = matching_paths(self.spark, f"{self.folder}/{name}", pattern)
         return [(int(found[1]), int(found[2])) for found in map(_VERSION_AND_ATTEMPT.search, paths) if found]
