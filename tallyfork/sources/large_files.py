@@ -1,73 +1,120 @@
 """Cutting CSV files that are too large for one task into headed pieces, without a shuffle of the text.
 
-A line break ends a record only after an even number of quotes. One pass therefore counts the quotes
-in each byte range of a file, and a second cuts each range at its first true record end. This holds
-for files that use quotes only to enclose fields, as RFC 4180 asks.
+Spark can't split a file whose fields may hold line breaks, since only the bytes before a line break tell
+whether it ends a record. All that they leave behind, though, is one of three states. One pass notes which
+state each byte range turns each of them into, and chaining those gives the true state at every cut. The
+quoting rules are those of `records`, so a file reads the same in pieces as it does whole.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
+import re
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfork.sources.folders import open_in_task
+from tallyfork.workers import ship_library
+
 # Once every core has a piece, a task takes up to this many, so that it writes a file of useful size.
 _PIECES_PER_TASK = 16
 
+# What the next quote would do: open quotes (at a field's start, or as the second of a pair), be text, or close them.
+_OPENS, _IS_TEXT, _CLOSES = _STATES = range(3)
+# For each state, a text that leads to it.
+_LEAD_INS = (b",", b"x", b',"')
+# Stops only at a quoted field that reaches to the end of the text.
+_SETTLED = re.compile(rb'(?:[^"]++|(?<![,\n])"|"(?:[^"]++|"")*+"(?!\Z))*+')
+_RANGES = "path string, modified bigint, start bigint"
+
 
 def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataFrame:
     """Turn rows of path, modified and length into rows with a text: the file's header and some whole records."""
-
-    def open_file(path: str) -> BinaryIO:
-        file_system, inner_path = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-        return io.BufferedReader(file_system.open_input_file(inner_path), 1 << 16)
-
-    def rest_of_record(file: BinaryIO, quotes_so_far: int) -> bytes:
-        lines = []
-        for line in file:
-            lines.append(line)
-            quotes_so_far += line.count(b'"')
-            if quotes_so_far % 2 == 0:
-                break
-        return b"".join(lines)
-
-    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            with open_file(piece["path"]) as file:
-                file.seek(piece["start"])
-                yield pa.RecordBatch.from_pylist([{**piece, "quotes": file.read(piece_bytes).count(b'"')}])
-
-    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A piece holds the records that begin after its first byte and no later than the next piece's."""
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            with open_file(piece["path"]) as file:
-                header = next((line for line in file if line.decode("utf-8-sig", "replace").strip(" \t\r\n")), b"")
-                if piece["start"] >= file.tell():
-                    file.seek(piece["start"])
-                    rest_of_record(file, piece["quotes_before"])
-                remaining = piece["start"] + piece_bytes - file.tell()
-                if remaining >= 0:
-                    records = file.read(remaining)
-                    text = header + records + rest_of_record(file, records.count(b'"'))
-                    yield pa.RecordBatch.from_pylist([{**piece, "text": text.decode(errors="replace")}])
-
+    ship_library(files.sparkSession)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
-    through_piece = Window.partitionBy("path").orderBy("start")
-    counted = "path string, modified bigint, start bigint, quotes bigint"
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(piece_count, cores), piece_count // _PIECES_PER_TASK)
     return (
         files.select("path", "modified", starts)
         .repartition(tasks)
-        .mapInArrow(count_quotes, counted)
-        .withColumn("quotes_before", F.sum("quotes").over(through_piece) - F.col("quotes"))
+        .mapInArrow(partial(_with_outcomes, piece_bytes), f"{_RANGES}, outcomes array<bigint>")
+        .repartition("path")
+        .sortWithinPartitions("path", "start")
+        .mapInArrow(_with_starting_states, f"{_RANGES}, state bigint")
         .repartition(tasks)
-        .mapInArrow(read_pieces, f"{counted}, quotes_before bigint, text string")
-        .select("path", "modified", "text")
+        .mapInArrow(partial(_with_content, piece_bytes), f"{_RANGES}, state bigint, content binary")
+        .selectExpr("path", "modified", "string(content) AS text")
     )
+
+
+def _with_outcomes(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _open(piece["path"]) as file:
+            file.seek(len(_through_header(file)) + piece["start"])
+            content = file.read(piece_bytes)
+        yield pa.RecordBatch.from_pylist([{**piece, "outcomes": [_state_after(state, content) for state in _STATES]}])
+
+
+def _with_starting_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    state = _OPENS
+    for batch in batches:
+        states = []
+        for piece in batch.to_pylist():
+            states.append(state if piece["start"] else _OPENS)
+            state = piece["outcomes"][states[-1]]
+        yield batch.drop_columns("outcomes").append_column("state", pa.array(states, pa.int64()))
+
+
+def _with_content(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges count from the header's end. A piece holds the records that follow a record end within its range."""
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _open(piece["path"]) as file:
+            header = _through_header(file)
+            file.seek(len(header) + piece["start"])
+            own_range = io.BytesIO(file.read(piece_bytes))
+            if piece["start"] == 0 or _read_record(own_range, piece["state"])[1]:
+                records = own_range.read()
+                rest, _ = _read_record(file, _state_after(_OPENS, records))
+                yield pa.RecordBatch.from_pylist([{**piece, "content": header + records + rest}])
+
+
+def _open(path: str) -> BinaryIO:
+    file_system, inner_path = open_in_task(quote(path, safe="/:@"))
+    return io.BufferedReader(file_system.open_input_file(inner_path), 1 << 16)
+
+
+def _through_header(file: BinaryIO) -> bytes:
+    """Read the byte-order marks, the blank lines and the first record."""
+    parts = []
+    while file.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
+        parts.append(file.read(len(codecs.BOM_UTF8)))
+    while True:
+        parts.append(_read_record(file, _OPENS)[0])
+        if not re.fullmatch(rb"[ \t]*\r?\n", parts[-1]):
+            return b"".join(parts)
+
+
+def _read_record(file: BinaryIO, state: int) -> tuple[bytes, bool]:
+    """Read the rest of a record, and tell whether its end came before the file's."""
+    lines = []
+    for line in file:
+        lines.append(line)
+        state = _state_after(state, line)
+        if state != _CLOSES and line.endswith(b"\n"):
+            return b"".join(lines), True
+    return b"".join(lines), False
+
+
+def _state_after(state: int, content: bytes) -> int:
+    text = _LEAD_INS[state] + content
+    settled = _SETTLED.match(text).end()
+    if settled < len(text):
+        return _CLOSES if text.count(b'"', settled) % 2 else _OPENS
+    return _OPENS if text.endswith((b",", b"\n")) else _IS_TEXT
