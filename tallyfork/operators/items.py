@@ -12,7 +12,7 @@ from tallyfork.functions import keys, labels
 from tallyfork.functions.money import cents_to_units, round_to_cents
 from tallyfork.operators.hot_keys import salted
 from tallyfork.operators.joins import join_null_safe
-from tallyfork.operators.sizing import broadcast_if_small
+from tallyfork.operators.key_filters import flag_listed
 from tallyfork.rules import DEFAULT_RULES, Rules
 
 # Item rows belong to the order snapshot that they were exported with.
@@ -71,8 +71,8 @@ def without_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str]
 
 def drop_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
     """Remove item rows that a rule names by order id, site and time of day, whatever the date."""
-    named = broadcast_if_small(item_exclusions.withColumnRenamed("location_name", "location").distinct())
-    return items.join(named, ["order_id", "location", "order_placed_time"], "left_anti")
+    named = item_exclusions.selectExpr("order_id", "location_name AS location", "order_placed_time")
+    return flag_listed(items, named, "is_named", keys_repeat=True).where("is_named IS NULL").drop("is_named")
 
 
 @cache

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyfork.functions import keys, labels
 from tallyfork.functions.text import rewrite
 from tallyfork.functions.times import local_time, time_of_day
+from tallyfork.operators.key_filters import flag_listed
 from tallyfork.operators.locations import locate
-from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.rules import DEFAULT_RULES, Rules
 
 # Feed columns that the books know under another name.
@@ -72,21 +72,20 @@ def is_marked_duplicate(rules: Rules) -> Column:
     return F.expr("lower(replace(order_status, '_', ' '))").eqNullSafe(rules.duplicate_status.lower())
 
 
-def flag_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+def flag_excluded(rows: DataFrame, exclusions: DataFrame, keys_repeat: bool = True) -> DataFrame:
     """Add is_excluded: true if the row's primary_key is on the exclusion list, otherwise null.
 
-    The list grows with the orders, and is broadcast only as long as it is short.
+    The list grows with the orders. Rows that are already reduced to a few per key need no salting.
     """
-    listed = broadcast_if_small(exclusions.select("primary_key").distinct()).withColumn("is_excluded", F.lit(True))
-    return rows.join(listed, "primary_key", "left")
+    return flag_listed(rows, exclusions.select("primary_key"), "is_excluded", keys_repeat)
 
 
-def drop_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+def drop_excluded(rows: DataFrame, exclusions: DataFrame, keys_repeat: bool = True) -> DataFrame:
     """Remove the orders on the exclusion list. Rows without a key stay.
 
     Spark would push an anti join down to the scan, and build every row's key a second time for it.
     """
-    return flag_excluded(rows, exclusions).where("is_excluded IS NULL").drop("is_excluded")
+    return flag_excluded(rows, exclusions, keys_repeat).where("is_excluded IS NULL").drop("is_excluded")
 
 
 @cache
