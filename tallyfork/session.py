@@ -16,19 +16,15 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs and micro-batches share their cleaning stages, and this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    # The JVM's own case mapping spares each executor several seconds of building ICU tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 # Files are listed by one task per core. Spark would start one for each export file, several times a batch.
 _LEAST_LISTING_TASKS = 16
 
-# Settings that count only when a session starts.
+# Settings for sessions that this library starts. They count only then, or would alter a caller's own queries.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # A week of sales is too much stream state for the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # The JVM's own case mapping spares each executor several seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # One fact build compiles more classes than Spark keeps, and with isolation it compiles each twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -27,13 +27,21 @@ def csv_writer(rows: DataFrame, encoding: str = "UTF-8") -> DataFrameWriter:
 
 
 def csv_reader(spark: SparkSession, encoding: str = "UTF-8") -> DataFrameReader:
-    """A reader for such files, in which quoted fields may span lines and only empty fields are null."""
-    return spark.read.format("csv").options(header=True, encoding=encoding, escape='"', multiLine=True)
+    """A reader for such files, in which quoted fields may span lines and only empty fields are null.
+
+    Unless told what escapes the escape character, the parser takes NUL for that and drops it within quotes.
+    """
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.format("csv").options(header=True, encoding=encoding, multiLine=True, **quoting)
 
 
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort for a writer, nulls last: its files, taken in name order, hold the rows in this order."""
-    return rows.orderBy(*map(F.asc_nulls_last, order))
+    """Sort for a writer, nulls last: its files, taken in name order, hold the rows in this order.
+
+    Ties go by the partition that a row comes from, so that endless copies of one row don't meet in one task.
+    """
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    return placed.orderBy(*map(F.asc_nulls_last, order), "_origin").drop("_origin")
 
 
 def with_row_position(records: DataFrame) -> DataFrame:
