@@ -24,6 +24,7 @@ def add_balancing_lines(sequenced: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         sequenced.withColumn("residual", F.expr("IF(is_last, gross_aov - bround(running_total, 2), NULL)"))
         .withColumn("is_balancing", emitted)
         .withColumns(_line_or_balancing_line(rules))
+        .drop("residual", "running_total", "is_last", *(f"first_{name}" for name in CHRONOLOGICAL))
     )
 
 

@@ -35,13 +35,17 @@ def sum_products(cataloged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def sum_orders(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per order, with its revenue by class and its basket as two readable lists."""
+    """One row per order, with its revenue by class and its basket as two readable lists.
+
+    If the products already carry their order's header, so does the result.
+    """
+    header = [name for name in products.columns if name in (*_HEADER_COLUMNS, "tips")]
     labelled = products.selectExpr(
         "*",
         "concat(product_plu, ': Qty ', bigint(item_quantity)) AS code_label",
         "concat(product_name, ': Qty ', bigint(item_quantity), ': Price ', bround(total_item_cost, 2)) AS name_label",
     )
-    return labelled.groupBy(*ORDER_KEYS).agg(
+    return labelled.groupBy(*header).agg(
         *(
             total("total_item_cost", where=F.col("rev_share") == revenue_class).alias(column)
             for column, revenue_class in rules.revenue_columns.items()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfork.operators.sizing import spread
+
 LINES_PER_SLICE = 10_000
 
 
@@ -19,16 +21,25 @@ def over_copies(column: str) -> Column:
     return F.col(column) * F.col("copies")
 
 
-def expand_runs(runs: DataFrame, *counters: str, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
+def expand_runs(
+    runs: DataFrame, *counters: str, lines_per_slice: int = LINES_PER_SLICE, may_be_long: bool = True
+) -> DataFrame:
     """One row per line, with the counters rising by one along each run.
 
-    Long runs are cut into slices and spread over the cluster before they are written out.
+    Short runs are written out where they are. Long ones are found in a second pass over `runs`, cut into
+    slices and spread over the cluster. Where none `may_be_long`, that pass is spared; the result is the same.
     """
-    start, last = F.col("slice_start"), F.col("copies") - 1
+    slices = runs.selectExpr("*", "0L AS slice_start", "copies - 1 AS slice_end")
+    if may_be_long:
+        is_long = F.col("copies") > lines_per_slice
+        long_slices = (
+            runs.where(is_long)
+            .withColumn("slice_start", F.expr(f"explode(sequence(0L, copies - 1, {lines_per_slice}))"))
+            .withColumn("slice_end", F.expr(f"least(slice_start + {lines_per_slice}, copies) - 1"))
+        )
+        slices = slices.where(~is_long).unionByName(spread(long_slices, "primary_key_alt", "slice_start"))
     return (
-        runs.withColumn("slice_start", F.explode(F.sequence(F.lit(0), last, F.lit(lines_per_slice))))
-        .repartition("primary_key_alt", "slice_start")
-        .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + (lines_per_slice - 1), last))))
+        slices.withColumn("copy_no", F.explode(F.sequence("slice_start", "slice_end")))
         .withColumns({name: F.col(name) + F.col("copy_no") for name in counters})
-        .drop("slice_start", "copy_no", "copies")
+        .drop("slice_start", "slice_end", "copy_no", "copies")
     )

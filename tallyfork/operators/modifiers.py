@@ -23,7 +23,15 @@ def fold_sizes(balanced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def drop_free_modifiers(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Remove modifiers that cost nothing, such as 'no onions'."""
-    return lines.where(~(is_modifier(rules) & F.expr("item_price <=> 0")))
+    return lines.where(~_is_free_modifier(rules))
+
+
+def trace_folding(balanced: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Fold sizes but drop no line: `stays` marks those that both steps keep, and cost_before is the old amount."""
+    lines = _split_off_last_lines(balanced)
+    traced = lines.withColumns({"stays": _survives(rules), "cost_before": F.col("total_item_cost")})
+    folded = traced.withColumns(_with_size_of_next_line(rules))
+    return folded.withColumn("stays", F.col("stays") & ~_is_free_modifier(rules))
 
 
 def is_modifier(rules: Rules) -> Column:
@@ -31,6 +39,10 @@ def is_modifier(rules: Rules) -> Column:
     return F.col("product_plu").startswith(rules.modifier_prefix)
 
 
+def _is_free_modifier(rules: Rules) -> Column:
+    return is_modifier(rules) & F.expr("item_price <=> 0")
+
+
 def _split_off_last_lines(runs: DataFrame) -> DataFrame:
     """Only a run's last line is followed by the next run. The others are followed by their own copy."""
     parts = runs.withColumn("ends_run", F.expr("explode(IF(copies > 1, array(false, true), array(true)))"))

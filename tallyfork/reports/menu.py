@@ -74,12 +74,16 @@ def product_pairs(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, least_baskets: int = 3
 ) -> DataFrame:
     """Find the products that are ordered together, with the confidence in each direction and the lift."""
-    contents, all_baskets = _basket_contents(Ledger.open(spark, data_dir, rules))
-    singles, pairs = frequent_sets(contents, least_baskets, largest_size=2)
+    baskets, all_baskets = _baskets(Ledger.open(spark, data_dir, rules))
+    singles = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
     return (
-        pairs.selectExpr("items[0] AS plu_a", "items[1] AS plu_b", "basket_count")
-        .join(singles.selectExpr("items[0] AS plu_a", "basket_count AS baskets_a"), "plu_a")
-        .join(singles.selectExpr("items[0] AS plu_b", "basket_count AS baskets_b"), "plu_b")
+        baskets.selectExpr("codes", "posexplode(codes) AS (place, plu_a)")
+        .selectExpr("plu_a", "explode(slice(codes, place + 2, size(codes))) AS plu_b")
+        .groupBy("plu_a", "plu_b")
+        .agg(F.count("*").alias("basket_count"))
+        .where(F.col("basket_count") >= least_baskets)
+        .join(singles.toDF("plu_a", "baskets_a"), "plu_a")
+        .join(singles.toDF("plu_b", "baskets_b"), "plu_b")
         .selectExpr(
             "plu_a",
             "plu_b",
@@ -100,7 +104,8 @@ def frequent_baskets(
     largest_size: int = 4,
 ) -> DataFrame:
     """Find all small sets of products that are often ordered together, as candidates for meal deals."""
-    contents, all_baskets = _basket_contents(Ledger.open(spark, data_dir, rules))
+    baskets, all_baskets = _baskets(Ledger.open(spark, data_dir, rules))
+    contents = baskets.selectExpr("primary_key AS basket", "explode(codes) AS item")
     levels = frequent_sets(contents, max(least_baskets, math.ceil(all_baskets * least_support)), largest_size)
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "array_join(items, ', ') AS product_set",
@@ -135,8 +140,9 @@ def price_periods(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     )
 
 
-def _basket_contents(ledger: Ledger) -> tuple[DataFrame, int]:
-    """Each order's distinct product codes as rows of `basket` and `item`, and the number of such orders."""
+def _baskets(ledger: Ledger) -> tuple[DataFrame, int]:
+    """Each order's distinct product `codes` in ascending order, and the number of such orders."""
     products = ledger.basket_lines.where(F.col("product_plu").startswith(ledger.rules.product_prefix))
-    baskets = materialize(products.groupBy("primary_key").agg(F.collect_set("product_plu").alias("codes")), "baskets")
-    return baskets.selectExpr("primary_key AS basket", "explode(codes) AS item"), baskets.count()
+    codes = F.sort_array(F.collect_set("product_plu")).alias("codes")
+    baskets = materialize(products.groupBy("primary_key").agg(codes), "baskets")
+    return baskets, baskets.count()

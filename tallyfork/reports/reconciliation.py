@@ -12,9 +12,11 @@ from tallyfork.functions.money import or_zero, total
 from tallyfork.functions.times import order_month
 from tallyfork.operators import audits
 from tallyfork.operators.baskets import has_basket, in_reporting_period, unpack_baskets
+from tallyfork.operators.catalog import look_up_products
 from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.operators.items import SNAPSHOT_KEY, join_on_snapshot
 from tallyfork.operators.line_runs import over_copies
+from tallyfork.operators.modifiers import trace_folding
 from tallyfork.operators.pricing import count_prices, prices_of_orders, usual_prices
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.operators.snapshots import booked_snapshot
@@ -72,7 +74,8 @@ def order_row_accounting(
 def revenue_bridge(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Total each month's money after every stage, from the subtotals to the classified revenue."""
     ledger = Ledger.open(spark, data_dir, rules)
-    revenue = over_copies("total_item_cost")
+    lines = look_up_products(trace_folding(ledger.books.balanced, rules), ledger.tables["item_catalog"])
+    before_folding, revenue = over_copies("cost_before"), F.when(F.col("stays"), over_copies("total_item_cost"))
     is_mapped = F.col("product_name").isNotNull() | F.lit(rules.keep_unmapped_products)
     stages = [
         in_reporting_period(ledger.orders, rules).select(
@@ -80,11 +83,10 @@ def revenue_bridge(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
             F.col("gross_aov").alias("subtotals"),
             F.when(~has_basket(), F.col("gross_aov")).alias("blank_baskets"),
         ),
-        ledger.books.balanced.select(
-            order_month(), F.when(~F.col("is_balancing"), revenue).alias("priced"), revenue.alias("balanced")
-        ),
-        ledger.cataloged.select(
+        lines.select(
             order_month(),
+            F.when(~F.col("is_balancing"), before_folding).alias("priced"),
+            before_folding.alias("balanced"),
             revenue.alias("folded"),
             F.when(is_mapped, revenue).alias("mapped"),
             F.when(is_mapped & F.col("rev_share").isin(*rules.revenue_classes), revenue).alias("classified"),
