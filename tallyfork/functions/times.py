@@ -28,9 +28,9 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
-def instant(utc: Column) -> Column:
-    """The same moment as a timestamp with a zone, which is what a watermark needs."""
-    return F.timestamp_seconds((utc - F.expr(_EPOCH)).cast("decimal(18,6)"))
+def hour_of(moment: Column) -> Column:
+    """The start of a moment's hour. date_trunc would take a detour through the session's zone."""
+    return from_epoch_seconds(F.floor(epoch_seconds(moment) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def local_time(utc: Column, zone: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfork.functions.ordering import fields_of, nulls_last
+from tallyfork.operators.changes import pool_rows
 from tallyfork.operators.joins import join_null_safe
 from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY
@@ -64,6 +65,21 @@ def with_pending_entries(catalog: DataFrame, cataloged: DataFrame) -> DataFrame:
     return known.unionByName(unlisted_products(cataloged).withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
 
+def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The entries that only one of two catalogs has, each marked was_there or is_there."""
+    return pool_rows(catalog_entries(before), catalog_entries(after), CATALOG).where("was_there <> is_there")
+
+
+def with_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Carry the `changed_entries` of another copy of the catalog over to this one. Other entries stay as they are.
+
+    A blank entry that is new there was copied from an earlier version, and doesn't undo one filled in since.
+    """
+    overridden = changes.where("was_there OR cleaned_name IS NOT NULL").select(*CATALOG_KEY)
+    untouched = join_null_safe(catalog, overridden, [], list(CATALOG_KEY), "left_anti")
+    return catalog_entries(untouched.unionByName(changes.where("is_there").select(*CATALOG)))
+
+
 def last_edits(edits: DataFrame, *per: str) -> DataFrame:
     """The edit that counts for each product, or for each product and value of the given columns."""
     details = [name for name in ("edited_at", "edit_id", "is_removal", *CATALOG_ATTRIBUTES) if name not in per]

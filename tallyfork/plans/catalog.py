@@ -1,15 +1,25 @@
-"""Jobs that publish new versions of the product catalog."""
+"""Jobs that publish new versions of the product catalog.
+
+An output folder has one catalog, item_catalog. It starts as the data folder's, and every job that stores into
+the same output folder goes on from its newest version, together with what has changed in the data folder since.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfork.operators.catalog import catalog_versions, edited_catalog, with_pending_entries
-from tallyfork.plans.ledger import Ledger
+from tallyfork.functions.money import total
+from tallyfork.operators import catalog
+from tallyfork.operators.line_runs import over_copies
+from tallyfork.parallel import together
+from tallyfork.plans.ledger import Books, Ledger, item_fact_of
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.schemas import CATALOG
+from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY, FOLDED_LINES, ITEM_FACT, conform
 from tallyfork.sources.results import Results
-from tallyfork.sources.tables import open_tables
+from tallyfork.sources.tables import materialize, open_tables
 
 
 def extend_catalog(
@@ -19,25 +29,99 @@ def extend_catalog(
     results = Results(spark, output_dir)
     current = current_catalog(data_dir, results)
     cataloged = Ledger.open(spark, data_dir, rules).books.cataloged(current)
-    return results.save("item_catalog", with_pending_entries(current, cataloged))
+    return results.save("item_catalog", catalog.with_pending_entries(current, cataloged))
 
 
 def apply_catalog_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the next item_catalog, with each product's last addition, correction or removal applied."""
     results = Results(spark, output_dir)
     edits = open_tables(spark, data_dir)["catalog_edits"]
-    return results.save("item_catalog", edited_catalog(current_catalog(data_dir, results), edits))
+    return results.save("item_catalog", catalog.edited_catalog(current_catalog(data_dir, results), edits))
+
+
+def run_catalog_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Book the item fact and queue unknown products, take in the edits, and do the first two again.
+
+    Returns each product's state in the four catalog versions that this goes through (absent, pending or
+    filled), its final attributes, and the revenue that it brought into the first and the second item fact.
+    The lines don't depend on the catalog, so they are priced once for both.
+    """
+    ledger, results = Ledger.open(spark, data_dir, rules), Results(spark, output_dir)
+    orders = materialize(ledger.orders, "orders")
+    lines = materialize(Books.from_prices(orders, ledger.prices, rules).folded.select(*FOLDED_LINES, "copies"), "lines")
+
+    def book_and_extend() -> list[DataFrame]:
+        current = current_catalog(data_dir, results)
+        with_pending = catalog.with_pending_entries(current, catalog.look_up_products(lines, current))
+        _, extended = together(
+            spark,
+            partial(results.save, "item_fact", conform(item_fact_of(lines, orders, current, rules), ITEM_FACT)),
+            partial(results.save, "item_catalog", with_pending),
+        )
+        return [current, extended]
+
+    versions = book_and_extend()
+    apply_catalog_edits(spark, data_dir, results.folder)
+    return _products_through(versions + book_and_extend(), lines)
 
 
 def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store catalog_history: every entry that a product has had, with the period in which it applied."""
     tables = open_tables(spark, data_dir)
-    versions = catalog_versions(tables["item_catalog"], tables["catalog_edits"])
+    versions = catalog.catalog_versions(tables["item_catalog"], tables["catalog_edits"])
     return Results(spark, output_dir).save("catalog_history", versions)
 
 
 def current_catalog(data_dir: str, results: Results) -> DataFrame:
-    """The latest published catalog, pinned to that version. The data folder's becomes the first."""
+    """The newest published catalog, pinned to that version. What is new in the data folder's is published first."""
+    delivered = open_tables(results.spark, data_dir)["item_catalog"]
     if "item_catalog" not in results:
-        results.save("item_catalog", open_tables(results.spark, data_dir)["item_catalog"])
+        results.save("item_catalog", delivered)
+    elif not (changes := _changes_since_intake(delivered, results)).isEmpty():
+        results.save("item_catalog", catalog.with_changes(results.read("item_catalog", CATALOG), changes))
+        # After a stop just here, the same changes are made once more, to no further effect.
+        results.save("delivered_catalog", delivered)
     return results.read("item_catalog", CATALOG)
+
+
+def open_ledger(data_dir: str, results: Results, rules: Rules) -> Ledger:
+    """A ledger that books by the catalog that `current_catalog` would give. It publishes nothing."""
+    ledger = Ledger.open(results.spark, data_dir, rules)
+    if "item_catalog" not in results:
+        return ledger
+    changes = _changes_since_intake(ledger.tables["item_catalog"], results)
+    in_force = catalog.with_changes(results.read("item_catalog", CATALOG), changes)
+    return ledger.with_tables(item_catalog=materialize(in_force, "catalog"))
+
+
+def _changes_since_intake(delivered: DataFrame, results: Results) -> DataFrame:
+    if "delivered_catalog" in results:
+        return catalog.changed_entries(results.read("delivered_catalog", CATALOG), delivered)
+    return catalog.changed_entries(results.read("item_catalog", CATALOG, version=0), delivered)
+
+
+def _products_through(versions: list[DataFrame], lines: DataFrame) -> DataFrame:
+    def entry_in(number: int) -> Column:
+        return F.max(F.when(F.col("version") == number, F.struct(*CATALOG_ATTRIBUTES)))
+
+    def state_in(number: int) -> Column:
+        is_filled = entry_in(number)["cleaned_name"].isNotNull()
+        return F.when(is_filled, "filled").when(entry_in(number).isNotNull(), "pending").otherwise("absent")
+
+    def revenue_under(number: int) -> Column:
+        return F.when(state_in(number) == "filled", total("revenue")).otherwise(0).cast("double")
+
+    numbered = [catalog.catalog_entries(rows).withColumn("version", F.lit(n)) for n, rows in enumerate(versions, 1)]
+    sales = lines.select(*CATALOG_KEY, over_copies("total_item_cost").alias("revenue"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*numbered, sales])
+        .groupBy(*CATALOG_KEY)
+        .agg(
+            *(state_in(number).alias(f"state_{number}") for number in (1, 2, 3, 4)),
+            *(entry_in(4)[name].alias(name) for name in CATALOG_ATTRIBUTES),
+            revenue_under(1).alias("first_revenue"),
+            revenue_under(3).alias("second_revenue"),
+        )
+    )

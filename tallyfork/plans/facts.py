@@ -11,6 +11,7 @@ from tallyfork.functions.money import total
 from tallyfork.operators.facts import ORDER_KEYS, with_order_header
 from tallyfork.operators.line_runs import over_copies
 from tallyfork.operators.sequencing import CHRONOLOGICAL
+from tallyfork.plans.catalog import open_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import ITEM_FACT, as_doubles, conform, order_fact_columns
@@ -24,16 +25,18 @@ def item_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store item_fact: one row per order and cataloged product, with the order's header."""
-    rows = Ledger.open(spark, data_dir, rules).item_fact
-    return Results(spark, output_dir).save("item_fact", conform(rows, ITEM_FACT))
+    results = Results(spark, output_dir)
+    rows = open_ledger(data_dir, results, rules).item_fact
+    return results.save("item_fact", conform(rows, ITEM_FACT))
 
 
 def order_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store order_fact: one row per order, with its food, dessert and drink revenue and a readable basket."""
-    rows = Ledger.open(spark, data_dir, rules).order_fact
-    return Results(spark, output_dir).save("order_fact", conform(rows, order_fact_columns(rules.revenue_columns)))
+    results = Results(spark, output_dir)
+    rows = open_ledger(data_dir, results, rules).order_fact
+    return results.save("order_fact", conform(rows, order_fact_columns(rules.revenue_columns)))
 
 
 def corrected_order_fact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,20 @@ from tallyfork import schemas
 from tallyfork.functions.money import total
 from tallyfork.operators import audits
 from tallyfork.operators.baskets import unpack_baskets
-from tallyfork.operators.catalog import with_pending_entries
-from tallyfork.operators.facts import exact_amount
+from tallyfork.operators.catalog import catalog_entries, look_up_products, with_pending_entries
+from tallyfork.operators.facts import exact_amount, sum_orders
 from tallyfork.operators.items import align_to_orders
 from tallyfork.operators.pricing import count_prices
 from tallyfork.operators.sequencing import CHRONOLOGICAL
 from tallyfork.parallel import together
+from tallyfork.plans.catalog import current_catalog
 from tallyfork.plans.facts import ITEM_FACT_ORDER
-from tallyfork.plans.ledger import Books, Ledger, line_table
-from tallyfork.plans.loading import export_folders, read_raw_table, store_raw_table
+from tallyfork.plans.ledger import Books, Ledger, item_fact_of, line_table
+from tallyfork.plans.loading import export_folders, has_archive, read_raw_table, store_raw_table
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import conform
-from tallyfork.sources.csv_files import in_order
-from tallyfork.sources.exports import EXPORT_FEEDS, ExportFeed
+from tallyfork.sources.csv_files import csv_writer, in_order
+from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS, ExportFeed
 from tallyfork.sources.lookups import lookup_csv_writer
 from tallyfork.sources.results import Results
 
@@ -52,18 +54,20 @@ def run_exports_to_facts(
 
     A run writes into `run-<number>` and is finished once its run_summary is published. Starting
     again after a stop skips the outputs that are complete; starting after a finished run begins
-    the next. The facts use starting_catalog, the catalog as the run first found it. Its next version
-    is extend_catalog, which is also written as item_catalog_csv for the bookkeepers to fill in.
+    the next, on the exports as they are then. The facts use starting_catalog, the published catalog as
+    the run first found it. The run's new products join that catalog's next version, which is also
+    written as item_catalog_csv for the bookkeepers to fill in.
     """
     results = Results(spark, output_dir)
     run = _Run(Results(spark, f"{results.folder}/run-{results.next_version('run_summary'):06d}"))
-    exports_dir = export_folders(data_dir, results)
-    orders, items = together(spark, *(partial(run.raw_table, exports_dir, feed) for feed in EXPORT_FEEDS))
-    ledger = Ledger.open(spark, data_dir, rules).with_tables(order_feed=orders, item_feed=items)
-    _clean(run, ledger)
-    _match_and_price(run, rules, ledger.hot_keys)
-    _build_facts(run, rules)
-    _deliver(run)
+    exports_dir = run.exports_folder(data_dir)
+    ledger = Ledger.open(spark, data_dir, rules)
+    _, hot_keys, _ = run.together(
+        partial(_clean_orders, run, ledger, exports_dir),
+        partial(_clean_items, run, ledger, exports_dir),
+        lambda: run.table("starting_catalog", current_catalog(data_dir, results)),
+    )
+    run.together(partial(_audit, run, hot_keys), partial(_keep_books, run, results, rules))
     return results.save("run_summary", _summary(run))
 
 
@@ -72,83 +76,111 @@ class _Run:
 
     def __init__(self, results: Results) -> None:
         self.results = results
+        self.together = partial(together, results.spark)
         self._stored: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._stored[name]
 
+    def exports_folder(self, data_dir: str) -> str:
+        """Where the run's exports are. An archive is restored once, so that a restart reads the same files."""
+        if not has_archive(data_dir, self.results.spark):
+            return data_dir
+        if "exports" not in self.results:
+            self.results.publish_files("exports", partial(export_folders, data_dir, self.results.spark))
+        return self.results.path("exports")
+
     def raw_table(self, exports_dir: str, feed: ExportFeed) -> DataFrame:
         """A feed's readable records."""
         if f"raw_{feed.name}" in self.results:
             return read_raw_table(feed, self.results)
         return store_raw_table(exports_dir, feed, self.results)
 
-    def store(self, tables: dict[str, DataFrame], reports: dict[str, DataFrame] | None = None) -> None:
-        """Write Parquet tables and CSV reports that don't depend on each other, all at once."""
-        writes = {name: partial(self._table, name, rows) for name, rows in tables.items()}
-        writes |= {name: partial(self._report, name, rows) for name, rows in (reports or {}).items()}
-        self._stored.update(zip(writes, together(self.results.spark, *writes.values())))
-
-    def _table(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.results.read(name, dict(rows.dtypes)) if name in self.results else self.results.save(name, rows)
-
-    def _report(self, name: str, rows: DataFrame) -> DataFrame:
-        if name in self.results:
-            return self.results.read_csv(name, dict(rows.dtypes))
-        return self.results.save_csv(name, rows)
-
-
-def _clean(run: _Run, ledger: Ledger) -> None:
-    run.store(
-        {
-            "clean_orders": conform(ledger.orders, schemas.CLEAN_ORDERS),
-            "item_rows": ledger.item_rows.selectExpr(*_ITEM_ROW_COLUMNS),
-            "unmapped_orders": ledger.unmapped_snapshots,
-            "starting_catalog": ledger.tables["item_catalog"],
-        }
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows as a stored Parquet table."""
+        is_done = name in self.results
+        self._stored[name] = self.results.read(name, dict(rows.dtypes)) if is_done else self.results.save(name, rows)
+        return self[name]
+
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Store the rows as a CSV report."""
+        if name not in self.results:
+            self.results.publish(name, csv_writer(rows))
+        self._stored[name] = self.results.read_csv(name, dict(rows.dtypes))
+
+
+def _clean_orders(run: _Run, lookups: Ledger, exports_dir: str) -> None:
+    ledger = lookups.with_tables(order_feed=run.raw_table(exports_dir, ORDER_EXPORTS))
+    run.together(
+        partial(run.table, "clean_orders", conform(ledger.orders, schemas.CLEAN_ORDERS)),
+        partial(run.table, "unmapped_orders", ledger.unmapped_snapshots),
     )
 
 
-def _match_and_price(run: _Run, rules: Rules, hot_keys: list[str]) -> None:
-    orders, item_rows = run["clean_orders"], run["item_rows"]
-    checked = audits.check_totals(audits.totals_by_order(audits.totals_by_snapshot(item_rows), orders))
-    run.store(
-        {
-            "priced_runs": Books.from_prices(orders, count_prices(item_rows), rules).priced,
-            "clean_items": conform(align_to_orders(item_rows, orders, hot_keys), schemas.CLEAN_ITEMS),
-            "basket_lines": conform(unpack_baskets(orders, rules), schemas.BASKET_LINES),
-            "totals_audit": conform(checked, schemas.TOTALS_AUDIT),
-        },
-        reports={"audit_orphan_items": audits.orphan_items(item_rows, orders, hot_keys)},
+def _clean_items(run: _Run, lookups: Ledger, exports_dir: str) -> list[str]:
+    """Store the item rows, and return their hot keys."""
+    ledger = lookups.with_tables(item_feed=run.raw_table(exports_dir, ITEM_EXPORTS))
+    store = partial(run.table, "item_rows", ledger.item_rows.selectExpr(*_ITEM_ROW_COLUMNS))
+    return run.together(lambda: ledger.hot_keys, store)[0]
+
+
+def _audit(run: _Run, hot_keys: list[str]) -> None:
+    orders, items = run["clean_orders"], run["item_rows"]
+
+    def audit_totals() -> None:
+        checked = audits.check_totals(audits.totals_by_order(audits.totals_by_snapshot(items), orders))
+        reports = audits.totals_reports(run.table("totals_audit", conform(checked, schemas.TOTALS_AUDIT)))
+        run.together(*(partial(run.report, name, rows) for name, rows in reports.items()))
+
+    run.together(
+        audit_totals,
+        partial(run.table, "clean_items", conform(align_to_orders(items, orders, hot_keys), schemas.CLEAN_ITEMS)),
+        partial(run.report, "audit_orphan_items", audits.orphan_items(items, orders, hot_keys)),
     )
 
 
-def _build_facts(run: _Run, rules: Rules) -> None:
-    books, catalog = Books(run["clean_orders"], run["priced_runs"], rules), run["starting_catalog"]
-    cataloged = books.cataloged(catalog)
-    run.store(
-        {
-            "order_fact": conform(books.order_fact(catalog), schemas.order_fact_columns(rules.revenue_columns)),
-            "item_fact": conform(books.item_fact(catalog), schemas.ITEM_FACT),
-            "priced_lines": line_table(books.priced, schemas.PRICED_LINES),
-            "balanced_lines": line_table(books.balanced, schemas.BALANCED_LINES),
-            "cataloged_lines": line_table(cataloged, schemas.CATALOGED_LINES),
-            "extend_catalog": with_pending_entries(catalog, cataloged),
-        },
-        reports=audits.totals_reports(run["totals_audit"]),
+def _keep_books(run: _Run, published: Results, rules: Rules) -> None:
+    """Lines are priced and balanced once, and folded once. Every output is cut from one of those two tables."""
+    orders, catalog = run["clean_orders"], run["starting_catalog"]
+    balanced = run.table("balanced_runs", Books.from_prices(orders, count_prices(run["item_rows"]), rules).balanced)
+    books = Books.from_balanced(orders, balanced, rules)
+
+    def classify() -> None:
+        folded = run.table("folded_runs", books.folded.select(*schemas.FOLDED_LINES, "copies"))
+        cataloged = look_up_products(folded, catalog)
+        run.together(
+            partial(_deliver_facts, run, item_fact_of(folded, orders, catalog, rules), rules),
+            partial(_publish_catalog, run, published, with_pending_entries(catalog, cataloged)),
+            partial(run.table, "cataloged_lines", line_table(cataloged, schemas.CATALOGED_LINES)),
+        )
+
+    run.together(
+        classify,
+        partial(run.table, "basket_lines", conform(unpack_baskets(orders, rules), schemas.BASKET_LINES)),
+        partial(run.table, "priced_lines", line_table(books.priced, schemas.PRICED_LINES)),
+        partial(run.table, "balanced_lines", line_table(balanced, schemas.BALANCED_LINES)),
     )
 
 
-def _deliver(run: _Run) -> None:
-    run.store(
-        {},
-        reports={
-            "order_fact_csv": in_order(run["order_fact"], CHRONOLOGICAL),
-            "item_fact_csv": in_order(run["item_fact"], ITEM_FACT_ORDER),
-        },
+def _deliver_facts(run: _Run, exact_item_fact: DataFrame, rules: Rules) -> None:
+    products = run.table("product_sums", exact_item_fact)
+    order_fact = conform(sum_orders(products, rules), schemas.order_fact_columns(rules.revenue_columns))
+
+    def deliver(name: str, fact: DataFrame, order: Sequence[str]) -> None:
+        run.report(f"{name}_csv", in_order(run.table(name, fact), order))
+
+    run.together(
+        partial(deliver, "order_fact", order_fact, CHRONOLOGICAL),
+        partial(deliver, "item_fact", conform(products, schemas.ITEM_FACT), ITEM_FACT_ORDER),
     )
+
+
+def _publish_catalog(run: _Run, published: Results, extended: DataFrame) -> None:
+    """The new products join the catalog as it is now, which may have been edited while the run was stopped."""
+    new_products = run.table("extend_catalog", extended).where("is_new").select(*schemas.CATALOG)
     if "item_catalog_csv" not in run.results:
-        by_name = in_order(run["extend_catalog"], list(schemas.CATALOG_KEY))
+        entries = catalog_entries(published.read("item_catalog", schemas.CATALOG).unionByName(new_products))
+        by_name = in_order(published.save("item_catalog", entries), list(schemas.CATALOG_KEY))
         run.results.publish("item_catalog_csv", lookup_csv_writer(by_name, "item_catalog"))
 
 

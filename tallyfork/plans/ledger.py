@@ -26,10 +26,16 @@ def by_alternate_key(rows: DataFrame) -> DataFrame:
     return rows.repartition("primary_key_alt")
 
 
-def line_table(runs: DataFrame, columns: Columns) -> DataFrame:
-    """A stage of the books as it is stored: one row per line, under its declared schema."""
+def line_table(runs: DataFrame, columns: Columns, may_be_long: bool = True) -> DataFrame:
+    """A stage of the books as it is stored: one row per line, under its declared schema. See `expand_runs`."""
     counters = [name for name in ("line_no", "item_index") if name in columns]
-    return expand_runs(conform(runs, {**columns, "copies": "bigint"}), *counters)
+    return expand_runs(conform(runs, {**columns, "copies": "bigint"}), *counters, may_be_long=may_be_long)
+
+
+def item_fact_of(folded: DataFrame, orders: DataFrame, item_catalog: DataFrame, rules: Rules) -> DataFrame:
+    """The item fact of stored folded lines and their orders."""
+    products = facts.sum_products(catalog.look_up_products(by_alternate_key(folded), item_catalog), rules)
+    return facts.with_order_header(products, by_alternate_key(orders), rules)
 
 
 class Books:
@@ -51,6 +57,13 @@ class Books:
             priced = pricing.price_by_key(lines, pricing.prices_of_orders(prices, orders))
         return cls(orders, sequence_lines(priced), rules)
 
+    @classmethod
+    def from_balanced(cls, orders: DataFrame, balanced: DataFrame, rules: Rules = DEFAULT_RULES) -> Books:
+        """Go on from stored balanced lines, which hold the priced ones too."""
+        books = cls(orders, balanced.where("NOT is_balancing"), rules)
+        books.balanced = balanced
+        return books
+
     @cached_property
     def balanced(self) -> DataFrame:
         """The priced lines and the balancing lines."""
@@ -105,7 +118,7 @@ class Ledger:
     @cached_property
     def snapshots(self) -> DataFrame:
         """The order rows that are neither marked as duplicates nor excluded."""
-        return self.without_excluded(self.prepared_orders)
+        return drop_excluded(self.prepared_orders, self.tables["order_exclusions"])
 
     @cached_property
     def unmapped_snapshots(self) -> DataFrame:
@@ -143,7 +156,7 @@ class Ledger:
     @cached_property
     def item_rows(self) -> DataFrame:
         """The item rows that aren't known to be bad, whether or not they belong to a booked order."""
-        return self.without_excluded(self.prepared_items)
+        return drop_excluded(self.prepared_items, self.tables["order_exclusions"])
 
     @cached_property
     def hot_keys(self) -> list[str]:
@@ -185,9 +198,13 @@ class Ledger:
         """The order fact under item_catalog, with exact amounts."""
         return self.books.order_fact(self.tables["item_catalog"])
 
+    def lines(self, runs: DataFrame, columns: Columns) -> DataFrame:
+        """The `line_table` of a stage of these books. Only a hot key can have long runs."""
+        return line_table(runs, columns, may_be_long=any(self.hot_keys))
+
     def without_excluded(self, rows: DataFrame) -> DataFrame:
-        """The rows whose primary_key isn't in order_exclusions."""
-        return drop_excluded(rows, self.tables["order_exclusions"])
+        """Of rows that are reduced to a few per order, those whose primary_key isn't in order_exclusions."""
+        return drop_excluded(rows, self.tables["order_exclusions"], keys_repeat=False)
 
     def _standardized(self, feed: str) -> DataFrame:
         rows = spread_if_small(self.tables[feed]).where(~is_marked_duplicate(self.rules))

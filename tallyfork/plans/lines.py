@@ -9,7 +9,8 @@ from tallyfork.operators.balancing import residuals
 from tallyfork.operators.baskets import in_reporting_period, unpack_baskets
 from tallyfork.operators.numbering import number_chronologically
 from tallyfork.operators.pricing import price_by_occurrence
-from tallyfork.plans.ledger import Ledger, by_alternate_key, line_table
+from tallyfork.plans.catalog import open_ledger
+from tallyfork.plans.ledger import Ledger, by_alternate_key
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import conform
 from tallyfork.sources.results import Results
@@ -27,8 +28,8 @@ def priced_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Price the reporting period's lines from the item feed and number them, stored as priced_lines."""
-    priced = Ledger.open(spark, data_dir, rules).books.priced
-    return Results(spark, output_dir).save("priced_lines", line_table(priced, schemas.PRICED_LINES))
+    ledger = Ledger.open(spark, data_dir, rules)
+    return Results(spark, output_dir).save("priced_lines", ledger.lines(ledger.books.priced, schemas.PRICED_LINES))
 
 
 def price_lines_by_occurrence(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,18 +63,20 @@ def balanced_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add a balancing line wherever the priced lines miss the subtotal, stored as balanced_lines."""
-    balanced = Ledger.open(spark, data_dir, rules).books.balanced
-    return Results(spark, output_dir).save("balanced_lines", line_table(balanced, schemas.BALANCED_LINES))
+    ledger, results = Ledger.open(spark, data_dir, rules), Results(spark, output_dir)
+    return results.save("balanced_lines", ledger.lines(ledger.books.balanced, schemas.BALANCED_LINES))
 
 
 def fold_size_modifiers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fold each size line into the product before it, and drop the modifiers that cost nothing."""
-    return line_table(Ledger.open(spark, data_dir, rules).books.folded, schemas.FOLDED_LINES)
+    ledger = Ledger.open(spark, data_dir, rules)
+    return ledger.lines(ledger.books.folded, schemas.FOLDED_LINES)
 
 
 def cataloged_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give the folded lines their clean name, class, dish type and brand, stored as cataloged_lines."""
-    cataloged = Ledger.open(spark, data_dir, rules).cataloged
-    return Results(spark, output_dir).save("cataloged_lines", line_table(cataloged, schemas.CATALOGED_LINES))
+    results = Results(spark, output_dir)
+    ledger = open_ledger(data_dir, results, rules)
+    return results.save("cataloged_lines", ledger.lines(ledger.cataloged, schemas.CATALOGED_LINES))

@@ -13,7 +13,7 @@ from tallyfork.schemas import ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
 from tallyfork.sources.folders import any_path_matches, exists, file_stream_reader, literal_path
 from tallyfork.sources.large_files import headed_pieces
 from tallyfork.sources.records import parse_records
-from tallyfork.sources.uploads import uploaded_name
+from tallyfork.sources.uploads import with_uploaded_name
 
 # Files up to this size are read whole by one task. Larger ones are cut into pieces of this size.
 WHOLE_FILE_BYTES = 8 * MEBIBYTE
@@ -59,7 +59,7 @@ def read_exports(
     if not exists(spark, exports_dir):
         raise FileNotFoundError(f"There is no folder of exports at {exports_dir}")
     listing = _list_files(spark, f"{exports_dir}/{feed.folder}", feed.file_pattern)
-    return parse_files(_with_text(listing, whole_file_bytes), feed, whole_file_bytes)
+    return parse_files(_with_text(listing, whole_file_bytes), exports_dir, feed, whole_file_bytes)
 
 
 def read_as_feed(spark: SparkSession, exports_dir: str, feed: ExportFeed) -> DataFrame:
@@ -79,15 +79,17 @@ def watch_exports(spark: SparkSession, exports_dir: str, files_per_batch: int) -
     return arrivals(ORDER_EXPORTS).unionByName(arrivals(ITEM_EXPORTS))
 
 
-def parse_files(files: DataFrame, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def parse_files(
+    files: DataFrame, exports_dir: str, feed: ExportFeed, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The parsed records of some of a feed's files. A file's time of last change is their exported_at."""
     is_large = F.col("length") > whole_file_bytes
     texts = files.where(~is_large).select("path", "modified", "text")
     piece_count = files.where(is_large).agg(F.sum(F.ceil(F.col("length") / whole_file_bytes))).first()[0]
     if piece_count:
         texts = texts.unionByName(headed_pieces(files.where(is_large), whole_file_bytes, piece_count))
-    origin = {"file_name": uploaded_name(F.col("path")), "exported_at": from_epoch_seconds(F.col("modified"))}
-    return parse_records(texts.withColumns(origin), feed.columns)
+    named = with_uploaded_name(texts, exports_dir).withColumn("exported_at", from_epoch_seconds(F.col("modified")))
+    return parse_records(named, feed.columns)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:

@@ -2,47 +2,74 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyfork.sources.folders import make_folder
+from tallyfork.operators.sizing import broadcast_if_small
+from tallyfork.sources.folders import exists, literal_path, make_folder, open_in_task
+from tallyfork.workers import ship_library
 
 # A restored file is named '<file_id>=<percent-encoded name>'. Uploaded names may repeat, hold
 # characters that a file system refuses, or start like the files that Spark ignores.
-_RESTORED_NAME = r"\A-?[0-9]+=(.*)\z"
+_RESTORED_NAME = r"\A(-?[0-9]+)=(.*)\z"
+# File systems allow 255 bytes. A longer name is kept in this folder, in a file named by the upload's id.
+_LONGEST_NAME = 200
+_LONG_NAMES = "long.names"
 
 
-def lay_out_uploads(export_files: DataFrame, exports_dir: str) -> None:
+def lay_out_uploads(export_files: DataFrame, exports_dir: str, keywords: Sequence[str] = ()) -> None:
     """Write each upload as a UTF-8 file in its folder, from the executors. Files that exist stay.
 
-    A file gets its name only once it is whole, so readers and retried tasks never see half of one.
+    A name that has to be shortened keeps the ending .csv and the `keywords` by which files are chosen.
     """
-    root_uri = make_folder(export_files.sparkSession, exports_dir).replace("s3a://", "s3://", 1)
-
-    def write_files(uploads: Iterator[Row]) -> None:
-        file_system, root = fs.FileSystem.from_uri(root_uri)
-        for upload in uploads:
-            # Escaping dots and empty steps keeps any folder name inside the root and apart from others.
-            steps = [quote(step, safe=" ").replace(".", "%2E") or "%" for step in upload.folder.split("/")]
-            folder = "/".join([root, *steps])
-            path = f"{folder}/{upload.file_id}={quote(upload.file_name, safe=' ()')}"
-            if file_system.get_file_info(path).type == fs.FileType.NotFound:
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(unfinished) as file:
-                    file.write(upload.csv_text.encode())
-                file_system.move(unfinished, path)
-
-    export_files.select("file_id", "folder", "file_name", "csv_text").foreachPartition(write_files)
-
-
-def uploaded_name(path: Column) -> Column:
-    """The name under which a file was uploaded, whether it was restored or put there directly."""
-    name = F.substring_index(path, "/", -1)
-    restored = F.when(name.rlike(_RESTORED_NAME), F.try_url_decode(F.regexp_extract(name, _RESTORED_NAME, 1)))
-    return F.coalesce(restored, name)
+    ship_library(export_files.sparkSession)
+    root_uri = make_folder(export_files.sparkSession, exports_dir)
+    uploads = export_files.select("file_id", "folder", "file_name", "csv_text")
+    uploads.foreachPartition(partial(_write_uploads, root_uri, keywords))
+
+
+def with_uploaded_name(files: DataFrame, exports_dir: str) -> DataFrame:
+    """Add file_name, the name under which the file at each `path` was uploaded or put there directly."""
+    name = F.substring_index("path", "/", -1)
+    file_id, encoded = (F.regexp_extract(name, _RESTORED_NAME, part) for part in (1, 2))
+    own_name = F.coalesce(F.when(file_id != "", F.try_url_decode(encoded)), name)
+    if not exists(files.sparkSession, f"{exports_dir}/{_LONG_NAMES}"):
+        return files.withColumn("file_name", own_name)
+    kept = files.sparkSession.read.format("binaryFile").load(literal_path(f"{exports_dir}/{_LONG_NAMES}"))
+    long_names = kept.selectExpr("substring_index(path, '/', -1) AS file_id", "string(content) AS long_name")
+    named = files.join(broadcast_if_small(long_names), file_id == F.col("file_id"), "left")
+    return named.select(*files.columns, F.coalesce("long_name", own_name).alias("file_name"))
+
+
+def _write_uploads(root_uri: str, keywords: Sequence[str], uploads: Iterator[Row]) -> None:
+    file_system, root = open_in_task(root_uri)
+    for file_id, folder, name, text in uploads:
+        stored_name = quote(name, safe=" ()")
+        if len(stored_name) > _LONGEST_NAME:
+            _write_once(file_system, f"{root}/{_LONG_NAMES}", str(file_id), name)
+            stored_name = " ".join(word for word in keywords if word in name) + ".csv" * name.endswith(".csv")
+        stored_folder = "/".join([root, *map(_stored_step, folder.split("/"))])
+        _write_once(file_system, stored_folder, f"{file_id}={stored_name}", text)
+
+
+def _stored_step(step: str) -> str:
+    """Escaping dots and empty steps keeps any folder name inside the root and apart from others."""
+    escaped = quote(step, safe=" ").replace(".", "%2E") or "%"
+    return escaped if len(escaped) <= _LONGEST_NAME else hashlib.sha256(step.encode()).hexdigest()
+
+
+def _write_once(file_system: fs.FileSystem, folder: str, name: str, text: str) -> None:
+    """A file gets its name only once it is whole, so readers and retried tasks never see half of one."""
+    if file_system.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(unfinished) as file:
+            file.write(text.encode())
+        file_system.move(unfinished, f"{folder}/{name}")

@@ -12,6 +12,7 @@ from tallyfork.operators.items import SNAPSHOT_KEY, add_products
 from tallyfork.operators.modifiers import is_modifier
 from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.operators.standardize import booked_columns, is_marked_duplicate, raw_alternate_key
+from tallyfork.plans.catalog import open_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import table_of_orders, with_pickup_date
 from tallyfork.rules import DEFAULT_RULES, Rules
@@ -52,7 +53,8 @@ def stream_audit_totals(
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(with_pickup_date(ledger.with_tables(item_feed=batch).item_totals), "item-totals")
-        totals.merge(batch_no, audits.totals_by_order(arrived, booked.read(near=arrived)), audits.combine_totals)
+        their_orders = booked.rows_for(arrived, version=0, on=["primary_key_alt"])
+        totals.merge(batch_no, audits.totals_by_order(arrived, their_orders), audits.combine_totals)
         checked = audits.check_totals(totals.rows_written(batch_no))
         report.write(batch_no, checked.where(F.col("aov_check") != audits.OK), replacing=checked)
 
@@ -119,11 +121,12 @@ def stream_new_products(
     row per queued product.
     """
     tables, results = open_tables(spark, data_dir), Results(spark, output_dir)
+    known = _known_products(open_ledger(data_dir, results, rules).tables["item_catalog"], rules)
     product = ["product_plu", "product_name"]
     is_free_modifier = is_modifier(rules) & F.expr("coalesce(item_price, 0) = 0")
     unknown = (
         add_products(tables.stream("item_feed", files_per_batch), rules)
-        .join(broadcast_if_small(_known_products(tables["item_catalog"], rules)), product, "left")
+        .join(broadcast_if_small(known), product, "left")
         .where(~F.coalesce("is_known", F.col("product_name").isin(*rules.sizes) | is_free_modifier))
         .groupBy(*product)
         .agg(

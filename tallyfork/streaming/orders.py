@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfork.functions.labels import is_lost_status, status_code, status_code_of
 from tallyfork.functions.money import total
 from tallyfork.functions.ordering import fields_of
-from tallyfork.functions.times import from_epoch_seconds, hours, instant, zoneless
+from tallyfork.functions.times import hour_of, hours, zoneless
 from tallyfork.operators.snapshots import booked_snapshot, rank_snapshots
 from tallyfork.operators.standardize import booked_columns
 from tallyfork.parallel import together
+from tallyfork.plans.catalog import open_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.schemas import CLEAN_ORDERS, TIMESTAMP, UNMAPPED_ORDERS, Columns
-from tallyfork.sources.incremental import IncrementalTable
+from tallyfork.schemas import CLEAN_ORDERS, MONEY, TIMESTAMP, UNMAPPED_ORDERS, Columns, as_doubles
+from tallyfork.sources.incremental import AppendedTable, IncrementalTable
 from tallyfork.sources.results import Results
-from tallyfork.sources.tables import open_tables
-from tallyfork.streaming.batches import FILES_PER_BATCH, catch_up, store_batches
-
-_SALE = ["receipt_id", "location_id", "sold_at", "sub_total"]
+from tallyfork.sources.tables import materialize, open_tables
+from tallyfork.streaming.batches import FILES_PER_BATCH, catch_up
+
+_SALE: Columns = {"receipt_id": "bigint", "location_id": "string", "created_time_utc": TIMESTAMP, "sub_total": MONEY}
+_SITE_AND_HOUR = ("location_id", "hour_start_utc")
+_HOURLY_SALES: Columns = {
+    "location_id": "string",
+    "hour_start_utc": TIMESTAMP,
+    "sold_on": "date",
+    "order_count": "bigint",
+    "revenue": "decimal(38,2)",
+}
 # Tills count their receipts upwards, so a batch falls into few blocks of neighbouring numbers.
 _RECEIPT_BLOCK = "pmod(receipt_id DIV 1000000, 32768)"
-_RECEIPTS: Columns = {
-    "receipt_id": "bigint",
-    "receipt_block": "bigint",
-    "first_seen_at": TIMESTAMP,
-    "closed_at": TIMESTAMP,
-}
+_RECEIPT: Columns = {"receipt_id": "bigint", "receipt_block": "bigint"}
+_RECEIPTS: Columns = {**_RECEIPT, "first_seen_at": TIMESTAMP, "closed_at": TIMESTAMP}
+_DEADLINES: Columns = {**_RECEIPT, "deadline_at": TIMESTAMP, "deadline_on": "date"}
 
 
 def stream_clean_orders(
@@ -50,7 +56,7 @@ def stream_clean_orders(
     tables, results = open_tables(spark, data_dir), Results(spark, output_dir)
     history = {"snapshot_count": "bigint", "last_exported_at": TIMESTAMP}
     orders = table_of_orders(results, "live_clean_orders", {**CLEAN_ORDERS, **history})
-    unmapped = IncrementalTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
+    unmapped = AppendedTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
 
     def combine(rivals: DataFrame) -> DataFrame:
         booked = [name for name in CLEAN_ORDERS if name != "primary_key"]
@@ -92,7 +98,7 @@ def stream_order_fact(
     prices again only the orders that share an alternate key with one of its rows.
     """
     tables, results = open_tables(spark, data_dir), Results(spark, output_dir)
-    books = StoredBooks(results, "live", rules)
+    ledger, books = open_ledger(data_dir, results, rules), StoredBooks(results, "live", rules)
     streams = {
         feed: booked_columns(tables.stream(feed, files_per_batch)).withColumn("feed", F.lit(feed))
         for feed in ("order_feed", "item_feed")
@@ -100,7 +106,7 @@ def stream_order_fact(
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         feeds = {feed: batch.where(F.col("feed") == feed).select(stream.columns) for feed, stream in streams.items()}
-        books.take_in(batch_no, Ledger(tables, rules).with_tables(**feeds))
+        books.take_in(batch_no, ledger.with_tables(**feeds))
 
     both = streams["order_feed"].unionByName(streams["item_feed"], allowMissingColumns=True)
     catch_up(both, results, books.facts.name, take_in)
@@ -112,34 +118,46 @@ def stream_hourly_sales(
     data_dir: str,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     late_after_hours: int = 168,
 ) -> DataFrame:
     """Keep completed sales per site and hour current in live_hourly_sales, counting each sale once.
 
-    Rows exported too long after their order go to late_sales instead. That limit bounds the state,
-    provided that batches come in order of export; by default a batch takes all files that have arrived.
+    Rows exported too long after their order go to late_sales instead. That is a rule about each row, whenever
+    it arrives, so there is no watermark: a batch looks its sales up in counted_sales and adds only the new ones.
     """
     results = Results(spark, output_dir)
+    counted = IncrementalTable(results, "counted_sales", {**_SALE, "sold_on": "date"}, list(_SALE), "sold_on")
+    hourly = IncrementalTable(results, "live_hourly_sales", _HOURLY_SALES, _SITE_AND_HOUR, "sold_on")
+    late = AppendedTable(results, "late_sales", {**_SALE, "exported_at": TIMESTAMP})
+    is_late = F.col("exported_at") > F.col("created_time_utc") + hours(late_after_hours)
+
+    def add_up(sales: DataFrame) -> DataFrame:
+        sums = F.sum("order_count").alias("order_count"), total("revenue").alias("revenue")
+        return sales.groupBy(*_SITE_AND_HOUR, "sold_on").agg(*sums)
+
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        on_time = batch.where(~is_late).selectExpr(*_SALE, "date(created_time_utc) AS sold_on")
+        new = materialize(on_time.distinct(), "arrived-sales")
+        if batch_no > 0:
+            new = materialize(new.subtract(counted.rows_for(new, batch_no - 1)), "new-sales")
+        singly = {"hour_start_utc": hour_of(new.created_time_utc), "order_count": F.lit(1), "revenue": new.sub_total}
+        together(
+            spark,
+            partial(counted.write, batch_no, new),
+            partial(hourly.merge, batch_no, add_up(new.withColumns(singly)), add_up),
+            partial(late.write, batch_no, batch.where(is_late)),
+        )
+
     completed = (
         open_tables(spark, data_dir)
         .stream("order_feed", files_per_batch)
         .where("receipt_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL")
         .where(status_code(F.col("order_status")).isin(*map(status_code_of, rules.completed_statuses)))
-        .select("receipt_id", "location_id", "created_time_utc", "sub_total", "exported_at")
+        .select(*late.columns)
     )
-    is_late = F.col("exported_at") > F.col("created_time_utc") + hours(late_after_hours)
-    per_hour = (
-        _distinct_sales(completed.where(~is_late), late_after_hours)
-        .groupBy("location_id", F.window("sold_at", "1 hour"))
-        .agg(F.count("*").alias("order_count"), total("sub_total").cast("double").alias("revenue"))
-        .withColumn("window", from_epoch_seconds(F.unix_seconds("window.start")))
-        .withColumnRenamed("window", "hour_start_utc")
-    )
-    hourly = IncrementalTable(results, "live_hourly_sales", dict(per_hour.dtypes), ["location_id", "hour_start_utc"])
-    late = IncrementalTable(results, "late_sales", dict(completed.dtypes))
-    together(spark, partial(store_batches, per_hour, hourly), partial(store_batches, completed.where(is_late), late))
-    return hourly.read()
+    catch_up(completed, results, hourly.name, take_in)
+    return hourly.read().selectExpr(*_SITE_AND_HOUR, "order_count", *as_doubles("revenue"))
 
 
 def stream_stalled_orders(
@@ -154,30 +172,42 @@ def stream_stalled_orders(
 
     Time is the latest export seen, so a pause in the feed raises nothing. An alert stays when its
     order closes after all, and gains closed_at. Closed orders are remembered in a table, because an
-    open snapshot may trail its order by months and must not look like a new order.
+    open snapshot may trail its order by months and must not look like a new order. Open ones are also
+    filed by their deadline, so a batch reads only the receipts that it touches or that fall due.
     """
     results = Results(spark, output_dir)
     receipts = IncrementalTable(results, "seen_receipts", _RECEIPTS, ["receipt_id"], "receipt_block")
+    deadlines = IncrementalTable(results, "receipt_deadlines", _DEADLINES, clustered_by="deadline_on")
     alerts = IncrementalTable(results, "stalled_orders", {**_RECEIPTS, "deadline_at": TIMESTAMP}, ["receipt_id"])
-    export_times = IncrementalTable(results, "latest_exports", {"exported_at": TIMESTAMP})
-    first_seen = F.col("first_seen_at")
+    clock = IncrementalTable(results, "latest_exports", {"exported_at": TIMESTAMP})
+    first_seen, deadline = F.col("first_seen_at"), F.col("deadline_at")
+    misses_deadline = F.expr("closed_at IS NULL OR closed_at > deadline_at")
 
-    def overdue_before(batch_no: int) -> Column:
-        latest = export_times.read(batch_no).agg(F.max("exported_at")).first()[0] if batch_no >= 0 else None
-        return zoneless(latest - timedelta(hours=patience_hours) if latest else datetime.min)
+    def time_after(batch_no: int) -> datetime:
+        return clock.read(batch_no).agg(F.max("exported_at")).first()[0] or datetime.min
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
-        seen = _earliest_times(batch.where("receipt_id IS NOT NULL"))
-        together(
+        seen, _ = together(
+            spark,
+            partial(materialize, _earliest_times(batch.where("receipt_id IS NOT NULL")), "arrived-receipts"),
+            partial(clock.write, batch_no, batch.agg(F.max("first_seen_at").alias("exported_at"))),
+        )
+        _, earlier, now = together(
             spark,
             partial(receipts.merge, batch_no, seen, _earliest_times),
-            partial(export_times.write, batch_no, batch.agg(F.max(first_seen).alias("exported_at"))),
+            partial(time_after, batch_no - 1),
+            partial(time_after, batch_no),
+        )
+        was_due, is_due = deadline < zoneless(earlier), deadline < zoneless(now)
+        falling_due = deadlines.rows_between(earlier.date(), now.date(), batch_no - 1).where(is_due & ~was_due)
+        concerned = receipts.rows_for(seen.select(*_RECEIPT).union(falling_due.select(*_RECEIPT)), batch_no)
+        judged = materialize(concerned, "judged-receipts").withColumn("deadline_at", first_seen + hours(patience_hours))
+        waiting = judged.where(misses_deadline & ~is_due).withColumn("deadline_on", deadline.cast("date"))
+        together(
+            spark,
+            partial(deadlines.write, batch_no, waiting),
+            partial(alerts.write, batch_no, judged.where(misses_deadline & is_due), replacing=judged.where(was_due)),
         )
-        earlier, now = overdue_before(batch_no - 1), overdue_before(batch_no)
-        revisited = receipts.rows_written(batch_no).where(first_seen < earlier)
-        due = receipts.read(batch_no).where((first_seen >= earlier) & (first_seen < now)).unionByName(revisited)
-        due = due.withColumn("deadline_at", first_seen + hours(patience_hours))
-        alerts.write(batch_no, due.where("closed_at IS NULL OR closed_at > deadline_at"), replacing=revisited)
 
     status = F.col("order_status")
     final_codes = map(status_code_of, (*rules.completed_statuses, rules.duplicate_status))
@@ -193,18 +223,6 @@ def stream_stalled_orders(
     return alerts.read().select("receipt_id", "first_seen_at", "deadline_at", "closed_at")
 
 
-def _distinct_sales(on_time: DataFrame, late_after_hours: int) -> DataFrame:
-    """Rows dated after their own export count, but mustn't move the watermark past orders yet to come.
-
-    Spark shuffles rows before it drops repeats, so they are first dropped per input partition. That
-    keeps one endlessly repeated sale from landing in a single task.
-    """
-    dated = on_time.withColumns({"sold_at": instant(F.col("created_time_utc")), "salt": F.spark_partition_id()})
-    plausible = dated.where("created_time_utc <= exported_at").withWatermark("sold_at", f"{late_after_hours + 1} hours")
-    sales = plausible.unionByName(dated.where("created_time_utc > exported_at"))
-    return sales.select(*_SALE, "salt").dropDuplicates().drop("salt").dropDuplicates()
-
-
 def _earliest_times(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("receipt_id", "receipt_block").agg(
         F.min("first_seen_at").alias("first_seen_at"), F.min("closed_at").alias("closed_at")
