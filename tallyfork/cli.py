@@ -16,7 +16,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.jobs import JOBS
-from tallyfork.rules import Rules
+from tallyfork.plans.ledger import Ledger
+from tallyfork.plans.stage_files import in_reading_order
+from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.session import build_session
 from tallyfork.sources.results import Results
 
@@ -40,7 +42,8 @@ def run_job(
     else:
         result = results.save(name, job(spark, data_dir, **options))
     if csv:
-        results.save_csv(f"{name}_as_csv", result)
+        ledger = Ledger.open(spark, data_dir, options.get("rules", DEFAULT_RULES))
+        results.save_csv(f"{name}_as_csv", in_reading_order(result, ledger))
     return result
 
 

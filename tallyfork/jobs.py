@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyfork.models import demand, labelling, outcomes, segments
-from tallyfork.plans import catalog, cleaning, facts, full_run, lines, loading, updates
+from tallyfork.plans import catalog, cleaning, closing, facts, full_run, lines, loading, stage_files, updates
 from tallyfork.reports import duplicates, feed_health, menu, reconciliation, sales, sketches, upkeep
 from tallyfork.streaming import arrivals, items, orders
 
 _MODULES = (
-    *(full_run, loading, cleaning, lines, catalog, facts, updates),
+    *(full_run, loading, cleaning, lines, catalog, facts, stage_files, closing, updates),
     *(arrivals, orders, items),
     *(reconciliation, duplicates, upkeep, feed_health, sales, menu, sketches),
     *(labelling, outcomes, demand, segments),
