@@ -113,9 +113,26 @@ def settings(spark: SparkSession, temporary: dict[str, str]) -> Iterator[None]:
 
 
 def with_long_exclusion_list(spark: SparkSession, data_dir: str) -> Ledger:
-    """A ledger whose order exclusions come from a source that is too large to broadcast."""
-    exclusions = spark.range(BROADCAST_LIMIT_BYTES).where("id < 9").selectExpr("string(id) AS primary_key")
-    return Ledger.open(spark, data_dir).with_tables(order_exclusions=exclusions)
+    """A ledger whose two exclusion lists have their own rows, but sources that are too large to broadcast."""
+    ledger, padding = Ledger.open(spark, data_dir), spark.range(BROADCAST_LIMIT_BYTES).where("id < 9")
+    lists = {name: ledger.tables[name] for name in ("order_exclusions", "item_exclusions")}
+    return ledger.with_tables(
+        **{name: rows.union(padding.selectExpr(*["string(id)"] * len(rows.columns))) for name, rows in lists.items()}
+    )
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows go through shuffles when the rows are computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -127,7 +144,7 @@ def final_plan(rows: DataFrame) -> str:
 def query(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run SQL over a data folder's tables and any further ones."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
+        for name in INPUT_TABLES.keys() - tables.keys():
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         for name, table in tables.items():
@@ -136,9 +153,10 @@ def query(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns and, in any order, the rows of the named SQL definition."""
+    """The result has the columns, the types and, in any order, the rows of the named SQL definition."""
     actual, expected = result.toArrow(), query(data_dir, sql_for(name))
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     got, wanted = row_counts(actual), row_counts(expected)
     assert got == wanted, f"unexpected: {list(got - wanted)[:3]}\nmissing: {list(wanted - got)[:3]}"
 

@@ -6,7 +6,9 @@ import pytest
 
 from tallyfork.cli import main
 from tallyfork.jobs import JOBS
-from tallyfork.schemas import BASKET_LINES, CATALOG
+from tallyfork.plans.ledger import Ledger
+from tallyfork.schemas import BASKET_LINES, CATALOG, CATALOGED_LINES
+from tallyfork.sources.csv_files import with_row_position
 from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS
 from tallyfork.sources.lookups import read_lookup_csv
 from tallyfork.sources.results import Results
@@ -27,7 +29,8 @@ def test_a_full_run_needs_only_csv_files(spark, tmp_path):
     (data / "item_catalog.csv").write_text(catalog, "latin-1")
     (tmp_path / "rules.toml").write_text('keyword_brand = "Cantina"\nreporting_start = 2023-07-01\n')
 
-    main(["run_exports_to_facts", f"--data={data}", f"--output={output}", f"--rules={tmp_path / 'rules.toml'}"])
+    command = ["run_exports_to_facts", f"--data={data}", f"--output={output}", f"--rules={tmp_path / 'rules.toml'}"]
+    main(command)
 
     run = Results(spark, str(output / "run-000000"))
     assert values(run.read("order_fact"), "loc_with_brand", "product_name") == [
@@ -37,6 +40,13 @@ def test_a_full_run_needs_only_csv_files(spark, tmp_path):
     assert to_fill_in.columns == [*CATALOG]
     assert values(to_fill_in, "product_name", "cleaned_name") == [("Novelty", None), ("Taco", "Jalapeño Taco")]
 
+    (data / "item_catalog.csv").write_text(f"{catalog}Novelty,P-2,Horchata,4,Drink,,\n", "latin-1")
+    main(command)
+    assert values(Results(spark, str(output / "run-000001")).read("order_fact"), "food_aov", "drink_aov") == [(6, 4)]
+    published = Results(spark, str(output))
+    assert values(published.read("item_catalog"), "cleaned_name") == [("Horchata",), ("Jalapeño Taco",)]
+    assert values(published.read("item_catalog", version=1), "cleaned_name") == [(None,), ("Jalapeño Taco",)]
+
 
 def test_a_report_takes_its_own_options_and_is_stored_under_its_name(spark, small_dir, tmp_path):
     main(["top_dishes", "--data", small_dir, "--output", str(tmp_path), "--places", "2"])
@@ -44,10 +54,25 @@ def test_a_report_takes_its_own_options_and_is_stored_under_its_name(spark, smal
     assert values(stored.select("sales_rank").distinct(), "sales_rank") == [(1,), (2,)]
 
 
-def test_any_stage_can_be_had_as_csv(spark, small_dir, tmp_path):
-    main(["basket_lines", "--data", small_dir, "--output", str(tmp_path), "--csv"])
-    as_csv = Results(spark, str(tmp_path)).read_csv("basket_lines_as_csv", BASKET_LINES)
-    assert_as_defined(as_csv, "basket_lines", small_dir)
+@pytest.mark.parametrize(
+    ("stage", "columns", "line"),
+    [("basket_lines", BASKET_LINES, "line_pos"), ("cataloged_lines", CATALOGED_LINES, "line_no")],
+)
+def test_any_stage_can_be_had_as_chronological_csv(spark, small_dir, tmp_path, stage, columns, line):
+    main([stage, "--data", small_dir, "--output", str(tmp_path), "--csv"])
+    as_csv = Results(spark, str(tmp_path)).read_csv(f"{stage}_as_csv", columns)
+    assert_as_defined(as_csv, stage, small_dir)
+    times = dict(Ledger.open(spark, small_dir).order_columns("order_placed_time").collect())
+    rows = sorted(with_row_position(as_csv).collect())
+    places = [(row.order_placed_date, times[row.primary_key], row.primary_key, row[line]) for row in rows]
+    assert places == sorted(places, key=lambda place: (place[0] is None, place))
+
+
+def test_jobs_leave_the_case_rules_of_a_callers_session_alone(spark, awkward_dir):
+    callers = spark.newSession()
+    callers.conf.unset("spark.sql.icu.caseMappings.enabled")
+    assert_as_defined(JOBS["standardize_order_feed"](callers, awkward_dir), "standardize_order_feed", awkward_dir)
+    assert callers.conf.get("spark.sql.icu.caseMappings.enabled") == "true"
 
 
 def test_the_help_lists_every_job(capsys):

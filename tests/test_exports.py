@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -12,13 +13,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyfork.plans import loading
+from tallyfork.plans.full_run import run_exports_to_facts
 from tallyfork.schemas import INPUT_TABLES
 from tallyfork.sources.exports import ORDER_EXPORTS, WHOLE_FILE_BYTES, read_exports
 from tallyfork.sources.results import Results
 from tallyfork.sources.tables import open_tables
 from tallyfork.sources.uploads import lay_out_uploads
 from tallyfork.streaming.arrivals import stream_export_files
-from tests.support import csv_text, values
+from tests.support import ALIASES, csv_text, values, write_tables
 
 
 def land(root: Path, files: dict[str, str]) -> str:
@@ -102,13 +104,27 @@ def test_any_text_survives_wherever_a_large_file_is_cut(spark, tmp_path, whole_f
     assert values(parsed, "order_id", "note", "problem") == [(row["order_id"], row["note"], None) for row in rows]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 2, 5, 33])
+def test_files_with_stray_and_unclosed_quotes_read_the_same_in_pieces(spark, tmp_path, whole_file_bytes):
+    chance = Random(whole_file_bytes)
+    headers = ["OrderID,Note\n", '\ufeff"Line\nbreak",OrderID,Note\r\n', " \n\nNote,OrderID\n"]
+    bodies = ["".join(chance.choices('aä ,,"""\n\n\r', k=chance.randrange(90))) for _ in range(30)]
+    files = {f"Orders {number}.csv": headers[number % 3] + body for number, body in enumerate(bodies)}
+    exports_dir = land(tmp_path, files | {"Orders.csv": 'OrderID,Note\n1,12" pizza\n2,"ring\ntwice"\n3,"open\n4,x\n'})
+    whole, in_pieces = (read_exports(spark, exports_dir, ORDER_EXPORTS, size) for size in (10**6, whole_file_bytes))
+    columns = "file_name", "order_id", "note", "problem", "record"
+    expected = Counter(whole.select(*columns).collect())
+    assert Counter(in_pieces.select(*columns).collect()) == expected
+    assert {row.problem for row in expected} == {None, "surplus fields", "unclosed quote"}
+
+
 def test_a_large_file_that_lands_in_the_stream_is_read_whole(spark, tmp_path):
     note = "ring twice,\n" * 100
     count = 2 * WHOLE_FILE_BYTES // len(note)
-    large = csv_text(["note", "sub_total"], [{"note": note, "sub_total": 1}] * count)
+    large = 'Note,SubTotal\n12" pizza,1\n' + f'"{note}",1\n' * (count - 1) + '"unclosed,1\nmore,1\n'
     log = stream_export_files(spark, land(tmp_path, {"Orders 1.csv": large, "Orders 2.csv": "SubTotal\n5\n"}))
     assert values(log, "file_name", "loaded_rows", "rejected_rows", "sub_total") == [
-        ("Orders 1.csv", count, 0, count),
+        ("Orders 1.csv", count, 1, count),
         ("Orders 2.csv", 1, 0, 5),
     ]
 
@@ -119,6 +135,31 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     assert loading.ingest_order_exports(spark, data_dir).first().note == note
 
 
+def archive(folder: Path, texts: dict[str, str]) -> str:
+    uploads = [
+        {"file_id": number, "folder": ORDER_EXPORTS.folder, "file_name": name, "csv_text": text}
+        for number, (name, text) in enumerate(texts.items())
+    ]
+    return write_tables(folder, export_files=uploads, location_aliases=ALIASES)
+
+
+def test_a_second_run_shows_corrected_and_withdrawn_uploads(spark, tmp_path):
+    results, header = Results(spark), "OrderID,Location,SubTotal\n"
+    for subtotals in ([1, 2], [9]):
+        data_dir = archive(tmp_path, {f"Orders {n}.csv": f"{header}{n},Koln Sud,{s}" for n, s in enumerate(subtotals)})
+        loaded = loading.ingest_order_exports(spark, data_dir, results.folder)
+        assert values(loaded, "sub_total") == [(subtotal,) for subtotal in subtotals]
+        summary = run_exports_to_facts(spark, data_dir, results.folder).collect()
+        assert ("clean_orders", len(subtotals), sum(subtotals)) in summary
+
+
+def test_uploads_keep_names_that_are_too_long_for_a_file(spark, tmp_path):
+    chosen = ["注文" * 60 + " Orders.csv", "注文" * 60 + " Orders 2.csv", "Orders.csv"]
+    data_dir = archive(tmp_path, dict.fromkeys([*chosen, "注文" * 60 + ".csv", "注文" * 60 + " Orders"], "OrderID\n1"))
+    for job in (loading.ingest_order_exports, stream_export_files):
+        assert values(job(spark, data_dir), "file_name") == [(name,) for name in sorted(chosen)]
+
+
 def test_uploads_never_leave_the_exports_folder(spark, awkward_dir, tmp_path):
     uploads = open_tables(spark, awkward_dir)["export_files"]
     for _ in range(2):

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.operators import hot_keys
+from tallyfork.operators.items import drop_ruled_out
+from tallyfork.operators.line_runs import expand_runs
+from tallyfork.operators.standardize import flag_excluded
 from tallyfork.plans import cleaning, facts
 from tallyfork.plans.ledger import Ledger
 from tests.support import (
@@ -15,6 +18,7 @@ from tests.support import (
     entry,
     item,
     order,
+    rows_shuffled,
     settings,
     with_long_exclusion_list,
     write_rows,
@@ -73,14 +77,33 @@ def test_the_prices_of_a_hot_order_are_one_row(spark, hot_dir):
     assert prices.copies == FILES * ROWS_PER_FILE / 3
 
 
-def test_the_join_with_a_long_exclusion_list_splits_a_hot_key(spark, hot_dir):
-    eager_to_split = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, eager_to_split):
-        assert share_of_largest_task(with_long_exclusion_list(spark, hot_dir).snapshots) < 1 / 5
+@pytest.mark.parametrize("listed_id", ["#0.2", "#hot"])
+def test_long_exclusion_lists_scatter_hot_and_null_keys(spark, hot_dir, listed_id):
+    ledger = with_long_exclusion_list(spark, hot_dir)
+    listed = spark.createDataFrame([(listed_id, "Cologne South", "00:30:00")])
+    rules = ledger.tables["item_exclusions"].union(listed)
+    keys = ledger.tables["order_exclusions"].union(listed.selectExpr("concat_ws(' - ', _1, _2, '2023-07-01')"))
+    named_rows = FILES * ROWS_PER_FILE // 3 if listed_id == "#hot" else 1
+
+    flagged = flag_excluded(ledger.prepared_orders, keys)
+    assert share_of_largest_task(flagged.where("is_excluded IS NOT FALSE")) < 1 / 5
+    assert flagged.where(F.col("is_excluded") & (F.col("order_id") == listed_id)).count() == named_rows
+    remaining = drop_ruled_out(ledger.prepared_items, rules)
+    assert share_of_largest_task(remaining) < 1 / 5
+    assert remaining.count() == FILES * ROWS_PER_FILE - named_rows
+
+
+def test_null_keys_are_scattered_among_rows_that_need_no_salt(spark, hot_dir):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, string(id)) AS primary_key", "id")
+    remaining = with_long_exclusion_list(spark, hot_dir).without_excluded(rows)
+    assert share_of_largest_task(remaining) < 1 / 5 and remaining.count() == 9000 - 6
+
+
+def test_only_the_long_run_of_a_hot_order_is_moved(spark):
+    runs = spark.range(1000).selectExpr("string(id) AS primary_key_alt", "IF(id = 0, 5000L, 2L) AS copies", "1 AS line")
+    lines = expand_runs(runs, "line", lines_per_slice=100)
+    assert rows_shuffled(lines) == 50 and share_of_largest_task(lines) < 1 / 5
+    assert lines.distinct().count() == lines.count() == 5000 + 2 * 999
 
 
 @pytest.mark.parametrize("job", [cleaning.clean_items, cleaning.audit_orphan_items, facts.order_fact])

@@ -9,6 +9,8 @@ import pytest
 from tallyfork.operators.sizing import broadcast_if_small, spread_if_small
 from tallyfork.plans.cleaning import order_registry
 from tallyfork.plans.ledger import Ledger
+from tallyfork.plans.lines import fold_size_modifiers
+from tallyfork.reports.reconciliation import revenue_bridge
 from tallyfork.reports.sales import daily_sales_trend
 from tests.support import final_plan, settings, with_long_exclusion_list
 
@@ -27,6 +29,15 @@ def test_the_order_fact_scans_each_feed_once_and_never_shuffles_a_line(spark, sm
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_the_revenue_bridge_unpacks_the_baskets_once(spark, small_dir):
+    assert final_plan(revenue_bridge(spark, small_dir)).count("posexplode") == 1
+
+
+def test_a_line_table_is_written_out_where_its_lines_were_priced(spark, small_dir):
+    plan = final_plan(fold_size_modifiers(spark, small_dir))
+    assert "Exchange" not in plan[: plan.index("posexplode")]
+
+
 def test_each_task_keeps_one_snapshot_per_order_before_the_shuffle(spark, small_dir):
     plan = final_plan(Ledger.open(spark, small_dir).orders)
     assert re.search(r"Exchange hashpartitioning\(primary_key.*\n.*WindowGroupLimit .*, 1, Partial", plan)

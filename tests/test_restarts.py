@@ -10,15 +10,16 @@ import pytest
 
 from tallyfork.jobs import JOBS
 from tallyfork.plans import catalog, updates
+from tallyfork.plans.facts import order_fact
 from tallyfork.plans.full_run import run_exports_to_facts
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.schemas import CATALOG, CLEAN_ORDERS, ITEM_FACT, UNMAPPED_ORDERS
-from tallyfork.sources.incremental import IncrementalTable
+from tallyfork.sources.incremental import AppendedTable
 from tallyfork.sources.results import Results
 from tallyfork.streaming.arrivals import RawTables, stream_export_files
 from tallyfork.streaming.orders import stream_hourly_sales
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, order, query, row_counts, write_rows, write_tables
+from tests.support import ALIASES, assert_as_defined, entry, item, order, query, row_counts, values, write_rows, write_tables
 
 TABLES = awkward_tables(seed=1)
 ORDERS, ITEMS, BOTH = ["order_feed"], ["item_feed"], ["order_feed", "item_feed"]
@@ -43,10 +44,10 @@ def run_until(monkeypatch):
     return run
 
 
-def deliver(folder: Path, feeds: list[str], part: int, by_export_time: bool) -> None:
+def deliver(folder: Path, feeds: list[str], part: int) -> None:
     """Add a quarter of each feed to a data folder, as a file that is newer than those before it."""
     for feed in feeds:
-        rows = sorted(TABLES[feed], key=lambda row: row["exported_at"]) if by_export_time else TABLES[feed]
+        rows = TABLES[feed]
         path = folder / f"{feed}.parquet" / f"{part}.parquet"
         path.parent.mkdir(exist_ok=True)
         write_rows(path, feed, rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4])
@@ -68,18 +69,19 @@ def deliver(folder: Path, feeds: list[str], part: int, by_export_time: bool) ->
 def test_streams_agree_with_the_whole_feed_across_batches_and_stops(
     spark, tmp_path, run_until, name, feeds, stop_after
 ):
-    results, in_order = Results(spark), name == "stream_hourly_sales"
-    deliver(tmp_path, feeds, 0, in_order)
+    results = Results(spark)
+    deliver(tmp_path, feeds, 0)
     data_dir = write_tables(tmp_path, **TABLES)
     JOBS[name](spark, data_dir, results.folder)
     for part in (1, 2, 3):
-        deliver(tmp_path, feeds, part, in_order)
+        deliver(tmp_path, feeds, part)
     run_until(stop_after, JOBS[name], spark, data_dir, results.folder, files_per_batch=1)
     assert_as_defined(JOBS[name](spark, data_dir, results.folder, files_per_batch=1), name, data_dir)
     assert results.next_version(stop_after) >= 4
+    assert not list(Path(results.folder).parent.glob("step-*"))
 
     if name == "stream_clean_orders":
-        quarantine = IncrementalTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
+        quarantine = AppendedTable(results, "live_unmapped_orders", UNMAPPED_ORDERS)
         assert_as_defined(quarantine.read(), "unmapped_orders", data_dir)
     if name == "stream_hourly_sales":
         late = """
@@ -88,19 +90,20 @@ def test_streams_agree_with_the_whole_feed_across_batches_and_stops(
                 AND exported_at > created_time_utc + INTERVAL 7 DAYS
                 AND upper(order_status) IN ('DELIVERED', 'AUTO FINALIZED')
         """
-        set_aside = IncrementalTable(results, "late_sales", {"receipt_id": "bigint"}).read()
+        set_aside = AppendedTable(results, "late_sales", {"receipt_id": "bigint"}).read()
         assert row_counts(set_aside.toArrow()) == row_counts(query(data_dir, late))
 
 
-def test_sales_that_come_out_of_export_order_are_not_lost_silently(spark, tmp_path, caplog):
-    results, feed = Results(spark), tmp_path / "order_feed.parquet"
-    feed.mkdir()
-    for month, warnings in ((6, 0), (7, 0), (1, 1)):
-        sold = datetime(2023, month, 1)
-        sale = order(receipt_id=month, created_time_utc=sold, exported_at=sold)
-        write_rows(feed / f"{month}.parquet", "order_feed", [sale])
-        stream_hourly_sales(spark, str(tmp_path), results.folder)
-        assert caplog.text.count("live_hourly_sales left out 1 rows") == warnings
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_every_on_time_sale_counts_whenever_its_file_arrives(spark, tmp_path, files_per_batch):
+    times = [datetime(2023, 6, 1), datetime(2023, 7, 1), datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59)]
+    (tmp_path / "order_feed.parquet").mkdir()
+    for number, sold in enumerate([*times, times[0]]):
+        path = tmp_path / "order_feed.parquet" / f"{number}.parquet"
+        write_rows(path, "order_feed", [order(receipt_id=1, created_time_utc=sold, exported_at=sold)])
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
+    hourly = stream_hourly_sales(spark, str(tmp_path), files_per_batch=files_per_batch)
+    assert values(hourly, "hour_start_utc", "order_count") == [(sold.replace(minute=0), 1) for sold in sorted(times)]
 
 
 def test_each_export_file_is_loaded_once(spark, tmp_path, run_until):
@@ -117,7 +120,7 @@ def test_each_export_file_is_loaded_once(spark, tmp_path, run_until):
 
 def test_the_full_run_resumes_after_any_stage(spark, awkward_dir, run_until):
     results = Results(spark)
-    for stage in ("raw_items", "clean_orders", "priced_runs", "extend_catalog", "item_catalog_csv"):
+    for stage in ("raw_items", "clean_orders", "balanced_runs", "extend_catalog", "item_catalog_csv"):
         run_until(stage, run_exports_to_facts, spark, awkward_dir, results.folder)
     assert_as_defined(run_exports_to_facts(spark, awkward_dir, results.folder), "run_exports_to_facts", awkward_dir)
     (run,) = Path(results.folder).glob("run-*")
@@ -164,6 +167,35 @@ def test_extending_the_published_catalog_adds_nothing_and_keeps_earlier_versions
     assert results.read("item_catalog", version=0).count() == len(TABLES["item_catalog"])
 
 
+def test_entries_that_are_filled_in_reach_the_next_facts(spark, tmp_path):
+    results, products = Results(spark), {"Taco": "P-1", "Cola": "P-2"}
+    one_edit = {"edit_id": 1, "edited_at": datetime(2023, 7, 2), "is_removal": False}
+    sale = {
+        "order_feed": [order("P-1: 1, P-2: 1", "1 Taco, 1 Cola")],
+        "item_feed": [item(cents=600), item("P-2", "Cola", 400)],
+        "location_aliases": ALIASES,
+        "catalog_edits": [entry("Cola", "P-2", "Cola", "Drink", **one_edit)],
+    }
+
+    def revenue() -> list[tuple]:
+        return values(order_fact(spark, str(tmp_path), results.folder), "food_aov", "drink_aov")
+
+    data_dir = write_tables(tmp_path, **sale, item_catalog=[entry("Retired", "P-0", "Retired")])
+    catalog.extend_catalog(spark, data_dir, results.folder)
+    assert revenue() == []
+    catalog.apply_catalog_edits(spark, data_dir, results.folder)
+    assert revenue() == [(0, 4)]
+
+    # A bookkeeper hands in the copy from before the edit, with one entry filled in, one added and one deleted.
+    by_hand = [entry("Taco", "P-1", "Taco"), entry("Cola", "P-2", None, None), entry("Flan", "P-3", "Flan")]
+    write_tables(tmp_path, **sale, item_catalog=by_hand)
+    assert revenue() == [(6, 4)]
+    extended = catalog.extend_catalog(spark, data_dir, results.folder)
+    assert values(extended, "cleaned_name", "is_new") == [("Cola", False), ("Flan", False), ("Taco", False)]
+    pending = results.read("item_catalog", version=1).where("cleaned_name IS NULL")
+    assert dict(values(pending, "product_name", "product_plu")) == products
+
+
 def test_applying_the_edits_twice_gives_the_same_catalog(spark, awkward_dir):
     results = Results(spark)
     for _ in range(2):

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfork.parallel import together
 from tallyfork.schemas import ddl
 from tallyfork.sources import incremental
-from tallyfork.sources.folders import scratch_folder
-from tallyfork.sources.incremental import IncrementalTable
+from tallyfork.sources.folders import exists, scratch_folder, working_step
+from tallyfork.sources.incremental import AppendedTable, IncrementalTable
 from tallyfork.sources.results import Results
-from tests.support import settings, values
+from tallyfork.sources.tables import materialize
+from tests.support import final_plan, rows_shuffled, settings, values
 
 COLUMNS = {"name": "string", "day": "date", "amount": "int"}
 
@@ -66,10 +71,52 @@ def test_only_a_large_change_splits_a_month_into_several_files(spark, monkeypatc
     assert values(table.read(), *COLUMNS) == values(month, *COLUMNS)
 
 
-def test_a_lookup_reads_only_the_folders_of_its_days(spark):
+def test_a_lookup_of_many_days_reads_only_their_folders_and_moves_only_their_keys(spark):
     table = IncrementalTable(Results(spark), "amounts", COLUMNS, ["name"], "day")
-    year = spark.range(365).selectExpr("string(id) AS name", "DATE '2023-01-01' + int(id) AS day", "1 AS amount")
-    table.write(0, year)
-    plan = table.read(near=year.where("name = '40'"))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(_shelf" in plan
-    assert "EqualTo(day,2023-02-10)" in plan
+
+    def rows(count: int, amount: int):
+        day = "DATE '2023-01-01' + int(id % 1000) AS day"
+        return spark.range(count).selectExpr("string(id) AS name", day, f"{amount} AS amount")
+
+    for version, count in enumerate([100_000, 20_000]):
+        table.write(version, rows(count, version))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.rows_for(rows(150, 0), 1)
+        assert rows_shuffled(found) < 6 * 150
+    assert values(found, *COLUMNS) == values(rows(150, 1), *COLUMNS)
+    pruned = r"PartitionFilters: \[_shelf#\w+ IN \(604,605,606,607,608,609\)\], PushedFilters: \[In\(day"
+    assert len(re.findall(pruned, final_plan(found))) == 2
+
+
+def test_rows_are_found_by_a_column_only_while_they_still_have_its_value(spark):
+    table = IncrementalTable(Results(spark), "amounts", COLUMNS, ["name"], "day")
+    for version, amounts in enumerate([{"left": 1, "stayed": 1, "came": 2}, {"left": 2, "came": 1}]):
+        table.write(version, spark.createDataFrame([(name, None, amounts[name]) for name in amounts], ddl(COLUMNS)))
+    wanted = spark.createDataFrame([(1, None)], "amount int, day date")
+    assert values(table.rows_with(wanted, 1, "amount", dated_by="day"), "name") == [("came",), ("stayed",)]
+
+
+def test_each_batch_of_a_growing_table_is_stored_once(spark):
+    table = AppendedTable(Results(spark), "numbers", {"id": "bigint"})
+    assert table.read().collect() == []
+    for batch_no in (0, 1, 2, 3, 3, 4):
+        table.write(batch_no, spark.range(batch_no, batch_no + 1))
+    assert values(table.read(), "id") == [(0,), (1,), (2,), (3,), (4,)]
+    assert values(table.results.read("numbers"), "id") == [(4,)]
+
+
+def test_what_a_step_materializes_goes_with_it_and_nothing_else_does(spark):
+    outside = materialize(spark.range(1), "outside")
+    with working_step(spark):
+        (inside,) = together(spark, partial(materialize, spark.range(1), "inside"))
+        files = inside.inputFiles()
+        assert all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert outside.count() == materialize(spark.range(1), "afterwards").count() == 1
+
+
+def test_any_text_survives_the_trip_through_csv(spark):
+    chance = Random(3)
+    texts = ['"\0', *("".join(chance.choices('a ,"\0\\#\n\r\t\ufeff', k=chance.randint(1, 6))) for _ in range(3000))]
+    rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
+    assert Counter(Results(spark).save_csv("texts", rows).collect()) == Counter(rows.collect())
