@@ -1,36 +1,18 @@
-"""What operators need from a session before they run Python in its tasks."""
+"""What operators need from the session that they run in."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from functools import cache
-from pathlib import Path
-
 from pyspark.sql import SparkSession
 
-from tallyfork.sources.folders import temporary_folder, write_file
+from tallyfork.workers import ship_library
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A worker holds several arrays the size of its batch, so this is what bounds its memory.
 _BATCH_BYTES = "4m"
-_LIBRARY = Path(__file__).parents[1]
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in Python workers, and bound their batches unless the session's owner has."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    # A library that runs from an archive was handed to spark-submit, and the executors have it already.
-    if _LIBRARY.is_dir() and not any(path.endswith(f"/{_LIBRARY.name}.zip") for path in spark.sparkContext.listFiles):
-        location = f"{temporary_folder(spark, 'library')}/{_LIBRARY.name}.zip"
-        spark.sparkContext.addPyFile(write_file(spark, location, _library_archive()))
-
-
-@cache
-def _library_archive() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
+    ship_library(spark)

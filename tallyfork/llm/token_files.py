@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from tallyfork.llm.pretokens import bounds_of
 from tallyfork.llm.runtime import prepare_workers
 from tallyfork.llm.tokenizer_files import open_tokenizer
 from tallyfork.operators.sizing import spread
-from tallyfork.sources.folders import exists, literal_path, make_folder
+from tallyfork.sources.folders import exists, literal_path, make_folder, open_in_task
 
 # Magic numbers and layouts of the seekable format. The ids take another of zstd's sixteen skippable kinds.
 _DOC_IDS_MAGIC, _SEEK_TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -72,7 +71,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         if first := next(documents, None):
             shard = TaskContext.get().partitionId()
             name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.zst"
-            file_system, path = fs.FileSystem.from_uri(shards_uri)
+            file_system, path = open_in_task(shards_uri)
             with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as file:
                 summary = write_frames(file, chain([first], documents))
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **summary}])
@@ -153,7 +152,7 @@ class TokenFile:
 
 
 def _read_shards(uri: str, wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = open_in_task(uri)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         if wanted is not None and not np.any((shard["first_id"] <= wanted) & (wanted <= shard["last_id"])):
             continue
