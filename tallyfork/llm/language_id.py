@@ -57,22 +57,9 @@ def learn_languages(
     The sample goes by a hash of the text, so it doesn't depend on partitioning, and copies count once. Rows
     without a label or without a letter teach nothing; if there are no others, the model knows no language.
     """
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(usable.groupBy("lang").count().take(sampled_documents + 1))
-    if len(sizes) > sampled_documents:
-        raise ValueError("There are more languages than sampled documents.")
-    if not sizes:
+    sample = _sample_excerpts(labelled, sampled_documents, excerpt_bytes, seed)
+    if not sample:
         return LanguageModel([], None)
-
-    # A row's lot is its expected rank within its language, so the lowest lots hold as many rows of each.
-    size = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))[F.col("lang")]
-    content = F.col("text").cast("binary")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), content), 1)
-    offset = draw % F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring(content, offset.cast("int") + 1, excerpt_bytes)
-    lots = usable.select((draw / 2.0**63 * (size - 1)).alias("lot"), "lang", excerpt.alias("excerpt"))
-    sample = sorted({(row.lang, bytes(row.excerpt)) for row in lots.orderBy(*lots.columns).take(sampled_documents)})
-
     languages, class_sizes = np.unique([language for language, _ in sample], return_counts=True)
     excerpts, bounds = text_bytes(pa.array([excerpt for _, excerpt in sample], pa.binary()))
     padded, class_starts = _padded(excerpts), bounds_of(class_sizes)
@@ -112,6 +99,30 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) ->
     return accepted.select(labelled.alias("document")).select("document.*")
 
 
+def _sample_excerpts(labelled: DataFrame, most: int, excerpt_bytes: int, seed: int) -> list[tuple[str, bytes]]:
+    """Each text draws a lot from 0 to 1. A language's lowest lot wins, and so does its share of those above."""
+    content = F.col("text").cast("binary")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), content), 1)
+    offset = draw % F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))
+    lots = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
+        F.col("lang").cast("string"),
+        (draw / 2.0**63).alias("lot"),
+        F.substring(content, offset.cast("int") + 1, excerpt_bytes).alias("excerpt"),
+    )
+    languages = lots.groupBy("lang").agg(F.count("*").alias("size"), F.min("lot").alias("lowest")).take(most + 1)
+    if len(languages) > most:
+        raise ValueError("There are more languages than sampled documents.")
+    if not languages:
+        return []
+
+    def of_language(figure: str) -> Column:
+        return F.create_map(*(F.lit(row[name]) for row in languages for name in ("lang", figure)))[F.col("lang")]
+
+    ranked = lots.withColumn("expected_rank", (F.col("lot") - of_language("lowest")) * of_language("size"))
+    winners = ranked.where(F.col("expected_rank") < most / len(languages)).distinct()
+    return sorted((row.lang, bytes(row.excerpt)) for row in winners.orderBy("expected_rank", "lang").take(most))
+
+
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     if not model.languages:

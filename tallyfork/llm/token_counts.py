@@ -104,8 +104,9 @@ def _keys(pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _excerpts(docs: DataFrame, text: str, count: int) -> pa.Array:
-    excerpts = docs.select(F.substring(text, 1, _SAMPLED_CHARACTERS).alias("excerpt")).where("excerpt != ''")
-    return pa.array([row.excerpt for row in excerpts.orderBy(F.rand(seed=0)).take(count)], pa.string())
+    sample = docs.select(text).sample(min(count / max(docs.count(), 1), 1.0), seed=0)
+    excerpts = sample.select(F.substring(text, 1, _SAMPLED_CHARACTERS)).take(count)
+    return pa.array([excerpt for (excerpt,) in excerpts], pa.string())
 
 
 def _most_frequent(texts: pa.Array, count: int) -> pa.Array:

@@ -59,6 +59,8 @@ class JsonTokenizer:
 
     @cached_property
     def _library(self) -> Tokenizer:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
