@@ -10,6 +10,7 @@ from typing import NamedTuple
 _EDIT_COST = 2
 # More edits in a row than this end a passage.
 LONGEST_EDIT = 10
+_LOOKAHEAD = 2 * LONGEST_EDIT
 
 
 class Block(NamedTuple):
@@ -34,7 +35,7 @@ def align_chain(words: Sequence, source: Sequence, chain: Sequence[tuple[int, in
     """The equal runs, in order, that grow out of the chain's matches in both directions."""
     blocks, end, source_end = [], 0, 0
     for x, y in chain:
-        if x < end or y < source_end:
+        if not (end <= x < len(words) and source_end <= y < len(source)):
             continue
         behind = _extend(words, source, x - 1, y - 1, -1, x - end, y - source_end)
         ahead = _extend(words, source, x, y, 1, len(words) - x, len(source) - y)
@@ -73,6 +74,12 @@ def _extend(words: Sequence, source: Sequence, x: int, y: int, step: int, reach:
     This is a wavefront search. Each round spends one more edit, keeps the furthest path of each diagonal, and
     gives up the paths that have fallen too far behind the best.
     """
+
+    def may_gain(i: int, j: int) -> bool:
+        """Only a run that is longer than an edit costs can make up for one."""
+        runs = set(_runs_ahead(words, x + step * i, step, reach - i))
+        return not runs.isdisjoint(_runs_ahead(source, y + step * j, step, source_reach - j))
+
     best_score, best_trail = 0, None
     front = {0: (0, 0, None)}
     for edits in count():
@@ -85,7 +92,7 @@ def _extend(words: Sequence, source: Sequence, x: int, y: int, step: int, reach:
                 matches, trail = matches + i - start, ((start, start + diagonal, i - start), trail)
                 if matches - _EDIT_COST * edits > best_score:
                     best_score, best_trail = matches - _EDIT_COST * edits, trail
-            if i < limit:
+            if i < limit and (matches - _EDIT_COST * edits < best_score or may_gain(i, i + diagonal)):
                 slid.append((diagonal, i, matches, trail))
 
         front = {}
@@ -102,3 +109,9 @@ def _extend(words: Sequence, source: Sequence, x: int, y: int, step: int, reach:
         run, best_trail = best_trail
         runs.append(run)
     return runs[::-1]
+
+
+def _runs_ahead(words: Sequence, start: int, step: int, reach: int) -> Iterator[tuple]:
+    length = min(reach, _LOOKAHEAD)
+    ahead = words[start : start + length] if step > 0 else words[start + 1 - length : start + 1]
+    return zip(*(ahead[skipped:] for skipped in range(_EDIT_COST + 1)))

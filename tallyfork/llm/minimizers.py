@@ -56,13 +56,18 @@ def minimizers(word_hashes: np.ndarray, owners: np.ndarray, k: int, window: int)
     return starts, kmers[starts].view(np.int64)
 
 
-def earlier_occurrences(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """How often each hash has occurred before in the same text."""
-    order, places = np.argsort(hashes, kind="stable"), np.arange(len(hashes))
-    is_first = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(owners[order], prepend=0) != 0)
-    earlier = np.empty_like(places)
-    earlier[order] = places - np.maximum.accumulate(places * is_first)
-    return earlier
+def number_repeats(hashes: np.ndarray, owners: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds that are the first of their hash in their stretch of a text, and how many such come before each.
+
+    Where one word or phrase stands many times in a row, every repeat is a minimizer, but a few say as much as all.
+    """
+    order = np.argsort(hashes, kind="stable")
+    starts_text = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(owners[order], prepend=-1) != 0)
+    is_kept = starts_text | (np.diff(stretches[order], prepend=0) != 0)
+    places = np.arange(np.count_nonzero(is_kept))
+    earlier = np.full(len(hashes), -1)
+    earlier[order[is_kept]] = places - np.maximum.accumulate(places * starts_text[is_kept])
+    return np.flatnonzero(earlier >= 0), earlier[earlier >= 0]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

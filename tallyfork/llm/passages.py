@@ -25,7 +25,7 @@ from tallyfork.llm.alignment import align_chain, passages_in
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chaining import collinear_chains
 from tallyfork.llm.corpus import identified_texts
-from tallyfork.llm.minimizers import earlier_occurrences, hash_words, minimizers
+from tallyfork.llm.minimizers import hash_words, minimizers, number_repeats
 from tallyfork.llm.runtime import prepare_workers
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.sources.tables import materialize
@@ -79,20 +79,20 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     prepare_workers(docs.sparkSession)
     texts = identified_texts(docs)
     matches = _match_seeds(texts, rules).repartition("doc_id")
+    # Until a chain has its excerpt, its doc_id is that of the source. Both joins thus share one shuffle of the
+    # texts, and adaptive execution splits a source that many chains have.
     chains = scan_partitions(
         matches.sortWithinPartitions(*matches.columns),
         partial(_chain_matches, rules),
-        "source_doc_id long, doc_id long, chain array<array<int>>",
+        "doc_id long, repeated_in long, chain array<array<int>>",
     )
-    # Both joins take the same shuffle of the texts, and adaptive execution splits a source that many chains have.
-    from_source = materialize(chains, "chains").join(texts.toDF("source_doc_id", "text"), "source_doc_id")
     excerpts = scan_partitions(
-        from_source.select("source_doc_id", "text", "doc_id", "chain"),
+        texts.join(materialize(chains, "chains"), "doc_id"),
         partial(_cut_excerpts, rules),
-        "doc_id long, source_doc_id long, chain array<array<int>>, excerpt_start int, excerpt binary",
+        "doc_id long, found struct<source_id: long, chain: array<array<int>>, offset: int, excerpt: binary>",
     )
-    paired = texts.join(excerpts, "doc_id").sortWithinPartitions("doc_id")
-    return scan_partitions(paired, partial(_align_chains, rules), _PASSAGE_COLUMNS)
+    paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")), "doc_id")
+    return scan_partitions(paired, partial(_align_chains, rules), _PASSAGE_COLUMNS).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -143,7 +143,8 @@ def _list_seeds(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Itera
         positions = (np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(batch)))[owners]).astype(np.int32)
         for k, window in rules.seed_shapes:
             starts, hashes = minimizers(word_hashes, owners, k, window)
-            doc_ids, earlier = batch["doc_id"].take(owners[starts]), earlier_occurrences(hashes, owners[starts])
+            kept, earlier = number_repeats(hashes, owners[starts], positions[starts] // (rules.min_words // 2))
+            doc_ids, starts, hashes = batch["doc_id"].take(owners[starts[kept]]), starts[kept], hashes[kept]
             for listed, seeds, is_first in ((earlier >= 0, hashes + earlier, True), (earlier > 0, hashes, False)):
                 columns = [doc_ids, seeds, positions[starts], np.full(len(seeds), is_first)]
                 yield pa.record_batch(columns, ["doc_id", "seed", "position", "is_first"]).filter(listed)
@@ -168,13 +169,13 @@ def _cut_excerpts(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]
         words = _words(text)
         for _, _, doc_id, chain in chains:
             start = max(chain[0][1] - margin, 0)
-            yield doc_id, source_id, chain, start, b" ".join(words[start : chain[-1][1] + margin])
+            yield doc_id, (source_id, chain, start, b" ".join(words[start : chain[-1][1] + margin]))
 
 
 def _align_chains(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (doc_id, text), chains in groupby(rows, itemgetter(0, 1)):
+    for doc_id, text, chains in rows:
         words, found = _words(text), set()
-        for _, _, source_id, chain, offset, excerpt in chains:
+        for source_id, chain, offset, excerpt in map(dict.values, chains):
             blocks = align_chain(words, excerpt.split(), [(x, y - offset) for x, y in chain])
             for start, end, *in_excerpt, identity in passages_in(blocks, rules.min_words, rules.min_identity):
                 found.add((source_id, start, end, *(offset + bound for bound in in_excerpt), identity))

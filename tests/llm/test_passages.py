@@ -84,10 +84,11 @@ def test_passage_whose_phrases_all_occur_earlier_in_other_documents(spark):
 def test_removal_keeps_the_first_of_many_occurrences_and_all_rows(spark):
     shared = "\n".join(PASSAGE)
     rows = [(doc_id, f"é{doc_id}\u00a0🌮 {shared}\tend{doc_id}") for doc_id in range(10, 310)]
-    docs = documents(spark, [*rows, rows[0], rows[1], (1, None), (2, ""), (None, shared)])
+    odd_rows = [(1, None), (2, ""), (None, shared), (10, "same id"), (11, "é")]
+    docs = documents(spark, [*rows, rows[0], rows[1], *odd_rows])
     cleaned = remove_repeated_passages(docs)
     shortened = [(doc_id, text.replace(shared, "")) for doc_id, text in [*rows[1:], rows[1]]]
-    expected = [rows[0], rows[0], *shortened, (1, None), (2, ""), (None, shared)]
+    expected = [rows[0], rows[0], *shortened, *odd_rows]
     assert cleaned.columns == docs.columns
     assert sorted((row[:2] for row in cleaned.collect()), key=repr) == sorted(expected, key=repr)
 
