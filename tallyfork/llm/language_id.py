@@ -40,7 +40,7 @@ class LanguageModel:
         starts = bounds[owners] + (np.arange(len(owners)) - first_windows[owners]) * WINDOW_BYTES
         bytes_left = bounds[owners + 1] - starts
         weights = bytes_left.clip(max=WINDOW_BYTES) / sizes[owners]
-        probabilities = self.network.probabilities(_windows(_padded(content), starts, bytes_left))
+        probabilities = self.network.probabilities(_windows(_folded_and_padded(content), starts, bytes_left))
         return np.stack([np.bincount(owners, weights * column, len(sizes)) for column in probabilities.T], axis=1)
 
 
@@ -62,7 +62,7 @@ def learn_languages(
         return LanguageModel([], None)
     languages, class_sizes = np.unique([language for language, _ in sample], return_counts=True)
     excerpts, bounds = text_bytes(pa.array([excerpt for _, excerpt in sample], pa.binary()))
-    padded, class_starts = _padded(excerpts), bounds_of(class_sizes)
+    padded, class_starts = _folded_and_padded(excerpts), bounds_of(class_sizes)
 
     def draw_batch(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         classes = random.integers(len(languages), size=_WINDOWS_PER_STEP)
@@ -144,8 +144,9 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _padded(content: np.ndarray) -> np.ndarray:
-    return np.pad(content, (0, WINDOW_BYTES + WIDEST_FILTER))
+def _folded_and_padded(content: np.ndarray) -> np.ndarray:
+    """A to Z count as lower case, since few of the sampled texts will be in capitals throughout."""
+    return np.frombuffer(content.tobytes().lower() + bytes(WINDOW_BYTES + WIDEST_FILTER), np.uint8)
 
 
 def _windows(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
