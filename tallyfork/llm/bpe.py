@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +25,7 @@ _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 _MERGED_AWAY = -1
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "token_ids") -> DataFrame:
@@ -60,36 +60,50 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
     return rows.withColumn(output, decoded(F.coalesce(ids, F.array()).cast("array<int>")))
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge neighbours, lowest rank first and leftmost among equals. `merges` gives a pair's rank and result.
-
-    The symbols form a doubly linked list, and possible merges wait in a heap. A merge outdates the entries
-    of its neighbours, which are skipped when their turn comes. So n symbols take O(n log n) steps.
-    """
-    queue = [(merges[pair][0], left, pair) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapq.heapify(queue)
-    # The extra symbol merges with nothing. It follows the last one and, as index -1, precedes the first.
-    symbols = [*symbols, _MERGED_AWAY]
-    preceding, following = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    while queue:
-        _, left, pair = heapq.heappop(queue)
-        right = following[left]
-        if (symbols[left], symbols[right]) != pair:
-            continue
-        symbols[left], symbols[right] = merges[pair][1], _MERGED_AWAY
-        following[left] = following[right]
-        preceding[following[left]] = left
-        for start, end in ((preceding[left], left), (left, following[left])):
-            pair = (symbols[start], symbols[end])
-            if pair in merges:
-                heapq.heappush(queue, (merges[pair][0], start, pair))
-    return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+class MergeTable:
+    """The merges of a vocabulary of `size` symbols, each a left symbol, a right one and their result, best first."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]], size: int) -> None:
+        self._results = [result for _, _, result in merges]
+        self._ranks: list[dict[int, int]] = [{} for _ in range(size + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbours, lowest rank first and leftmost among equals.
+
+        The symbols form a doubly linked list, and possible merges wait in a heap as rank × length + position.
+        A merge outdates the entries of its neighbours, which are skipped when their turn comes. So n symbols
+        take O(n log n) steps.
+        """
+        # The extra symbol merges with nothing. It follows the last one and, as index -1, precedes the first.
+        symbols, ranks, length = [*symbols, _MERGED_AWAY], self._ranks, len(symbols) + 1
+        preceding, following = [*range(-1, length)], [*range(1, length + 1)]
+        queue = [
+            rank * length + left
+            for left in range(length - 2)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
+        heapify(queue)
+        while queue:
+            rank, left = divmod(heappop(queue), length)
+            right = following[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            before, after, merged = preceding[left], following[right], self._results[rank]
+            symbols[left], symbols[right] = merged, _MERGED_AWAY
+            following[left], preceding[after] = after, left
+            if (rank := ranks[symbols[before]].get(merged)) is not None:
+                heappush(queue, rank * length + before)
+            if (rank := ranks[merged].get(symbols[after])) is not None:
+                heappush(queue, rank * length + left)
+        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
 @dataclass
 class _Merger:
-    id_of_letter: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    id_of_byte: list[int]
+    merges: MergeTable
     id_of_special: dict[str, int]
 
     @classmethod
@@ -97,8 +111,8 @@ class _Merger:
         ids = tokenizer["model"]["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
         return cls(
-            {letter: ids[letter] for letter in _BYTE_OF_LETTER},
-            {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+            [ids[letter] for letter in sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)],
+            MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], max(ids.values()) + 1),
             {token["content"]: token["id"] for token in tokenizer["added_tokens"]},
         )
 
@@ -106,20 +120,22 @@ class _Merger:
     def encoder(self) -> CachedEncoder:
         longest_first = sorted(self.id_of_special, key=len, reverse=True)
         specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        # The library splits the words, since what counts as a letter depends on its version of Unicode.
-        splitter = ByteLevel(add_prefix_space=False)
+        # The library splits all but the plainest words, since what is a letter depends on its version of Unicode.
+        splitter, id_of_byte = ByteLevel(add_prefix_space=False), self.id_of_byte
 
         def ids_of(pretoken: str) -> list[int]:
+            if _LATIN_WORD.fullmatch(pretoken) and not specials.search(pretoken):
+                return self.merges.apply([id_of_byte[byte] for byte in pretoken.encode()])
             ids = []
             for part in specials.split(pretoken):
                 if part in self.id_of_special:
                     ids.append(self.id_of_special[part])
                     continue
                 for word, _ in splitter.pre_tokenize_str(part):
-                    ids += merge_symbols([self.id_of_letter[letter] for letter in word], self.merges)
+                    ids += self.merges.apply([id_of_byte[_BYTE_OF_LETTER[letter]] for letter in word])
             return ids
 
-        return CachedEncoder(lambda pretokens: list(map(ids_of, pretokens)))
+        return CachedEncoder(partial(map, ids_of))
 
 
 def _spellings(tokenizer: dict) -> pa.Array:

@@ -5,7 +5,8 @@ Most pre-tokens recur, so a task encodes each distinct one once and looks the ot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
@@ -70,7 +71,7 @@ class CachedEncoder:
     Between batches it remembers at most `capacity` pre-tokens, none of them long.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Sequence[list[int]]], capacity: int = CACHED_PRETOKENS):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[list[int]]], capacity: int = CACHED_PRETOKENS):
         self._encode_new = encode_new
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
@@ -92,7 +93,7 @@ class CachedEncoder:
         packed = list(map(self._known.get, pretokens))
         new = [index for index, ids in enumerate(packed) if ids is None]
         for index, ids in zip(new, self._encode_new([pretokens[index].decode(errors="replace") for index in new])):
-            packed[index] = np.array(ids, np.int32).tobytes()
+            packed[index] = array("i", ids).tobytes()
             if len(pretokens[index]) <= _LONGEST_CACHED_BYTES:
                 self._known[pretokens[index]] = packed[index]
         if len(self._known) > self._capacity:
