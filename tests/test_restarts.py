@@ -120,7 +120,7 @@ def test_each_export_file_is_loaded_once(spark, tmp_path, run_until):
 
 def test_the_full_run_resumes_after_any_stage(spark, awkward_dir, run_until):
     results = Results(spark)
-    for stage in ("raw_items", "clean_orders", "balanced_runs", "extend_catalog", "item_catalog_csv"):
+    for stage in ("raw_orders", "clean_orders", "balanced_runs", "extend_catalog", "item_catalog_csv"):
         run_until(stage, run_exports_to_facts, spark, awkward_dir, results.folder)
     assert_as_defined(run_exports_to_facts(spark, awkward_dir, results.folder), "run_exports_to_facts", awkward_dir)
     (run,) = Path(results.folder).glob("run-*")
