@@ -19,7 +19,18 @@ from tallyfork.sources.results import Results
 from tallyfork.streaming.arrivals import RawTables, stream_export_files
 from tallyfork.streaming.orders import stream_hourly_sales
 from tests.awkward import awkward_tables
-from tests.support import ALIASES, assert_as_defined, entry, item, order, query, row_counts, values, write_rows, write_tables
+from tests.support import (
+    ALIASES,
+    assert_as_defined,
+    entry,
+    item,
+    order,
+    query,
+    row_counts,
+    values,
+    write_rows,
+    write_tables,
+)
 
 TABLES = awkward_tables(seed=1)
 ORDERS, ITEMS, BOTH = ["order_feed"], ["item_feed"], ["order_feed", "item_feed"]
