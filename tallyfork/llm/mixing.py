@@ -18,8 +18,6 @@ from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.operators.running_totals import running_totals
 from tallyfork.sources.tables import materialize
 
-DOCUMENTS_PER_SLICE = 4096
-
 
 @dataclass(frozen=True)
 class Level:
@@ -56,7 +54,7 @@ class Recipe:
             raise ValueError("A recipe needs a level and an epoch, and no weight or budget may be negative.")
 
 
-def draw_mixture(docs: DataFrame, recipe: Recipe, documents_per_slice: int = DOCUMENTS_PER_SLICE) -> DataFrame:
+def draw_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """One row for each use of a document: `doc_id`, its group on each level, `epoch`, `n_tokens` and `draw`.
 
     A leaf's documents are ordered by `epoch`, `draw` and `doc_id`, and all that start within its budget are used,
@@ -70,9 +68,10 @@ def draw_mixture(docs: DataFrame, recipe: Recipe, documents_per_slice: int = DOC
         "salts",
         "budget DIV tokens AS full_epochs",
         "budget % tokens AS remainder",
-        f"ceil(documents / {documents_per_slice}) AS slices",
+        "ceil(sqrt(documents)) AS slices",
     )
-    # Only the unfinished epoch needs an order. Its draws are cut into ranges, so no task sorts a whole leaf.
+    # Only the unfinished epoch needs an order. A leaf's n draws are cut into √n ranges, so a task sees either the
+    # rows of one range or one subtotal for each range, and never the whole leaf.
     placed = (
         sizes.join(once_per_salt(leaves), ["path", "salt"])
         .withColumn("draw", _draw(recipe, F.col("full_epochs")))
