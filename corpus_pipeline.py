@@ -44,15 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids in place of its text, and whether they decode to that text again."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
-    )
+    encoded = bpe.encode_and_verify(docs, tokenizer_path(BYTE_TOKENIZER))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "decodes_to_text")
 
 
 STAGES = [

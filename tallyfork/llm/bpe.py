@@ -60,6 +60,26 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
     return rows.withColumn(output, decoded(F.coalesce(ids, F.array()).cast("array<int>")))
 
 
+def encode_and_verify(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add `token_ids` as `encode` does, and `decodes_to_text`: whether they spell the text again, or "" for null.
+
+    One Python worker does both, where `encode` and then `decode` take two for each task.
+    """
+    prepare_workers(docs.sparkSession)
+    tokenizer = _read_byte_level_bpe(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast((_Merger.of(tokenizer), _spellings(tokenizer)))
+
+    @F.arrow_udf("struct<ids: array<int>, is_intact: boolean>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        merger, spellings = shared.value
+        ids = merger.encoder.encode_texts(texts)
+        is_intact = pc.equal(_concatenate(spellings, ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, is_intact], ["ids", "is_intact"])
+
+    both = docs.withColumn("token_ids", round_trip("text"))
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decodes_to_text": F.col("token_ids.is_intact")})
+
+
 class MergeTable:
     """The merges of a vocabulary of `size` symbols, each a left symbol, a right one and their result, best first."""
 
