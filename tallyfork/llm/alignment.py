@@ -31,6 +31,22 @@ class Passage(NamedTuple):
     identity: float
 
 
+def passages_along(
+    words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]], min_words: int, min_identity: float
+) -> tuple[list[Passage], list[Block]]:
+    """The passages that a chain leads to, and the equal runs of its alignment.
+
+    In text that repeats itself, the alignment can pass by a match that begins a passage of its own.
+    """
+    blocks = align_chain(words, source, chain)
+    passages = list(passages_in(blocks, min_words, min_identity))
+    for x, y in chain:
+        if x + min_words <= len(words) and not any(found.start <= x <= found.end - min_words for found in passages):
+            if words[x : x + min_words] == source[y : y + min_words]:
+                passages += passages_in(align_chain(words, source, [(x, y)]), min_words, min_identity)
+    return passages, blocks
+
+
 def align_chain(words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]]) -> list[Block]:
     """The equal runs, in order, that grow out of the chain's matches in both directions."""
     blocks, end, source_end = [], 0, 0
@@ -39,8 +55,12 @@ def align_chain(words: Sequence, source: Sequence, chain: Sequence[tuple[int, in
             continue
         behind = _extend(words, source, x - 1, y - 1, -1, x - end, y - source_end)
         ahead = _extend(words, source, x, y, 1, len(words) - x, len(source) - y)
-        blocks += [Block(x - i - length, y - j - length, length) for i, j, length in reversed(behind)]
-        blocks += [Block(x + i, y + j, length) for i, j, length in ahead]
+        found = [Block(x - i - length, y - j - length, length) for i, j, length in reversed(behind)]
+        for block in found + [Block(x + i, y + j, length) for i, j, length in ahead]:
+            if blocks and _ends(blocks[-1]) == block[:2]:
+                blocks[-1] = blocks[-1]._replace(length=blocks[-1].length + block.length)
+            else:
+                blocks.append(block)
         if blocks:
             end, source_end = _ends(blocks[-1])
     return blocks

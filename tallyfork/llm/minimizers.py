@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tallyfork.llm.pretokens import text_bytes
 
 # 2**64 divided by the golden ratio, an odd number whose multiples mix bits well.
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -21,7 +21,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     content, bounds = text_bytes(pc.binary_replace_slice(pc.ascii_lower(texts), 0, 0, " "))
     in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    padded = np.pad(content, (0, 8))
+    padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
 
     def piece(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -32,44 +32,58 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     further = (ends - starts - 1) // 8
     words = np.arange(len(starts)).repeat(further)
     offsets = 8 * (np.cumsum(further)[words] - np.arange(len(words)))
-    np.add.at(hashes, words, _mixed(_mixed(piece(starts[words] + offsets, ends[words])) + offsets.view(np.uint64)))
+    np.add.at(hashes, words, _mixed(combined(piece(starts[words] + offsets, ends[words]), offsets.view(np.uint64))))
     return hashes, np.arange(len(texts)).repeat(np.diff(np.searchsorted(starts, bounds)))
 
 
-def minimizers(word_hashes: np.ndarray, owners: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each k-mer that is the least of `window` consecutive ones within a text."""
-    span = k + window - 1
-    if len(word_hashes) < span:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    kmers = np.zeros(len(word_hashes) - k + 1, np.uint64)
+def hash_kmers(word_hashes: np.ndarray, k: int) -> np.ndarray:
+    """The hash of every k words in a row."""
+    kmers = np.zeros(max(len(word_hashes) - k + 1, 0), np.uint64)
     for offset in range(k):
         kmers += word_hashes[offset : offset + len(kmers)]
-        kmers *= np.uint64(_MULTIPLIER)
+        kmers *= _MULTIPLIER
+    return kmers
+
 
+def least_in_windows(kmers: np.ndarray, window: int) -> np.ndarray:
+    """For every `window` k-mers in a row, the place of the least, and of equal ones the first."""
     # With its place in the low half, the least key says where it is. The windows double until they are wide enough.
     least, width = kmers & ~_LOW_HALF | np.arange(len(kmers), dtype=np.uint64), 1
     while width < window:
         step = min(width, window - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    starts = (least & _LOW_HALF).view(np.int64)[owners[: len(least)] == owners[span - 1 :]]
+    return (least & _LOW_HALF).view(np.int64)
+
+
+def minimizers(word_hashes: np.ndarray, owners: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each k-mer that is the least of `window` consecutive ones within a text."""
+    kmers = hash_kmers(word_hashes, k)
+    least = least_in_windows(kmers, window)
+    starts = least[owners[: len(least)] == owners[k + window - 2 :]]
     starts = starts[np.diff(starts, prepend=-1) > 0]
-    return starts, kmers[starts].view(np.int64)
+    return starts, kmers[starts]
 
 
-def number_repeats(hashes: np.ndarray, owners: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds that are the first of their hash in their stretch of a text, and how many such come before each.
+def number_repeats(hashes: np.ndarray, owners: np.ndarray, positions: np.ndarray, stride: int) -> np.ndarray:
+    """For each seed, how many with its hash come before it in its text; -1 for those that needn't be listed.
 
-    Where one word or phrase stands many times in a row, every repeat is a minimizer, but a few say as much as all.
+    Where one word or phrase stands many times in a row, every repeat is a minimizer. One for each `stride` words
+    and the last say as much as all.
     """
     order = np.argsort(hashes, kind="stable")
-    starts_text = (np.diff(hashes[order], prepend=0) != 0) | (np.diff(owners[order], prepend=-1) != 0)
-    is_kept = starts_text | (np.diff(stretches[order], prepend=0) != 0)
-    places = np.arange(np.count_nonzero(is_kept))
-    earlier = np.full(len(hashes), -1)
-    earlier[order[is_kept]] = places - np.maximum.accumulate(places * starts_text[is_kept])
-    return np.flatnonzero(earlier >= 0), earlier[earlier >= 0]
+    is_first = (np.diff(hashes[order], prepend=hashes[:1]) != 0) | (np.diff(owners[order], prepend=-1) != 0)
+    starts_row = is_first | (np.diff(positions[order], prepend=0) >= stride)
+    is_kept = starts_row | np.roll(starts_row, -1) | (np.diff(positions[order] // stride, prepend=0) != 0)
+    places, earlier = np.arange(np.count_nonzero(is_kept)), np.full(len(hashes), -1)
+    earlier[order[is_kept]] = places - np.maximum.accumulate(places * is_first[is_kept])
+    return earlier
+
+
+def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each ordered pair of hashes."""
+    return _mixed(first) + second
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * np.uint64(_MULTIPLIER)
+    values = (values ^ values >> np.uint64(32)) * _MULTIPLIER
     return values ^ values >> np.uint64(29)

@@ -4,6 +4,10 @@ Seeds are the k-mers of words that have the least hash within a sliding window (
 with its first occurrence in the corpus only, so a passage in a million documents makes a million matches and not
 a million squared. A document's matches are chained source by source, and each chain is aligned with the words of
 its source. Only what the alignment confirms is reported.
+
+Texts that quote parts of a passage can draw all its seeds away from the text that has it whole. So every stretch
+of a passage's length also has a long seed, and if that is shared but the stretch isn't confirmed word for word,
+the stretch itself becomes a seed for a second search. No verbatim passage escapes both.
 """
 
 from __future__ import annotations
@@ -18,22 +22,28 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfork.llm.alignment import align_chain, passages_in
+from tallyfork.llm import minimizers
+from tallyfork.llm.alignment import Block, passages_along
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chaining import collinear_chains
 from tallyfork.llm.corpus import identified_texts
-from tallyfork.llm.minimizers import hash_words, minimizers, number_repeats
-from tallyfork.llm.runtime import prepare_workers
+from tallyfork.llm.runtime import prepare_workers, releasing_shuffles
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.sources.tables import materialize
 
 _WORD = re.compile(r"\S+", re.ASCII)
-_PASSAGE_COLUMNS = """
-    doc_id long, source_doc_id long, start_word int, end_word int, source_start_word int, source_end_word int,
-    identity double, start_char int, end_char int
+_SHORT, _LONG, _WHOLE = range(3)
+_SEED_COLUMNS = "doc_id long, seed long, position int, kind byte, is_first boolean"
+_ALIGNED_COLUMNS = """
+    doc_id long,
+    passages array<struct<
+        source_doc_id: long, start_word: int, end_word: int, source_start_word: int, source_end_word: int,
+        identity: double, start_char: int, end_char: int>>,
+    unconfirmed_starts array<long>,
+    unconfirmed_hashes array<long>
 """
 
 
@@ -51,18 +61,16 @@ class PassageRules:
     seed_window: int = 10
 
     def __post_init__(self) -> None:
-        if self.seed_words + 2 * self.seed_window - 1 > self.min_words or not 0 < self.min_identity <= 1:
-            raise ValueError("A passage must hold two windows of seeds, and its identity must be a share above 0.")
+        if not 0 < self.seed_words <= self.min_words or self.seed_window < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("A passage must hold a seed, and its identity must be a share above 0.")
 
     @property
-    def seed_shapes(self) -> list[tuple[int, int]]:
-        """The k and window of each kind of seed.
+    def long_words(self) -> int:
+        return (self.min_words + 1) // 2
 
-        In a large corpus, all short seeds of a passage may have been used before, each by some unrelated text.
-        So every stretch of `min_words` also has a seed of half that length, which leads to a text that shares much.
-        """
-        half = self.min_words // 2
-        return [(self.seed_words, self.seed_window), (half, self.min_words - half + 1)]
+    @property
+    def long_window(self) -> int:
+        return self.min_words - self.long_words + 1
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -78,21 +86,20 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     prepare_workers(docs.sparkSession)
     texts = identified_texts(docs)
-    matches = _match_seeds(texts, rules).repartition("doc_id")
-    # Until a chain has its excerpt, its doc_id is that of the source. Both joins thus share one shuffle of the
-    # texts, and adaptive execution splits a source that many chains have.
-    chains = scan_partitions(
-        matches.sortWithinPartitions(*matches.columns),
-        partial(_chain_matches, rules),
-        "doc_id long, repeated_in long, chain array<array<int>>",
+    with releasing_shuffles(docs.sparkSession):
+        first = _search(texts, texts.mapInArrow(partial(_list_minimizers, rules), _SEED_COLUMNS), rules)
+        unconfirmed = first.drop("passages").mapInArrow(partial(_list_unconfirmed, rules), _SEED_COLUMNS)
+        second = _search(texts, unconfirmed, rules)
+
+    best_first = "start_word", F.desc("end_word"), F.desc("identity"), "source_doc_id", "source_start_word"
+    earlier = Window.partitionBy("doc_id").orderBy(*best_first).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        first.union(second)
+        .selectExpr("doc_id", "inline(passages)")
+        .withColumn("covered", F.max("end_word").over(earlier))
+        .where("end_word > coalesce(covered, 0)")
+        .drop("covered")
     )
-    excerpts = scan_partitions(
-        texts.join(materialize(chains, "chains"), "doc_id"),
-        partial(_cut_excerpts, rules),
-        "doc_id long, found struct<source_id: long, chain: array<array<int>>, offset: int, excerpt: binary>",
-    )
-    paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")), "doc_id")
-    return scan_partitions(paired, partial(_align_chains, rules), _PASSAGE_COLUMNS).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -113,16 +120,30 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return whole.select(shortened.alias("document")).select("document.*")
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().lower().split()
+def _search(texts: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each document with a shared seed, its passages and its stretches that remain unconfirmed."""
+    matches = _match_seeds(materialize(seeds, "seeds")).repartition("doc_id")
+    # Until a chain has its excerpt, its doc_id is that of the source. Both joins thus share one shuffle of the
+    # texts, and adaptive execution splits a source that many chains have.
+    chains = scan_partitions(
+        matches.sortWithinPartitions(*matches.columns),
+        partial(_chain_matches, rules),
+        "doc_id long, repeated_in long, chain array<array<int>>",
+    )
+    excerpts = scan_partitions(
+        texts.join(materialize(chains, "chains"), "doc_id"),
+        partial(_cut_excerpts, rules),
+        "doc_id long, found struct<source_id: long, chain: array<array<int>>, offset: int, excerpt: binary>",
+    )
+    paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")), "doc_id")
+    return materialize(scan_partitions(paired, partial(_align_chains, rules), _ALIGNED_COLUMNS), "alignments")
 
 
-def _match_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each seed with its first occurrence, if that is in an earlier document. A document has no more than its seeds."""
-    seeds = texts.mapInArrow(partial(_list_seeds, rules), "doc_id long, seed long, position int, is_first boolean")
-    seeds = materialize(seeds, "seeds").select("*", salt_of("doc_id"))
+def _match_seeds(seeds: DataFrame) -> DataFrame:
+    """Each seed with its first occurrence in an earlier document. A shared long seed is kept in the first one too."""
+    salted = seeds.select("*", salt_of("doc_id"))
     firsts = (
-        seeds.where("is_first")
+        salted.where("is_first")
         .groupBy("seed")
         .agg(
             F.min("doc_id").alias("source_doc_id"),
@@ -132,58 +153,97 @@ def _match_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
         )
     )
     shared = materialize(firsts.where("documents > 1").drop("documents"), "shared-seeds")
-    matches = seeds.join(once_per_salt(shared), ["seed", "salt"]).where("source_doc_id < doc_id")
-    return matches.select("doc_id", "source_doc_id", "position", "source_position")
+    matches = salted.join(once_per_salt(shared), ["seed", "salt"]).where(f"source_doc_id < doc_id OR kind = {_LONG}")
+    return matches.select("doc_id", "source_doc_id", "position", "source_position", "kind")
 
 
-def _list_seeds(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A seed's n-th occurrence in a text is listed twice, to meet both the n-th and the first in another text."""
+def _list_minimizers(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shapes = {_SHORT: (rules.seed_words, rules.seed_window), _LONG: (rules.long_words, rules.long_window)}
     for batch in batches:
-        word_hashes, owners = hash_words(batch["text"])
-        positions = (np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(batch)))[owners]).astype(np.int32)
-        for k, window in rules.seed_shapes:
-            starts, hashes = minimizers(word_hashes, owners, k, window)
-            kept, earlier = number_repeats(hashes, owners[starts], positions[starts] // (rules.min_words // 2))
-            doc_ids, starts, hashes = batch["doc_id"].take(owners[starts[kept]]), starts[kept], hashes[kept]
-            for listed, seeds, is_first in ((earlier >= 0, hashes + earlier, True), (earlier > 0, hashes, False)):
-                columns = [doc_ids, seeds, positions[starts], np.full(len(seeds), is_first)]
-                yield pa.record_batch(columns, ["doc_id", "seed", "position", "is_first"]).filter(listed)
+        word_hashes, owners = minimizers.hash_words(batch["text"])
+        positions = np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(batch)))[owners]
+        for kind, shape in shapes.items():
+            starts, hashes = minimizers.minimizers(word_hashes, owners, *shape)
+            yield from _seed_rows(rules, kind, batch["doc_id"], owners[starts], positions[starts], hashes)
+
+
+def _list_unconfirmed(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, starts, hashes in (batch.columns for batch in batches):
+        columns = starts.value_parent_indices(), starts.flatten(), hashes.flatten()
+        yield from _seed_rows(rules, _WHOLE, doc_ids, *(column.to_numpy() for column in columns))
+
+
+def _seed_rows(
+    rules: PassageRules, kind: int, doc_ids: pa.Array, owners: np.ndarray, positions: np.ndarray, hashes: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A seed's n-th occurrence in a text is listed twice, to meet both the n-th and the first in another text."""
+    earlier = minimizers.number_repeats(hashes, owners, positions, rules.long_words)
+    for listed, offset, is_first in ((earlier >= 0, earlier, True), (earlier > 0, 0, False)):
+        columns = {
+            "doc_id": doc_ids.take(owners),
+            "seed": hashes.view(np.int64) + offset,
+            "position": positions.astype(np.int32),
+            "kind": np.full(len(owners), kind, np.int8),
+            "is_first": np.full(len(owners), is_first),
+        }
+        yield pa.record_batch(columns).filter(listed)
 
 
 def _chain_matches(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """A document's chains, and one more with itself as the source, which lists its shared long seeds."""
     for doc_id, of_document in groupby(rows, itemgetter(0)):
-        matches = list(dict.fromkeys(of_document))
-        positions = sorted({position for _, _, position, _ in matches})
-        for source_id, of_source in groupby(matches, itemgetter(1)):
-            for chain in collinear_chains([match[2:] for match in of_source]):
-                # A match with no other one nearby, from any source, is a common phrase and not a passage.
-                first_nearby = bisect_left(positions, chain[0][0] - rules.min_words)
-                if bisect_right(positions, chain[-1][0] + rules.min_words) - first_nearby > 1:
+        matches = list(of_document)
+        if shared := [(position, position) for _, _, position, _, kind in matches if kind == _LONG]:
+            yield doc_id, doc_id, shared
+        # A short seed with no other match nearby, from any source, is a common phrase and not a passage.
+        evidence = sorted(position for _, _, position, _, kind in matches for _ in range(1 if kind == _SHORT else 2))
+        for source_id, of_source in groupby((match for match in matches if match[1] < doc_id), itemgetter(1)):
+            for chain in collinear_chains(list(dict.fromkeys(match[2:4] for match in of_source))):
+                first_nearby = bisect_left(evidence, chain[0][0] - rules.min_words)
+                if bisect_right(evidence, chain[-1][0] + rules.min_words) - first_nearby > 1:
                     yield source_id, doc_id, chain
 
 
 def _cut_excerpts(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
     """The source's words under each chain, and enough on both sides for a whole passage to grow from one match."""
-    margin = rules.min_words + rules.min_words // 2
+    margin = rules.min_words + rules.long_words
     for (source_id, text), chains in groupby(rows, itemgetter(0, 1)):
         words = _words(text)
         for _, _, doc_id, chain in chains:
             start = max(chain[0][1] - margin, 0)
-            yield doc_id, (source_id, chain, start, b" ".join(words[start : chain[-1][1] + margin]))
+            excerpt = words[start : chain[-1][1] + margin] if source_id != doc_id else []
+            yield doc_id, (source_id, chain, start, b" ".join(excerpt))
 
 
 def _align_chains(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text, chains in rows:
-        words, found = _words(text), set()
+        words, found, all_blocks, long_seeds = _words(text), [], [], []
         for source_id, chain, offset, excerpt in map(dict.values, chains):
-            blocks = align_chain(words, excerpt.split(), [(x, y - offset) for x, y in chain])
-            for start, end, *in_excerpt, identity in passages_in(blocks, rules.min_words, rules.min_identity):
-                found.add((source_id, start, end, *(offset + bound for bound in in_excerpt), identity))
-
+            if source_id == doc_id:
+                long_seeds += (x for x, _ in chain)
+                continue
+            in_place = [(x, y - offset) for x, y in chain]
+            along, blocks = passages_along(words, excerpt.split(), in_place, rules.min_words, rules.min_identity)
+            all_blocks += blocks
+            for start, end, *in_excerpt, identity in along:
+                found.append((source_id, start, end, *(offset + bound for bound in in_excerpt), identity))
         spans = [word.span() for word in _WORD.finditer(text)] if found else []
-        covered = 0
-        for passage in sorted(found, key=lambda passage: (passage[1], -passage[2], -passage[-1], passage)):
-            _, start, end, *_ = passage
-            if end > covered:
-                covered = end
-                yield doc_id, *passage, spans[start][0], spans[end - 1][1]
+        passages = [(*passage, spans[passage[1]][0], spans[passage[2] - 1][1]) for passage in found]
+        is_open = long_seeds and len(words) >= rules.min_words and not any(b.length == len(words) for b in all_blocks)
+        yield doc_id, passages, *(_unconfirmed(rules, text, long_seeds, all_blocks) if is_open else ([], []))
+
+
+def _unconfirmed(rules: PassageRules, text: str, long_seeds: Sequence[int], blocks: Sequence[Block]) -> tuple:
+    """The starts and hashes of the stretches whose long seed is shared, but which lie in no run of equal words."""
+    kmers = minimizers.hash_kmers(minimizers.hash_words(pa.array([text]))[0], rules.long_words)
+    own_seeds = kmers[minimizers.least_in_windows(kmers, rules.long_window)]
+    is_open = np.isin(own_seeds, kmers.take(long_seeds, mode="clip"))
+    for start, _, length in blocks:
+        if length >= rules.min_words:
+            is_open[start : start + length - rules.min_words + 1] = False
+    starts = np.flatnonzero(is_open)
+    return starts, minimizers.combined(kmers[starts], kmers[starts + rules.long_window - 1]).view(np.int64)
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().lower().split()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyfork.llm import jobs
 from tallyfork.llm.alignment import align_chain, passages_in
 from tallyfork.llm.chaining import GAP_COST, chain_scores, collinear_chains
 from tallyfork.llm.minimizers import hash_words, minimizers
-from tallyfork.llm.passages import find_repeated_passages, remove_repeated_passages
+from tallyfork.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
 from tests.llm.support import documents, prose, stored_texts
 
 PASSAGE = prose(1, 120).split()
@@ -32,22 +33,35 @@ def around(seed: int, words: list[str], before: int = 30) -> str:
     return f"{prose(seed, before)} {' '.join(words)} {prose(seed + 5000, 30)}"
 
 
-def test_job_covers_every_repeated_run_and_reports_only_similar_passages(spark, medium_dir):
-    words = {doc_id: text.encode().lower().split() for doc_id, text in stored_texts(medium_dir).items()}
-    covered = defaultdict(set)
-    for row in jobs.repeated_passages(spark, medium_dir).collect():
+def assert_whole_and_true(found: list, texts: dict[int, str], min_words: int) -> None:
+    """Every reported passage is similar to its source, and together they cover every verbatim repeat."""
+    words, covered = {doc_id: text.encode().lower().split() for doc_id, text in texts.items()}, defaultdict(set)
+    for row in found:
         covered[row.doc_id].update(range(row.start_word, row.end_word))
         passage = words[row.doc_id][row.start_word : row.end_word]
         source = words[row.source_doc_id][row.source_start_word : row.source_end_word]
-        assert row.source_doc_id < row.doc_id and len(passage) >= 50 and row.identity >= 0.8
-        assert (passage == source) == (row.identity == 1)
+        assert row.source_doc_id < row.doc_id and len(passage) >= min_words and row.identity >= 0.8
+        assert passage == source or row.identity < 1
         assert len(passage) > 300 or edit_distance(passage, source) <= len(passage) / 4
 
     first_seen = {}
     for doc_id in sorted(words):
-        for start in range(len(words[doc_id]) - 49):
-            if first_seen.setdefault(hash(tuple(words[doc_id][start : start + 50])), doc_id) < doc_id:
-                assert covered[doc_id].issuperset(range(start, start + 50))
+        for start in range(len(words[doc_id]) - min_words + 1):
+            if first_seen.setdefault(hash(tuple(words[doc_id][start : start + min_words])), doc_id) < doc_id:
+                assert covered[doc_id].issuperset(range(start, start + min_words))
+
+
+def test_job_covers_every_repeated_run_and_reports_only_similar_passages(spark, medium_dir):
+    found, texts = jobs.repeated_passages(spark, medium_dir).collect(), stored_texts(medium_dir)
+    assert_whole_and_true(found, texts, min_words=50)
+    assert all(row.identity == 1 for row in found if texts[row.doc_id] == texts[row.source_doc_id])
+
+
+def test_no_verbatim_passage_escapes_where_every_seed_is_common(spark):
+    chance = random.Random(0)
+    texts = {doc_id: " ".join(chance.choices("ab", [1, 1 + doc_id % 9], k=doc_id % 50)) for doc_id in range(400)}
+    rules = PassageRules(min_words=15, seed_words=3, seed_window=4)
+    assert_whole_and_true(find_repeated_passages(documents(spark, texts), rules).collect(), texts, min_words=15)
 
 
 def test_planted_passages(spark):
@@ -75,10 +89,13 @@ def test_planted_passages(spark):
     ]
 
 
-def test_passage_whose_phrases_all_occur_earlier_in_other_documents(spark):
-    phrases = {start: around(100 + start, PASSAGE[start : start + 24]) for start in range(0, 120, 8)}
-    docs = documents(spark, {**phrases, 500: around(10, PASSAGE), 501: around(20, PASSAGE)})
-    assert [row[:4] for row in find_repeated_passages(docs).collect()] == [(501, 500, 30, 150)]
+def test_verbatim_passages_are_found_although_earlier_texts_quote_all_their_parts(spark):
+    quotes = {start: around(100 + start, PASSAGE[start : start + 49]) for start in range(72)}
+    whole = {500: around(10, PASSAGE), 501: around(20, PASSAGE), 502: around(30, PASSAGE[7:57])}
+    # The first run of the word is too short, and stands in the same text as the first that is long enough.
+    runs = {600: around(40, ["la"] * 40 + ["and"] + ["la"] * 52), 601: around(50, ["la"] * 51)}
+    found = find_repeated_passages(documents(spark, quotes | whole | runs)).collect()
+    assert sorted(row[:4] for row in found) == [(501, 500, 30, 150), (502, 500, 30, 80), (601, 600, 30, 81)]
 
 
 def test_removal_keeps_the_first_of_many_occurrences_and_all_rows(spark):
