@@ -13,14 +13,18 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word of the texts in a row, and the number of its text.
+def word_bounds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end among some bytes or code points. ASCII white space parts them."""
+    in_word = np.zeros(len(codes) + 2, bool)
+    in_word[1:-1] = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    changes = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return changes[::2], changes[1::2]
 
-    Words are parted by ASCII white space, and A to Z count as lower case.
-    """
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of the texts in a row, and the number of its text. A to Z count as lower case."""
     content, bounds = text_bytes(pc.binary_replace_slice(pc.ascii_lower(texts), 0, 0, " "))
-    in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    starts, ends = word_bounds(content)
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
 

@@ -12,9 +12,8 @@ the stretch itself becomes a seed for a second search. No verbatim passage escap
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -34,7 +33,6 @@ from tallyfork.llm.runtime import prepare_workers, releasing_shuffles
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.sources.tables import materialize
 
-_WORD = re.compile(r"\S+", re.ASCII)
 _SHORT, _LONG, _WHOLE = range(3)
 _SEED_COLUMNS = "doc_id long, seed long, position int, kind byte, is_first boolean"
 _ALIGNED_COLUMNS = """
@@ -227,22 +225,31 @@ def _align_chains(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]
             all_blocks += blocks
             for start, end, *in_excerpt, identity in along:
                 found.append((source_id, start, end, *(offset + bound for bound in in_excerpt), identity))
-        spans = [word.span() for word in _WORD.finditer(text)] if found else []
-        passages = [(*passage, spans[passage[1]][0], spans[passage[2] - 1][1]) for passage in found]
-        is_open = long_seeds and len(words) >= rules.min_words and not any(b.length == len(words) for b in all_blocks)
-        yield doc_id, passages, *(_unconfirmed(rules, text, long_seeds, all_blocks) if is_open else ([], []))
+        starts, ends = _word_bounds(text) if found else ((), ())
+        passages = [(*passage, starts[passage[1]], ends[passage[2] - 1]) for passage in found]
+        yield doc_id, passages, *_unconfirmed(rules, words, long_seeds, all_blocks)
 
 
-def _unconfirmed(rules: PassageRules, text: str, long_seeds: Sequence[int], blocks: Sequence[Block]) -> tuple:
+def _unconfirmed(rules: PassageRules, words: list[bytes], long_seeds: list[int], blocks: list[Block]) -> tuple:
     """The starts and hashes of the stretches whose long seed is shared, but which lie in no run of equal words."""
-    kmers = minimizers.hash_kmers(minimizers.hash_words(pa.array([text]))[0], rules.long_words)
-    own_seeds = kmers[minimizers.least_in_windows(kmers, rules.long_window)]
-    is_open = np.isin(own_seeds, kmers.take(long_seeds, mode="clip"))
+    first = max(min(long_seeds, default=len(words)) - rules.long_window + 1, 0)
+    end = min(max(long_seeds, default=0) + rules.min_words, len(words))
+    is_open = np.ones(max(end - rules.min_words + 1, 0), bool)
     for start, _, length in blocks:
-        if length >= rules.min_words:
-            is_open[start : start + length - rules.min_words + 1] = False
-    starts = np.flatnonzero(is_open)
-    return starts, minimizers.combined(kmers[starts], kmers[starts + rules.long_window - 1]).view(np.int64)
+        is_open[start : start + max(length - rules.min_words + 1, 0)] = False
+    if not is_open[first:].any():
+        return [], []
+
+    word_hashes, _ = minimizers.hash_words(pa.array([b" ".join(words[first:end])], pa.string()))
+    kmers = minimizers.hash_kmers(word_hashes, rules.long_words)
+    shared = kmers.take(np.array(long_seeds) - first, mode="clip")
+    has_shared_seed = np.isin(kmers[minimizers.least_in_windows(kmers, rules.long_window)], shared)
+    starts = np.flatnonzero(is_open[first:] & has_shared_seed)
+    return first + starts, minimizers.combined(kmers[starts], kmers[starts + rules.long_window - 1]).view(np.int64)
+
+
+def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    return minimizers.word_bounds(np.frombuffer(text.encode("utf-32-le"), "<u4"))
 
 
 def _words(text: str) -> list[bytes]:
