@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chat_template import ASSISTANT, END_OF_TURN, SYSTEM, header, render_turn
-from tallyfork.llm.token_counts import count_tokens
+from tallyfork.llm.token_counts import token_counter
 
 _WINDOW_COLUMNS = """
     conv_id long, section long, window long, text string, n_tokens long, over_budget boolean,
-    repeated_turns int, loss_spans array<struct<start: int, end: int>>
+    repeated_turns int, loss_spans array<struct<start: int, end: int>>, is_split boolean
 """
 # Turns without a number come last.
 _UNNUMBERED = 2**63 - 1
 _TURNS_AT_ONCE = 1024
-# Why a turn is in a section: as a copy of the conversation's first turn, as history, or as one of its own.
-_OPENING, _HISTORY, _NEW = range(3)
+# Why a row is in a section: to say that more sections follow the first, as a copy of the conversation's first
+# turn, as history, or as one of its own turns.
+_MORE_FOLLOW, _OPENING, _HISTORY, _NEW = range(4)
 
 
 class _Turn(NamedTuple):
@@ -52,6 +53,8 @@ def format_conversations(
     one that doesn't fit beside the system turn gets a window of its own, marked `over_budget`.
 
     Every `section_turns` turn numbers begin a new window, so that a very long conversation is spread over tasks.
+    Such a conversation `is_split`. The windows of any other stand together and in order within one partition, so
+    that it can be worked through without another shuffle.
 
     Turns go by number, those without one last, then by role and text. A null role or text is empty, and a repeated
     row is one more turn. Rows without a conversation are left out, other columns are ignored, and an empty table
@@ -70,12 +73,13 @@ def format_conversations(
     dealt = (
         rows.withColumn("purpose", F.explode(F.when(ends_section, F.lit([_HISTORY, _NEW])).otherwise(F.lit([_NEW]))))
         .withColumn("section", F.col("section") + (F.col("purpose") == _HISTORY).cast("int"))
-        .unionByName(_openings_of_later_sections(rows))
+        .unionByName(_links_between_sections(rows))
     )
     # Rendering a second time after the shuffle is cheaper than sending each text through it in two forms.
     rendered = render_turn(F.col("role"), F.col("text"))
+    token_count = token_counter(rows.select(rendered.alias("text")), tokenizer_path)
     in_order = (
-        count_tokens(dealt.withColumn("rendered", rendered), tokenizer_path, text="rendered")
+        dealt.withColumn("n_tokens", token_count(rendered))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "purpose", "turn", "role", "text")
         .withColumns({"rendered": rendered, "header_length": F.length(header(F.col("role")))})
@@ -84,17 +88,22 @@ def format_conversations(
     return scan_partitions(in_order, partial(_format_sections, budget, history_turns), _WINDOW_COLUMNS)
 
 
-def _openings_of_later_sections(rows: DataFrame) -> DataFrame:
-    """The conversation's first turn for each section but the first. Only a system turn brings its text."""
+def _links_between_sections(rows: DataFrame) -> DataFrame:
+    """A split conversation's first turn, once for each of its sections. Only a system turn brings its text."""
     opening = F.expr(f"struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text)")
     sections = rows.groupBy("conv_id", "section").agg(F.min(opening).alias("own"))
-    opened = sections.withColumn("first", F.min("own").over(Window.partitionBy("conv_id")))
-    return opened.where("first.turn < own.turn").selectExpr("conv_id", "section", "first.*", f"{_OPENING} AS purpose")
+    whole = Window.partitionBy("conv_id")
+    opened = sections.withColumns({"first": F.min("own").over(whole), "sections": F.count("*").over(whole)})
+    purpose = f"IF(first.turn < own.turn, {_OPENING}, {_MORE_FOLLOW}) AS purpose"
+    return opened.where("sections > 1").selectExpr("conv_id", "section", "first.*", purpose)
 
 
 def _format_sections(budget: int, history_turns: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for (conv_id, section), turns in groupby(starmap(_Turn, rows), attrgetter("conv_id", "section")):
-        for number, (repeated, new) in enumerate(_choose_spans(turns, budget, history_turns)):
+        head = next(turns)
+        is_split = head.purpose in (_MORE_FOLLOW, _OPENING)
+        first = next(turns) if head.purpose == _MORE_FOLLOW else head
+        for number, (repeated, new) in enumerate(_choose_spans(first, turns, budget, history_turns)):
             starts = accumulate((len(turn.rendered) for turn in new), initial=sum(len(t.rendered) for t in repeated))
             loss_spans = [
                 (start + turn.header_length, start + len(turn.rendered) - len(END_OF_TURN))
@@ -103,16 +112,15 @@ def _format_sections(budget: int, history_turns: int, rows: Iterator[tuple]) ->
             ]
             text = "".join(turn.rendered for turn in repeated + new)
             n_tokens = sum(turn.n_tokens for turn in repeated + new)
-            yield conv_id, section, number, text, n_tokens, n_tokens > budget, len(repeated), loss_spans
+            yield conv_id, section, number, text, n_tokens, n_tokens > budget, len(repeated), loss_spans, is_split
 
 
-def _choose_spans(section: Iterator[_Turn], budget: int, history_turns: int) -> Iterator[tuple[list, list]]:
-    """The repeated and the new turns of each window."""
-    first = next(section)
+def _choose_spans(first: _Turn, rest: Iterator[_Turn], budget: int, history_turns: int) -> Iterator[tuple[list, list]]:
+    """The repeated and the new turns of each window of a section."""
     if first.role != SYSTEM:
-        yield from _fill(section if first.purpose == _OPENING else chain([first], section), budget, history_turns)
+        yield from _fill(rest if first.purpose == _OPENING else chain([first], rest), budget, history_turns)
         return
-    others = (turn for turn in section if turn.purpose == _NEW or turn.rendered != first.rendered)
+    others = (turn for turn in rest if turn.purpose == _NEW or turn.rendered != first.rendered)
     spans = _fill(others, budget - first.n_tokens, history_turns)
     if first.purpose == _NEW:
         _, new = next(spans, ([], []))

@@ -6,10 +6,12 @@ cache to the tokenizer. A sample decides which tier answers, but never what the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.llm.pretokens import bounds_of, cut, text_bytes
@@ -21,6 +23,8 @@ _KEY_BYTES = 15
 _KEEP_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # 2**64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_ENTRIES = 65_536
+_SAMPLED_TEXTS = 2000
 _SAMPLED_CHARACTERS = 2000
 
 
@@ -29,8 +33,8 @@ def count_tokens(
     tokenizer_path: str,
     text: str = "text",
     output: str = "n_tokens",
-    table_entries: int = 65_536,
-    sampled_texts: int = 2000,
+    table_entries: int = _TABLE_ENTRIES,
+    sampled_texts: int = _SAMPLED_TEXTS,
 ) -> DataFrame:
     """Add the number of tokens in each whole text, without begin or end tokens.
 
@@ -38,6 +42,18 @@ def count_tokens(
     at most 68 bytes for each. Every row stays, repeated ones too. A null or empty text counts 0, and a text of
     any length is counted in full. Other columns pass through; one named like `output` is replaced.
     """
+    token_count = token_counter(docs, tokenizer_path, text, table_entries, sampled_texts)
+    return docs.withColumn(output, token_count(F.col(text)))
+
+
+def token_counter(
+    docs: DataFrame,
+    tokenizer_path: str,
+    text: str = "text",
+    table_entries: int = _TABLE_ENTRIES,
+    sampled_texts: int = _SAMPLED_TEXTS,
+) -> Callable[[Column], Column]:
+    """The column function behind `count_tokens`. It is exact for any text, and fastest for those like `docs`."""
     spark = docs.sparkSession
     prepare_workers(spark)
     tokenizer = open_tokenizer(tokenizer_path)
@@ -54,7 +70,7 @@ def count_tokens(
         lengths[missed] = _lengths(shared_tokenizer.value.encoder.encode_pretokens(pretokens.take(missed)))
         return pa.array(np.diff(bounds_of(lengths)[bounds]))
 
-    return docs.withColumn(output, token_count(text))
+    return token_count
 
 
 class LengthTable:

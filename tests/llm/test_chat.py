@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,19 @@ def test_long_conversations_are_cut_into_sections_and_lose_nothing(spark, byte_t
         assert [text for w in own for text in under_mask(w)] == [text for role, text in turns if role == "assistant"]
 
 
+def test_only_split_conversations_have_windows_in_several_places(spark, byte_tokenizer):
+    # The first fills its section to the last turn, and the third lies wholly in a later one.
+    numbers = {1: range(16), 2: range(17), 3: range(33, 44), 4: [0, 1000], 5: [0, None]}
+    rows = [(conv_id, turn, "assistant", prose(conv_id, 9)) for conv_id, turns in numbers.items() for turn in turns]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    formatted = format_conversations(turns, byte_tokenizer, budget=150, section_turns=16)
+    windows = formatted.withColumn("partition", F.spark_partition_id()).collect()
+    assert {(w.conv_id, w.is_split) for w in windows} == {(1, False), (2, True), (3, False), (4, True), (5, True)}
+    runs = [list(run) for _, run in groupby(windows, lambda window: (window.conv_id, window.partition))]
+    unsplit = [[window.window for window in run] for run in runs if not run[0].is_split]
+    assert len(unsplit) == 2 and all(len(run) > 1 and run == list(range(len(run))) for run in unsplit)
+
+
 def test_nulls_ties_and_repeated_rows(spark, byte_tokenizer):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None), (None, 0, "", "")]
     rows += [(1, 1, "assistant", "twice")] * 2 + [(2, 0, "system", "alone")] + [(3, 5, "assistant", "")] * 1500
