@@ -26,6 +26,8 @@ IMPACT_LEVELS = 64
 _PASS_RATIO = 4
 # Reading goes on until the possible members are at most this share of the shard.
 _RESCORED_SHARE = 1 / 16
+# Fewer queries than this don't repay building a shard's index once more.
+_QUERIES_PER_INDEX = 512
 
 
 def quantise(vector: str, scale: int) -> Column:
@@ -35,7 +37,7 @@ def quantise(vector: str, scale: int) -> Column:
 
 
 def top_k_by_inner_product(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_size: int = 16_384, block_size: int = 512
+    queries: DataFrame, candidates: DataFrame, k: int, shard_size: int = 16_384, block_size: int = 16_384
 ) -> DataFrame:
     """Each query's `k` best candidates as `query_id`, `rank` from 1, `vec_id` and `score`; all, if there are fewer.
 
@@ -47,7 +49,8 @@ def top_k_by_inner_product(
     """
     prepare_workers(queries.sparkSession)
     queries, candidates = (materialize(_one_per_id(vectors), "vectors") for vectors in (queries, candidates))
-    shards, blocks = (candidates.count() // shard_size + 1, queries.count() // block_size + 1)
+    shards = candidates.count() // shard_size + 1
+    blocks = count_blocks(queries.count(), block_size, queries.sparkSession.sparkContext.defaultParallelism // shards)
 
     def dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
@@ -67,6 +70,11 @@ def top_k_by_inner_product(
     return ranked.where(F.col("rank") <= k)
 
 
+def count_blocks(queries: int, block_size: int, cores_per_shard: int) -> int:
+    """Each block costs a copy of all candidates, so there are more than `block_size` calls for only if cores idle."""
+    return max(queries // block_size + 1, min(queries // _QUERIES_PER_INDEX + 1, cores_per_shard))
+
+
 class ImpactIndex:
     """The postings of one shard. A segment holds the vectors whose component has one sign and one level."""
 

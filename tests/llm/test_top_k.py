@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfork.llm import jobs
-from tallyfork.llm.top_k import ImpactIndex, top_k_by_inner_product
+from tallyfork.llm.top_k import ImpactIndex, count_blocks, top_k_by_inner_product
 from tests.llm.support import assert_equals_sql, with_clashing_columns, write_corpus
 
 
@@ -52,6 +52,15 @@ def test_shards_and_blocks_change_nothing_among_many_ties(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("queries", "cores_per_shard", "blocks"),
+    [(1_000_000, 0, 62), (10_000, 4, 4), (100, 4000, 1), (0, 0, 1)],
+    ids=["busy cluster", "idle cores", "few queries", "no queries"],
+)
+def test_candidates_are_copied_no_more_often_than_pays(queries, cores_per_shard, blocks):
+    assert count_blocks(queries, 16_384, cores_per_shard) == blocks
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 200), st.integers(1, 12), st.sampled_from([1, 70, 999, 10**7]))
 def test_index_finds_the_best(seed, size, width, largest):
