@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfork.llm import bpe
+from tallyfork.llm.chat import format_conversations
 from tallyfork.llm.corpus import read_table
 from tallyfork.llm.exact_dedup import find_exact_duplicates
 from tallyfork.llm.language_id import identify_languages, learn_languages
@@ -128,6 +129,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def chat_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All conversations as training windows of whole turns, with a loss mask over each assistant text once."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them are `held_out` of the training, to measure it on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
