@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.operators.sizing import broadcast_if_small
 from tallyfork.sources.tables import materialize
 
+# So many frequent items may be listed in a query's plan.
+_MOST_LISTED_ITEMS = 10_000
 
-def frequent_sets(contents: DataFrame, least_baskets: int, largest_size: int) -> list[DataFrame]:
+
+def frequent_sets(baskets: DataFrame, contents: str, least_baskets: int, largest_size: int) -> list[DataFrame]:
     """For each size from 1, the sorted `items` that at least so many baskets contain, with their basket_count.
 
-    `contents` has one row per `basket` and distinct `item`, and is read twice. Sets grow one item at
-    a time, and only from sets that proved frequent, so a basket's subsets are never listed. Rare
-    items go first and equal baskets count as one weighted row. A large basket is dealt out over many
-    tasks, one frequent set and its remaining items at a time, and counts are added up before they
-    are shuffled. MLlib's FPGrowth can't stop at a size: a few equal catering orders would swamp it.
+    `baskets` is read twice, and its column `contents` holds each one's distinct items in ascending order.
+    Sets grow one item at a time, and only from sets that proved frequent, so a basket's subsets are never
+    listed. Rare items go first and equal baskets count as one weighted row. A large basket is dealt out
+    over many tasks, one frequent set and its remaining items at a time, and counts are added up before
+    they are shuffled. MLlib's FPGrowth can't stop at a size: a few equal catering orders would swamp it.
     """
-    singles = contents.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("basket_count"))
-    levels = [materialize(singles.where(F.col("basket_count") >= least_baskets), "frequent-items")]
-    common_items = broadcast_if_small(levels[0].selectExpr("items[0] AS item"))
-    growing = (
-        contents.join(common_items, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
-        .transform(_with_one_more_item)
-    )
+    levels = [materialize(_frequent(_single_items(baskets, F.col(contents)), least_baskets), "frequent-items")]
+    common = [row["items"][0] for row in levels[0].take(_MOST_LISTED_ITEMS + 1)]
+    if len(common) <= _MOST_LISTED_ITEMS:
+        growing = _single_items(baskets, F.filter(contents, lambda item: item.isin(common)))
+    else:
+        growing = _single_items(baskets, F.col(contents)).join(broadcast_if_small(levels[0]), "items", "left_semi")
     for size in range(2, largest_size + 1):
         stems = growing.where("size(rest) > 0").groupBy("items", "rest").agg(F.sum("baskets").alias("baskets"))
         if size == largest_size:
@@ -39,6 +38,11 @@ def frequent_sets(contents: DataFrame, least_baskets: int, largest_size: int) ->
     return levels
 
 
+def _single_items(baskets: DataFrame, contents: Column) -> DataFrame:
+    whole = baskets.select(contents.alias("rest"))
+    return _with_one_more_item(whole.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets"))
+
+
 def _with_one_more_item(stems: DataFrame) -> DataFrame:
     return stems.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
         "concat(items, array(item)) AS items", "slice(rest, place + 2, size(rest)) AS rest", "baskets"

@@ -105,8 +105,7 @@ def frequent_baskets(
 ) -> DataFrame:
     """Find all small sets of products that are often ordered together, as candidates for meal deals."""
     baskets, all_baskets = _baskets(Ledger.open(spark, data_dir, rules))
-    contents = baskets.selectExpr("primary_key AS basket", "explode(codes) AS item")
-    levels = frequent_sets(contents, max(least_baskets, math.ceil(all_baskets * least_support)), largest_size)
+    levels = frequent_sets(baskets, "codes", max(least_baskets, math.ceil(all_baskets * least_support)), largest_size)
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "array_join(items, ', ') AS product_set",
         "size(items) AS set_size",

@@ -8,6 +8,7 @@ from functools import cache
 from itertools import accumulate, combinations, pairwise, product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyfork.operators.itemsets import frequent_sets
@@ -66,12 +67,15 @@ def test_long_shuffled_chains_and_large_stars_each_get_one_leader(spark):
     assert dict(leaders.collect()) == expected
 
 
-def test_frequent_sets_equal_a_count_of_all_subsets(spark):
+@pytest.mark.parametrize("most_listed_items", [100, 2])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, most_listed_items):
+    monkeypatch.setattr("tallyfork.operators.itemsets._MOST_LISTED_ITEMS", most_listed_items)
     chance = Random(6)
     baskets = [sorted(set(chance.choices("aaaabbbccddefghijklmnop", k=chance.randrange(1, 9)))) for _ in range(200)]
+    baskets += [[], ["a", "a rare one", "b"]] * 2
     counts = Counter(subset for basket in baskets for size in (1, 2, 3, 4) for subset in combinations(basket, size))
-    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    levels = frequent_sets(spark.createDataFrame(contents, "basket int, item string"), 3, 4)
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "letters array<string>")
+    levels = frequent_sets(rows, "letters", 3, 4)
     found = {tuple(row["items"]): row.basket_count for level in levels for row in level.collect()}
     assert found == {subset: count for subset, count in counts.items() if count >= 3}
 
