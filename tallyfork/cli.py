@@ -35,9 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def run_job(
     spark: SparkSession, name: str, data_dir: str, output_dir: str, csv: bool = False, **options: Any
 ) -> DataFrame:
-    """Run a job. One that stores nothing itself has its result stored under its own name."""
+    """Run a job by the output folder's catalog. One that stores nothing itself has its result stored by its name."""
     job, results = JOBS[name], Results(spark, output_dir)
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "catalog_dir" in parameters:
+        options.setdefault("catalog_dir", output_dir)
+    if "output_dir" in parameters:
         result = job(spark, data_dir, output_dir, **options)
     else:
         result = results.save(name, job(spark, data_dir, **options))

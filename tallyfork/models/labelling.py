@@ -20,6 +20,7 @@ from tallyfork.models.learning import (
 )
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.operators.similarity import trigrams
+from tallyfork.plans.catalog import reporting_ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.tables import materialize, open_tables
 
@@ -27,7 +28,9 @@ from tallyfork.sources.tables import materialize, open_tables
 _BASKET_CODE = r"(?:\A|, )([^:,]+)"
 
 
-def predict_revenue_class(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def predict_revenue_class(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, catalog_dir: str | None = None
+) -> DataFrame:
     """Propose a revenue class for every name in the catalog, learned from the entries that have one.
 
     Trigrams carry over to mistyped and mis-encoded names. Classes weigh the same, as nearly all
@@ -35,7 +38,7 @@ def predict_revenue_class(spark: SparkSession, data_dir: str, rules: Rules = DEF
     """
     name, known = F.col("product_name"), F.col("known_class")
     names = (
-        open_tables(spark, data_dir)["item_catalog"]
+        reporting_ledger(spark, catalog_dir, data_dir, rules).tables["item_catalog"]
         .where(name.isNotNull())
         .groupBy(name)
         .agg(F.min(F.when(F.col("rev_share").isin(*rules.revenue_classes), F.col("rev_share"))).alias("known_class"))

@@ -2,6 +2,7 @@
 
 An output folder has one catalog, item_catalog. It starts as the data folder's, and every job that stores into
 the same output folder goes on from its newest version, together with what has changed in the data folder since.
+Jobs that store nothing are given that folder as `catalog_dir`.
 """
 
 from __future__ import annotations
@@ -96,6 +97,13 @@ def open_ledger(data_dir: str, results: Results, rules: Rules) -> Ledger:
     return ledger.with_tables(item_catalog=materialize(in_force, "catalog"))
 
 
+def reporting_ledger(spark: SparkSession, catalog_dir: str | None, data_dir: str, rules: Rules) -> Ledger:
+    """A ledger that agrees with the facts in the output folder `catalog_dir`, or without one with the data folder."""
+    if catalog_dir is None:
+        return Ledger.open(spark, data_dir, rules)
+    return open_ledger(data_dir, Results(spark, catalog_dir), rules)
+
+
 def _changes_since_intake(delivered: DataFrame, results: Results) -> DataFrame:
     if "delivered_catalog" in results:
         return catalog.changed_entries(results.read("delivered_catalog", CATALOG), delivered)

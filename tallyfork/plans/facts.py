@@ -11,8 +11,7 @@ from tallyfork.functions.money import total
 from tallyfork.operators.facts import ORDER_KEYS, with_order_header
 from tallyfork.operators.line_runs import over_copies
 from tallyfork.operators.sequencing import CHRONOLOGICAL
-from tallyfork.plans.catalog import open_ledger
-from tallyfork.plans.ledger import Ledger
+from tallyfork.plans.catalog import open_ledger, reporting_ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import ITEM_FACT, as_doubles, conform, order_fact_columns
 from tallyfork.sources.csv_files import in_order, with_row_position
@@ -39,7 +38,9 @@ def order_fact(
     return results.save("order_fact", conform(rows, order_fact_columns(rules.revenue_columns)))
 
 
-def corrected_order_fact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def corrected_order_fact(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, catalog_dir: str | None = None
+) -> DataFrame:
     """Build the order fact without the conventions that lose or inflate money, to show what they cost.
 
     Item exclusions apply, unlisted statuses keep their prices, lines are priced one to one, unmapped
@@ -53,12 +54,15 @@ def corrected_order_fact(spark: SparkSession, data_dir: str, rules: Rules = DEFA
         keep_unmapped_products=True,
         missing_tip_is_zero=True,
     )
-    return conform(Ledger.open(spark, data_dir, corrected).order_fact, order_fact_columns(rules.revenue_columns))
+    ledger = reporting_ledger(spark, catalog_dir, data_dir, corrected)
+    return conform(ledger.order_fact, order_fact_columns(rules.revenue_columns))
 
 
-def order_revenue_keep_unmapped(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def order_revenue_keep_unmapped(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, catalog_dir: str | None = None
+) -> DataFrame:
     """Split each order's revenue so that balancing lines, unmapped products and other classes all show."""
-    ledger = Ledger.open(spark, data_dir, rules)
+    ledger = reporting_ledger(spark, catalog_dir, data_dir, rules)
     column_for_line = F.when(F.col("product_plu") == rules.balancing_code, "balancing_aov").when(
         F.col("product_name").isNull(), "unmapped_aov"
     )

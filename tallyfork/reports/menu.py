@@ -16,15 +16,18 @@ from tallyfork.operators.itemsets import frequent_sets
 from tallyfork.operators.modifiers import is_modifier
 from tallyfork.operators.pricing import usual_prices
 from tallyfork.operators.snapshots import completed_sales
+from tallyfork.plans.catalog import reporting_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import as_doubles
 from tallyfork.sources.tables import materialize, open_tables
 
 
-def top_dishes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, places: int = 10) -> DataFrame:
+def top_dishes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, places: int = 10, catalog_dir: str | None = None
+) -> DataFrame:
     """Rank each site's best-selling products of each month by revenue. A ranking is no longer than the catalog."""
-    sold = completed_sales(Ledger.open(spark, data_dir, rules).item_fact, rules)
+    sold = completed_sales(reporting_ledger(spark, catalog_dir, data_dir, rules).item_fact, rules)
     site_month = Window.partitionBy("location", "order_month")
     return (
         sold.where(F.col("product_plu") != rules.balancing_code)

@@ -21,6 +21,7 @@ from tallyfork.operators.pricing import count_prices, prices_of_orders, usual_pr
 from tallyfork.operators.sizing import spread_if_small
 from tallyfork.operators.snapshots import booked_snapshot
 from tallyfork.operators.standardize import flag_excluded, is_marked_duplicate, standardize
+from tallyfork.plans.catalog import reporting_ledger
 from tallyfork.plans.ledger import Ledger, by_alternate_key
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS, MONEY, as_doubles
@@ -71,9 +72,11 @@ def order_row_accounting(
     )
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revenue_bridge(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, catalog_dir: str | None = None
+) -> DataFrame:
     """Total each month's money after every stage, from the subtotals to the classified revenue."""
-    ledger = Ledger.open(spark, data_dir, rules)
+    ledger = reporting_ledger(spark, catalog_dir, data_dir, rules)
     lines = look_up_products(trace_folding(ledger.books.balanced, rules), ledger.tables["item_catalog"])
     before_folding, revenue = over_copies("cost_before"), F.when(F.col("stays"), over_copies("total_item_cost"))
     is_mapped = F.col("product_name").isNotNull() | F.lit(rules.keep_unmapped_products)

@@ -14,6 +14,7 @@ from tallyfork.functions.times import local_date, month_of, order_month
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.operators.running_totals import running_totals
 from tallyfork.operators.snapshots import completed_sales, without_tests
+from tallyfork.plans.catalog import reporting_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import as_doubles
@@ -24,13 +25,15 @@ _DEVIATIONS_PER_SPREAD = 1.4826
 _SALE_COLUMNS = ("order_status", "is_test_order", "order_placed_date", "gross_aov")
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def revenue_rollup(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, catalog_dir: str | None = None
+) -> DataFrame:
     """Total completed revenue by month, site and brand (detail_level 3), with subtotals up to the whole (0)."""
     levels = ["order_month", "location", "brand"]
     amounts = ["gross_aov", *rules.revenue_columns, "promotions_on_items", "delivery_fee", "tips"]
     sums = [total(name).alias(name) for name in amounts]
     return (
-        completed_sales(Ledger.open(spark, data_dir, rules).order_fact, rules)
+        completed_sales(reporting_ledger(spark, catalog_dir, data_dir, rules).order_fact, rules)
         .groupBy(order_month(), "location", "brand")
         .agg(F.count("*").alias("order_count"), F.count("gross_aov").alias("valued_orders"), *sums)
         .rollup(*levels)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tallyfork.cli import main
@@ -12,7 +14,7 @@ from tallyfork.sources.csv_files import with_row_position
 from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS
 from tallyfork.sources.lookups import read_lookup_csv
 from tallyfork.sources.results import Results
-from tests.support import assert_as_defined, csv_text, item, order, values
+from tests.support import ALIASES, assert_as_defined, csv_text, entry, item, order, values, write_tables
 
 
 def test_a_full_run_needs_only_csv_files(spark, tmp_path):
@@ -54,6 +56,46 @@ def test_a_report_takes_its_own_options_and_is_stored_under_its_name(spark, smal
     assert values(stored.select("sales_rank").distinct(), "sales_rank") == [(1,), (2,)]
 
 
+@pytest.fixture(scope="module")
+def edited_books(spark, tmp_path_factory) -> tuple[str, str, str]:
+    """A data folder, an output folder whose catalog has one more entry, and a data folder that has it too."""
+    taco, cola = entry("Taco", "P-1", "Taco"), entry("Taco Cola", "P-2", "Cola", "Drink")
+    sale = {
+        "order_feed": [order("P-1: 1, P-2: 1", "1 Taco, 1 Taco Cola")],
+        "item_feed": [item(cents=600), item("P-2", "Taco Cola", 400)],
+        "location_aliases": ALIASES,
+        "catalog_edits": [{**cola, "edit_id": 1, "edited_at": datetime(2023, 7, 2), "is_removal": False}],
+    }
+    data = write_tables(tmp_path_factory.mktemp("data"), **sale, item_catalog=[taco])
+    output = str(tmp_path_factory.mktemp("output"))
+    main(["apply_catalog_edits", "--data", data, "--output", output])
+    return data, output, write_tables(tmp_path_factory.mktemp("edited"), **sale, item_catalog=[taco, cola])
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "corrected_order_fact",
+        "order_revenue_keep_unmapped",
+        "revenue_bridge",
+        "revenue_rollup",
+        "suggest_catalog_matches",
+        "top_dishes",
+        "unmapped_product_backlog",
+    ],
+)
+def test_reports_go_by_the_published_catalog(spark, edited_books, report):
+    data, output, as_edited = edited_books
+    main([report, "--data", data, "--output", output])
+    assert_as_defined(Results(spark, output).read(report), report, as_edited)
+
+
+def test_classes_are_learned_from_the_published_catalog(spark, edited_books):
+    data, output, _ = edited_books
+    proposed = JOBS["predict_revenue_class"](spark, data, catalog_dir=output)
+    assert values(proposed, "product_name", "known_class") == [("Taco", "Food"), ("Taco Cola", "Drink")]
+
+
 @pytest.mark.parametrize(
     ("stage", "columns", "line"),
     [("basket_lines", BASKET_LINES, "line_pos"), ("cataloged_lines", CATALOGED_LINES, "line_no")],
