@@ -78,8 +78,8 @@ def test_long_conversations_are_cut_into_sections_and_lose_nothing(spark, byte_t
 
 
 def test_only_split_conversations_have_windows_in_several_places(spark, byte_tokenizer):
-    # The first fills its section to the last turn, and the third lies wholly in a later one.
-    numbers = {1: range(16), 2: range(17), 3: range(33, 44), 4: [0, 1000], 5: [0, None]}
+    # The first fills its section to the last turn, and the third has only high numbers.
+    numbers = {1: range(16), 2: range(17), 3: range(33, 44), 4: range(-1700, 0, 100), 5: [*range(16), None]}
     rows = [(conv_id, turn, "assistant", prose(conv_id, 9)) for conv_id, turns in numbers.items() for turn in turns]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     formatted = format_conversations(turns, byte_tokenizer, budget=150, section_turns=16)
@@ -90,6 +90,21 @@ def test_only_split_conversations_have_windows_in_several_places(spark, byte_tok
     assert len(unsplit) == 2 and all(len(run) > 1 and run == list(range(len(run))) for run in unsplit)
 
 
+def test_gaps_in_the_numbering_change_no_window(spark, byte_tokenizer):
+    said = [("system", "first"), *((("user", "assistant")[turn % 2], prose(turn, 5)) for turn in range(39))]
+    numberings = [
+        range(40),
+        range(1, 41),
+        range(0, 120, 3),
+        range(10**12, 10**12 + 40 * 10**6, 10**6),
+        [*range(14), *range(15, 40), None],
+    ]
+    rows = [(conv_id, turn, *words) for conv_id, turns in enumerate(numberings) for turn, words in zip(turns, said)]
+    windows = windows_of(spark, byte_tokenizer, rows, budget=200, section_turns=16)
+    gapless, *others = ([window[1:] for window in own] for _, own in groupby(windows, lambda window: window.conv_id))
+    assert others == [gapless] * 4
+
+
 def test_nulls_ties_and_repeated_rows(spark, byte_tokenizer):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None), (None, 0, "", "")]
     rows += [(1, 1, "assistant", "twice")] * 2 + [(2, 0, "system", "alone")] + [(3, 5, "assistant", "")] * 1500
