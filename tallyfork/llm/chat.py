@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chat_template import ASSISTANT, END_OF_TURN, SYSTEM, header, render_turn
 from tallyfork.llm.token_counts import token_counter
-from tallyfork.operators.running_totals import running_totals
-from tallyfork.sources.tables import materialize
 
 _WINDOW_COLUMNS = """
     conv_id long, section long, window long, text string, n_tokens long, over_budget boolean,
@@ -29,7 +27,6 @@ _WINDOW_COLUMNS = """
 # Turns without a number come last.
 _UNNUMBERED = 2**63 - 1
 _TURNS_AT_ONCE = 1024
-_NUMBERS_PER_SLICE = 65_536
 # Why a row is in a section: to say that more sections follow the first, as a copy of the conversation's first
 # turn, as history, or as one of its own turns.
 _MORE_FOLLOW, _OPENING, _HISTORY, _NEW = range(4)
@@ -55,9 +52,10 @@ def format_conversations(
     turn, if that has the system role. History gives way when it leaves no room for a new turn. A turn is never cut:
     one that doesn't fit beside the system turn gets a window of its own, marked `over_budget`.
 
-    Counted from zero, every `section_turns` turn numbers in use begin a new window, so that a very long conversation
-    is spread over tasks. Such a conversation `is_split`. The windows of any other stand together and in order within
-    one partition, so that it can be worked through without another shuffle. Gaps in the numbering change nothing.
+    Every `section_turns` turn numbers begin a new window, so that a very long conversation is spread over tasks.
+    Such a conversation `is_split`. The windows of any other stand together and in order within one partition, so
+    that it can be worked through without another shuffle. History enters a section only from the numbers just
+    before it, so turns should be numbered without gaps.
 
     Turns go by number, those without one last, then by role and text. A null role or text is empty, and a repeated
     row is one more turn. Rows without a conversation are left out, other columns are ignored, and an empty table
@@ -71,14 +69,12 @@ def format_conversations(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    section = F.expr(f"place DIV {section_turns} - int(place % {section_turns} < 0)")
-    placed = _with_places(rows, section_turns).withColumn("section", section)
-    ends_section = F.pmod("place", F.lit(section_turns)) >= section_turns - history_turns
+    rows = rows.withColumn("section", F.expr(f"turn DIV {section_turns} - int(turn % {section_turns} < 0)"))
+    ends_section = F.pmod("turn", F.lit(section_turns)) >= section_turns - history_turns
     dealt = (
-        placed.withColumn("purpose", F.explode(F.when(ends_section, F.lit([_HISTORY, _NEW])).otherwise(F.lit([_NEW]))))
+        rows.withColumn("purpose", F.explode(F.when(ends_section, F.lit([_HISTORY, _NEW])).otherwise(F.lit([_NEW]))))
         .withColumn("section", F.col("section") + (F.col("purpose") == _HISTORY).cast("int"))
-        .drop("place")
-        .unionByName(_links_between_sections(placed))
+        .unionByName(_links_between_sections(rows))
     )
     # Rendering a second time after the shuffle is cheaper than sending each text through it in two forms.
     rendered = render_turn(F.col("role"), F.col("text"))
@@ -93,25 +89,6 @@ def format_conversations(
     return scan_partitions(in_order, partial(_format_sections, budget, history_turns), _WINDOW_COLUMNS)
 
 
-def _with_places(rows: DataFrame, section_turns: int) -> DataFrame:
-    """Add `place`: what the turn's number would be without gaps between it and zero.
-
-    Early turns are in the first section either way. They keep their numbers, so their texts needn't be joined.
-    """
-    is_early = F.col("turn").between(0, section_turns - 1)
-    numbers = (
-        rows.select("conv_id", F.when(is_early, 0).otherwise(F.col("turn")).alias("turn"), F.col("turn").alias("own"))
-        .groupBy("conv_id", "turn")
-        .agg(F.size(F.collect_set("own")).alias("used"))
-        .selectExpr("*", "turn < 0 AS is_negative", "IF(turn < 0, ~turn, turn) AS distance")
-        .selectExpr("*", f"distance DIV {_NUMBERS_PER_SLICE} AS slice")
-    )
-    counted = running_totals(numbers, ["slice"], ["distance"], ["conv_id", "is_negative"], through=F.col("used"))
-    places = counted.where(~is_early).selectExpr("conv_id", "turn", "IF(is_negative, -through, through - 1) AS place")
-    later = rows.where(~is_early).join(materialize(places, "turn-places"), ["conv_id", "turn"])
-    return rows.where(is_early).withColumn("place", F.col("turn")).unionByName(later)
-
-
 def _links_between_sections(rows: DataFrame) -> DataFrame:
     """A split conversation's first turn, once for each of its sections. Only a system turn brings its text."""
     opening = F.expr(f"struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text)")
