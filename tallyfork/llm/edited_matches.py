@@ -1,0 +1,355 @@
+"""Seed matches for edited passages: every k-mer is a seed, and meets its first holder.
+
+Most shared k-mers are common phrases, and fetching both texts for each pair of holders would cost too much. So a
+shared seed travels with its context, one byte for each word around it, and pairs are verified on those. Words that
+differ may have the same byte, which only lets more pairs through to the alignment.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import TYPE_CHECKING
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfork.llm import minimizers
+from tallyfork.sources.tables import materialize
+
+if TYPE_CHECKING:
+    from tallyfork.llm.passages import PassageRules
+
+# K-mers are compared in buckets, one for so much text. A row for each would take far more time and disk.
+_TEXT_BYTES_PER_BUCKET = 1 << 22
+_LEAST_BUCKETS = 512
+_KMER = np.dtype([("hash", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("asks", "?")])
+# Contexts outweigh the texts, so the seeds are verified in passes that reuse the same disk.
+_PASSES = 3
+_PAIRS_AT_ONCE = 1 << 15
+_ROW_BITS = 20
+_BIGRAM_BITS = 11
+_PLACE_COLUMNS = "doc_id long, pass_no int, position int, repeats boolean"
+_CONTEXT_COLUMNS = """
+    doc_id long, position int, seed long, word_before long, word_after long,
+    context binary, open_seeds binary
+"""
+
+
+def match_open_seeds(texts: DataFrame, confirmed: DataFrame, rules: PassageRules) -> DataFrame:
+    """The matches that may lead to an edited passage over a seed that none of the `confirmed` passages touches."""
+    spans = confirmed.groupBy("doc_id").agg(F.collect_set(F.array("start_word", "end_word")).alias("spans"))
+    marked = texts.join(spans, "doc_id", "left")
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, _LEAST_BUCKETS)
+    places = (
+        marked.mapInArrow(partial(_pack_kmers, rules, buckets), "bucket int, count int, kmers binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_list_shared_places, _PLACE_COLUMNS)
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("pass_no", "position", "repeats")).alias("places"))
+    )
+    placed = marked.join(materialize(places, "shared-places"), "doc_id")
+    return reduce(DataFrame.union, (_match_places(placed, rules, pass_no) for pass_no in range(_PASSES)))
+
+
+def _match_places(placed: DataFrame, rules: PassageRules, pass_no: int) -> DataFrame:
+    grouped = (
+        placed.mapInArrow(partial(_list_contexts, rules, pass_no), _CONTEXT_COLUMNS)
+        .withColumnRenamed("seed", "group")
+        .repartition("group")
+        .sortWithinPartitions("group")
+    )
+    columns = "doc_id long, source_doc_id long, position int, source_position int"
+    return materialize(grouped.mapInArrow(partial(_match_holders, rules), columns), "edited-matches")
+
+
+def _pack_kmers(rules: PassageRules, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every k-mer. It asks for its holders if its context has an open seed, one outside all confirmed passages."""
+    k = rules.sure_words
+    for batch in batches:
+        word_hashes, owners, bounds, is_open = _read_words(batch, k)
+        kmers = minimizers.hash_kmers(word_hashes, k)
+        starts = np.flatnonzero(owners[: len(kmers)] == owners[k - 1 :])
+        owners, open_before = owners[starts], np.append(0, np.cumsum(is_open))
+        low = np.maximum(starts - rules.context_words, bounds[owners])
+        high = np.minimum(starts + rules.context_words, bounds[owners + 1] - k)
+        hashes, listed = kmers[starts], np.empty(len(starts), _KMER)
+        listed["hash"], listed["doc_id"] = hashes >> np.uint64(32), batch["doc_id"].to_numpy()[owners]
+        listed["position"], listed["asks"] = starts - bounds[owners], open_before[high + 1] > open_before[low]
+
+        dealt, order = _sorted_with_order((hashes.astype(np.uint32) >> 4) % buckets)
+        firsts = np.flatnonzero(_starts_run(dealt))
+        # Like bytes of all k-mers stand together, so that ids and positions compress well.
+        planes = listed.take(order).view(np.uint8).reshape(-1, _KMER.itemsize).T
+        codec, parts = pa.Codec("zstd"), np.split(planes, firsts, axis=1)[1:]
+        columns = {
+            "bucket": dealt[firsts].astype(np.int32),
+            "count": pa.array([part.shape[1] for part in parts], pa.int32()),
+            "kmers": pa.array([codec.compress(part.tobytes(), asbytes=True) for part in parts], pa.binary()),
+        }
+        yield pa.record_batch(columns)
+
+
+def _list_shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the k-mers stand that a document asks for and an earlier one holds."""
+    codec, packs = pa.Codec("zstd"), (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, of_bucket in groupby(packs, itemgetter(0)):
+        unpacked = (codec.decompress(packed, count * _KMER.itemsize) for _, count, packed in of_bucket)
+        planes = np.hstack([np.frombuffer(part, np.uint8).reshape(_KMER.itemsize, -1) for part in unpacked])
+        kmers = np.ascontiguousarray(planes.T).view(_KMER).ravel()
+        hashes, order = _sorted_with_order(kmers["hash"])
+        is_shared, is_first = _in_longer_runs(hashes)
+        kmers, firsts = kmers.take(order[is_shared]), np.flatnonzero(is_first)
+        doc_ids, holders = kmers["doc_id"], np.diff(firsts, append=len(kmers))
+        first_holder = np.minimum.reduceat(doc_ids, firsts).repeat(holders)
+        last_asker = np.maximum.reduceat(np.where(kmers["asks"], doc_ids, first_holder), firsts).repeat(holders)
+        columns = {
+            "doc_id": doc_ids.copy(),
+            "pass_no": (kmers["hash"] % _PASSES).astype(np.int32),
+            "position": kmers["position"].copy(),
+            "repeats": first_holder < doc_ids,
+        }
+        yield pa.record_batch(columns).filter((first_holder < last_asker) & (doc_ids <= last_asker))
+
+
+def _list_contexts(rules: PassageRules, pass_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each seed of the pass with its context, and a bit for each place there at which an open seed repeats."""
+    k, reach = rules.sure_words, rules.context_words
+    for batch in batches:
+        word_hashes, word_owners, bounds, is_open = _read_words(batch, k)
+        owners, places = batch["places"].value_parent_indices().to_numpy(), batch["places"].flatten()
+        # Rows that share an id are given each other's places too.
+        fits = places.field("position").to_numpy() + k <= np.diff(bounds)[owners]
+        if not fits.any():
+            continue
+        owners, places = owners[fits], places.filter(fits)
+        starts = bounds[owners] + places.field("position").to_numpy()
+
+        # The texts are set apart by filler words that differ from document to document.
+        fillers = batch["doc_id"].to_numpy().view(np.uint64).repeat(np.diff(bounds) + 2 * reach)
+        words = minimizers.combined(minimizers.combined(fillers, np.arange(len(fillers), dtype=np.uint64)), fillers)
+        words[np.arange(len(word_hashes)) + reach * (2 * word_owners + 1)] = word_hashes
+        at = starts + reach * (2 * owners + 1)
+        repeats_openly = np.zeros(len(words), bool)
+        repeats_openly[at] = is_open[starts] & places.field("repeats").to_numpy(zero_copy_only=False)
+        in_pass = places.field("pass_no").to_numpy() == pass_no
+        if not in_pass.any():
+            continue
+        owners, places, at = owners[in_pass], places.filter(in_pass), at[in_pass]
+
+        width, kmers = k + 2 * reach, minimizers.hash_kmers(words, k)
+        columns = {
+            "doc_id": batch["doc_id"].take(owners),
+            "position": places.field("position"),
+            "seed": kmers[at].view(np.int64),
+            "word_before": words[at - 1].view(np.int64),
+            "word_after": words[at + k].view(np.int64),
+            "context": _as_binary(sliding_window_view(words.astype(np.uint8), width)[at - reach]),
+            "open_seeds": _as_binary(np.packbits(sliding_window_view(repeats_openly, 2 * reach + 1)[at - reach], 1)),
+        }
+        yield pa.record_batch(columns)
+
+
+def _read_words(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, ...]:
+    """The words' hashes and texts, the texts' bounds, and whether each k-mer lies outside the confirmed spans."""
+    word_hashes, owners = minimizers.hash_words(batch["text"])
+    bounds, is_open = np.searchsorted(owners, np.arange(len(batch) + 1)), np.ones(len(owners), bool)
+    for (first, last), spans in zip(pairwise(bounds), batch["spans"].to_pylist()):
+        for start, end in spans or ():
+            is_open[first:last][max(start - k + 1, 0) : end] = False
+    return word_hashes, owners, bounds, is_open
+
+
+def _match_holders(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_groups(batches):
+        doc_ids, positions = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
+        groups = np.cumsum(_starts_run(rows["group"].to_numpy())) - 1
+        contexts, open_seeds = _as_matrix(rows["context"]), _as_matrix(rows["open_seeds"])
+        asks, represents = open_seeds.any(axis=1), _in_first_holder(groups, doc_ids)
+
+        for neighbour, outwards in (("word_after", contexts), ("word_before", contexts[:, ::-1])):
+            beyond = outwards[:, -rules.context_words :][:, : rules.widest_needed_gap + 3]
+            for ones, others in _resuming_pairs(groups, rows[neighbour].to_numpy(), beyond, asks):
+                is_source = represents[others] & (doc_ids[others] < doc_ids[ones])
+                ones, others = _verified(rules, contexts, open_seeds, ones[is_source], others[is_source])
+                if len(ones):
+                    columns = [values[side] for values in (doc_ids, positions) for side in (ones, others)]
+                    yield pa.record_batch(columns, ["doc_id", "source_doc_id", "position", "source_position"])
+
+
+def _in_first_holder(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    return doc_ids == np.minimum.reduceat(doc_ids, np.flatnonzero(_starts_run(groups)))[groups]
+
+
+def _resuming_pairs(
+    groups: np.ndarray, neighbours: np.ndarray, beyond: np.ndarray, asks: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a group whose texts part next to the seed, and share three words in a row again `beyond` it.
+
+    Only such a run makes up for an edit in an alignment. Texts that don't part here meet at the next seed.
+    """
+    order = np.lexsort((neighbours, groups))
+    words = beyond[order].astype(np.int64)
+    trigrams = groups[order, None] << 24 | words[:, :-2] << 16 | words[:, 1:-1] << 8 | words[:, 2:]
+    keys = _distinct(trigrams << _ROW_BITS | np.arange(len(order))[:, None])
+    is_shared, is_first = _in_longer_runs(keys >> _ROW_BITS)
+    rows = order[keys[is_shared] & (1 << _ROW_BITS) - 1]
+
+    # A row's partners are the holders of its trigram, but for those among them that have its own neighbour.
+    first, holders = _runs(is_first)
+    first_alike, alike = _runs(is_first | _starts_run(neighbours[rows]))
+    asking = np.flatnonzero(asks[rows] & (holders > alike))
+    asking = asking[np.argsort(rows[asking])]
+    turns = np.cumsum((holders - alike)[asking]) // _PAIRS_AT_ONCE
+    for some in np.split(asking, np.flatnonzero(np.diff(turns)) + 1):
+        counts = holders[some] - alike[some]
+        partners = np.arange(counts.sum()) + (first[some] + counts - np.cumsum(counts)).repeat(counts)
+        partners += (partners >= first_alike[some].repeat(counts)) * alike[some].repeat(counts)
+        yield divmod(_distinct(rows[some].repeat(counts) << _ROW_BITS | rows[partners]), 1 << _ROW_BITS)
+
+
+def _verified(
+    rules: PassageRules, contexts: np.ndarray, open_seeds: np.ndarray, ones: np.ndarray, others: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may lie in a passage with an open seed. The cheapest tests come first."""
+    in_common = _bigrams_in_common(contexts, ones, others)
+    kept = np.flatnonzero(in_common.sum(axis=1, dtype=np.int32) >= rules.sure_bigrams)
+    kept = kept[_may_add_a_passage(rules, in_common[kept], open_seeds[ones[kept]])]
+    kept = kept[_bigrams_in_common(contexts, others[kept], ones[kept]).sum(axis=1) >= rules.sure_bigrams]
+    parts = np.split(kept, range(0, len(kept), 1024))[1:]
+    alike = [part[_may_be_alike(rules, contexts[ones[part]], contexts[others[part]])] for part in parts]
+    kept = np.concatenate(alike) if alike else kept
+    return ones[kept], others[kept]
+
+
+def _bigrams_in_common(contexts: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each pair and each two neighbouring words of the one context, whether the other may have them too."""
+
+    def bigrams(rows: np.ndarray) -> np.ndarray:
+        words = contexts[rows].astype(np.uint16)
+        return (words[:, :-1] << 8 | words[:, 1:]) * np.uint16(0x9E37) >> 16 - _BIGRAM_BITS
+
+    sources, numbers = np.unique(others, return_inverse=True)
+    holds = np.zeros((len(sources), 1 << _BIGRAM_BITS), bool)
+    np.put_along_axis(holds, bigrams(sources), True, axis=1)
+    return holds.take((numbers[:, None] << _BIGRAM_BITS) + bigrams(ones))
+
+
+def _may_add_a_passage(rules: PassageRules, in_common: np.ndarray, open_seeds: np.ndarray) -> np.ndarray:
+    """Whether as many bigrams are in common as in a passage's length there must be, and those of an open seed."""
+    before = np.zeros((len(in_common), in_common.shape[1] + 1), np.int32)
+    np.cumsum(in_common, axis=1, out=before[:, 1:])
+
+    def within(words: int) -> np.ndarray:
+        return before[:, words - 1 :] - before[:, : before.shape[1] - words + 1]
+
+    is_open = np.unpackbits(open_seeds, axis=1, count=2 * rules.context_words + 1)
+    adds = (is_open & (within(rules.sure_words) == rules.sure_words - 1)).any(axis=1)
+    return adds & (within(rules.min_words) >= rules.sure_bigrams).any(axis=1)
+
+
+def _may_be_alike(rules: PassageRules, contexts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    """Whether an alignment through the seed can be long and alike enough, if the words beyond the contexts match.
+
+    A passage of twice the least length has a half that is a passage too, so no longer one needs to be thought of.
+    """
+    # A passage has at least this many matches for each edit, so its score isn't negative.
+    reach, edit_cost = rules.context_words, int(rules.min_identity / max(1 - rules.min_identity, 0.01))
+    ahead = _best_scores(contexts[:, -reach:], sources[:, -reach:], edit_cost)
+    behind = _best_scores(contexts[:, reach - 1 :: -1], sources[:, reach - 1 :: -1], edit_cost)
+    lengths = np.arange(reach + 1) + rules.sure_words
+    this_far_or_more = np.maximum.accumulate(behind[::-1])[::-1]
+    best = (ahead + this_far_or_more[(rules.min_words - lengths).clip(min=0)]).max(axis=0)
+    unseen = (2 * rules.min_words - reach - lengths).clip(min=0)[:, None]
+    for to_the_edge, other in ((ahead, behind), (behind, ahead)):
+        best = np.maximum(best, to_the_edge[-1] + (other + unseen).max(axis=0))
+    return best + rules.sure_words >= 0
+
+
+def _best_scores(words: np.ndarray, sources: np.ndarray, edit_cost: int) -> np.ndarray:
+    """For each number of leading words and each pair, the best score of aligning them, with 1 for a match.
+
+    The last row also stands for the alignments that use up the source's words.
+    """
+    reach, words, backwards = words.shape[1], np.ascontiguousarray(words.T), np.ascontiguousarray(sources.T[::-1])
+    score = np.min_scalar_type(-2 * (reach + 1) * (edit_cost + 1)).type
+    # The table is filled by antidiagonals, whose cells depend only on the two before. Rows count the words used.
+    older, last, scores = np.zeros((3, reach + 1, words.shape[1]), score)
+    best = scores - (edit_cost * np.arange(reach + 1)[:, None]).astype(score)
+    for used in range(1, 2 * reach + 1):
+        low, high = max(used - reach, 1), min(used, reach + 1)
+        cells, above = slice(low, high), slice(low - 1, high - 1)
+        gains = (words[above] == backwards[reach - used + low : reach - used + high]) * score(1 + edit_cost)
+        scores[cells] = np.maximum(np.maximum(last[cells], last[above]), older[above] + gains) - edit_cost
+        np.maximum(best[cells], scores[cells], out=best[cells])
+        if used <= reach:
+            scores[0] = scores[used] = -edit_cost * used
+        else:
+            np.maximum(best[-1], scores[low], out=best[-1])
+        older, last, scores = last, scores, older
+    return best.astype(np.int32)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted rows in batches that end where a group does."""
+    pending = []
+    for batch in (whole.slice(start, 4096) for whole in batches for start in range(0, len(whole), 4096)):
+        groups = batch["group"].to_numpy()
+        last = np.searchsorted(groups, groups[-1])
+        if last or pending and pending[-1]["group"][-1].as_py() != groups[0]:
+            yield _joined([*pending, batch.slice(0, last)])
+            pending = []
+        pending.append(batch.slice(last))
+    if pending:
+        yield _joined(pending)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (batch,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return batch
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _runs(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the start and the length of its run."""
+    starts = np.flatnonzero(is_first)
+    lengths = np.diff(starts, append=len(is_first))
+    return starts.repeat(lengths), lengths.repeat(lengths)
+
+
+def _in_longer_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted values occur more than once, and which of those start a run."""
+    is_first = _starts_run(values)
+    is_shared = ~(is_first & np.roll(is_first, -1))
+    return is_shared, is_first[is_shared]
+
+
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of 32 bits in order, and where each stood. This is several times faster than a stable argsort."""
+    keys = np.sort(values.astype(np.uint64) << np.uint64(32) | np.arange(len(values), dtype=np.uint64))
+    return keys >> np.uint64(32), keys.astype(np.uint32)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, axis=None)
+    return values[_starts_run(values)]
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    content = pa.py_buffer(matrix.tobytes())
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, content]).cast(pa.binary())
+
+
+def _as_matrix(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(values), -1)

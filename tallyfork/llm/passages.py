@@ -8,20 +8,24 @@ its source. Only what the alignment confirms is reported.
 Texts that quote parts of a passage can draw all its seeds away from the text that has it whole. So every stretch
 of a passage's length also has a long seed, and if that is shared but the stretch isn't confirmed word for word,
 the stretch itself becomes a seed for a second search. No verbatim passage escapes both.
+
+Those two searches settle the bulk cheaply, but can miss edited passages. Wherever they confirm nothing, a third
+takes every k-mer as a seed: see `edited_matches`.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfork.llm import minimizers
@@ -29,11 +33,13 @@ from tallyfork.llm.alignment import Block, passages_along
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chaining import collinear_chains
 from tallyfork.llm.corpus import identified_texts
+from tallyfork.llm.edited_matches import match_open_seeds
 from tallyfork.llm.runtime import prepare_workers, releasing_shuffles
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
+from tallyfork.sources.folders import literal_path, working_folder, working_step
 from tallyfork.sources.tables import materialize
 
-_SHORT, _LONG, _WHOLE = range(3)
+_SHORT, _LONG, _WHOLE, _VERIFIED = range(4)
 _SEED_COLUMNS = "doc_id long, seed long, position int, kind byte, is_first boolean"
 _ALIGNED_COLUMNS = """
     doc_id long,
@@ -49,8 +55,9 @@ _ALIGNED_COLUMNS = """
 class PassageRules:
     """A passage has `min_words` or more, and at least `min_identity` of its alignment are matching words.
 
-    Texts that have `seed_words + seed_window - 1` words in a row in common share a short seed. Passages that are
-    edited more densely than that are found only with some probability; a window of 1 makes every k-mer a seed.
+    `seed_words` and `seed_window` shape the sparse seeds of the first search. The last search seeds every run of
+    `sure_words`, so each passage has a seed however it is edited. An alignment goes past an edit only if three
+    equal words in a row follow, so words beyond the last such run don't count towards a passage's length.
     """
 
     min_words: int = 50
@@ -70,6 +77,29 @@ class PassageRules:
     def long_window(self) -> int:
         return self.min_words - self.long_words + 1
 
+    @cached_property
+    def sure_words(self) -> int:
+        """Every passage has this many unedited words in a row, even if its edits are spread evenly."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        edits = (max(e for e in range(n) if (n - e) / n >= self.min_identity) for n in lengths)
+        return min(self.seed_words, *(n // (e + 1) for n, e in zip(lengths, edits)))
+
+    @property
+    def sure_bigrams(self) -> int:
+        """Some `min_words` of every passage keep this many pairs of neighbours, even if edits crowd its middle."""
+        broken = 2 * (1 - self.min_identity)
+        return self.min_words - 1 - math.ceil((2 * self.min_words + 1) * broken / (1 + broken))
+
+    @property
+    def widest_needed_gap(self) -> int:
+        """Only a part that is a passage by itself can make up for a wider gap than this."""
+        return math.ceil(2 * (self.min_words - 1) * (1 / self.min_identity - 1))
+
+    @property
+    def context_words(self) -> int:
+        """How many words on each side of a seed it takes to verify it."""
+        return max(self.min_words, self.widest_needed_gap + 3)
+
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row for each passage that `doc_id` repeats from `source_doc_id`, a document with a smaller id.
@@ -88,12 +118,13 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         first = _search(texts, texts.mapInArrow(partial(_list_minimizers, rules), _SEED_COLUMNS), rules)
         unconfirmed = first.drop("passages").mapInArrow(partial(_list_unconfirmed, rules), _SEED_COLUMNS)
         second = _search(texts, unconfirmed, rules)
+        confirmed = first.union(second).selectExpr("doc_id", "inline(passages)")
+        third = _search_edited(texts, confirmed, rules)
 
     best_first = "start_word", F.desc("end_word"), F.desc("identity"), "source_doc_id", "source_start_word"
     earlier = Window.partitionBy("doc_id").orderBy(*best_first).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        first.union(second)
-        .selectExpr("doc_id", "inline(passages)")
+        confirmed.union(third.selectExpr("doc_id", "inline(passages)"))
         .withColumn("covered", F.max("end_word").over(earlier))
         .where("end_word > coalesce(covered, 0)")
         .drop("covered")
@@ -120,11 +151,31 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 def _search(texts: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
     """For each document with a shared seed, its passages and its stretches that remain unconfirmed."""
-    matches = _match_seeds(materialize(seeds, "seeds")).repartition("doc_id")
+    return _stored(texts.sparkSession, lambda: _align(texts, _match_seeds(materialize(seeds, "seeds")), rules))
+
+
+def _search_edited(texts: DataFrame, confirmed: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each document with a verified match outside the confirmed passages, its further passages."""
+
+    def search() -> DataFrame:
+        return _align(texts, match_open_seeds(texts, confirmed, rules).withColumn("kind", F.lit(_VERIFIED)), rules)
+
+    return _stored(texts.sparkSession, search)
+
+
+def _stored(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
+    """Keep a search's result, and free the scratch space of its seeds and chains for the next one."""
+    path = f"{working_folder(spark, 'alignments')}/rows"
+    with working_step(spark):
+        search().write.parquet(path)
+    return spark.read.schema(_ALIGNED_COLUMNS).parquet(literal_path(path))
+
+
+def _align(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
     # Until a chain has its excerpt, its doc_id is that of the source. Both joins thus share one shuffle of the
     # texts, and adaptive execution splits a source that many chains have.
     chains = scan_partitions(
-        matches.sortWithinPartitions(*matches.columns),
+        matches.repartition("doc_id").sortWithinPartitions(*matches.columns),
         partial(_chain_matches, rules),
         "doc_id long, repeated_in long, chain array<array<int>>",
     )
@@ -134,7 +185,7 @@ def _search(texts: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFram
         "doc_id long, found struct<source_id: long, chain: array<array<int>>, offset: int, excerpt: binary>",
     )
     paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")), "doc_id")
-    return materialize(scan_partitions(paired, partial(_align_chains, rules), _ALIGNED_COLUMNS), "alignments")
+    return scan_partitions(paired, partial(_align_chains, rules), _ALIGNED_COLUMNS)
 
 
 def _match_seeds(seeds: DataFrame) -> DataFrame:
@@ -193,7 +244,7 @@ def _chain_matches(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple
         matches = list(of_document)
         if shared := [(position, position) for _, _, position, _, kind in matches if kind == _LONG]:
             yield doc_id, doc_id, shared
-        # A short seed with no other match nearby, from any source, is a common phrase and not a passage.
+        # A short seed with no other match nearby, from any source, is left for the third search to verify.
         evidence = sorted(position for _, _, position, _, kind in matches for _ in range(1 if kind == _SHORT else 2))
         for source_id, of_source in groupby((match for match in matches if match[1] < doc_id), itemgetter(1)):
             for chain in collinear_chains(list(dict.fromkeys(match[2:4] for match in of_source))):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from collections.abc import Container
 
 import pyarrow as pa
 import pytest
@@ -33,6 +34,10 @@ def around(seed: int, words: list[str], before: int = 30) -> str:
     return f"{prose(seed, before)} {' '.join(words)} {prose(seed + 5000, 30)}"
 
 
+def replacing(words: list[str], places: Container[int]) -> list[str]:
+    return [f"new{index}" if index in places else word for index, word in enumerate(words)]
+
+
 def assert_whole_and_true(found: list, texts: dict[int, str], min_words: int) -> None:
     """Every reported passage is similar to its source, and together they cover every verbatim repeat."""
     words, covered = {doc_id: text.encode().lower().split() for doc_id, text in texts.items()}, defaultdict(set)
@@ -98,6 +103,18 @@ def test_verbatim_passages_are_found_although_earlier_texts_quote_all_their_part
     assert sorted(row[:4] for row in found) == [(501, 500, 30, 150), (502, 500, 30, 80), (601, 600, 30, 81)]
 
 
+def test_every_densely_edited_passage_is_found(spark):
+    # Passages made up for the test and corrupted on purpose. The last kind has one unedited run of over 3 words.
+    evenly = [(words, range(step - 1, words - 3, step)) for words in (59, 100) for step in (5, 6, 7, 8, 10)]
+    texts, expected = {}, []
+    for number, (length, replaced) in enumerate([*evenly, (53, range(3, 40, 4))] * 20):
+        source_id, words = 10_000 + 2 * number, prose(20_000 + number, length).split()
+        texts[source_id] = around(source_id, words)
+        texts[source_id + 1] = around(source_id + 1, replacing(words, replaced))
+        expected.append((source_id + 1, source_id, *(30, 30 + length) * 2, (length - len(replaced)) / length))
+    assert sorted(row[:7] for row in find_repeated_passages(documents(spark, texts)).collect()) == expected
+
+
 def test_removal_keeps_the_first_of_many_occurrences_and_all_rows(spark):
     shared = "\n".join(PASSAGE)
     rows = [(doc_id, f"é{doc_id}\u00a0🌮 {shared}\tend{doc_id}") for doc_id in range(10, 310)]
