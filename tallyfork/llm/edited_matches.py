@@ -1,4 +1,4 @@
-"""Seed matches for edited passages: every k-mer is a seed, and meets its first holder.
+"""Seed matches for edited passages: every k-mer is a seed, and meets all its holders in earlier documents.
 
 Most shared k-mers are common phrases, and fetching both texts for each pair of holders would cost too much. So a
 shared seed travels with its context, one byte for each word around it, and pairs are verified on those. Words that
@@ -29,15 +29,17 @@ if TYPE_CHECKING:
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 _LEAST_BUCKETS = 512
 _KMER = np.dtype([("hash", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("asks", "?")])
+# A hot seed's holders are dealt into blocks of this size, and every two blocks meet in a group of their own.
+_HOLDERS_PER_BLOCK = 8192
 # Contexts outweigh the texts, so the seeds are verified in passes that reuse the same disk.
 _PASSES = 3
 _PAIRS_AT_ONCE = 1 << 15
 _ROW_BITS = 20
 _BIGRAM_BITS = 11
-_PLACE_COLUMNS = "doc_id long, pass_no int, position int, repeats boolean"
+_PLACE_COLUMNS = "doc_id long, pass_no int, position int, blocks int, repeats boolean"
 _CONTEXT_COLUMNS = """
-    doc_id long, position int, seed long, word_before long, word_after long,
-    context binary, open_seeds binary
+    doc_id long, position int, blocks int, seed long, word_before long, word_after long,
+    context_hash long, context binary, open_seeds binary
 """
 
 
@@ -54,7 +56,7 @@ def match_open_seeds(texts: DataFrame, confirmed: DataFrame, rules: PassageRules
         .mapInArrow(_list_shared_places, _PLACE_COLUMNS)
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("pass_no", "position", "repeats")).alias("places"))
+        .agg(F.collect_list(F.struct("pass_no", "position", "blocks", "repeats")).alias("places"))
     )
     placed = marked.join(materialize(places, "shared-places"), "doc_id")
     return reduce(DataFrame.union, (_match_places(placed, rules, pass_no) for pass_no in range(_PASSES)))
@@ -63,7 +65,9 @@ def match_open_seeds(texts: DataFrame, confirmed: DataFrame, rules: PassageRules
 def _match_places(placed: DataFrame, rules: PassageRules, pass_no: int) -> DataFrame:
     grouped = (
         placed.mapInArrow(partial(_list_contexts, rules, pass_no), _CONTEXT_COLUMNS)
-        .withColumnRenamed("seed", "group")
+        .selectExpr("*", "pmod(hash(doc_id, position), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumn("group", F.expr("xxhash64(seed, least(own, other), greatest(own, other))"))
+        .drop("seed", "blocks", "own", "other")
         .repartition("group")
         .sortWithinPartitions("group")
     )
@@ -115,6 +119,7 @@ def _list_shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             "doc_id": doc_ids.copy(),
             "pass_no": (kmers["hash"] % _PASSES).astype(np.int32),
             "position": kmers["position"].copy(),
+            "blocks": (1 + holders // _HOLDERS_PER_BLOCK).astype(np.int32).repeat(holders),
             "repeats": first_holder < doc_ids,
         }
         yield pa.record_batch(columns).filter((first_holder < last_asker) & (doc_ids <= last_asker))
@@ -146,12 +151,15 @@ def _list_contexts(rules: PassageRules, pass_no: int, batches: Iterator[pa.Recor
         owners, places, at = owners[in_pass], places.filter(in_pass), at[in_pass]
 
         width, kmers = k + 2 * reach, minimizers.hash_kmers(words, k)
+        around = (kmers[at + offset] for offset in (*range(-reach, reach, k), reach))
         columns = {
             "doc_id": batch["doc_id"].take(owners),
             "position": places.field("position"),
+            "blocks": places.field("blocks"),
             "seed": kmers[at].view(np.int64),
             "word_before": words[at - 1].view(np.int64),
             "word_after": words[at + k].view(np.int64),
+            "context_hash": reduce(minimizers.combined, around).view(np.int64),
             "context": _as_binary(sliding_window_view(words.astype(np.uint8), width)[at - reach]),
             "open_seeds": _as_binary(np.packbits(sliding_window_view(repeats_openly, 2 * reach + 1)[at - reach], 1)),
         }
@@ -173,7 +181,7 @@ def _match_holders(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> It
         doc_ids, positions = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
         groups = np.cumsum(_starts_run(rows["group"].to_numpy())) - 1
         contexts, open_seeds = _as_matrix(rows["context"]), _as_matrix(rows["open_seeds"])
-        asks, represents = open_seeds.any(axis=1), _in_first_holder(groups, doc_ids)
+        asks, represents = open_seeds.any(axis=1), _first_of_each_context(groups, rows["context_hash"], doc_ids)
 
         for neighbour, outwards in (("word_after", contexts), ("word_before", contexts[:, ::-1])):
             beyond = outwards[:, -rules.context_words :][:, : rules.widest_needed_gap + 3]
@@ -185,8 +193,11 @@ def _match_holders(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> It
                     yield pa.record_batch(columns, ["doc_id", "source_doc_id", "position", "source_position"])
 
 
-def _in_first_holder(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    return doc_ids == np.minimum.reduceat(doc_ids, np.flatnonzero(_starts_run(groups)))[groups]
+def _first_of_each_context(groups: np.ndarray, context_hashes: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    keys = minimizers.combined(groups.view(np.uint64), context_hashes.to_numpy().view(np.uint64))
+    order, is_first = np.lexsort((doc_ids, keys)), np.empty(len(keys), bool)
+    is_first[order] = _starts_run(keys[order])
+    return is_first
 
 
 def _resuming_pairs(

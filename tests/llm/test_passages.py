@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfork.llm import jobs
+from tallyfork.llm import edited_matches, jobs
 from tallyfork.llm.alignment import align_chain, passages_in
 from tallyfork.llm.chaining import GAP_COST, chain_scores, collinear_chains
 from tallyfork.llm.minimizers import hash_words, minimizers
@@ -115,6 +115,20 @@ def test_every_densely_edited_passage_is_found(spark):
     assert sorted(row[:7] for row in find_repeated_passages(documents(spark, texts)).collect()) == expected
 
 
+@pytest.mark.parametrize("exact_copies", [0, edited_matches._HOLDERS_PER_BLOCK])
+def test_edited_passages_are_found_although_earlier_texts_quote_all_their_parts(spark, exact_copies):
+    # Made-up quotes and corrupted copies. Copies of the part around the edit of text 502 make its seeds hot.
+    quotes = {start: around(100 + start, PASSAGE[start : start + 49]) for start in range(72)}
+    quotes |= {-1 - copy: " ".join(PASSAGE[35:46]) for copy in range(exact_copies)}
+    edited = replacing(PASSAGE, [40, 80])
+    whole = {500: around(10, PASSAGE), 501: around(20, edited), 502: around(30, PASSAGE[:40] + PASSAGE[41:80])}
+    found = find_repeated_passages(documents(spark, quotes | whole)).collect()
+    assert sorted(row[:7] for row in found) == [
+        (501, 500, 30, 150, 30, 150, 118 / 120),
+        (502, 500, 30, 109, 30, 110, 79 / 80),
+    ]
+
+
 def test_removal_keeps_the_first_of_many_occurrences_and_all_rows(spark):
     shared = "\n".join(PASSAGE)
     rows = [(doc_id, f"é{doc_id}\u00a0🌮 {shared}\tend{doc_id}") for doc_id in range(10, 310)]
