@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 # An alignment earns 1 for a matching word and pays this for an inserted, deleted or replaced one.
 _EDIT_COST = 2
-# More edits in a row than this end a passage.
+# More edits in a row than this end an extension. The alignment goes on from the chain's next match.
 LONGEST_EDIT = 10
 _LOOKAHEAD = 2 * LONGEST_EDIT
 
@@ -77,7 +77,7 @@ def passages_in(blocks: list[Block], min_words: int, min_identity: float) -> Ite
         edits = [max(b.start - a.start, b.source_start - a.source_start) - a.length for a, b in pairwise(part)]
         matches = sum(block.length for block in part)
         identity = matches / (matches + sum(edits))
-        if identity >= min_identity and max(edits, default=0) <= LONGEST_EDIT:
+        if identity >= min_identity:
             yield Passage(part[0].start, end, part[0].source_start, source_end, identity)
         else:
             widest = max(range(len(edits)), key=lambda gap: (edits[gap], -abs(2 * gap - len(edits))))

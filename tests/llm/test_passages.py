@@ -129,6 +129,19 @@ def test_edited_passages_are_found_although_earlier_texts_quote_all_their_parts(
     ]
 
 
+def test_identity_alone_decides_whether_a_gap_is_bridged(spark):
+    # Made-up passages of 90 words. Unrelated words are put into the middle of the copy, or of the source.
+    texts, expected = {}, []
+    for gap in (11, 22, 23):
+        for source_id, added, dropped in ((10 * gap, gap, 0), (10 * gap + 2, 0, gap)):
+            words = prose(1000 + source_id, 90).split()
+            for doc_id, extra in ((source_id, dropped), (source_id + 1, added)):
+                texts[doc_id] = around(doc_id, words[:45] + prose(2000 + doc_id, extra).split() + words[45:])
+            if gap < 23:
+                expected.append((source_id + 1, source_id, 30, 120 + added, 30, 120 + dropped, 90 / (90 + gap)))
+    assert sorted(row[:7] for row in find_repeated_passages(documents(spark, texts)).collect()) == expected
+
+
 def test_removal_keeps_the_first_of_many_occurrences_and_all_rows(spark):
     shared = "\n".join(PASSAGE)
     rows = [(doc_id, f"é{doc_id}\u00a0🌮 {shared}\tend{doc_id}") for doc_id in range(10, 310)]
