@@ -18,7 +18,7 @@ from tallyfork.llm.pretokens import CachedEncoder
 LARGEST_FILE_BYTES = 64 * 1024 * 1024
 _TEXTS_PER_CALL = 2048
 # The protocol buffer `normalizer_spec { add_dummy_prefix: false }`. Appended to a model, it overrides that field.
-_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
+NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 # Holds every kind of place where texts are cut, beside the white space that tokenizers like to rewrite.
 _PROBE = "  One, two.\nThree   1.5,2 it's\n\n été.  e.g., \t x\r\n"
 
@@ -75,7 +75,7 @@ class PieceTokenizer:
 
     @cached_property
     def encoder(self) -> CachedEncoder:
-        model = SentencePieceProcessor(model_proto=self.content + _NO_LEADING_SPACE)
+        model = SentencePieceProcessor(model_proto=self.content + NO_LEADING_SPACE)
         return CachedEncoder(partial(model.encode, num_threads=1))
 
     def prepared(self, texts: pa.Array) -> pa.Array:

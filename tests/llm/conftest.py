@@ -5,9 +5,10 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyfork.llm.jobs import BYTE_TOKENIZER
+from tallyfork.llm.jobs import BYTE_TOKENIZER, PIECE_TOKENIZER
 from tallyfork.llm.tokenizer_files import tokenizer_path
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENT_SCHEMA, document_table, prose, write_corpus
 
@@ -22,6 +23,16 @@ def byte_library(byte_tokenizer: str) -> Tokenizer:
     return Tokenizer.from_file(byte_tokenizer)
 
 
+@pytest.fixture(scope="session")
+def piece_model() -> str:
+    return tokenizer_path(PIECE_TOKENIZER)
+
+
+@pytest.fixture(scope="session")
+def piece_library(piece_model: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=piece_model)
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample documents, with awkward texts and a very long one under negative ids."""
