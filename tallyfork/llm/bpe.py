@@ -80,6 +80,11 @@ def encode_and_verify(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return both.withColumns({"token_ids": F.col("token_ids.ids"), "decodes_to_text": F.col("token_ids.is_intact")})
 
 
+def token_bytes(tokenizer_path: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    return _spellings(_read_byte_level_bpe(tokenizer_path)).to_pylist()
+
+
 class MergeTable:
     """The merges of a vocabulary of `size` symbols, each a left symbol, a right one and their result, best first."""
 

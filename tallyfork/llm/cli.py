@@ -15,9 +15,12 @@ COMMANDS = (
     jobs.exact_duplicates,
     jobs.near_duplicates,
     jobs.repeated_passages,
+    jobs.periodic_runs,
     jobs.training_mixture,
     jobs.document_lengths,
     jobs.bpe_round_trip,
+    jobs.piece_round_trip,
+    jobs.tokenizer_agreement,
     jobs.token_shards,
     jobs.chat_windows,
     jobs.nearest_embeddings,

@@ -8,19 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfork.llm import bpe
+from tallyfork.llm import bpe, pieces
 from tallyfork.llm.chat import format_conversations
 from tallyfork.llm.corpus import read_table
 from tallyfork.llm.exact_dedup import find_exact_duplicates
 from tallyfork.llm.language_id import identify_languages, learn_languages
+from tallyfork.llm.link_counts import count_linked_pairs, score_links
 from tallyfork.llm.mixing import Level, Recipe, draw_mixture
 from tallyfork.llm.passages import find_repeated_passages
+from tallyfork.llm.periodic_runs import find_periodic_runs, summarize_runs
 from tallyfork.llm.simhash import find_near_duplicates
+from tallyfork.llm.token_alignment import align_tokens, groups_digest
 from tallyfork.llm.token_counts import count_tokens
 from tallyfork.llm.token_files import read_token_files, write_token_files
 from tallyfork.llm.tokenizer_files import tokenizer_path
 from tallyfork.llm.top_k import quantise, top_k_by_inner_product
 from tallyfork.sources.folders import temporary_folder
+from tallyfork.sources.tables import materialize
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -85,12 +89,34 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode every document, and report its number of tokens and digests of both results."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_digests(bpe.decode(encoded, tokenizer))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document by SentencePiece, and report its number of tokens and digests of both."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _round_trip_digests(pieces.encode_and_decode(docs, tokenizer_path(PIECE_TOKENIZER, tokenizer_dir)))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and report its tokens, groups and links, and how usual those are.
+
+    The texts are aligned once. Only their distinct linked pairs are stored, to be counted and then scored.
+    """
+    tokenizers = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *tokenizers)
+    counted = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends_a", "n_links": "links_a"}
+    sizes = (F.size(f"alignment.{field}").cast("long").alias(name) for name, field in counted.items())
+    digest = groups_digest(F.col("alignment")).alias("groups_sha256")
+    docs = materialize(aligned.select("doc_id", *sizes, digest, "alignment.linked_pairs"), "alignments")
+    scored = docs.join(score_links(docs, count_linked_pairs(docs)).hint("merge"), "doc_id", "left")
+    scores = (F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum"))
+    return scored.select("doc_id", *counted, *scores, "groups_sha256")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of six words or more that repeat four times, and digests of them and of what is left."""
+    return summarize_runs(find_periodic_runs(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +167,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     model = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def _round_trip_digests(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
