@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.llm import minimizers
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 if TYPE_CHECKING:
     from tallyfork.llm.passages import PassageRules

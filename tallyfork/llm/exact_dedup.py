@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.corpus import documents_named, identified_texts
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 ASCII_WHITE_SPACE = r"[\x20\x09-\x0D]"
 _SPLITTER_BYTES = 32

@@ -24,7 +24,7 @@ from tallyfork.llm.token_files import read_token_files, write_token_files
 from tallyfork.llm.tokenizer_files import tokenizer_path
 from tallyfork.llm.top_k import quantise, top_k_by_inner_product
 from tallyfork.sources.folders import temporary_folder
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"

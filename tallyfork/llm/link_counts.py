@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 # The table of this many pairs takes about 30 MB.
 BROADCAST_PAIRS = 500_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfork.llm.corpus import documents_named
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.operators.running_totals import running_totals
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ from tallyfork.llm.edited_matches import match_open_seeds
 from tallyfork.llm.runtime import prepare_workers, releasing_shuffles
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.sources.folders import literal_path, working_folder, working_step
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 _SHORT, _LONG, _WHOLE, _VERIFIED = range(4)
 _SEED_COLUMNS = "doc_id long, seed long, position int, kind byte, is_first boolean"

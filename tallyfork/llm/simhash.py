@@ -22,7 +22,7 @@ from tallyfork.llm.runtime import prepare_workers
 from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
 from tallyfork.operators.hot_keys import for_hot_keys
 from tallyfork.operators.linking import group_leaders
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 HASH_SEED = 42
 _SEGMENT_BITS = 32

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.llm.runtime import prepare_workers
 from tallyfork.operators.sizing import spread
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 
 IMPACT_LEVELS = 64
 # Each pass reads the segments down to a contribution this many times smaller than the pass before.

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tallyfork.llm.simhash import fingerprint
-from tallyfork.sources.tables import materialize
+from tallyfork.sources.scratch import materialize
 from tests.llm.support import AWKWARD_TEXTS, document_table, documents, write_corpus
 
 
