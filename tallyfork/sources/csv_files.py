@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from tallyfork.operators.running_totals import running_totals
+from tallyfork.schemas import Columns, ddl
+from tallyfork.sources.folders import literal_path
 
 # The most rows that a spreadsheet opens. It also bounds what one task reads back.
 ROWS_PER_FILE = 1_000_000
@@ -35,6 +37,12 @@ def csv_reader(spark: SparkSession, encoding: str = "UTF-8") -> DataFrameReader:
     return spark.read.format("csv").options(header=True, encoding=encoding, multiLine=True, **quoting)
 
 
+def read_csv_files(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
+    """A folder of such files under a declared schema. A file that doesn't fit it is an error."""
+    reader = csv_reader(spark).schema(ddl(columns)).options(mode="FAILFAST", enforceSchema=False)
+    return reader.load(literal_path(folder))
+
+
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort for a writer, nulls last: its files, taken in name order, hold the rows in this order.
 

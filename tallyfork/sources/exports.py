@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.times import from_epoch_seconds
 from tallyfork.operators.sizing import MEBIBYTE
-from tallyfork.schemas import ITEM_EXPORT, ORDER_EXPORT, Columns, ddl, no_rows
+from tallyfork.schemas import ITEM_EXPORT, ORDER_EXPORT, TIMESTAMP, Columns, ddl, no_rows
 from tallyfork.sources.folders import any_path_matches, exists, file_stream_reader, literal_path
 from tallyfork.sources.large_files import headed_pieces
-from tallyfork.sources.records import parse_records
+from tallyfork.sources.records import EVIDENCE, parse_records
 from tallyfork.sources.uploads import with_uploaded_name
 
 # Files up to this size are read whole by one task. Larger ones are cut into pieces of this size.
@@ -36,6 +36,12 @@ class ExportFeed:
         """The schema of the feed's raw table."""
         return {"file_name": "string", **self.columns}
 
+    @property
+    def stored_columns(self) -> Columns:
+        """All that a load keeps of each record, readable or not."""
+        origin = {"file_id": "bigint", "exported_at": TIMESTAMP, "record_no": "bigint"}
+        return {**origin, **self.raw_columns, **EVIDENCE, "outcome": "string"}
+
     @property
     def file_pattern(self) -> str:
         """The glob pattern of the feed's file names, in which case matters."""
@@ -84,17 +90,17 @@ def parse_files(
 ) -> DataFrame:
     """The parsed records of some of a feed's files. A file's time of last change is their exported_at."""
     is_large = F.col("length") > whole_file_bytes
-    texts = files.where(~is_large).select("path", "modified", "text")
-    piece_count = files.where(is_large).agg(F.sum(F.ceil(F.col("length") / whole_file_bytes))).first()[0]
-    if piece_count:
-        texts = texts.unionByName(headed_pieces(files.where(is_large), whole_file_bytes, piece_count))
+    texts = files.where(~is_large).selectExpr("path", "modified", "0L AS records_before", "text")
+    # Spark's driver has listed these paths already, as it does for any scan.
+    if large := [path for (path,) in files.where(is_large).select("path").collect()]:
+        texts = texts.unionByName(headed_pieces(files.sparkSession, large, whole_file_bytes))
     named = with_uploaded_name(texts, exports_dir).withColumn("exported_at", from_epoch_seconds(F.col("modified")))
     return parse_records(named, feed.columns)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
     """The records that could be read."""
-    return parsed.where("problem IS NULL").drop("problem", "record")
+    return parsed.where("problem IS NULL").drop(*EVIDENCE)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

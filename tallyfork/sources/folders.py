@@ -95,6 +95,13 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file a name that no other has."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"{location} couldn't be renamed to {new_location}")
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. Spark would skip one dated a week before the newest, as a copy can be."""
     reader = spark.readStream.option("maxFileAge", "36500d")

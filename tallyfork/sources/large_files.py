@@ -1,120 +1,97 @@
-"""Cutting CSV files that are too large for one task into headed pieces, without a shuffle of the text.
+"""Regrouping the lines of large CSV files into headed pieces of whole records, as DataFrame operations.
 
-Spark can't split a file whose fields may hold line breaks, since only the bytes before a line break tell
-whether it ends a record. All that they leave behind, though, is one of three states. One pass notes which
-state each byte range turns each of them into, and chaining those gives the true state at every cut. The
-quoting rules are those of `records`, so a file reads the same in pieces as it does whole.
+Spark's text source splits the files, but a line break inside quotes doesn't end a record, and only the lines before
+it tell which kind it is. Each line either sets that state, keeps it or flips it, so running aggregates carry it:
+first within blocks of lines, for both states in which a block may begin, and then over a file's blocks. Only flags
+are sorted for that. The quoting rules are those of `records`, so a file reads the same in pieces as it does whole.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
-import re
-from collections.abc import Iterator
-from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfork.sources.folders import open_in_task
-from tallyfork.workers import ship_library
-
-# Once every core has a piece, a task takes up to this many, so that it writes a file of useful size.
-_PIECES_PER_TASK = 16
-
-# What the next quote would do: open quotes (at a field's start, or as the second of a pair), be text, or close them.
-_OPENS, _IS_TEXT, _CLOSES = _STATES = range(3)
-# For each state, a text that leads to it.
-_LEAD_INS = (b",", b"x", b',"')
-# Stops only at a quoted field that reaches to the end of the text.
-_SETTLED = re.compile(rb'(?:[^"]++|(?<![,\n])"|"(?:[^"]++|"")*+"(?!\Z))*+')
-_RANGES = "path string, modified bigint, start bigint"
+from tallyfork.operators.sizing import broadcast_if_small
+from tallyfork.sources import records
+from tallyfork.sources.folders import literal_path
+from tallyfork.sources.scratch import materialize
+
+_BLOCK = ["path", "split", "block"]
+
+
+def headed_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
+    """Rows of path, modified, records_before and a text: the file's header and about `piece_bytes` of records."""
+    lines = _lines(spark, paths, piece_bytes)
+    blocks = broadcast_if_small(materialize(_placed_blocks(lines), "line-blocks"))
+    # A piece is known by the number of records before it, the header included.
+    placed = lines.join(blocks, _BLOCK).withColumn("piece", F.expr("IF(line_no >= first_start, own_piece, open_piece)"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
+    pieces = placed.groupBy("path", "modified", "piece").agg(F.array_join(in_order.line, "").alias("text"))
+    headers = pieces.where("piece = 0").select("path", records.first_record(F.col("text")).alias("header"))
+    header = F.when(F.col("piece") > 0, F.col("header")).otherwise("")
+    return pieces.join(broadcast_if_small(materialize(headers, "headers")), "path").select(
+        "path",
+        "modified",
+        F.expr("greatest(piece - 1, 0) AS records_before"),
+        records.under_header(header, F.col("text")).alias("text"),
+    )
 
 
-def headed_pieces(files: DataFrame, piece_bytes: int, piece_count: int) -> DataFrame:
-    """Turn rows of path, modified and length into rows with a text: the file's header and some whole records."""
-    ship_library(files.sparkSession)
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(piece_count, cores), piece_count // _PIECES_PER_TASK)
+def _lines(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
+    """Each `line` with its line feed, in the order of `split` and `line_no`. Storing them makes those numbers last."""
+    read = spark.read.text([*map(literal_path, paths)], lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "unix_seconds(_metadata.file_modification_time) AS modified",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line_no",
+        "octet_length(value) + 1 AS line_bytes",
+        "value AS line",
+    )
+    stored, place = materialize(read, "lines"), F.struct("split", "line_no")
+    lines_per_block = max(int(piece_bytes / (stored.agg(F.avg("line_bytes")).first()[0] or 1)), 1)
+    # The source leaves out the three bytes of a byte-order mark, and doesn't tell if the last line has a line feed.
+    lacks_line_feed = F.expr("(max(file_bytes) - sum(line_bytes)) % 3 <> 0")
+    ends = stored.groupBy("path").agg(F.min(place).alias("first"), F.when(lacks_line_feed, F.max(place)).alias("bare"))
+    unmarked = F.when(place == F.col("first"), F.ltrim("line", F.lit(records.BYTE_ORDER_MARK))).otherwise(F.col("line"))
+    line = F.concat(unmarked, F.when(place == F.col("bare"), "").otherwise("\n"))
+    whole = stored.join(broadcast_if_small(materialize(ends, "file-ends")), "path")
+    return whole.withColumns({"line": line, "block": F.expr(f"line_no DIV {lines_per_block}")})
+
+
+def _placed_blocks(lines: DataFrame) -> DataFrame:
+    """For each block, the line of its `first_start` of a record, and the pieces that lines from and before it go to."""
+    line, outcomes = F.col("line"), []
+    ends_quoted = F.array(*(records.ends_within_quotes(line, quoted) for quoted in (False, True)))
+    flags = lines.select(*_BLOCK, "line_no", ends_quoted.alias("ends_quoted"), records.is_blank_line(line).alias("blank"))
+    for quoted in (False, True):
+        continues = F.col(f"continues_{quoted}")
+        flags = flags.withColumn(f"continues_{quoted}", _quoted_before(Window.partitionBy(*_BLOCK).orderBy("line_no"), quoted))
+        outcomes.append(
+            F.struct(
+                F.max_by(F.col("ends_quoted")[continues.cast("int")], "line_no").alias("ends_quoted"),
+                F.min(F.when(~continues, F.col("line_no"))).alias("first_start"),
+                F.count_if(~continues & ~F.col("blank")).alias("records"),
+            )
+        )
+    of_file = Window.partitionBy("path").orderBy("split", "block")
+    earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        files.select("path", "modified", starts)
-        .repartition(tasks)
-        .mapInArrow(partial(_with_outcomes, piece_bytes), f"{_RANGES}, outcomes array<bigint>")
-        .repartition("path")
-        .sortWithinPartitions("path", "start")
-        .mapInArrow(_with_starting_states, f"{_RANGES}, state bigint")
-        .repartition(tasks)
-        .mapInArrow(partial(_with_content, piece_bytes), f"{_RANGES}, state bigint, content binary")
-        .selectExpr("path", "modified", "string(content) AS text")
+        flags.groupBy(*_BLOCK)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .withColumn("ends_quoted", F.col("outcomes.ends_quoted"))
+        .withColumn("outcome", F.col("outcomes")[_quoted_before(of_file, False).cast("int")])
+        .select(*_BLOCK, "outcome.first_start", F.zeroifnull(F.sum("outcome.records").over(earlier)).alias("own_piece"))
+        .withColumn("open_piece", F.max(F.expr("nvl2(first_start, own_piece, NULL)")).over(earlier))
     )
 
 
-def _with_outcomes(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with _open(piece["path"]) as file:
-            file.seek(len(_through_header(file)) + piece["start"])
-            content = file.read(piece_bytes)
-        yield pa.RecordBatch.from_pylist([{**piece, "outcomes": [_state_after(state, content) for state in _STATES]}])
-
-
-def _with_starting_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    state = _OPENS
-    for batch in batches:
-        states = []
-        for piece in batch.to_pylist():
-            states.append(state if piece["start"] else _OPENS)
-            state = piece["outcomes"][states[-1]]
-        yield batch.drop_columns("outcomes").append_column("state", pa.array(states, pa.int64()))
-
-
-def _with_content(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges count from the header's end. A piece holds the records that follow a record end within its range."""
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with _open(piece["path"]) as file:
-            header = _through_header(file)
-            file.seek(len(header) + piece["start"])
-            own_range = io.BytesIO(file.read(piece_bytes))
-            if piece["start"] == 0 or _read_record(own_range, piece["state"])[1]:
-                records = own_range.read()
-                rest, _ = _read_record(file, _state_after(_OPENS, records))
-                yield pa.RecordBatch.from_pylist([{**piece, "content": header + records + rest}])
-
-
-def _open(path: str) -> BinaryIO:
-    file_system, inner_path = open_in_task(quote(path, safe="/:@"))
-    return io.BufferedReader(file_system.open_input_file(inner_path), 1 << 16)
-
-
-def _through_header(file: BinaryIO) -> bytes:
-    """Read the byte-order marks, the blank lines and the first record."""
-    parts = []
-    while file.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
-        parts.append(file.read(len(codecs.BOM_UTF8)))
-    while True:
-        parts.append(_read_record(file, _OPENS)[0])
-        if not re.fullmatch(rb"[ \t]*\r?\n", parts[-1]):
-            return b"".join(parts)
-
-
-def _read_record(file: BinaryIO, state: int) -> tuple[bytes, bool]:
-    """Read the rest of a record, and tell whether its end came before the file's."""
-    lines = []
-    for line in file:
-        lines.append(line)
-        state = _state_after(state, line)
-        if state != _CLOSES and line.endswith(b"\n"):
-            return b"".join(lines), True
-    return b"".join(lines), False
-
-
-def _state_after(state: int, content: bytes) -> int:
-    text = _LEAD_INS[state] + content
-    settled = _SETTLED.match(text).end()
-    if settled < len(text):
-        return _CLOSES if text.count(b'"', settled) % 2 else _OPENS
-    return _OPENS if text.endswith((b",", b"\n")) else _IS_TEXT
+def _quoted_before(window: WindowSpec, at_first: bool) -> Column:
+    """Whether a row begins within quotes. `ends_quoted` says how each ends if it begins outside, and if within."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_within = F.col("ends_quoted")[0], F.col("ends_quoted")[1]
+    is_flipped = F.count_if(from_outside & ~from_within).over(earlier) % 2 == 1
+    last_set = F.last(F.when(from_outside == from_within, from_outside != is_flipped), ignorenulls=True).over(earlier)
+    return F.coalesce(last_set, F.lit(at_first)) != is_flipped

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.schemas import CSV_HEADERS, Columns
+from tallyfork.schemas import CSV_HEADERS, TIMESTAMP, Columns
 
 # What the exports write for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -29,16 +29,47 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?)?+[^,]*+'
 # A blank line or a record, with its line end. A quote counts only where a field starts.
 _RECORD = rf'(?:[ \t]*+|((?:[^"\r\n]++|(?<![^,\n]){_OPEN_QUOTE}"?|"|\r(?!\n))*+))(?:\r?\n|\z)'
-_ORIGIN = ("file_name", "exported_at")
+# A line that leaves a quoted field open: its last quote that starts a field is never closed.
+_LEAVES_QUOTE_OPEN = rf'\A(?:[^"]++|(?<=[^,])"|{_OPEN_QUOTE}")*+"'
+_DAY_FIRST_TIME = r"\A([0-9]{2})[.]([0-9]{2})[.]([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+_TIME_WITH_OFFSET = r"\A([0-9-]{10})T([0-9:]{8})(?:Z|([+-](?:[01][0-9]|2[0-3]):[0-5][0-9]))\z"
+_FILE = ("file_id", "file_name", "exported_at")
+_ORIGIN = (*_FILE, "record_no")
 
+SURPLUS_FIELDS = "surplus fields"
+# What is kept of a record that can't be read, so that it can be read again without its file.
+EVIDENCE: Columns = {"record": "string", "header": "string", "bad_columns": "array<string>", "problem": "string"}
 
-def parse_records(texts: DataFrame, columns: Columns) -> DataFrame:
-    """Turn rows of file_name, exported_at and headed CSV text into one row per record, with typed columns.
 
-    Absent columns and missing trailing fields are null, and unknown columns are ignored. A record
-    that can't be read has a `problem`, and only then its text as `record`.
+def parse_records(texts: DataFrame, columns: Columns, other_formats: bool = False) -> DataFrame:
+    """Turn rows of file_id, file_name, exported_at, records_before and headed CSV text into typed records.
+
+    Absent columns and missing trailing fields are null, and unknown columns are ignored. record_no is a record's
+    place in its file, from 1. One that can't be read has a `problem`, and only then the rest of the EVIDENCE.
+    `other_formats` also accepts decimal commas, times with the day first, and times with an offset from UTC.
     """
-    return _typed(_split_fields(_split_records(texts, columns)), columns)
+    return _typed(_split_fields(_split_records(texts, columns)), columns, other_formats)
+
+
+def first_record(csv_text: Column) -> Column:
+    """A text's first record that isn't blank, without its line end."""
+    return F.get(_records_of(csv_text), 0)
+
+
+def under_header(header: Column, csv_text: Column) -> Column:
+    """Some records with their header before them. The line ends keep both exactly as they are."""
+    return F.concat(F.lit("\n"), header, F.lit("\r\n"), csv_text)
+
+
+def is_blank_line(line: Column) -> Column:
+    """Whether a line, with its line end, holds no record."""
+    return line.rlike(r"\A[ \t]*+(?:\r?\n)?\z")
+
+
+def ends_within_quotes(line: Column, begins_within: bool) -> Column:
+    """Whether a line ends inside a quoted field, given whether it begins inside one."""
+    from_field_start = F.concat(F.lit('"'), line) if begins_within else line
+    return F.when(line.contains('"'), from_field_start.rlike(_LEAVES_QUOTE_OPEN)).otherwise(begins_within)
 
 
 def header_line(csv_text: Column) -> Column:
@@ -48,53 +79,76 @@ def header_line(csv_text: Column) -> Column:
 
 def _split_records(texts: DataFrame, columns: Columns) -> DataFrame:
     """One row per record, with its header's width and the header positions of the wanted columns."""
-    records = F.regexp_extract_all(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD))
+    records = _records_of(F.ltrim("text", F.lit(BYTE_ORDER_MARK)))
     headers = ", ".join(f"'{CSV_HEADERS[name]}'" for name in columns)
+    of_text = (*_FILE, "records_before", "header", "width", "positions")
     return (
-        texts.select(*_ORIGIN, F.array_remove(records, "").alias("records"))
-        .withColumn("header", F.transform(_fields_of(F.get("records", 0)), _value_of))
+        texts.select(*_FILE, "records_before", records.alias("records"))
+        .withColumn("names", F.transform(_fields_of(F.get("records", 0)), _value_of))
         .selectExpr(
-            *_ORIGIN,
-            "size(header) AS width",
-            f"transform(array({headers}), name -> int(array_position(header, name)) - 1) AS positions",
+            *_FILE,
+            "records_before",
+            "get(records, 0) AS header",
+            "size(names) AS width",
+            f"transform(array({headers}), name -> int(array_position(names, name)) - 1) AS positions",
             "slice(records, 2, size(records)) AS records",
         )
-        .selectExpr(*_ORIGIN, "width", "positions", "explode_outer(records) AS record")
+        .selectExpr(*of_text, "posexplode_outer(records) AS (offset, record)")
         .where("record IS NOT NULL")
+        .withColumn("record_no", F.expr("bigint(records_before) + offset + 1"))
     )
 
 
 def _split_fields(records: DataFrame) -> DataFrame:
     """Add `texts`, the values of the record's fields, and its `flaw`, if it has one."""
     fields = F.col("fields")
-    flaw = F.when(F.size(fields) > F.col("width"), "surplus fields").when(
+    flaw = F.when(F.size(fields) > F.col("width"), SURPLUS_FIELDS).when(
         F.element_at(fields, -1).rlike(rf"\A{_OPEN_QUOTE}\z"), "unclosed quote"
     )
     return records.withColumn("fields", _fields_of(F.col("record"))).select(
-        *_ORIGIN, "positions", "record", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
+        *_ORIGIN, "positions", "record", "header", F.transform(fields, _value_of).alias("texts"), flaw.alias("flaw")
     )
 
 
-def _typed(split: DataFrame, columns: Columns) -> DataFrame:
+def _typed(split: DataFrame, columns: Columns, other_formats: bool) -> DataFrame:
     """Cast the wanted fields. The problem is the record's flaw, or else its first value that doesn't cast."""
-    values, complaints = [], []
+    values, complaints, read = [], [], _value_in_any_format if other_formats else _value
     for index, (name, kind) in enumerate(columns.items()):
         text = f"get(texts, get(positions, {index}))"
-        if kind == "string":
-            values.append(f"{text} AS {name}")
-        else:
-            spelling = _SPELLINGS[kind.partition("(")[0]]
-            values.append(rf"IF({text} RLIKE r'\A{spelling}\z', try_cast({text} AS {kind}), NULL) AS {name}")
-            complaints.append(f"IF({text} IS NOT NULL AND {name} IS NULL, 'unreadable {CSV_HEADERS[name]}', NULL)")
+        values.append(f"{text if kind == 'string' else read(text, kind)} AS {name}")
+        if kind != "string":
+            complaints.append(f"IF({text} IS NOT NULL AND {name} IS NULL, '{CSV_HEADERS[name]}', NULL)")
     # A generator keeps filters on the problem from being pushed down, where they would parse everything again.
-    problem = f"explode(array(coalesce(flaw, {', '.join(complaints)}))) AS problem"
+    unreadable = f"explode(array(concat_ws(',', {', '.join(complaints)}))) AS unreadable"
+    problem = "coalesce(flaw, 'unreadable ' || nullif(substring_index(unreadable, ',', 1), ''))"
+    evidence = {"record": "record", "header": "header", "bad_columns": "array_remove(split(unreadable, ','), '')"}
+    kept = (f"nvl2({problem}, {value}, NULL) AS {name}" for name, value in evidence.items())
     return (
         split.selectExpr("*", *values)
-        .selectExpr(*_ORIGIN, *columns, "record", problem)
-        .withColumn("record", F.expr("IF(problem IS NULL, NULL, record)"))
+        .selectExpr(*_ORIGIN, *columns, "record", "header", "flaw", unreadable)
+        .selectExpr(*_ORIGIN, *columns, *kept, f"{problem} AS problem")
     )
 
 
+def _value(text: str, kind: str) -> str:
+    return rf"IF({text} RLIKE r'\A{_SPELLINGS[kind.partition('(')[0]]}\z', try_cast({text} AS {kind}), NULL)"
+
+
+def _value_in_any_format(text: str, kind: str) -> str:
+    if kind.startswith("decimal"):
+        return _value(f"replace({text}, ',', '.')", kind)
+    if kind != TIMESTAMP:
+        return _value(text, kind)
+    year_first = f"regexp_replace({text}, r'{_DAY_FIRST_TIME}', '$3-$2-$1 $4:00')"
+    on_the_clock = _value(f"regexp_replace({year_first}, r'{_TIME_WITH_OFFSET}', '$1 $2')", kind)
+    offset = f"coalesce(nullif(regexp_extract({text}, r'{_TIME_WITH_OFFSET}', 3), ''), '00:00')"
+    return f"{on_the_clock} - CAST({offset} AS INTERVAL HOUR TO MINUTE)"
+
+
+def _records_of(csv_text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(csv_text, F.lit(_RECORD)), "")
+
+
 def _fields_of(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))

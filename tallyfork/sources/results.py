@@ -1,6 +1,6 @@
 """Stored results. A result is replaced by publishing its next version; nothing is ever deleted.
 
-A version is a folder `<result>/v<number>-<attempt>` and counts from the moment Spark marks its write
+A version is a folder `<result>/v<number>-<attempt>` and counts from the moment it is marked
 as complete. Readers therefore see the earlier version whole until the next one is, and what a
 stopped job leaves behind is ignored. One job at a time writes a given result.
 """
@@ -14,11 +14,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyfork.schemas import Columns, ddl
-from tallyfork.sources.csv_files import csv_reader, csv_writer
-from tallyfork.sources.folders import literal_path, matching_paths, scratch_folder, write_file
+from tallyfork.sources.csv_files import csv_writer, read_csv_files
+from tallyfork.sources.folders import (
+    any_path_matches,
+    file_stream_reader,
+    literal_path,
+    matching_paths,
+    rename,
+    scratch_folder,
+    write_file,
+)
 
 _LOG = logging.getLogger(__name__)
-_VERSION_AND_ATTEMPT = re.compile(r"/v([0-9]+)-([0-9]+)(?:/_SUCCESS)?$")
+_VERSION_AND_ATTEMPT = re.compile(r"/v([0-9]+)-([0-9]+)(?:/[^/]+)?$")
+# Spark numbers a file by its task, with five digits or more, and within the task, with three or more.
+_FILE_NUMBERS = re.compile(r"(?<=^part-)[0-9]+|(?<=-c)[0-9]+(?=[.])")
+_OUTGROWN_NUMBERS = "part-{[0-9][0-9][0-9][0-9][0-9][0-9]*,*-????????????-c[0-9][0-9][0-9][0-9]*}"
 
 
 class Results:
@@ -41,7 +52,7 @@ class Results:
     def publish(self, name: str, writer: DataFrameWriter, version: int | None = None) -> str:
         """Run a writer into a new folder, by default as the next version, and return the folder."""
         path = self._next_attempt(name, self.next_version(name) if version is None else version)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        write_files(self.spark, writer, path)
         _LOG.info("Published %s", path)
         return path
 
@@ -62,10 +73,18 @@ class Results:
         paths = [literal_path(self._folder_of(name, *version)) for version in attempts.items()]
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
+    def stream_every_version(self, name: str, columns: Columns) -> DataFrame:
+        """The rows of a Parquet table's versions as they appear. Those of a repeated attempt come again."""
+        return file_stream_reader(self.spark, None).schema(ddl(columns)).parquet(f"{literal_path(self.folder)}/{name}/v*")
+
     def read_csv(self, name: str, columns: Columns) -> DataFrame:
         """The current version of a CSV report. A file that doesn't fit the columns is an error."""
-        reader = csv_reader(self.spark).schema(ddl(columns)).options(mode="FAILFAST", enforceSchema=False)
-        return reader.load(literal_path(self.path(name)))
+        return read_csv_files(self.spark, self.path(name), columns)
+
+    def paths_holding(self, name: str, entry: str) -> list[str]:
+        """The folders of the versions that have a file or subfolder of a given name, oldest first."""
+        holding = set(self._attempts(name, f"v*/{entry}")).intersection(self._attempts(name, "v*/_SUCCESS"))
+        return [self._folder_of(name, *attempt) for attempt in sorted(holding)]
 
     def path(self, name: str, version: int | None = None) -> str:
         """The folder of a version, by default the current one. Of two complete attempts the later counts."""
@@ -92,3 +111,16 @@ class Results:
 
     def _folder_of(self, name: str, version: int, attempt: int) -> str:
         return f"{self.folder}/{name}/v{version:06d}-{attempt}"
+
+
+def write_files(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Run a writer into a new folder and mark it as complete. Name order is then the order in which it wrote.
+
+    A file numbered 1000 would sort before 101, so once a number outgrows its width, all get the same.
+    """
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder)
+    if any_path_matches(spark, folder, _OUTGROWN_NUMBERS):
+        for path in matching_paths(spark, folder, "part-*"):
+            parent, _, name = path.rpartition("/")
+            rename(spark, path, f"{parent}/{_FILE_NUMBERS.sub(lambda number: number[0].zfill(10), name)}")
+    write_file(spark, f"{folder}/_SUCCESS", b"")

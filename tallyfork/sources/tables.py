@@ -1,4 +1,4 @@
-"""The input tables of a data folder, and intermediate results in scratch space."""
+"""The input tables of a data folder."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfork.schemas import INPUT_TABLES, ddl, no_rows
 from tallyfork.session import apply_job_defaults
 from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS, read_as_feed
-from tallyfork.sources.folders import exists, file_stream_reader, literal_path, working_folder
+from tallyfork.sources.folders import exists, file_stream_reader, literal_path
 from tallyfork.sources.lookups import LOOKUP_HEADERS, read_lookup_csv
 
 # Lists of exceptions, of which a chain may have none.
@@ -55,10 +55,3 @@ class InputTables(Mapping[str, DataFrame]):
 def open_tables(spark: SparkSession, data_dir: str) -> InputTables:
     """Start a job on the tables of a folder, with the job defaults filled in."""
     return InputTables(apply_job_defaults(spark), data_dir)
-
-
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute the rows once into shared scratch space, where they outlive any executor. See `working_folder`."""
-    path = f"{working_folder(rows.sparkSession, name)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

@@ -36,16 +36,17 @@ def lay_out_uploads(export_files: DataFrame, exports_dir: str, keywords: Sequenc
 
 
 def with_uploaded_name(files: DataFrame, exports_dir: str) -> DataFrame:
-    """Add file_name, the name under which the file at each `path` was uploaded or put there directly."""
+    """Add the file_name under which the file at each `path` came, and its file_id if it was uploaded."""
     name = F.substring_index("path", "/", -1)
     file_id, encoded = (F.regexp_extract(name, _RESTORED_NAME, part) for part in (1, 2))
     own_name = F.coalesce(F.when(file_id != "", F.try_url_decode(encoded)), name)
+    identified = files.withColumn("file_id", file_id.try_cast("bigint"))
     if not exists(files.sparkSession, f"{exports_dir}/{_LONG_NAMES}"):
-        return files.withColumn("file_name", own_name)
+        return identified.withColumn("file_name", own_name)
     kept = files.sparkSession.read.format("binaryFile").load(literal_path(f"{exports_dir}/{_LONG_NAMES}"))
-    long_names = kept.selectExpr("substring_index(path, '/', -1) AS file_id", "string(content) AS long_name")
-    named = files.join(broadcast_if_small(long_names), file_id == F.col("file_id"), "left")
-    return named.select(*files.columns, F.coalesce("long_name", own_name).alias("file_name"))
+    long_names = kept.selectExpr("bigint(substring_index(path, '/', -1)) AS file_id", "string(content) AS long_name")
+    named = identified.join(broadcast_if_small(long_names), "file_id", "left")
+    return named.select(*identified.columns, F.coalesce("long_name", own_name).alias("file_name"))
 
 
 def _write_uploads(root_uri: str, keywords: Sequence[str], uploads: Iterator[Row]) -> None:

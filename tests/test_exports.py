@@ -20,7 +20,7 @@ from tallyfork.sources.results import Results
 from tallyfork.sources.tables import open_tables
 from tallyfork.sources.uploads import lay_out_uploads
 from tallyfork.streaming.arrivals import stream_export_files
-from tests.support import ALIASES, csv_text, values, write_tables
+from tests.support import ALIASES, csv_text, final_plan, settings, values, write_tables
 
 
 def land(root: Path, files: dict[str, str]) -> str:
@@ -112,12 +112,22 @@ def test_files_with_stray_and_unclosed_quotes_read_the_same_in_pieces(spark, tmp
     files = {f"Orders {number}.csv": headers[number % 3] + body for number, body in enumerate(bodies)}
     exports_dir = land(tmp_path, files | {"Orders.csv": 'OrderID,Note\n1,12" pizza\n2,"ring\ntwice"\n3,"open\n4,x\n'})
     whole, in_pieces = (read_exports(spark, exports_dir, ORDER_EXPORTS, size) for size in (10**6, whole_file_bytes))
-    columns = "file_name", "order_id", "note", "problem", "record"
+    columns = "file_name", "record_no", "order_id", "note", "problem", "record"
     expected = Counter(whole.select(*columns).collect())
     assert Counter(in_pieces.select(*columns).collect()) == expected
     assert {row.problem for row in expected} == {None, "surplus fields", "unclosed quote"}
 
 
+def test_records_span_the_splits_of_the_text_source_and_no_python_reads_them(spark, tmp_path):
+    rows = [{"order_id": f"\ufeff{number}", "note": 'a "b"\n' * (number % 40) + "c"} for number in range(150)]
+    text = '\ufeff\ufeff"Till\nno",' + csv_text(["order_id", "note"], []) + csv_text(["x", *rows[0]], rows).partition("\n")[2]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        parsed = read_exports(spark, land(tmp_path, {"Orders a+b.csv": text}), ORDER_EXPORTS, 200)
+    expected = [("Orders a+b.csv", number, *row.values()) for number, row in enumerate(rows, 1)]
+    assert values(parsed, "file_name", "record_no", "order_id", "note") == expected
+    assert "Arrow" not in final_plan(parsed)
+
+
 def test_a_large_file_that_lands_in_the_stream_is_read_whole(spark, tmp_path):
     note = "ring twice,\n" * 100
     count = 2 * WHOLE_FILE_BYTES // len(note)
