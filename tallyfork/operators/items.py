@@ -71,8 +71,13 @@ def without_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str]
 
 def drop_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
     """Remove item rows that a rule names by order id, site and time of day, whatever the date."""
+    return flag_ruled_out(items, item_exclusions).where("is_named IS NULL").drop("is_named")
+
+
+def flag_ruled_out(items: DataFrame, item_exclusions: DataFrame) -> DataFrame:
+    """Add is_named: true for the rows that `drop_ruled_out` removes, otherwise null."""
     named = item_exclusions.selectExpr("order_id", "location_name AS location", "order_placed_time")
-    return flag_listed(items, named, "is_named", keys_repeat=True).where("is_named IS NULL").drop("is_named")
+    return flag_listed(items, named, "is_named", keys_repeat=True)
 
 
 @cache

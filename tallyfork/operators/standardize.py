@@ -51,6 +51,12 @@ def add_order_keys(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RUL
     return locate(feed, sites, rules).withColumns(_key_parts(rules)).withColumns(_order_keys())
 
 
+def add_primary_key(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like `add_order_keys`, but without the alternate key, and so without the need for pickup time and subtotal."""
+    parts = {name: part for name, part in _key_parts(rules).items() if name != "local_pickup"}
+    return locate(feed, sites, rules).withColumns(parts).withColumn("primary_key", _order_keys()["primary_key"])
+
+
 def standardize(feed: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every feed row its keys and standard labels. No row is dropped and other columns stay."""
     return (

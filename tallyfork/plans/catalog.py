@@ -16,11 +16,13 @@ from tallyfork.functions.money import total
 from tallyfork.operators import catalog
 from tallyfork.operators.line_runs import over_copies
 from tallyfork.parallel import together
+from tallyfork.plans.aliases import with_adopted_aliases
 from tallyfork.plans.ledger import Books, Ledger, item_fact_of
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY, FOLDED_LINES, ITEM_FACT, conform
 from tallyfork.sources.results import Results
-from tallyfork.sources.tables import materialize, open_tables
+from tallyfork.sources.scratch import materialize
+from tallyfork.sources.tables import open_tables
 
 
 def extend_catalog(
@@ -29,7 +31,7 @@ def extend_catalog(
     """Publish the next item_catalog, with a blank entry for each sold product that it doesn't know yet."""
     results = Results(spark, output_dir)
     current = current_catalog(data_dir, results)
-    cataloged = Ledger.open(spark, data_dir, rules).books.cataloged(current)
+    cataloged = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results).books.cataloged(current)
     return results.save("item_catalog", catalog.with_pending_entries(current, cataloged))
 
 
@@ -49,7 +51,8 @@ def run_catalog_cycle(
     filled), its final attributes, and the revenue that it brought into the first and the second item fact.
     The lines don't depend on the catalog, so they are priced once for both.
     """
-    ledger, results = Ledger.open(spark, data_dir, rules), Results(spark, output_dir)
+    results = Results(spark, output_dir)
+    ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
     orders = materialize(ledger.orders, "orders")
     lines = materialize(Books.from_prices(orders, ledger.prices, rules).folded.select(*FOLDED_LINES, "copies"), "lines")
 
@@ -88,8 +91,8 @@ def current_catalog(data_dir: str, results: Results) -> DataFrame:
 
 
 def open_ledger(data_dir: str, results: Results, rules: Rules) -> Ledger:
-    """A ledger that books by the catalog that `current_catalog` would give. It publishes nothing."""
-    ledger = Ledger.open(results.spark, data_dir, rules)
+    """A ledger with the adopted aliases and the catalog that `current_catalog` would give. It publishes nothing."""
+    ledger = with_adopted_aliases(Ledger.open(results.spark, data_dir, rules), results)
     if "item_catalog" not in results:
         return ledger
     changes = _changes_since_intake(ledger.tables["item_catalog"], results)

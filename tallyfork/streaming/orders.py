@@ -22,7 +22,8 @@ from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.schemas import CLEAN_ORDERS, MONEY, TIMESTAMP, UNMAPPED_ORDERS, Columns, as_doubles
 from tallyfork.sources.incremental import AppendedTable, IncrementalTable
 from tallyfork.sources.results import Results
-from tallyfork.sources.tables import materialize, open_tables
+from tallyfork.sources.scratch import materialize
+from tallyfork.sources.tables import open_tables
 from tallyfork.streaming.batches import FILES_PER_BATCH, catch_up
 
 _SALE: Columns = {"receipt_id": "bigint", "location_id": "string", "created_time_utc": TIMESTAMP, "sub_total": MONEY}
@@ -95,7 +96,8 @@ def stream_order_fact(
     """Keep live_order_fact current while order snapshots and item prices arrive independently.
 
     Both feeds run through one query, so there is one writer and one position to resume from. A batch
-    prices again only the orders that share an alternate key with one of its rows.
+    prices again only the orders that share an alternate key with one of its rows. Changes of the catalog
+    and the other lookups reach all past orders at the start of a call.
     """
     tables, results = open_tables(spark, data_dir), Results(spark, output_dir)
     ledger, books = open_ledger(data_dir, results, rules), StoredBooks(results, "live", rules)
@@ -106,8 +108,9 @@ def stream_order_fact(
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         feeds = {feed: batch.where(F.col("feed") == feed).select(stream.columns) for feed, stream in streams.items()}
-        books.take_in(batch_no, ledger.with_tables(**feeds))
+        books.take_in(f"feeds-{batch_no}", ledger.with_tables(**feeds))
 
+    books.follow_lookups(ledger)
     both = streams["order_feed"].unionByName(streams["item_feed"], allowMissingColumns=True)
     catch_up(both, results, books.facts.name, take_in)
     return books.facts.read()
