@@ -28,6 +28,21 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds since the start of 1970."""
+    return ((moment - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The zone-less timestamp that many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def instant(utc: Column) -> Column:
+    """A zone-less UTC time as the kind of timestamp that watermarks need."""
+    return F.timestamp_micros(epoch_micros(utc))
+
+
 def hour_of(moment: Column) -> Column:
     """The start of a moment's hour. date_trunc would take a detour through the session's zone."""
     return from_epoch_seconds(F.floor(epoch_seconds(moment) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
