@@ -75,6 +75,8 @@ def deliver(folder: Path, feeds: list[str], part: int) -> None:
         ("stream_hourly_sales", ORDERS, "live_hourly_sales"),
         ("stream_new_products", ITEMS, "new_products"),
         ("stream_stalled_orders", ORDERS, "seen_receipts"),
+        ("stream_order_rate_shifts", ORDERS, "daily_order_updates"),
+        ("stream_guest_visits", ORDERS, "closed_visits"),
     ],
 )
 def test_streams_agree_with_the_whole_feed_across_batches_and_stops(
