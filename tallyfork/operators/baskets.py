@@ -32,7 +32,7 @@ def unpack_baskets(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         orders.where(has_basket())
         .select("*", _pieces())
         .where("piece.code IS NOT NULL AND piece.name IS NOT NULL")
-        .withColumns(_line_values(rules))
+        .withColumns(line_values(rules))
         .drop("offset", "piece")
     )
     return add_item_keys(lines, rules)
@@ -50,7 +50,8 @@ def _pieces() -> Column:
 
 
 @cache
-def _line_values(rules: Rules) -> dict[str, Column]:
+def line_values(rules: Rules) -> dict[str, Column]:
+    """A line's columns, from its `offset` in the basket and its `piece` of both strings."""
     code, name = F.col("piece.code"), F.col("piece.name")
     return {
         "line_pos": F.col("offset") + 1,

@@ -60,9 +60,13 @@ def at_unmapped_locations(snapshots: DataFrame) -> DataFrame:
 
 def completed_sales(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows of orders that were really sold: completed, dated and not placed as a test."""
-    return without_tests(orders).where(
-        F.col("order_status").isin(*rules.completed_statuses) & F.col("order_placed_date").isNotNull()
-    )
+    return orders.where(is_completed_sale(rules))
+
+
+def is_completed_sale(rules: Rules) -> Column:
+    """The condition of `completed_sales`."""
+    is_dated_and_real = F.expr("order_placed_date IS NOT NULL AND is_test_order IS NOT TRUE")
+    return F.col("order_status").isin(*rules.completed_statuses) & is_dated_and_real
 
 
 def without_tests(orders: DataFrame) -> DataFrame:
