@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfork.functions.times import local_date, month_of, order_month
+from tallyfork.operators.sizing import spread
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.results import Results
@@ -47,6 +48,45 @@ def approx_distinct_customers(
     )
 
 
+def approx_guest_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    sketch_bits: int = 16,
+) -> DataFrame:
+    """Estimate the guests shared, lost and gained between any two sites, and between any two months.
+
+    One pass over the feed stores a theta sketch for each site and each month as guest_set_sketches, and all pairs
+    are answered from those. A sketch keeps at most 2**(sketch_bits + 1) hashes, and is exact for up to half as many
+    guests. Beyond that, t guests out of u in either group have a standard error of sqrt(t * u / 2**sketch_bits).
+    """
+    sketches = (
+        open_tables(spark, data_dir)["order_feed"]
+        .where("customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL")
+        .withColumn("month", F.substring(_month_created(rules).cast("string"), 1, len("yyyy-MM")))
+        .selectExpr("customer_id", "stack(2, 'location', location_id, 'month', month) AS (dimension, group)")
+        .groupBy("dimension", "group")
+        .agg(F.theta_sketch_agg("customer_id", sketch_bits).alias("guests"))
+    )
+    return compare_guest_sets(Results(spark, output_dir).save("guest_set_sketches", sketches), sketch_bits)
+
+
+def compare_guest_sets(sketches: DataFrame, sketch_bits: int) -> DataFrame:
+    """The estimates for every two groups of a dimension in guest_set_sketches. Only names are paired, then spread."""
+    a, b = (sketches.selectExpr("dimension", f"group AS group_{side}", f"guests AS {side}") for side in "ab")
+    pairs = a.drop("a").join(b.drop("b"), "dimension").where("group_a < group_b")
+    sets = {
+        "shared_guests": F.theta_intersection("a", "b"),
+        "only_a_guests": F.theta_difference("a", "b"),
+        "only_b_guests": F.theta_difference("b", "a"),
+        "either_guests": F.theta_union("a", "b", sketch_bits),
+    }
+    estimates = (F.theta_sketch_estimate(guests).alias(name) for name, guests in sets.items())
+    both = spread(pairs, "dimension", "group_a").join(a, ["dimension", "group_a"]).join(b, ["dimension", "group_b"])
+    return both.select("dimension", "group_a", "group_b", *estimates)
+
+
 def approx_order_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order value per channel and month."""
     quantiles = F.percentile_approx("gross_aov", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)

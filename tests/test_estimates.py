@@ -16,8 +16,9 @@ from tallyfork.models.outcomes import predict_delivery_minutes, predict_order_fa
 from tallyfork.models.segments import segment_customers
 from tallyfork.reports import sketches
 from tallyfork.reports.reconciliation import audit_sample
+from tallyfork.sources.results import Results
 from tests.awkward import awkward_tables
-from tests.support import entry, order, query, values, write_tables
+from tests.support import entry, order, query, row_counts, values, write_tables
 
 LOCAL_MONTH = "date_trunc('month', timezone('Europe/Berlin', timezone('UTC', created_time_utc)))::DATE"
 RECEIPTS = f"({sql_for('receipts')})"
@@ -249,3 +250,35 @@ def test_sites_with_a_patchy_history_get_a_forecast_for_every_day(spark, awkward
     days = forecast_daily_orders(spark, awkward_dir).toPandas()
     assert days.groupby("location_id").forecast_date.nunique().to_dict() == {"a": 28, "b": 28}
     assert (np.isfinite(days.forecast_orders) & (days.forecast_orders >= 0)).all()
+
+
+def test_guest_overlap_is_exact_while_the_sketches_hold_every_guest(spark, small_dir):
+    exact = """
+        WITH groups AS (
+            SELECT unnest(['location', 'month']) AS dimension,
+                   unnest([location_id, strftime(timezone('Europe/Berlin', timezone('UTC', created_time_utc)), '%Y-%m')])
+                       AS name,
+                   customer_id
+            FROM order_feed WHERE customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL),
+        guests AS (SELECT dimension, name, list(DISTINCT customer_id) AS ids FROM groups GROUP BY ALL)
+        SELECT dimension, a.name AS group_a, b.name AS group_b, len(list_intersect(a.ids, b.ids)) AS shared,
+               len(a.ids) - shared, len(b.ids) - shared, len(a.ids) + len(b.ids) - shared
+        FROM guests a JOIN guests b USING (dimension) WHERE a.name < b.name
+    """
+    assert row_counts(sketches.approx_guest_overlap(spark, small_dir).toArrow()) == row_counts(query(small_dir, exact))
+
+
+def test_guest_overlap_stays_within_its_error_with_sketches_of_bounded_size(spark, tmp_path):
+    guests = {"a": range(600_000), "b": range(400_000, 900_000), "c": range(899_000, 901_000), "d": range(10**6, 10**6 + 3)}
+    for site, ids in guests.items():
+        moment = "TIMESTAMP_NTZ '2023-05-05' AS created_time_utc"
+        rows = spark.range(ids.start, ids.stop).selectExpr("id AS customer_id", f"'{site}' AS location_id", moment)
+        rows.write.mode("append").parquet(str(tmp_path / "order_feed.parquet"))
+    results = Results(spark)
+    estimates = sketches.approx_guest_overlap(spark, str(tmp_path), results.folder).collect()
+    assert len(estimates) == 6
+    for _, one, other, *estimated in estimates:
+        a, b = set(guests[one]), set(guests[other])
+        true_numbers = [*map(len, (a & b, a - b, b - a, a | b))]
+        assert all(abs(e - t) <= 2 + 0.05 * (t * true_numbers[-1]) ** 0.5 for e, t in zip(estimated, true_numbers))
+    assert max(len(row.guests) for row in results.read("guest_set_sketches").collect()) < 1_100_000
