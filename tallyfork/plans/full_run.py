@@ -18,6 +18,7 @@ from tallyfork.operators.items import align_to_orders
 from tallyfork.operators.pricing import count_prices
 from tallyfork.operators.sequencing import CHRONOLOGICAL
 from tallyfork.parallel import together
+from tallyfork.plans.aliases import with_adopted_aliases
 from tallyfork.plans.catalog import current_catalog
 from tallyfork.plans.facts import ITEM_FACT_ORDER
 from tallyfork.plans.ledger import Books, Ledger, item_fact_of, line_table
@@ -59,19 +60,30 @@ def run_exports_to_facts(
     written as item_catalog_csv for the bookkeepers to fill in.
     """
     results = Results(spark, output_dir)
-    run = _Run(Results(spark, f"{results.folder}/run-{results.next_version('run_summary'):06d}"))
+    return finish_run(work_through_run(data_dir, results, rules), results)
+
+
+def work_through_run(data_dir: str, results: Results, rules: Rules) -> Run:
+    """Store whatever the output folder's unfinished run still lacks, beginning one if there is none."""
+    spark = results.spark
+    run = Run(Results(spark, f"{results.folder}/run-{results.next_version('run_summary'):06d}"))
     exports_dir = run.exports_folder(data_dir)
-    ledger = Ledger.open(spark, data_dir, rules)
+    ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
     _, hot_keys, _ = run.together(
         partial(_clean_orders, run, ledger, exports_dir),
         partial(_clean_items, run, ledger, exports_dir),
         lambda: run.table("starting_catalog", current_catalog(data_dir, results)),
     )
     run.together(partial(_audit, run, hot_keys), partial(_keep_books, run, results, rules))
+    return run
+
+
+def finish_run(run: Run, results: Results) -> DataFrame:
+    """Publish the run's summary, and with that end it."""
     return results.save("run_summary", _summary(run))
 
 
-class _Run:
+class Run:
     """The outputs of one run. Each is written unless it is complete already, and then read back."""
 
     def __init__(self, results: Results) -> None:
@@ -109,7 +121,7 @@ class _Run:
         self._stored[name] = self.results.read_csv(name, dict(rows.dtypes))
 
 
-def _clean_orders(run: _Run, lookups: Ledger, exports_dir: str) -> None:
+def _clean_orders(run: Run, lookups: Ledger, exports_dir: str) -> None:
     ledger = lookups.with_tables(order_feed=run.raw_table(exports_dir, ORDER_EXPORTS))
     run.together(
         partial(run.table, "clean_orders", conform(ledger.orders, schemas.CLEAN_ORDERS)),
@@ -117,14 +129,14 @@ def _clean_orders(run: _Run, lookups: Ledger, exports_dir: str) -> None:
     )
 
 
-def _clean_items(run: _Run, lookups: Ledger, exports_dir: str) -> list[str]:
+def _clean_items(run: Run, lookups: Ledger, exports_dir: str) -> list[str]:
     """Store the item rows, and return their hot keys."""
     ledger = lookups.with_tables(item_feed=run.raw_table(exports_dir, ITEM_EXPORTS))
     store = partial(run.table, "item_rows", ledger.item_rows.selectExpr(*_ITEM_ROW_COLUMNS))
     return run.together(lambda: ledger.hot_keys, store)[0]
 
 
-def _audit(run: _Run, hot_keys: list[str]) -> None:
+def _audit(run: Run, hot_keys: list[str]) -> None:
     orders, items = run["clean_orders"], run["item_rows"]
 
     def audit_totals() -> None:
@@ -139,7 +151,7 @@ def _audit(run: _Run, hot_keys: list[str]) -> None:
     )
 
 
-def _keep_books(run: _Run, published: Results, rules: Rules) -> None:
+def _keep_books(run: Run, published: Results, rules: Rules) -> None:
     """Lines are priced and balanced once, and folded once. Every output is cut from one of those two tables."""
     orders, catalog = run["clean_orders"], run["starting_catalog"]
     balanced = run.table("balanced_runs", Books.from_prices(orders, count_prices(run["item_rows"]), rules).balanced)
@@ -162,7 +174,7 @@ def _keep_books(run: _Run, published: Results, rules: Rules) -> None:
     )
 
 
-def _deliver_facts(run: _Run, exact_item_fact: DataFrame, rules: Rules) -> None:
+def _deliver_facts(run: Run, exact_item_fact: DataFrame, rules: Rules) -> None:
     products = run.table("product_sums", exact_item_fact)
     order_fact = conform(sum_orders(products, rules), schemas.order_fact_columns(rules.revenue_columns))
 
@@ -175,7 +187,7 @@ def _deliver_facts(run: _Run, exact_item_fact: DataFrame, rules: Rules) -> None:
     )
 
 
-def _publish_catalog(run: _Run, published: Results, extended: DataFrame) -> None:
+def _publish_catalog(run: Run, published: Results, extended: DataFrame) -> None:
     """The new products join the catalog as it is now, which may have been edited while the run was stopped."""
     new_products = run.table("extend_catalog", extended).where("is_new").select(*schemas.CATALOG)
     if "item_catalog_csv" not in run.results:
@@ -184,7 +196,7 @@ def _publish_catalog(run: _Run, published: Results, extended: DataFrame) -> None
         run.results.publish("item_catalog_csv", lookup_csv_writer(by_name, "item_catalog"))
 
 
-def _summary(run: _Run) -> DataFrame:
+def _summary(run: Run) -> DataFrame:
     """Each output is aggregated by itself, so an empty one still gets its row."""
     totals = (
         run[name].agg(

@@ -27,7 +27,9 @@ named AS (
 )
 SELECT
     feed,
+    file_id,
     file_name,
+    line_no - 1 AS record_no,
     rtrim(line, e'\r') AS record,
     map_from_entries(list((header, text)) FILTER (header IS NOT NULL)) AS value,
     list(header) FILTER (NOT CASE
