@@ -8,14 +8,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyfork.models import demand, labelling, outcomes, segments
-from tallyfork.plans import catalog, cleaning, closing, facts, full_run, lines, loading, stage_files, updates
-from tallyfork.reports import duplicates, feed_health, menu, reconciliation, sales, sketches, upkeep
-from tallyfork.streaming import arrivals, items, orders
+from tallyfork.plans import (
+    catalog,
+    cleaning,
+    closing,
+    delivery,
+    documents,
+    facts,
+    full_run,
+    lines,
+    loading,
+    quarantine,
+    stage_files,
+    updates,
+    upkeep_cycle,
+    warehouse,
+)
+from tallyfork.reports import (
+    analysts,
+    charges,
+    duplicates,
+    feed_health,
+    menu,
+    reconciliation,
+    sales,
+    service,
+    sketches,
+    upkeep,
+)
+from tallyfork.streaming import arrivals, items, orders, rate_shifts, visits
 
 _MODULES = (
-    *(full_run, loading, cleaning, lines, catalog, facts, stage_files, closing, updates),
-    *(arrivals, orders, items),
-    *(reconciliation, duplicates, upkeep, feed_health, sales, menu, sketches),
+    *(full_run, delivery, loading, quarantine, cleaning, lines, catalog, facts, stage_files, closing),
+    *(updates, upkeep_cycle, warehouse, documents),
+    *(arrivals, orders, items, rate_shifts, visits),
+    *(reconciliation, duplicates, upkeep, feed_health, sales, charges, service, menu, analysts, sketches),
     *(labelling, outcomes, demand, segments),
 )
 
