@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import accumulate, count, pairwise, product
+from operator import sub
 from typing import NamedTuple
 
 # An alignment earns 1 for a matching word and pays this for an inserted, deleted or replaced one.
@@ -11,6 +13,7 @@ _EDIT_COST = 2
 # More edits in a row than this end an extension. The alignment goes on from the chain's next match.
 LONGEST_EDIT = 10
 _LOOKAHEAD = 2 * LONGEST_EDIT
+_ROUNDING = 1e-9
 
 
 class Block(NamedTuple):
@@ -36,7 +39,9 @@ def passages_along(
 ) -> tuple[list[Passage], list[Block]]:
     """The passages that a chain leads to, and the equal runs of its alignment.
 
-    In text that repeats itself, the alignment can pass by a match that begins a passage of its own.
+    In text that repeats itself, the alignment can pass by a match that begins a passage of its own. And since
+    it ends where its score is best, it cuts off edited ends that a short passage needs, so every run that is left
+    over gets a closer look.
     """
     blocks = align_chain(words, source, chain)
     passages = list(passages_in(blocks, min_words, min_identity))
@@ -44,9 +49,42 @@ def passages_along(
         if x + min_words <= len(words) and not any(found.start <= x <= found.end - min_words for found in passages):
             if words[x : x + min_words] == source[y : y + min_words]:
                 passages += passages_in(align_chain(words, source, [(x, y)]), min_words, min_identity)
+    looked_at = [(found.start, found.end) for found in passages]
+    for block in sorted(blocks, key=lambda block: -block.length):
+        if not any(start <= block.start < end for start, end in looked_at):
+            found = passage_around(words, source, block, min_words, min_identity)
+            passages += [found] if found else []
+            looked_at.append(found[:2] if found else (block.start - min_words // 4, block.start + min_words // 4))
     return passages, blocks
 
 
+def passage_around(
+    words: Sequence, source: Sequence, block: Block, min_words: int, min_identity: float
+) -> Passage | None:
+    """Of the passages that hold a run of equal words and reach `min_words` beyond it at most, the best, if any."""
+    (end, source_end), most_edits = _ends(block), math.ceil(2 * min_words * (1 - min_identity))
+    reaches = min_words, min_words + most_edits
+    behind = [text[max(at - reach, 0) : at][::-1] for text, at, reach in zip((words, source), block, reaches)]
+    ahead = [text[at : at + reach] for text, at, reach in zip((words, source), (end, source_end), reaches)]
+
+    # A word that the source lacks on that side is an edit in any alignment, which rules out most runs cheaply.
+    (before, gain_before), (after, gain_after) = (_credit_bounds(*side, min_identity) for side in (behind, ahead))
+    lacking, credit = max(min_words - block.length, 0), block.length * (1 - min_identity) + _ROUNDING
+    splits = range(max(lacking - len(after) + 1, 0), min(lacking + 1, len(before)))
+    if all(before[n] + credit + after[lacking - n] < 0 for n in splits):
+        return None
+
+    lefts = _edited_ends(*behind, min_identity, credit + gain_before + after[0])
+    rights = _edited_ends(*ahead, min_identity, credit + gain_after + before[0])
+    scored = []
+    for left, right in product(lefts, rights):
+        matches, edits = left[2] + block.length + right[2], left[3] + right[3]
+        if left[0] + right[0] >= lacking and (identity := matches / (matches + edits)) >= min_identity:
+            bounds = block.start - left[0], end + right[0], block.source_start - left[1], source_end + right[1]
+            scored.append((matches - _EDIT_COST * edits, Passage(*bounds, identity)))
+    return max(scored, default=(0, None))[1]
+
+
 def align_chain(words: Sequence, source: Sequence, chain: Sequence[tuple[int, int]]) -> list[Block]:
     """The equal runs, in order, that grow out of the chain's matches in both directions."""
     blocks, end, source_end = [], 0, 0
@@ -88,6 +126,34 @@ def _ends(block: Block) -> tuple[int, int]:
     return block.start + block.length, block.source_start + block.length
 
 
+def _credit_bounds(words: Sequence, source: Sequence, min_identity: float) -> tuple[list[float], float]:
+    """Bounds on the credit, the matches beyond what the identity asks for: of n words or more, and of any stretch."""
+    known = set(source)
+    credits = [*accumulate([(word in known) - min_identity for word in words], initial=0)]
+    from_here_on = [*accumulate(credits[::-1], max)][::-1]
+    return from_here_on, max(map(sub, from_here_on, credits))
+
+
+def _edited_ends(words: Sequence, source: Sequence, min_identity: float, credit: float) -> list[tuple]:
+    """Words, source words, matches and edits of the furthest alignments that end in a match and keep some credit."""
+    ends, front, edits = [(0, 0, 0, 0)], {0: (0, 0)}, 0
+    while front:
+        reached, front = front, {}
+        for diagonal, (start, matches) in reached.items():
+            i, limit = start, min(len(words), len(source) - diagonal)
+            while i < limit and words[i] == source[i + diagonal]:
+                i += 1
+            if i > start:
+                matches += i - start
+                ends.append((i, i + diagonal, matches, edits))
+            if i < limit and credit + matches >= min_identity * (matches + edits + 1):
+                for moved, further in ((diagonal, i + 1), (diagonal - 1, i + 1), (diagonal + 1, i)):
+                    if moved not in front or front[moved] < (further, matches):
+                        front[moved] = further, matches
+        edits += 1
+    return ends
+
+
 def _extend(words: Sequence, source: Sequence, x: int, y: int, step: int, reach: int, source_reach: int) -> list:
     """The equal runs of the best alignment from (x, y) on, as distances from there.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,16 +15,35 @@ from pyspark.sql.types import StructType
 from tallyfork.llm.runtime import prepare_workers
 
 _ROWS_PER_BATCH = 512
+_BYTES_PER_SLICE = 1 << 19
 
 
 def scan_partitions(rows: DataFrame, scan: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
     """Stream each partition through `scan`, which takes tuples and yields tuples of the declared `columns`."""
+
+    def scan_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+        return scan(row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+    return scan_batches(rows, scan_rows, columns)
+
+
+def scan_batches(
+    rows: DataFrame, scan: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], columns: str
+) -> DataFrame:
+    """The same for a `scan` that takes Arrow batches."""
     prepare_workers(rows.sparkSession)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(scan(row for batch in batches for row in zip(*batch.to_pydict().values())))
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = iter(scan(batches))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return rows.mapInArrow(scan_batches, columns)
+    return rows.mapInArrow(in_batches, columns)
+
+
+def small_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between its texts, for work whose arrays are many times the size of the text."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _BYTES_PER_SLICE, prepend=-1)).tolist()
+    return (slice(*bounds) for bounds in pairwise([*firsts, len(texts)]))

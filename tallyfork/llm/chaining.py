@@ -7,8 +7,8 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import groupby
 
-# A match earns 1, and each word from one match to the next costs this in each of the two texts.
-# A chain therefore gains from a match up to 64 words on, and from a further one only if more follow.
+# A match earns its weight, by default 1, and each word from one match to the next costs this in each of the two texts.
+# A chain therefore gains from such a match up to 64 words on, and from a further one only if more follow.
 GAP_COST = 1 / 128
 
 _NO_CHAIN = (-math.inf, -1)
@@ -34,7 +34,7 @@ class FenwickMaximum:
         return best
 
 
-def chain_scores(matches: Sequence[tuple[int, int]]) -> list[tuple[float, int]]:
+def chain_scores(matches: Sequence[tuple[int, int]], weights: Sequence[float] = ()) -> list[tuple[float, int]]:
     """For each of the sorted, distinct matches (x, y): the best chain that ends in it, as score and previous match.
 
     The cost of a gap is linear, so it parts into a term for each of its ends. The tree keeps each finished chain
@@ -45,16 +45,16 @@ def chain_scores(matches: Sequence[tuple[int, int]]) -> list[tuple[float, int]]:
     for x, same_x in groupby(matches, lambda match: match[0]):
         ends = [(bisect_left(ys, y), GAP_COST * (x + y)) for _, y in same_x]
         for rank, cost in ends:
-            value, previous = finished.best_below(rank)
-            chains.append((1 + value - cost, previous) if value > cost else (1, -1))
+            (value, previous), weight = finished.best_below(rank), weights[len(chains)] if weights else 1
+            chains.append((weight + value - cost, previous) if value > cost else (weight, -1))
         for index, (rank, cost) in enumerate(ends, len(chains) - len(ends)):
             finished.raise_to(rank, (chains[index][0] + cost, index))
     return chains
 
 
-def collinear_chains(matches: Sequence[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+def collinear_chains(matches: Sequence[tuple[int, int]], weights: Sequence[float] = ()) -> list[list[tuple[int, int]]]:
     """Part the sorted, distinct matches into chains, best first. A chain ends where it would join a better one."""
-    scores, unused, chains = chain_scores(matches), set(range(len(matches))), []
+    scores, unused, chains = chain_scores(matches, weights), set(range(len(matches))), []
     for index in sorted(unused, key=lambda last: -scores[last][0]):
         chain = []
         while index in unused:

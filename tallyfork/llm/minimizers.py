@@ -32,21 +32,22 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return eight_bytes_at[start] << (8 * (start + 8 - end).clip(min=0)).view(np.uint64)
 
     # A word is hashed in pieces of eight bytes, and most words have only one.
-    hashes = _mixed(piece(starts, ends))
+    hashes = mixed(piece(starts, ends))
     further = (ends - starts - 1) // 8
     words = np.arange(len(starts)).repeat(further)
     offsets = 8 * (np.cumsum(further)[words] - np.arange(len(words)))
-    np.add.at(hashes, words, _mixed(combined(piece(starts[words] + offsets, ends[words]), offsets.view(np.uint64))))
+    np.add.at(hashes, words, mixed(combined(piece(starts[words] + offsets, ends[words]), offsets.view(np.uint64))))
     return hashes, np.arange(len(texts)).repeat(np.diff(np.searchsorted(starts, bounds)))
 
 
 def hash_kmers(word_hashes: np.ndarray, k: int) -> np.ndarray:
-    """The hash of every k words in a row."""
-    kmers = np.zeros(max(len(word_hashes) - k + 1, 0), np.uint64)
-    for offset in range(k):
-        kmers += word_hashes[offset : offset + len(kmers)]
-        kmers *= _MULTIPLIER
-    return kmers
+    """The hash of every k words in a row: a polynomial, put together from those of both halves."""
+    if k == 1:
+        return word_hashes * _MULTIPLIER
+    head = k - 1 if k % 2 else k // 2
+    heads = hash_kmers(word_hashes, head)
+    tails = (hash_kmers(word_hashes, 1) if k % 2 else heads)[head:]
+    return heads[: len(tails)] * np.uint64(pow(int(_MULTIPLIER), k - head, 1 << 64)) + tails
 
 
 def least_in_windows(kmers: np.ndarray, window: int) -> np.ndarray:
@@ -85,9 +86,10 @@ def number_repeats(hashes: np.ndarray, owners: np.ndarray, positions: np.ndarray
 
 def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
-    return _mixed(first) + second
+    return mixed(first) + second
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Each number with its bits well mixed. Different numbers stay different."""
     values = (values ^ values >> np.uint64(32)) * _MULTIPLIER
     return values ^ values >> np.uint64(29)

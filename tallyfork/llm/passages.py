@@ -1,63 +1,58 @@
 """Passages that a document repeats from an earlier one, word for word or nearly: seed, chain and align.
 
-Seeds are the k-mers of words that have the least hash within a sliding window (minimizers). Each seed is matched
-with its first occurrence in the corpus only, so a passage in a million documents makes a million matches and not
-a million squared. A document's matches are chained source by source, and each chain is aligned with the words of
-its source. Only what the alignment confirms is reported.
-
-Texts that quote parts of a passage can draw all its seeds away from the text that has it whole. So every stretch
-of a passage's length also has a long seed, and if that is shared but the stretch isn't confirmed word for word,
-the stretch itself becomes a seed for a second search. No verbatim passage escapes both.
-
-Those two searches settle the bulk cheaply, but can miss edited passages. Wherever they confirm nothing, a third
-takes every k-mer as a seed: see `edited_matches`.
+Every k-mer of words is a seed, with k so small that each passage keeps several, and so are some longer k-mers
+(minimizers), which stay rare where short phrases are common. Each seed is matched with its first occurrence in the
+corpus, so a passage in a million documents makes a million matches and not a million squared. A document's matches
+are chained source by source, and each chain is aligned with the words of its source. Only what the alignment
+confirms is reported.
+
+Texts that quote parts of a passage can draw all its seeds away from the text that has it whole. So wherever a long
+stretch is shared but not confirmed, a second search takes seeds that span a passage's length, which no shorter
+quote holds: the stretch itself, and pairs of distant minimizers, between which anything may be edited. No verbatim
+passage escapes both searches.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfork.llm import minimizers
-from tallyfork.llm.alignment import Block, passages_along
-from tallyfork.llm.batches import scan_partitions
+from tallyfork.llm.alignment import LONGEST_EDIT, Block, passages_along
+from tallyfork.llm.batches import scan_batches, scan_partitions, small_slices
 from tallyfork.llm.chaining import collinear_chains
 from tallyfork.llm.corpus import identified_texts
-from tallyfork.llm.edited_matches import match_open_seeds
-from tallyfork.llm.runtime import prepare_workers, releasing_shuffles
-from tallyfork.llm.salting import once_per_salt, salt_of, salts_in_use
-from tallyfork.sources.folders import literal_path, working_folder, working_step
+from tallyfork.llm.packs import Packing, records_from
+from tallyfork.llm.runtime import kept, prepare_workers, releasing_shuffles
+from tallyfork.llm.seed_join import SEED, SeedJoin, SeedLister
 from tallyfork.sources.scratch import materialize
 
-_SHORT, _LONG, _WHOLE, _VERIFIED = range(4)
-_SEED_COLUMNS = "doc_id long, seed long, position int, kind byte, is_first boolean"
 _ALIGNED_COLUMNS = """
     doc_id long,
     passages array<struct<
         source_doc_id: long, start_word: int, end_word: int, source_start_word: int, source_end_word: int,
         identity: double, start_char: int, end_char: int>>,
-    unconfirmed_starts array<long>,
-    unconfirmed_hashes array<long>
+    open_starts array<int>,
+    open_hashes array<long>
 """
+# A task gathers so many chains by source, and a source's text goes to Python once for a few of them.
+_CHAINS_AT_ONCE, _CHAINS_PER_ROW = 30_000, 256
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has `min_words` or more, and at least `min_identity` of its alignment are matching words.
 
-    `seed_words` and `seed_window` shape the sparse seeds of the first search. The last search seeds every run of
-    `sure_words`, so each passage has a seed however it is edited. An alignment goes past an edit only if three
-    equal words in a row follow, so words beyond the last such run don't count towards a passage's length.
+    It starts and ends with a matching word. `seed_words` and `seed_window` shape the minimizers.
     """
 
     min_words: int = 50
@@ -80,25 +75,16 @@ class PassageRules:
     @cached_property
     def sure_words(self) -> int:
         """Every passage has this many unedited words in a row, even if its edits are spread evenly."""
-        lengths = range(self.min_words, 2 * self.min_words)
-        edits = (max(e for e in range(n) if (n - e) / n >= self.min_identity) for n in lengths)
-        return min(self.seed_words, *(n // (e + 1) for n, e in zip(lengths, edits)))
-
-    @property
-    def sure_bigrams(self) -> int:
-        """Some `min_words` of every passage keep this many pairs of neighbours, even if edits crowd its middle."""
-        broken = 2 * (1 - self.min_identity)
-        return self.min_words - 1 - math.ceil((2 * self.min_words + 1) * broken / (1 + broken))
+        return min(self.seed_words, *(n // (edits + 1) for n, edits in self._most_edits()))
 
-    @property
-    def widest_needed_gap(self) -> int:
-        """Only a part that is a passage by itself can make up for a wider gap than this."""
-        return math.ceil(2 * (self.min_words - 1) * (1 / self.min_identity - 1))
+    @cached_property
+    def least_cover(self) -> int:
+        """A chain is aligned if it covers this many words. The seeds of any passage do, as do two that lie apart."""
+        return min(2 * self.sure_words, *(n - edits * self.sure_words for n, edits in self._most_edits()))
 
-    @property
-    def context_words(self) -> int:
-        """How many words on each side of a seed it takes to verify it."""
-        return max(self.min_words, self.widest_needed_gap + 3)
+    def _most_edits(self) -> list[tuple[int, int]]:
+        lengths = range(self.min_words, 2 * self.min_words)
+        return [(n, max(edits for edits in range(n) if (n - edits) / n >= self.min_identity)) for n in lengths]
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -106,7 +92,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
     It runs from `start_word` up to `end_word`, and from code point `start_char` up to `end_char`, counted from 0.
     Its counterpart runs from `source_start_word` up to `source_end_word`, and `identity` says how alike they are.
-    A passage within another one isn't listed. Words are parted by ASCII white space, and A to Z count as lower case.
+    A passage within another one isn't listed. Of several sources for the same words, the most alike is named, and of
+    those the first. Words are parted by ASCII white space, and A to Z count as lower case.
 
     Null and empty texts have no passages, and long ones are searched in full. Repeated rows count once, and rows
     that share an id are never compared. Rows without an id are left out, other columns are ignored, and an empty
@@ -114,17 +101,21 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     prepare_workers(docs.sparkSession)
     texts = identified_texts(docs)
-    with releasing_shuffles(docs.sparkSession):
-        first = _search(texts, texts.mapInArrow(partial(_list_minimizers, rules), _SEED_COLUMNS), rules)
-        unconfirmed = first.drop("passages").mapInArrow(partial(_list_unconfirmed, rules), _SEED_COLUMNS)
-        second = _search(texts, unconfirmed, rules)
-        confirmed = first.union(second).selectExpr("doc_id", "inline(passages)")
-        third = _search_edited(texts, confirmed, rules)
+    spark, join = docs.sparkSession, SeedJoin(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+
+    def search(find_matches: Callable[[], DataFrame]) -> DataFrame:
+        chains = kept(spark, lambda: _chain(find_matches(), join.matches, rules))
+        return materialize(_align(texts, chains, rules), "alignments")
+
+    with releasing_shuffles(spark):
+        first = search(partial(join.match, texts, seed_listers(rules), short_keys=True))
+        second = search(partial(join.match, first.drop("passages"), [partial(_list_open_seeds, rules)]))
 
     best_first = "start_word", F.desc("end_word"), F.desc("identity"), "source_doc_id", "source_start_word"
     earlier = Window.partitionBy("doc_id").orderBy(*best_first).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        confirmed.union(third.selectExpr("doc_id", "inline(passages)"))
+        first.union(second)
+        .selectExpr("doc_id", "inline(passages)")
         .withColumn("covered", F.max("end_word").over(earlier))
         .where("end_word > coalesce(covered, 0)")
         .drop("covered")
@@ -149,136 +140,171 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return whole.select(shortened.alias("document")).select("document.*")
 
 
-def _search(texts: DataFrame, seeds: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document with a shared seed, its passages and its stretches that remain unconfirmed."""
-    return _stored(texts.sparkSession, lambda: _align(texts, _match_seeds(materialize(seeds, "seeds")), rules))
-
-
-def _search_edited(texts: DataFrame, confirmed: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document with a verified match outside the confirmed passages, its further passages."""
-
-    def search() -> DataFrame:
-        return _align(texts, match_open_seeds(texts, confirmed, rules).withColumn("kind", F.lit(_VERIFIED)), rules)
-
-    return _stored(texts.sparkSession, search)
-
-
-def _stored(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
-    """Keep a search's result, and free the scratch space of its seeds and chains for the next one."""
-    path = f"{working_folder(spark, 'alignments')}/rows"
-    with working_step(spark):
-        search().write.parquet(path)
-    return spark.read.schema(_ALIGNED_COLUMNS).parquet(literal_path(path))
+def seed_listers(rules: PassageRules) -> list[SeedLister]:
+    """The first search's seeds in three parts, since together they outweigh the texts: k-mers by halves, and the rest."""
+    every_kmer = [(rules.sure_words, 1, False)]
+    sparse = [(2 * rules.sure_words, rules.seed_window, False), (rules.long_words, rules.long_window, True)]
+    halves = [partial(_list_seeds, rules, every_kmer, (half,)) for half in (0, 1)]
+    return [*halves, partial(_list_seeds, rules, sparse, (0, 1))]
 
 
-def _align(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
-    # Until a chain has its excerpt, its doc_id is that of the source. Both joins thus share one shuffle of the
-    # texts, and adaptive execution splits a source that many chains have.
-    chains = scan_partitions(
-        matches.repartition("doc_id").sortWithinPartitions(*matches.columns),
-        partial(_chain_matches, rules),
-        "doc_id long, repeated_in long, chain array<array<int>>",
-    )
-    excerpts = scan_partitions(
-        texts.join(materialize(chains, "chains"), "doc_id"),
-        partial(_cut_excerpts, rules),
-        "doc_id long, found struct<source_id: long, chain: array<array<int>>, offset: int, excerpt: binary>",
-    )
-    paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")), "doc_id")
-    return scan_partitions(paired, partial(_align_chains, rules), _ALIGNED_COLUMNS)
-
-
-def _match_seeds(seeds: DataFrame) -> DataFrame:
-    """Each seed with its first occurrence in an earlier document. A shared long seed is kept in the first one too."""
-    salted = seeds.select("*", salt_of("doc_id"))
-    firsts = (
-        salted.where("is_first")
-        .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("position", "doc_id").alias("source_position"),
-            F.count("*").alias("documents"),
-            salts_in_use(),
-        )
-    )
-    shared = materialize(firsts.where("documents > 1").drop("documents"), "shared-seeds")
-    matches = salted.join(once_per_salt(shared), ["seed", "salt"]).where(f"source_doc_id < doc_id OR kind = {_LONG}")
-    return matches.select("doc_id", "source_doc_id", "position", "source_position", "kind")
-
-
-def _list_minimizers(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shapes = {_SHORT: (rules.seed_words, rules.seed_window), _LONG: (rules.long_words, rules.long_window)}
-    for batch in batches:
+def _list_seeds(
+    rules: PassageRules, shapes: list[tuple], halves: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
+    is_wanted = np.isin([0, 1], halves)
+    for batch in (whole[part] for whole in batches for part in small_slices(whole["text"])):
         word_hashes, owners = minimizers.hash_words(batch["text"])
         positions = np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(batch)))[owners]
-        for kind, shape in shapes.items():
-            starts, hashes = minimizers.minimizers(word_hashes, owners, *shape)
-            yield from _seed_rows(rules, kind, batch["doc_id"], owners[starts], positions[starts], hashes)
+        for words, window, echoes in shapes:
+            starts, hashes = minimizers.minimizers(word_hashes, owners, words, window)
+            wanted = np.flatnonzero(is_wanted[hashes.view(np.int64) >> 63])
+            places = owners[starts[wanted]], positions[starts[wanted]]
+            yield from _as_seeds(rules, batch["doc_id"], hashes[wanted], *places, words=words, echoes=echoes)
 
 
-def _list_unconfirmed(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_open_seeds(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for doc_ids, starts, hashes in (batch.columns for batch in batches):
-        columns = starts.value_parent_indices(), starts.flatten(), hashes.flatten()
-        yield from _seed_rows(rules, _WHOLE, doc_ids, *(column.to_numpy() for column in columns))
+        columns = hashes.flatten().view(pa.uint64()), starts.value_parent_indices(), starts.flatten()
+        yield from _as_seeds(rules, doc_ids, *(column.to_numpy() for column in columns), words=rules.least_cover)
 
 
-def _seed_rows(
-    rules: PassageRules, kind: int, doc_ids: pa.Array, owners: np.ndarray, positions: np.ndarray, hashes: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _as_seeds(
+    rules: PassageRules, doc_ids: pa.Array, hashes: np.ndarray, owners: np.ndarray, positions: np.ndarray, **kind: int
+) -> Iterator[np.ndarray]:
     """A seed's n-th occurrence in a text is listed twice, to meet both the n-th and the first in another text."""
     earlier = minimizers.number_repeats(hashes, owners, positions, rules.long_words)
-    for listed, offset, is_first in ((earlier >= 0, earlier, True), (earlier > 0, 0, False)):
-        columns = {
-            "doc_id": doc_ids.take(owners),
-            "seed": hashes.view(np.int64) + offset,
-            "position": positions.astype(np.int32),
-            "kind": np.full(len(owners), kind, np.int8),
-            "is_first": np.full(len(owners), is_first),
-        }
-        yield pa.record_batch(columns).filter(listed)
-
-
-def _chain_matches(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """A document's chains, and one more with itself as the source, which lists its shared long seeds."""
-    for doc_id, of_document in groupby(rows, itemgetter(0)):
-        matches = list(of_document)
-        if shared := [(position, position) for _, _, position, _, kind in matches if kind == _LONG]:
-            yield doc_id, doc_id, shared
-        # A short seed with no other match nearby, from any source, is left for the third search to verify.
-        evidence = sorted(position for _, _, position, _, kind in matches for _ in range(1 if kind == _SHORT else 2))
-        for source_id, of_source in groupby((match for match in matches if match[1] < doc_id), itemgetter(1)):
-            for chain in collinear_chains(list(dict.fromkeys(match[2:4] for match in of_source))):
-                first_nearby = bisect_left(evidence, chain[0][0] - rules.min_words)
-                if bisect_right(evidence, chain[-1][0] + rules.min_words) - first_nearby > 1:
-                    yield source_id, doc_id, chain
+    seeds = records_from(SEED, key=hashes, doc_id=doc_ids.to_numpy()[owners], position=positions, **kind)
+    yield seeds.compress(earlier > 0)
+    seeds["key"] += earlier.view(np.uint64)
+    yield seeds.compress(earlier >= 0)
+
+
+def _chain(matches: DataFrame, packing: Packing, rules: PassageRules) -> DataFrame:
+    """Rows of a source's `doc_id` and some `chains` that lead to it."""
+
+    def by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        chains = (chain for records in packing.unpack(batches) for chain in _chain_matches(rules, records))
+        while gathered := list(islice(chains, _CHAINS_AT_ONCE)):
+            of_source = defaultdict(list)
+            for source_id, doc_id, runs in gathered:
+                of_source[source_id].append((doc_id, runs))
+            for source_id, own in of_source.items():
+                yield from ((source_id, own[at : at + _CHAINS_PER_ROW]) for at in range(0, len(own), _CHAINS_PER_ROW))
+
+    columns = "doc_id long, chains array<struct<repeated_in: long, runs: array<array<int>>>>"
+    return scan_batches(packing.by_bucket(matches), by_source, columns)
+
+
+def _chain_matches(rules: PassageRules, matches: np.ndarray) -> Iterator[tuple]:
+    """Source, document and runs of each chain. One more chain, from a document to itself, has its shared long seeds."""
+    echoed = matches.compress(matches["echoes"])
+    for doc_id, seeds in groupby(sorted(zip(echoed["doc_id"].tolist(), echoed["position"].tolist())), itemgetter(0)):
+        yield doc_id, doc_id, [[position for _, position in seeds]]
+    earlier = matches.compress(matches["source_doc_id"] < matches["doc_id"])
+    for (doc_id, source_id), runs in groupby(_diagonal_runs(earlier, rules.least_cover), itemgetter(0, 1)):
+        length_of = {(x, y): length for *_, x, y, length in runs}
+        starts = sorted(length_of)
+        weights = [length_of[start] / rules.sure_words for start in starts]
+        for chain in collinear_chains(starts, weights) if len(starts) > 1 else [starts]:
+            if sum(map(length_of.get, chain)) >= rules.least_cover:
+                yield source_id, doc_id, [(*start, length_of[start]) for start in chain]
+
+
+def _diagonal_runs(matches: np.ndarray, least_cover: int) -> Iterator[tuple]:
+    """Merge matches that go on from each other into runs, and leave out the sources with too few words in all."""
+    columns = matches["doc_id"], matches["source_doc_id"], matches["source_position"] - matches["position"]
+    order = np.lexsort((matches["position"], *columns[::-1]))
+    docs, sources, shifts, starts, words = (column[order] for column in (*columns, matches["position"], matches["words"]))
+    new_pair = (np.diff(docs, prepend=~docs[:1]) != 0) | (np.diff(sources, prepend=0) != 0)
+    # Lifting each diagonal above those before it lets one running maximum serve them all.
+    lifted = starts + (np.cumsum(new_pair | (np.diff(shifts, prepend=0) != 0)) << 32)
+    reached = np.maximum.accumulate(lifted + words)
+    firsts = np.flatnonzero(lifted > np.append(0, reached)[:-1])
+    lengths, pairs = np.maximum.reduceat(reached, firsts) - lifted[firsts], np.cumsum(new_pair)[firsts]
+    has_enough = np.bincount(pairs, lengths)[pairs] >= least_cover
+    runs = (column[firsts[has_enough]].tolist() for column in (docs, sources, starts, starts + shifts))
+    return zip(*runs, lengths[has_enough].tolist())
+
+
+def _align(texts: DataFrame, chains: DataFrame, rules: PassageRules) -> DataFrame:
+    """Both joins share one shuffle of the texts, and adaptive execution splits a source that many chains have.
+
+    Each seed has one match at most, so the excerpts that are gathered for a text are in proportion to its own length.
+    """
+    excerpts = scan_partitions(
+        texts.join(chains.hint("merge"), "doc_id"),
+        partial(_cut_excerpts, rules),
+        "doc_id long, found struct<source_id: long, runs: array<array<int>>, offset: int, excerpt: binary>",
+    )
+    paired = texts.join(excerpts.groupBy("doc_id").agg(F.collect_list("found")).hint("merge"), "doc_id")
+    return scan_partitions(paired, partial(_align_chains, rules), _ALIGNED_COLUMNS)
 
 
 def _cut_excerpts(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
     """The source's words under each chain, and enough on both sides for a whole passage to grow from one match."""
     margin = rules.min_words + rules.long_words
-    for (source_id, text), chains in groupby(rows, itemgetter(0, 1)):
+    for (source_id, text), of_source in groupby(rows, itemgetter(0, 1)):
         words = _words(text)
-        for _, _, doc_id, chain in chains:
-            start = max(chain[0][1] - margin, 0)
-            excerpt = words[start : chain[-1][1] + margin] if source_id != doc_id else []
-            yield doc_id, (source_id, chain, start, b" ".join(excerpt))
+        for doc_id, runs in (chain.values() for *_, chains in of_source for chain in chains):
+            if source_id == doc_id:
+                yield doc_id, (source_id, runs, 0, b"")
+            else:
+                start = max(runs[0][1] - margin, 0)
+                end = max(y + length for _, y, length in runs) + margin
+                yield doc_id, (source_id, runs, start, b" ".join(words[start:end]))
 
 
 def _align_chains(rules: PassageRules, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text, chains in rows:
         words, found, all_blocks, long_seeds = _words(text), [], [], []
-        for source_id, chain, offset, excerpt in map(dict.values, chains):
+        for source_id, runs, offset, excerpt in map(dict.values, sorted(chains, key=_longest_first)):
             if source_id == doc_id:
-                long_seeds += (x for x, _ in chain)
+                long_seeds += runs[0]
+                continue
+            near_from, near_to = max(runs[0][0] - rules.min_words, 0), runs[-1][0] + runs[-1][2] + rules.min_words
+            if any(x <= near_from and min(near_to, len(words)) <= y and same == 1 for _, x, y, _, _, same in found):
                 continue
-            in_place = [(x, y - offset) for x, y in chain]
-            along, blocks = passages_along(words, excerpt.split(), in_place, rules.min_words, rules.min_identity)
+            both_ends = [(x + step, y - offset + step) for x, y, length in runs for step in (0, length - 1)]
+            along, blocks = passages_along(words, excerpt.split(), both_ends, rules.min_words, rules.min_identity)
             all_blocks += blocks
             for start, end, *in_excerpt, identity in along:
                 found.append((source_id, start, end, *(offset + bound for bound in in_excerpt), identity))
         starts, ends = _word_bounds(text) if found else ((), ())
         passages = [(*passage, starts[passage[1]], ends[passage[2] - 1]) for passage in found]
-        yield doc_id, passages, *_unconfirmed(rules, words, long_seeds, all_blocks)
+        open_seeds = [_unconfirmed(rules, words, long_seeds, all_blocks)]
+        open_seeds += (_spanning(rules, words, *stretch) for stretch in _pieced_together(rules, all_blocks, found))
+        yield doc_id, passages, *([value for part in column for value in part] for column in zip(*open_seeds))
+
+
+def _longest_first(chain: dict) -> tuple:
+    """A chain that lies well inside a verbatim passage can add nothing to it, and then needn't be aligned."""
+    return -len(chain["excerpt"]), chain["source_id"], chain["runs"]
+
+
+def _pieced_together(rules: PassageRules, blocks: list[Block], found: list[tuple]) -> list[list[int]]:
+    """The long stretches that earlier texts hold piece by piece, unless one passage is nearly all of them."""
+    stretches: list[list[int]] = []
+    for start, _, length in sorted(blocks):
+        if not stretches or start - stretches[-1][1] > LONGEST_EDIT:
+            stretches.append([start, start])
+        stretches[-1][1] = max(stretches[-1][1], start + length)
+    return [
+        [start, end]
+        for start, end in stretches
+        if end - start >= rules.min_words
+        and not any(first - LONGEST_EDIT <= start and end <= last + LONGEST_EDIT for _, first, last, *_ in found)
+    ]
+
+
+def _spanning(rules: PassageRules, words: list[bytes], start: int, end: int) -> tuple[list[int], list[int]]:
+    """The starts and hashes of a stretch's pairs of minimizers that span `min_words`, or up to two windows more."""
+    stretch = minimizers.hash_words(pa.array([b" ".join(words[start:end])], pa.string()))
+    places, hashes = minimizers.minimizers(*stretch, rules.seed_words, rules.seed_window)
+    nearest = places + rules.min_words - rules.seed_words
+    firsts, ends = np.searchsorted(places, [nearest, nearest + 2 * rules.seed_window])
+    near = np.arange(len(places)).repeat(ends - firsts)
+    far = np.arange(len(near)) - (np.cumsum(ends - firsts) - ends)[near]
+    return (start + places[near]).tolist(), minimizers.combined(hashes[near], hashes[far]).view(np.int64).tolist()
 
 
 def _unconfirmed(rules: PassageRules, words: list[bytes], long_seeds: list[int], blocks: list[Block]) -> tuple:
@@ -296,7 +322,8 @@ def _unconfirmed(rules: PassageRules, words: list[bytes], long_seeds: list[int],
     shared = kmers.take(np.array(long_seeds) - first, mode="clip")
     has_shared_seed = np.isin(kmers[minimizers.least_in_windows(kmers, rules.long_window)], shared)
     starts = np.flatnonzero(is_open[first:] & has_shared_seed)
-    return first + starts, minimizers.combined(kmers[starts], kmers[starts + rules.long_window - 1]).view(np.int64)
+    hashes = minimizers.combined(kmers[starts], kmers[starts + rules.long_window - 1])
+    return (first + starts).tolist(), hashes.view(np.int64).tolist()
 
 
 def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyfork.sources.folders import literal_path, working_folder, working_step
 from tallyfork.workers import ship_library
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -31,3 +32,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def kept(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a result, and at once free the scratch space of the tables that were materialized on the way to it."""
+    path = f"{working_folder(spark, 'result')}/rows"
+    with working_step(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -5,17 +5,22 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from collections.abc import Container
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfork.llm import edited_matches, jobs
-from tallyfork.llm.alignment import align_chain, passages_in
+from tallyfork.llm import jobs
+from tallyfork.llm.alignment import align_chain, passages_along, passages_in
 from tallyfork.llm.chaining import GAP_COST, chain_scores, collinear_chains
 from tallyfork.llm.minimizers import hash_words, minimizers
-from tallyfork.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
+from tallyfork.llm.packs import PACK_COLUMNS, Packing, records_from
+from tallyfork.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages, seed_listers
+from tallyfork.llm.runtime import prepare_workers
+from tallyfork.llm.seed_join import SEED, SeedJoin
 from tests.llm.support import documents, prose, stored_texts
 
 PASSAGE = prose(1, 120).split()
@@ -115,7 +120,7 @@ def test_every_densely_edited_passage_is_found(spark):
     assert sorted(row[:7] for row in find_repeated_passages(documents(spark, texts)).collect()) == expected
 
 
-@pytest.mark.parametrize("exact_copies", [0, edited_matches._HOLDERS_PER_BLOCK])
+@pytest.mark.parametrize("exact_copies", [0, 8192])
 def test_edited_passages_are_found_although_earlier_texts_quote_all_their_parts(spark, exact_copies):
     # Made-up quotes and corrupted copies. Copies of the part around the edit of text 502 make its seeds hot.
     quotes = {start: around(100 + start, PASSAGE[start : start + 49]) for start in range(72)}
@@ -129,6 +134,75 @@ def test_edited_passages_are_found_although_earlier_texts_quote_all_their_parts(
     ]
 
 
+def randomly_edited(chance: random.Random, words: list[str], edits: int, kinds: str) -> list[str]:
+    """Replace, drop or insert words anywhere but at the ends."""
+    places = {place: chance.choice(kinds) for place in chance.sample(range(1, len(words) - 1), edits)}
+    forms = ({"r": ["new"], "d": [], "i": ["new", word]}.get(places.get(at), [word]) for at, word in enumerate(words))
+    return [word for form in forms for word in form]
+
+
+def has_passage(words: list[str], source: list[str]) -> bool:
+    """Align from every pair of equal words. A match earns 1 and an edit costs 4, so 0.8 is a score of 0."""
+    is_equal, steps = np.array(words)[:, None] == np.array(source), 4 * np.arange(len(source))
+    for start in range(len(words) - 49):
+        row = np.where(is_equal[start], 1, -999)
+        for end in range(start + 1, len(words)):
+            row = np.maximum.accumulate(row + steps) - steps
+            diagonal = np.append(-999, row[:-1]) + np.where(is_equal[end], 1, -4)
+            if end - start >= 49 and (diagonal[is_equal[end]] >= 0).any():
+                return True
+            row = np.maximum(diagonal, row - 4)
+    return False
+
+
+def test_short_passages_are_found_wherever_their_edits_fall(spark):
+    # Passages made up for the test and corrupted on purpose: 100 for each length, share and kind of edits.
+    chance, texts, cell_of = random.Random(2), {}, {}
+    for number, cell in enumerate([*product((50, 55, 60, 80), (5, 10, 15, 20), ("r", "rdi"))] * 100):
+        source_id, words = 10_000 + 2 * number, prose(900_000 + number, cell[0]).split()
+        texts[source_id] = around(3 * source_id, randomly_edited(chance, words, cell[0] * cell[1] // 100, cell[2]))
+        texts[source_id + 1], cell_of[source_id + 1, source_id] = around(3 * source_id + 3, words), cell
+    found = {row[:2] for row in find_repeated_passages(documents(spark, texts)).collect()}
+    assert [cell_of[pair] for pair in cell_of.keys() - found] == [] and found <= cell_of.keys()
+
+
+def test_the_aligner_finds_a_passage_just_where_a_search_of_all_alignments_does():
+    chance, verdicts = random.Random(3), []
+    for _ in range(400):
+        words = chance.choices(PASSAGE, k=chance.randint(48, 62))
+        middle, edits = len(words) // 2, chance.randint(4, 7)
+        head, tail = (randomly_edited(chance, part, edits, "rdi") for part in (words[:middle], words[middle + 2 :]))
+        source = head + words[middle : middle + 2] + tail
+        found, _ = passages_along(words, source, [(middle, len(head))], 50, 0.8)
+        verdicts.append((bool(found), has_passage(words, source)))
+    assert (True, False) not in verdicts and verdicts.count((False, False)) > 100
+    assert verdicts.count((False, True)) <= verdicts.count((True, True)) / 100
+
+
+def test_matches_grow_in_line_with_the_texts_that_share_a_template(spark):
+    prepare_workers(spark)
+    join, counts = SeedJoin(text_bytes=0), []
+    for copies in (100, 400):
+        texts = {doc_id: around(doc_id + 9, [*PASSAGE[:24], f"no{doc_id}", *PASSAGE[25:48]]) for doc_id in range(copies)}
+        packs = join.match(documents(spark, texts).select("doc_id", "text"), seed_listers(PassageRules()))
+        matches = np.concatenate([*join.matches.unpack(packs.toArrow().to_batches())])
+        in_template = matches[(matches["words"] == 4) & np.isin(matches["position"], range(30, 75))]
+        assert set(in_template["source_doc_id"]) == {0}
+        counts.append((len(in_template), len(matches)))
+    # The smaller group is joined in packs, and the larger is a crowd. The template has 41 k-mers.
+    assert [dense for dense, _ in counts] == [41 * 99, 41 * 399] and counts[1][1] < 4.2 * counts[0][1]
+
+
+def test_buckets_come_together_over_several_shuffles(spark):
+    prepare_workers(spark)
+    packing, keys = Packing(SEED, bits=7, bits_per_shuffle=3), np.random.default_rng(0).integers(0, 2**64, 5000, "u8")
+    dealt = pa.Table.from_batches(packing.pack([records_from(SEED, key=keys)]))
+    packs = packing.by_bucket(spark.createDataFrame(dealt, PACK_COLUMNS)).toArrow().combine_chunks().to_batches()[0]
+    unpacked = [(packs["bucket"][at].as_py(), *packing.unpack([packs[at : at + 1]])) for at in range(len(packs))]
+    assert len(dealt) == 8 and all(set(records["key"] >> np.uint64(57)) == {bucket} for bucket, records in unpacked)
+    assert sorted(key for _, records in unpacked for key in records["key"]) == sorted(keys)
+
+
 def test_identity_alone_decides_whether_a_gap_is_bridged(spark):
     # Made-up passages of 90 words. Unrelated words are put into the middle of the copy, or of the source.
     texts, expected = {}, []
