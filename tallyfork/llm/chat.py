@@ -2,143 +2,202 @@
 
 A window holds whole turns: the conversation's system turn, a few turns repeated from before as history, and then
 as many new turns as fit. Only new assistant turns are under the loss mask, so each is learned from once.
+
+Turns are sorted by range and cut into sections, so a very long conversation is spread over tasks. Where a window
+ends depends on all before it, so one pass over the sections' token counts finds the window that is open at the start
+of each. With that, every section is formatted by itself, and the windows are those of reading it all in one go.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate, chain, groupby, islice, starmap
-from operator import attrgetter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chat_template import ASSISTANT, END_OF_TURN, SYSTEM, header, render_turn
+from tallyfork.llm.runtime import releasing_shuffles
 from tallyfork.llm.token_counts import token_counter
+from tallyfork.sources.scratch import materialize
 
+_TURNS = "array<struct<role: string, rendered: string, header_length: int, n_tokens: long>>"
+_SECTION_COLUMNS = f"conv_id long, section long, is_split boolean, turns {_TURNS}"
+_CARRY_COLUMNS = f"""
+    conv_id long, section long, carry struct<system: {_TURNS}, turns: {_TURNS}, repeated: int, window: long>,
+    is_last boolean
+"""
 _WINDOW_COLUMNS = """
-    conv_id long, section long, window long, text string, n_tokens long, over_budget boolean,
-    repeated_turns int, loss_spans array<struct<start: int, end: int>>, is_split boolean
+    conv_id long, window long, text string, n_tokens long, over_budget boolean, repeated_turns int,
+    loss_spans array<struct<start: int, end: int>>
 """
-# Turns without a number come last.
-_UNNUMBERED = 2**63 - 1
-_TURNS_AT_ONCE = 1024
-# Why a row is in a section: to say that more sections follow the first, as a copy of the conversation's first
-# turn, as history, or as one of its own turns.
-_MORE_FOLLOW, _OPENING, _HISTORY, _NEW = range(4)
+_SECTION_CHARACTERS = 1 << 18
+# The bounds of the ranges go through the driver, so they hold no more of a text than this.
+_BOUND_CHARACTERS = 256
 
 
 class _Turn(NamedTuple):
-    conv_id: int
-    section: int
-    purpose: int
     role: str
     rendered: str
     header_length: int
     n_tokens: int
 
 
+class _Carry(NamedTuple):
+    """The system turn, if there is one, and the open window: its turns, how many are history, and its number."""
+
+    system: list[_Turn]
+    turns: list[_Turn]
+    repeated: int
+    window: int
+
+
 def format_conversations(
-    turns: DataFrame, tokenizer_path: str, budget: int = 2048, history_turns: int = 2, section_turns: int = 256
+    turns: DataFrame, tokenizer_path: str, budget: int = 2048, history_turns: int = 2, section_turns: int = 4096
 ) -> DataFrame:
-    """Windows for the rows `conv_id`, `turn`, `role` and `text`, to be read by `conv_id`, `section` and `window`.
+    """Windows for the rows `conv_id`, `turn`, `role` and `text`, numbered as `window` within each conversation.
 
     A window has its `text`, its `n_tokens`, the number of `repeated_turns` that it starts with, and `loss_spans`:
     the code points of each new assistant text, from `start` up to `end`. A conversation's system turn is its first
     turn, if that has the system role. History gives way when it leaves no room for a new turn. A turn is never cut:
     one that doesn't fit beside the system turn gets a window of its own, marked `over_budget`.
 
-    Every `section_turns` turn numbers begin a new window, so that a very long conversation is spread over tasks.
-    Such a conversation `is_split`. The windows of any other stand together and in order within one partition, so
-    that it can be worked through without another shuffle. History enters a section only from the numbers just
-    before it, so turns should be numbered without gaps.
+    Only tokens choose the windows: neither gaps in the numbers nor `section_turns` change them. Unless they are
+    marked `is_split`, a conversation's windows stand together and in order within one partition, so that it can be
+    worked through without another shuffle.
 
     Turns go by number, those without one last, then by role and text. A null role or text is empty, and a repeated
     row is one more turn. Rows without a conversation are left out, other columns are ignored, and an empty table
     gives no rows.
     """
-    if not 0 <= history_turns < section_turns:
-        raise ValueError("The history must be shorter than a section.")
+    if history_turns < 0 or section_turns < 1:
+        raise ValueError("The history can't be negative, and a section needs a turn.")
+    windowing = _Windowing(budget, history_turns, section_turns)
+    with releasing_shuffles(turns.sparkSession):
+        cut = scan_partitions(_sorted_turns(turns, tokenizer_path), windowing.cut_sections, _SECTION_COLUMNS)
+        sections = materialize(cut, "chat-sections")
+    split = sections.where("is_split").drop("is_split")
+    outlines = scan_partitions(
+        split, windowing.outline, f"conv_id long, section long, tokens array<long>, head {_TURNS}, tail {_TURNS}"
+    )
+    in_order = outlines.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    carried = split.join(scan_partitions(in_order, windowing.hand_over, _CARRY_COLUMNS), ["conv_id", "section"])
+    whole = sections.where("NOT is_split").select("conv_id", "section", "turns")
+    of_whole, of_split = (scan_partitions(part, windowing.format, _WINDOW_COLUMNS) for part in (whole, carried))
+    return of_whole.withColumn("is_split", F.lit(False)).union(of_split.withColumn("is_split", F.lit(True)))
+
+
+def _sorted_turns(turns: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Copies of a short turn differ only in where they were read, and that lets a range end among them."""
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
-        f"coalesce(bigint(turn), {_UNNUMBERED}) AS turn",
+        "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
+        f"IF(length(text) >= {_BOUND_CHARACTERS}, 0, monotonically_increasing_id()) AS origin",
     )
-    rows = rows.withColumn("section", F.expr(f"turn DIV {section_turns} - int(turn % {section_turns} < 0)"))
-    ends_section = F.pmod("turn", F.lit(section_turns)) >= section_turns - history_turns
-    dealt = (
-        rows.withColumn("purpose", F.explode(F.when(ends_section, F.lit([_HISTORY, _NEW])).otherwise(F.lit([_NEW]))))
-        .withColumn("section", F.col("section") + (F.col("purpose") == _HISTORY).cast("int"))
-        .unionByName(_links_between_sections(rows))
-    )
-    # Rendering a second time after the shuffle is cheaper than sending each text through it in two forms.
-    rendered = render_turn(F.col("role"), F.col("text"))
+    place, rendered = ["conv_id", F.asc_nulls_last("turn"), "role"], render_turn(F.col("role"), F.col("text"))
     token_count = token_counter(rows.select(rendered.alias("text")), tokenizer_path)
-    in_order = (
-        dealt.withColumn("n_tokens", token_count(rendered))
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "purpose", "turn", "role", "text")
-        .withColumns({"rendered": rendered, "header_length": F.length(header(F.col("role")))})
-        .select(*_Turn._fields)
+    return (
+        rows.repartitionByRange(*place, F.substring("text", 1, _BOUND_CHARACTERS), "origin")
+        .sortWithinPartitions(*place, "text")
+        .select("conv_id", "role", rendered.alias("rendered"), F.length(header(F.col("role"))).alias("header_length"))
+        .withColumn("n_tokens", token_count(F.col("rendered")))
     )
-    return scan_partitions(in_order, partial(_format_sections, budget, history_turns), _WINDOW_COLUMNS)
-
-
-def _links_between_sections(rows: DataFrame) -> DataFrame:
-    """A split conversation's first turn, once for each of its sections. Only a system turn brings its text."""
-    opening = F.expr(f"struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text)")
-    sections = rows.groupBy("conv_id", "section").agg(F.min(opening).alias("own"))
-    whole = Window.partitionBy("conv_id")
-    opened = sections.withColumns({"first": F.min("own").over(whole), "sections": F.count("*").over(whole)})
-    purpose = f"IF(first.turn < own.turn, {_OPENING}, {_MORE_FOLLOW}) AS purpose"
-    return opened.where("sections > 1").selectExpr("conv_id", "section", "first.*", purpose)
-
-
-def _format_sections(budget: int, history_turns: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (conv_id, section), turns in groupby(starmap(_Turn, rows), attrgetter("conv_id", "section")):
-        head = next(turns)
-        is_split = head.purpose in (_MORE_FOLLOW, _OPENING)
-        first = next(turns) if head.purpose == _MORE_FOLLOW else head
-        for number, (repeated, new) in enumerate(_choose_spans(first, turns, budget, history_turns)):
-            starts = accumulate((len(turn.rendered) for turn in new), initial=sum(len(t.rendered) for t in repeated))
-            loss_spans = [
-                (start + turn.header_length, start + len(turn.rendered) - len(END_OF_TURN))
-                for start, turn in zip(starts, new)
-                if turn.role == ASSISTANT
-            ]
-            text = "".join(turn.rendered for turn in repeated + new)
-            n_tokens = sum(turn.n_tokens for turn in repeated + new)
-            yield conv_id, section, number, text, n_tokens, n_tokens > budget, len(repeated), loss_spans, is_split
-
-
-def _choose_spans(first: _Turn, rest: Iterator[_Turn], budget: int, history_turns: int) -> Iterator[tuple[list, list]]:
-    """The repeated and the new turns of each window of a section."""
-    if first.role != SYSTEM:
-        yield from _fill(rest if first.purpose == _OPENING else chain([first], rest), budget, history_turns)
-        return
-    others = (turn for turn in rest if turn.purpose == _NEW or turn.rendered != first.rendered)
-    spans = _fill(others, budget - first.n_tokens, history_turns)
-    if first.purpose == _NEW:
-        _, new = next(spans, ([], []))
-        yield [], [first, *new]
-    for history, new in spans:
-        yield [first, *history], new
-
-
-def _fill(section: Iterator[_Turn], room: int, history_turns: int) -> Iterator[tuple[list, list]]:
-    """Search the prefix sums of tokens for the longest history that lets a new turn in, and then for the last turn."""
-    turns: list[_Turn] = []
-    while arrived := list(islice(section, _TURNS_AT_ONCE)):
-        turns = turns[max(len(turns) - history_turns, 0) :] + arrived
-        tokens_before = list(accumulate((turn.n_tokens for turn in turns), initial=0))
-        new = len(turns) - sum(turn.purpose == _NEW for turn in arrived)
-        while new < len(turns):
-            start = bisect_left(tokens_before, tokens_before[new + 1] - room, max(new - history_turns, 0), new)
+
+
+@dataclass(frozen=True)
+class _Windowing:
+    budget: int
+    history_turns: int
+    section_turns: int
+
+    def cut_sections(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """A section is all of its conversation if those on both sides of it, in this partition, are of others."""
+        before = None
+        for number, (own, after) in enumerate(pairwise(chain(self._bounded(rows), [None]))):
+            is_split = any(other is None or other[0] == own[0] for other in (before, after))
+            yield own[0], TaskContext.get().partitionId() << 32 | number, is_split, own[1]
+            before = own
+
+    def outline(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """A section's token counts, its first turn if that may be the system turn, and those that may be left open."""
+        for conv_id, section, fields in rows:
+            turns = _turns(fields)
+            tokens = [turn.n_tokens for turn in turns]
+            may_stay_open = max(bisect_right([*accumulate(reversed(tokens))], self.budget), 1)
+            yield conv_id, section, tokens, turns[: turns[0].role == SYSTEM], turns[-may_stay_open:]
+
+    def hand_over(self, outlines: Iterator[tuple]) -> Iterator[tuple]:
+        for _, sections in groupby(outlines, itemgetter(0)):
+            carry = None
+            for (conv_id, section, tokens, head, tail), after in pairwise(chain(sections, [None])):
+                yield conv_id, section, carry, after is None
+                turns = [_Turn("", "", 0, count) for count in tokens]
+                turns[: len(head)], turns[-len(tail) :] = _turns(head), _turns(tail)
+                _, carry = self._advance(carry, turns)
+
+    def format(self, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, _, fields, *handed_over in rows:
+            carry, is_last = handed_over or (None, True)
+            if carry:
+                carry = _Carry(_turns(carry["system"]), _turns(carry["turns"]), carry["repeated"], carry["window"])
+            windows, _ = self._advance(carry, _turns(fields))
+            for number, repeated, new in windows if is_last else windows[:-1]:
+                text = "".join(turn.rendered for turn in repeated + new)
+                n_tokens = sum(turn.n_tokens for turn in repeated + new)
+                yield conv_id, number, text, n_tokens, n_tokens > self.budget, len(repeated), _loss_spans(repeated, new)
+
+    def _bounded(self, rows: Iterator[tuple]) -> Iterator[tuple[int, list[tuple]]]:
+        for conv_id, of_conversation in groupby(rows, itemgetter(0)):
+            section, characters = [], 0
+            for turn in (_Turn(*row[1:]) for row in of_conversation):
+                if len(section) == self.section_turns or characters >= _SECTION_CHARACTERS:
+                    yield conv_id, section
+                    section, characters = [], 0
+                section.append(turn)
+                characters += len(turn.rendered)
+            yield conv_id, section
+
+    def _advance(self, carry: _Carry | None, section: list[_Turn]) -> tuple[list[tuple], _Carry]:
+        """Number, repeated and new turns of each window through a section, and the last of them as the open one."""
+        if carry is None:
+            has_system = section[0].role == SYSTEM
+            carry, section = _Carry(section[:has_system], [], 0, 0), section[has_system:]
+        system, turns = carry.system, carry.turns + section
+        room = self.budget - sum(turn.n_tokens for turn in system)
+        spans = [*self._spans([turn.n_tokens for turn in turns], carry.repeated, room)] or [(0, 0, 0)]
+        windows = [
+            (number, system + turns[start:new], turns[new:stop]) if number else (0, [], system + turns[:stop])
+            for number, (start, new, stop) in enumerate(spans, carry.window)
+        ]
+        start, new, _ = spans[-1]
+        return windows, _Carry(system, turns[start:], new - start, windows[-1][0])
+
+    def _spans(self, tokens: list[int], new: int, room: int) -> Iterator[tuple[int, int, int]]:
+        """Search the prefix sums for the longest history that lets a new turn in, and then for the last turn."""
+        tokens_before = [*accumulate(tokens, initial=0)]
+        while new < len(tokens):
+            start = bisect_left(tokens_before, tokens_before[new + 1] - room, max(new - self.history_turns, 0), new)
             stop = max(bisect_right(tokens_before, tokens_before[start] + room) - 1, new + 1)
-            yield turns[start:new], turns[new:stop]
+            yield start, new, stop
             new = stop
+
+
+def _turns(fields: Iterable[dict]) -> list[_Turn]:
+    return [_Turn(**turn) for turn in fields]
+
+
+def _loss_spans(repeated: list[_Turn], new: list[_Turn]) -> list[tuple[int, int]]:
+    starts = accumulate((len(turn.rendered) for turn in new), initial=sum(len(turn.rendered) for turn in repeated))
+    return [
+        (start + turn.header_length, start + len(turn.rendered) - len(END_OF_TURN))
+        for start, turn in zip(starts, new)
+        if turn.role == ASSISTANT
+    ]

@@ -23,6 +23,7 @@ COMMANDS = (
     jobs.tokenizer_agreement,
     jobs.token_shards,
     jobs.chat_windows,
+    jobs.conversation_digests,
     jobs.nearest_embeddings,
 )
 

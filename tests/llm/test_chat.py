@@ -5,11 +5,17 @@ from __future__ import annotations
 import random
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tallyfork.llm import jobs
 from tallyfork.llm.chat import format_conversations
+from tallyfork.llm.chat_digests import CONVERSATION_DIGESTS_SQL
 from tallyfork.llm.chat_template import parse_turns, render_turn
-from tests.llm.support import AWKWARD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import AWKWARD_TEXTS, assert_equals_sql, prose, with_clashing_columns, write_corpus
+from tests.support import settings
 
 
 def windows_of(spark, tokenizer, rows, **options) -> list:
@@ -73,21 +79,59 @@ def test_long_conversations_are_cut_into_sections_and_lose_nothing(spark, byte_t
             repeated = list(map(tuple, window.turns[: window.repeated_turns]))
             assert repeated == (system + seen[len(system) :][-2:] if seen else [])
             seen += map(tuple, window.turns[window.repeated_turns :])
-        assert seen == turns and len({window.section for window in own}) == 11
+        assert seen == turns and [window.window for window in own] == list(range(len(own)))
         assert [text for w in own for text in under_mask(w)] == [text for role, text in turns if role == "assistant"]
 
 
-def test_only_split_conversations_have_windows_in_several_places(spark, byte_tokenizer):
-    # The first fills its section to the last turn, and the third lies wholly in a later one.
-    numbers = {1: range(16), 2: range(17), 3: range(33, 44), 4: [0, 1000], 5: [0, None]}
-    rows = [(conv_id, turn, "assistant", prose(conv_id, 9)) for conv_id, turns in numbers.items() for turn in turns]
+def plain_windows(turns: list[tuple[str, str]], count_tokens, budget: int, history_turns: int) -> list[tuple]:
+    """The turns of each window and the number that it repeats, adding one turn at a time."""
+
+    def fits(window: list[tuple[str, str]]) -> bool:
+        return sum(count_tokens(f"### {role.title()}: {text}</turn>\n") for role, text in window) <= budget
+
+    system = [turn for turn in turns[:1] if turn[0] == "system"]
+    others, windows = turns[len(system) :], [(system + turns[len(system) :][:1], 0)]
+    for number, turn in enumerate(others[1:], 1):
+        if fits([*windows[-1][0], turn]):
+            windows[-1][0].append(turn)
+            continue
+        history = others[max(number - history_turns, 0) : number]
+        while history and not fits([*system, *history, turn]):
+            history.pop(0)
+        windows.append(([*system, *history, turn], len(system + history)))
+    return windows
+
+
+@pytest.mark.parametrize("section_turns", [1, 7, 4096])
+def test_only_tokens_choose_the_windows(spark, byte_tokenizer, byte_library, section_turns):
+    chance, rows = random.Random(2), []
+    numberings = [range(6), range(0, 6000, 1000), [None] * 300, [5] * 300, range(-9, 280), [0], [0, 2**62, None]]
+    for conv_id, numbers in enumerate(numberings * 2):
+        rows += [(conv_id, -99, "system", "Be brief.")] * (conv_id % 2)
+        said = ((chance.choice(["user", "assistant"]), prose(chance.random(), chance.choice([1, 2, 9, 40]))) for _ in numbers)
+        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, said)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    formatted = format_conversations(turns, byte_tokenizer, budget=150, section_turns=16)
-    windows = formatted.withColumn("partition", F.spark_partition_id()).collect()
-    assert {(w.conv_id, w.is_split) for w in windows} == {(1, False), (2, True), (3, False), (4, True), (5, True)}
-    runs = [list(run) for _, run in groupby(windows, lambda window: (window.conv_id, window.partition))]
-    unsplit = [[window.window for window in run] for run in runs if not run[0].is_split]
-    assert len(unsplit) == 2 and all(len(run) > 1 and run == list(range(len(run))) for run in unsplit)
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "128m"}
+    with settings(spark, unmerged):
+        formatted = format_conversations(turns, byte_tokenizer, budget=120, history_turns=3, section_turns=section_turns)
+        windows = formatted.withColumns({"turns": parse_turns(F.col("text")), "task": F.spark_partition_id()}).collect()
+
+    rows.sort(key=lambda row: (row[0], row[1] is None, row[1] or 0, row[2:]))
+    for conv_id, own in groupby(rows, lambda row: row[0]):
+        expected = plain_windows([row[2:] for row in own], lambda text: len(byte_library.encode(text)), 120, 3)
+        assert [([*map(tuple, w.turns)], w.repeated_turns) for w in sorted(windows) if w.conv_id == conv_id] == expected
+    assert all(len({window.task for window in windows if window.conv_id == hot}) > 1 for hot in (2, 3, 4))
+    unsplit = [[w.window for w in run] for _, run in groupby((w for w in windows if not w.is_split), lambda w: w.conv_id)]
+    assert all(run == list(range(len(run))) for run in unsplit)
+
+
+def test_digests_read_back_from_the_windows_equal_those_of_the_rows(spark, small_dir, tmp_path):
+    odd = [(-1, None, "assistant", None), (-1, 0, None, "### User: \\"), *[(-1, 0, "assistant", "</turn>\n🌮")] * 2]
+    odd += [(-2, turn, ("assistant", "user")[turn % 2] if turn else "system", f"turn {turn} " * 80) for turn in range(900)]
+    sample = pq.read_table(f"{small_dir}/conversations.parquet")
+    data_dir = write_corpus(tmp_path, conversations=pa.concat_tables([sample, pa.table([*zip(*odd)], schema=sample.schema)]))
+    digests = jobs.conversation_digests(spark, data_dir).drop("formatted_chars")
+    assert_equals_sql(digests, CONVERSATION_DIGESTS_SQL, data_dir, "conversations")
 
 
 def test_nulls_ties_and_repeated_rows(spark, byte_tokenizer):
