@@ -10,7 +10,7 @@ exactly.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,11 @@ _PASS_RATIO = 4
 _RESCORED_SHARE = 1 / 16
 # Fewer queries than this don't repay building a shard's index once more.
 _QUERIES_PER_INDEX = 512
+# Below this bound on a query's scores, its search can't overflow 64 bits.
+_NARROW_SCORES = 2.0**60
+_LONG = np.iinfo(np.int64)
+_WHOLE_SCORE_BYTES = 20
+_FOUND = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "whole_score": pa.binary()})
 
 
 def quantise(vector: str, scale: int) -> Column:
@@ -44,8 +49,8 @@ def top_k_by_inner_product(
     Both tables have `vec_id` and the integer array `vector`; other columns are ignored. Ties go to the smaller id,
     and a query never finds its own id. Missing trailing components count as 0. Rows with a null id, vector or
     component take no part, and of rows that share an id only the least vector does. An empty table gives no rows.
-    Components so large that a score might not fit 62 bits are refused. The two sizes bound a task's memory and
-    change no result.
+    Ranks are exact for components of any size; a score beyond 64 bits is shown as the nearest that fits. The two
+    sizes bound a task's memory and change no result.
     """
     prepare_workers(queries.sparkSession)
     queries, candidates = (materialize(_one_per_id(vectors), "vectors") for vectors in (queries, candidates))
@@ -64,8 +69,8 @@ def top_k_by_inner_product(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairings.applyInArrow(search, "query_id long, vec_id long, score long")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("whole_score"), "vec_id")
+    found = pairings.applyInArrow(search, "query_id long, vec_id long, score long, whole_score binary")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
@@ -76,7 +81,10 @@ def count_blocks(queries: int, block_size: int, cores_per_shard: int) -> int:
 
 
 class ImpactIndex:
-    """The postings of one shard. A segment holds the vectors whose component has one sign and one level."""
+    """The postings of one shard. A segment holds the vectors whose component has one sign and one level.
+
+    Vectors and queries are both 64-bit integers, or both Python's own.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
@@ -84,9 +92,9 @@ class ImpactIndex:
         values = vectors[rows, dimensions]
         step = -(-int(np.abs(values).max(initial=1)) // IMPACT_LEVELS)
         # Level 0 has the largest components. A level's impact is within `_rounding` of each of its own.
-        self._largest = step * np.arange(IMPACT_LEVELS, -1, -1)
+        self._largest = step * np.arange(IMPACT_LEVELS, -1, -1).astype(vectors.dtype)
         self._rounding = step // 2
-        levels = IMPACT_LEVELS - 1 - (np.abs(values) - 1) // step
+        levels = IMPACT_LEVELS - 1 - ((np.abs(values) - 1) // step).astype(np.int64)
         segments = (2 * dimensions + (values < 0)) * (IMPACT_LEVELS + 1) + levels
         order = np.argsort(segments, kind="stable")
         self._rows = rows[order]
@@ -110,7 +118,7 @@ class ImpactIndex:
         raises_score = (weights < 0) == (lists % 2 == 1)
         rounding = self._rounding * np.abs(query).sum()
 
-        partial_scores, read = np.zeros(len(self._ids), np.int64), self._starts[lists, 0]
+        partial_scores, read = np.zeros(len(self._ids), query.dtype), self._starts[lists, 0]
         cutoff = int(reach.max(initial=0))
         while cutoff > 0 and len(members) > max(k, _RESCORED_SHARE * len(self._ids)):
             cutoff //= _PASS_RATIO
@@ -142,15 +150,22 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     lists = [table["vector"].combine_chunks() for table in (block, shard)]
     width = max(vectors.value_lengths().to_numpy().max(initial=0) for vectors in lists)
     queries, vectors = map(partial(_matrix, width), lists)
-    if width * math.prod(np.abs(matrix.astype(float)).max(initial=1) for matrix in (queries, vectors)) >= 2.0**61:
-        raise ValueError("The components are too large for exact 64-bit scores.")
-    index = ImpactIndex(shard["vec_id"].to_numpy(), vectors)
+    largest = np.abs(vectors.astype(float)).max(initial=0) + IMPACT_LEVELS
+    is_narrow = (np.abs(queries.astype(float)).sum(axis=1) + 1) * largest < _NARROW_SCORES
+    kinds = (np.int64 if narrow else object for narrow in is_narrow)
+    index_of = cache(lambda kind: ImpactIndex(shard["vec_id"].to_numpy(), vectors.astype(kind, copy=False)))
     found = [
-        (query_id, vec_id, score)
-        for query_id, query in zip(block["vec_id"].to_pylist(), queries)
-        for vec_id, score in zip(*index.search(query, k, query_id))
+        (query_id, vec_id, *_in_order_of_size(int(score)))
+        for query_id, query, kind in zip(block["vec_id"].to_pylist(), queries, kinds)
+        for vec_id, score in zip(*index_of(kind).search(query.astype(kind), k, query_id))
     ]
-    return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+    return pa.Table.from_struct_array(pa.array(found, _FOUND))
+
+
+def _in_order_of_size(score: int) -> tuple[int, bytes | None]:
+    """The nearest 64-bit number and, at the ends of that range, bytes that sort as such scores do."""
+    nearest, lifted = min(max(score, _LONG.min), _LONG.max), score + 256**_WHOLE_SCORE_BYTES // 2
+    return nearest, None if _LONG.min < score < _LONG.max else lifted.to_bytes(_WHOLE_SCORE_BYTES)
 
 
 def _matrix(width: int, vectors: pa.ListArray) -> np.ndarray:

@@ -84,7 +84,14 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     assert top_k_by_inner_product(nothing, rows, k=5).collect() == []
 
 
-def test_scores_never_overflow_unnoticed(spark):
-    rows = vectors(spark, [(1, [2**40]), (2, [2**40])])
-    with pytest.raises(Exception, match="too large"):
-        top_k_by_inner_product(rows, rows, k=1).collect()
+def test_huge_components_are_ranked_exactly(spark):
+    matrix = np.random.default_rng(0).integers(-80, 80, (60, 6)).astype(object)
+    matrix[0, 0], matrix[1:9, 1], matrix[9], matrix[10] = 256 * 10**6, range(2**40, 2**40 + 8), 2**63 - 1, -(2**63)
+    for count, shard_size in ((1, 16_384), (11, 20)):
+        chosen = np.concatenate([matrix[:count], matrix[11:]])
+        rows = vectors(spark, [*enumerate(chosen.tolist())])
+        assert sorted(map(tuple, top_k_by_inner_product(rows, rows, 5, shard_size).collect())) == [
+            (query_id, rank, vec_id, min(max(score, -(2**63)), 2**63 - 1))
+            for query_id in range(len(chosen))
+            for rank, (vec_id, score) in enumerate(best_of_all(chosen, query_id, 5), 1)
+        ]
