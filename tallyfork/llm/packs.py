@@ -45,12 +45,12 @@ class Packing:
         """The records of some packs, many at a time. Neighbouring packs of a bucket stay together if asked."""
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["records"].to_pylist()))
         groups = (packs for _, packs in groupby(rows, itemgetter(0))) if whole_buckets else zip(rows)
+        return gathered(self.records_of(pack for _, pack in packs) for packs in groups)
 
-        def records_of(packs: Iterable[tuple]) -> np.ndarray:
-            planes = [np.frombuffer(pack, np.uint8).reshape(self.record.itemsize, -1) for _, pack in packs]
-            return np.concatenate(planes, axis=1).T.ravel().view(self.record)
-
-        return gathered(map(records_of, groups))
+    def records_of(self, packs: Iterable[bytes]) -> np.ndarray:
+        """The records of one pack or more, in their order."""
+        planes = [np.frombuffer(pack, np.uint8).reshape(self.record.itemsize, -1) for pack in packs]
+        return np.concatenate(planes, axis=1).T.ravel().view(self.record)
 
     def by_bucket(self, packs: DataFrame) -> DataFrame:
         """Bring the packs of each bucket together."""

@@ -1,7 +1,8 @@
 """Joining each seed with its first occurrence in the corpus. There is at most one match for each seed.
 
 Most seeds occur once, and meet in packs. A seed that many texts hold would crowd its bucket, so it only sends
-word there, and its occurrences go through Spark's partial aggregation and a salted join. Both ways give the same.
+word there. Each task keeps its occurrences in a pack of their own, Spark's partial aggregation finds the first
+among those packs, and a salted join hands it back to them. Both ways give the same matches.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tallyfork.sources.scratch import materialize
 _PLACE = [("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("words", "<i4"), ("echoes", "?")]
 SEED = np.dtype([*_PLACE, ("is_crowded", "?")])
 MATCH = np.dtype([*_PLACE, ("source_doc_id", "<i8"), ("source_position", "<i4")])
-_SEED_COLUMNS = "key long, doc_id long, position int, words int, echoes boolean"
+_CROWD_COLUMNS = f"{PACK_COLUMNS}, first_holder long, first_position int, last_holder long"
+_CROWDS = Packing(SEED, bits=64, bits_per_shuffle=64)
 
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 _FEWEST_BUCKET_BITS = 10
@@ -59,18 +61,14 @@ class SeedJoin:
         return packs.where("NOT is_crowd").drop("is_crowd").union(self._match_crowds(packs.where("is_crowd")))
 
     def _match_crowds(self, packs: DataFrame) -> DataFrame:
-        seeds = materialize(packs.mapInArrow(self._unpack_seeds, _SEED_COLUMNS), "crowded-seeds")
-        salted = seeds.select("*", salt_of("doc_id"))
-        places = salted.groupBy("key", "doc_id", "salt").agg(F.min("position").alias("position"))
-        firsts = places.groupBy("key").agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("position", "doc_id").alias("source_position"),
-            F.count("*").alias("holders"),
+        crowds = materialize(packs.mapInArrow(_with_holders, _CROWD_COLUMNS), "crowds").select("*", salt_of("first_holder"))
+        firsts = crowds.groupBy("bucket").agg(
+            F.min(F.struct("first_holder", "first_position")).alias("first"),
+            F.max("last_holder").alias("last_holder"),
             salts_in_use(),
         )
-        shared = materialize(firsts.where("holders > 1").drop("holders"), "shared-seeds")
-        found = salted.join(once_per_salt(shared), ["key", "salt"]).where("source_doc_id < doc_id OR echoes")
-        return found.select(*MATCH.names[1:]).mapInArrow(self._pack_matches, PACK_COLUMNS)
+        told = crowds.select("bucket", "salt", "records").join(once_per_salt(firsts), ["bucket", "salt"])
+        return told.select("records", "first.*", "last_holder").mapInArrow(self._settle_crowds, PACK_COLUMNS)
 
     def _deal(
         self, list_seeds: SeedLister, key_bits: int, batches: Iterator[pa.RecordBatch]
@@ -83,7 +81,7 @@ class SeedJoin:
             in_crowd = np.append(crowded, np.uint64(1))[np.searchsorted(crowded, keys)] == keys
             markers = records_from(SEED, key=crowded, is_crowded=True)
             yield from _marked(self._seeds.pack([seeds.compress(~in_crowd), markers]), False)
-            yield from _marked(self._seeds.pack([seeds.compress(in_crowd)], bits=1), True)
+            yield from _marked(_CROWDS.pack([seeds.compress(in_crowd)]), True)
 
     def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seeds in self._seeds.unpack(batches):
@@ -92,30 +90,43 @@ class SeedJoin:
             has_company = ~(is_new[:-1] & is_new[1:])
             seeds, is_new = seeds.take(order[has_company]), is_new[:-1][has_company]
             firsts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+            in_crowd = np.maximum.reduceat(seeds["is_crowded"], firsts)[group]
+            holders = (column[group[~in_crowd]] for column in _holders(seeds, firsts, group))
+            yield from _marked(self.matches.pack([self._matches_of(seeds.compress(~in_crowd), *holders)]), False)
+            yield from _marked(_CROWDS.pack([seeds.compress(in_crowd & ~seeds["is_crowded"])]), True)
 
-            def over_holders(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-                return extreme.reduceat(values, firsts)[group]
-
-            holders, in_crowd = seeds["doc_id"], over_holders(np.maximum, seeds["is_crowded"])
-            source = over_holders(np.minimum, holders)
-            place = over_holders(np.minimum, np.where(holders == source, seeds["position"], np.iinfo(np.int32).max))
-            is_match = ~in_crowd & np.where(seeds["echoes"], over_holders(np.maximum, holders) > source, holders > source)
-            columns = {name: seeds[name] for name, _ in _PLACE[1:]} | {"source_doc_id": source, "source_position": place}
-            matches = self._as_matches({name: values[is_match] for name, values in columns.items()})
-            yield from _marked(self.matches.pack([matches]), False)
-            yield from _marked(self._seeds.pack([seeds.compress(in_crowd & ~seeds["is_crowded"])], bits=1), True)
-
-    def _unpack_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seeds in self._seeds.unpack(batches, whole_buckets=False):
-            columns = {name: seeds[name].copy() for name, _ in _PLACE}
-            yield pa.record_batch(columns | {"key": columns["key"].view(np.int64)})
-
-    def _pack_matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = ({name: np.asarray(batch[name]) for name in batch.column_names} for batch in batches)
-        return self.matches.pack(map(self._as_matches, tables))
-
-    def _as_matches(self, columns: dict[str, np.ndarray]) -> np.ndarray:
-        return records_from(MATCH, key=_leading(mixed(columns["doc_id"].view(np.uint64)), self.matches.bits), **columns)
+    def _settle_crowds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def matches_in(batch: pa.RecordBatch) -> np.ndarray:
+            seeds, _, group = _opened(batch["records"])
+            return self._matches_of(seeds, *(column.to_numpy()[group] for column in batch.columns[1:]))
+
+        return self.matches.pack(map(matches_in, batches))
+
+    def _matches_of(self, seeds: np.ndarray, source: np.ndarray, place: np.ndarray, last: np.ndarray) -> np.ndarray:
+        is_match = np.where(seeds["echoes"], last, seeds["doc_id"]) > source
+        columns = {name: seeds[name] for name, _ in _PLACE[1:]} | {"source_doc_id": source, "source_position": place}
+        found = {name: values[is_match] for name, values in columns.items()}
+        return records_from(MATCH, key=_leading(mixed(found["doc_id"].view(np.uint64)), self.matches.bits), **found)
+
+
+def _holders(seeds: np.ndarray, firsts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each group of equal seeds: its first holder, the first position there, and its last holder."""
+    first, last = (extreme.reduceat(seeds["doc_id"], firsts) for extreme in (np.minimum, np.maximum))
+    in_first = np.where(seeds["doc_id"] == first[group], seeds["position"], np.iinfo(np.int32).max)
+    return first, np.minimum.reduceat(in_first, firsts), last
+
+
+def _opened(crowds: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of some packs, where each pack's start, and each seed's pack."""
+    packs = crowds.to_pylist()
+    sizes = np.array([len(pack) // SEED.itemsize for pack in packs])
+    return _CROWDS.records_of(packs), np.cumsum(sizes) - sizes, np.arange(len(packs)).repeat(sizes)
+
+
+def _with_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        holders = dict(zip(("first_holder", "first_position", "last_holder"), _holders(*_opened(batch["records"]))))
+        yield pa.record_batch({"bucket": batch["bucket"], "records": batch["records"], **holders})
 
 
 def _leading(hashes: np.ndarray, bits: int) -> np.ndarray:
