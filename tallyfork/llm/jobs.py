@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.llm import bpe, pieces
 from tallyfork.llm.chat import format_conversations
+from tallyfork.llm.chat_digests import digest_windows
 from tallyfork.llm.corpus import read_table
 from tallyfork.llm.exact_dedup import find_exact_duplicates
 from tallyfork.llm.language_id import identify_languages, learn_languages
@@ -18,7 +19,7 @@ from tallyfork.llm.mixing import Level, Recipe, draw_mixture
 from tallyfork.llm.passages import find_repeated_passages
 from tallyfork.llm.periodic_runs import find_periodic_runs, summarize_runs
 from tallyfork.llm.simhash import find_near_duplicates
-from tallyfork.llm.token_alignment import align_tokens, groups_digest
+from tallyfork.llm.token_alignment import align_tokens
 from tallyfork.llm.token_counts import count_tokens
 from tallyfork.llm.token_files import read_token_files, write_token_files
 from tallyfork.llm.tokenizer_files import tokenizer_path
@@ -107,7 +108,7 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *tokenizers)
     counted = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends_a", "n_links": "links_a"}
     sizes = (F.size(f"alignment.{field}").cast("long").alias(name) for name, field in counted.items())
-    digest = groups_digest(F.col("alignment")).alias("groups_sha256")
+    digest = F.expr("IF(alignment.groups = '', '', sha2(alignment.groups, 256)) AS groups_sha256")
     docs = materialize(aligned.select("doc_id", *sizes, digest, "alignment.linked_pairs"), "alignments")
     scored = docs.join(score_links(docs, count_linked_pairs(docs)).hint("merge"), "doc_id", "left")
     scores = (F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum"))
@@ -161,6 +162,11 @@ def chat_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return format_conversations(turns, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each conversation's turns and of the text that is learned from, as read back from its windows."""
+    return digest_windows(chat_windows(spark, data_dir, tokenizer_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them are `held_out` of the training, to measure it on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -8,22 +8,22 @@ pre-token once and strings the results together. Nothing is shuffled.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyfork.llm import bpe
+from tallyfork.llm.batches import small_slices
 from tallyfork.llm.piece_model import BYTE, NORMAL, read_piece_model
 from tallyfork.llm.pretokens import CachedEncoder, bounds_of, cut
 from tallyfork.llm.runtime import prepare_workers
@@ -32,14 +32,13 @@ from tallyfork.llm.tokenizer_files import NO_LEADING_SPACE, read_tokenizer_file
 # A link is noted as its two ids and the sum of the things that begin with it.
 BEGINS_A, BEGINS_B, BEGINS_GROUP = 1, 2, 4
 _NOT_SPELLED_BACK = [0, 0, 0]
-# Every byte of text takes about a hundred in the arrays of its links.
-_BYTES_AT_ONCE = 1 << 19
 _CACHED_PRETOKENS = 300_000
 _ALIGNMENT = """
     struct<ids_a: array<int>, ids_b: array<int>, group_ends_a: array<int>, group_ends_b: array<int>,
-           links_a: array<int>, links_b: array<int>, linked_pairs: array<struct<id_a: int, id_b: int, links: int>>>
+           links_a: array<int>, links_b: array<int>, linked_pairs: array<struct<id_a: int, id_b: int, links: int>>,
+           groups: string>
 """
-_FIELDS = ("ids_a", "ids_b", "group_ends_a", "group_ends_b", "links_a", "links_b", "linked_pairs")
+_FIELDS = ("ids_a", "ids_b", "group_ends_a", "group_ends_b", "links_a", "links_b", "linked_pairs", "groups")
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: str, text: str = "text") -> DataFrame:
@@ -48,8 +47,9 @@ def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: st
     It has the tokens of both sides, `ids_a` and `ids_b`. Group n ends before token number `group_ends_a[n]` of A
     and `group_ends_b[n]` of B, and link n joins token number `links_a[n]` with `links_b[n]`, all counted from 0.
     `linked_pairs` lists the distinct pairs of linked ids in ascending order, each with its number of `links`.
+    `groups` writes the ids of all groups out, as in `a1,a2|b1;a3|b2,b3`.
 
-    All these lists are empty for a null or empty text, and for one that a side doesn't spell back byte for byte,
+    All of these are empty for a null or empty text, and for one that a side doesn't spell back byte for byte,
     as B doesn't a text with its space mark. A text of any length is aligned in full. Every row stays, repeated ones
     too, and an empty table stays empty. Other columns pass through; one named `alignment` is replaced.
     """
@@ -59,24 +59,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: st
     @F.arrow_udf(_ALIGNMENT)
     def alignment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(aligner.value.align_texts, _slices(texts))
+            yield from (aligner.value.align_texts(texts[part]) for part in small_slices(texts))
 
     return docs.withColumn("alignment", alignment(text))
 
 
-def groups_digest(alignment: Column) -> Column:
-    """The SHA-256 of an alignment's groups, written as `a1,a2|b1;a3|b2,b3`; "" if it has none."""
-
-    @F.arrow_udf("string")
-    def digest(ids_a: pa.Array, ends_a: pa.Array, ids_b: pa.Array, ends_b: pa.Array) -> pa.Array:
-        groups = pc.binary_join_element_wise(_written_groups(ids_a, ends_a), _written_groups(ids_b, ends_b), "|")
-        by_text = pa.ListArray.from_arrays(bounds_of(ends_a.value_lengths().to_numpy()), groups)
-        written = pc.binary_join(by_text, ";").cast(pa.binary()).to_pylist()
-        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in written], pa.string())
-
-    return digest(*(alignment[name] for name in ("ids_a", "group_ends_a", "ids_b", "group_ends_b")))
-
-
 def link_tokens(ids_a: Sequence[int], ends_a: Sequence[int], ids_b: Sequence[int], ends_b: Sequence[int]) -> list[int]:
     """The links between two rows of tokens that cover the same bytes and end at the given offsets, three numbers each."""
     stop_a, stop_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
@@ -139,9 +126,11 @@ class Aligner:
                 pa.ListArray.from_arrays(bounds, numbers),
             )
 
-        sides = zip(side(id_a, begins & BEGINS_A > 0), side(id_b, begins & BEGINS_B > 0))
+        a, b = side(id_a, begins & BEGINS_A > 0), side(id_b, begins & BEGINS_B > 0)
+        groups = pc.binary_join_element_wise(_written_groups(*a[:2]), _written_groups(*b[:2]), "|")
+        written = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(closing, bounds), groups), ";")
         pairs = self._distinct_pairs(id_a, id_b, owners, len(texts))
-        return pa.StructArray.from_arrays([*(column for both in sides for column in both), pairs], _FIELDS)
+        return pa.StructArray.from_arrays([*(column for both in zip(a, b) for column in both), pairs, written], _FIELDS)
 
     def _distinct_pairs(self, id_a: np.ndarray, id_b: np.ndarray, owners: np.ndarray, texts: int) -> pa.Array:
         bits_a, bits_b = len(self.bytes_a).bit_length(), len(self.bytes_b).bit_length()
@@ -173,12 +162,6 @@ class Aligner:
         return link_tokens(ids_a, [*accumulate(map(len, tokens_a))], ids_b, [*accumulate(map(len, tokens_b))])
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    slice_of = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // _BYTES_AT_ONCE
-    firsts = np.flatnonzero(np.diff(slice_of, prepend=-1)).tolist()
-    return (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
-
-
 def _written_groups(ids: pa.ListArray, ends: pa.ListArray) -> pa.Array:
     tokens_before = bounds_of(ids.value_lengths().to_numpy())[:-1].repeat(ends.value_lengths().to_numpy())
     bounds = np.append(0, ends.flatten().to_numpy() + tokens_before)

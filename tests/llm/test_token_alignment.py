@@ -41,7 +41,7 @@ def plain_alignment(byte_tokenizer, piece_library) -> Callable[[str | None], dic
         steps = pairwise([*links, (len(ids_a), len(ids_b))])
         ends = [(a, b) for before, (a, b) in steps if before == (a - 1, b - 1)]
         pairs = Counter((ids_a[a], ids_b[b]) for a, b in links)
-        return {
+        lists = {
             "ids_a": ids_a,
             "ids_b": ids_b,
             "group_ends_a": [a for a, _ in ends],
@@ -50,6 +50,7 @@ def plain_alignment(byte_tokenizer, piece_library) -> Callable[[str | None], dic
             "links_b": [b for _, b in links],
             "linked_pairs": [{"id_a": a, "id_b": b, "links": times} for (a, b), times in sorted(pairs.items())],
         }
+        return lists | {"groups": written_groups(lists)}
 
     return align
 
