@@ -87,7 +87,9 @@ def format_conversations(
         split, windowing.outline, f"conv_id long, section long, tokens array<long>, head {_TURNS}, tail {_TURNS}"
     )
     in_order = outlines.repartition("conv_id").sortWithinPartitions("conv_id", "section")
-    carried = split.join(scan_partitions(in_order, windowing.hand_over, _CARRY_COLUMNS), ["conv_id", "section"])
+    # A broadcast of the sections would leave all of a conversation's formatting to the task that passed over it.
+    carries = scan_partitions(in_order, windowing.hand_over, _CARRY_COLUMNS).hint("merge")
+    carried = split.join(carries, ["conv_id", "section"])
     whole = sections.where("NOT is_split").select("conv_id", "section", "turns")
     of_whole, of_split = (scan_partitions(part, windowing.format, _WINDOW_COLUMNS) for part in (whole, carried))
     return of_whole.withColumn("is_split", F.lit(False)).union(of_split.withColumn("is_split", F.lit(True)))

@@ -108,12 +108,13 @@ def test_only_tokens_choose_the_windows(spark, byte_tokenizer, byte_library, sec
     numberings = [range(6), range(0, 6000, 1000), [None] * 300, [5] * 300, range(-9, 280), [0], [0, 2**62, None]]
     for conv_id, numbers in enumerate(numberings * 2):
         rows += [(conv_id, -99, "system", "Be brief.")] * (conv_id % 2)
-        said = ((chance.choice(["user", "assistant"]), prose(chance.random(), chance.choice([1, 2, 9, 40]))) for _ in numbers)
-        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, said)]
+        for number in numbers:
+            text = prose(chance.randrange(10**6), chance.choice([1, 2, 9, 40]))
+            rows.append((conv_id, number, chance.choice(["user", "assistant"]), text))
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "128m"}
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
     with settings(spark, unmerged):
-        formatted = format_conversations(turns, byte_tokenizer, budget=120, history_turns=3, section_turns=section_turns)
+        formatted = format_conversations(turns, byte_tokenizer, 120, 3, section_turns)
         windows = formatted.withColumns({"turns": parse_turns(F.col("text")), "task": F.spark_partition_id()}).collect()
 
     rows.sort(key=lambda row: (row[0], row[1] is None, row[1] or 0, row[2:]))
@@ -121,15 +122,17 @@ def test_only_tokens_choose_the_windows(spark, byte_tokenizer, byte_library, sec
         expected = plain_windows([row[2:] for row in own], lambda text: len(byte_library.encode(text)), 120, 3)
         assert [([*map(tuple, w.turns)], w.repeated_turns) for w in sorted(windows) if w.conv_id == conv_id] == expected
     assert all(len({window.task for window in windows if window.conv_id == hot}) > 1 for hot in (2, 3, 4))
-    unsplit = [[w.window for w in run] for _, run in groupby((w for w in windows if not w.is_split), lambda w: w.conv_id)]
-    assert all(run == list(range(len(run))) for run in unsplit)
+    for _, together in groupby((window for window in windows if not window.is_split), lambda window: window.conv_id):
+        assert all(window.window == number for number, window in enumerate(together))
 
 
 def test_digests_read_back_from_the_windows_equal_those_of_the_rows(spark, small_dir, tmp_path):
     odd = [(-1, None, "assistant", None), (-1, 0, None, "### User: \\"), *[(-1, 0, "assistant", "</turn>\n🌮")] * 2]
-    odd += [(-2, turn, ("assistant", "user")[turn % 2] if turn else "system", f"turn {turn} " * 80) for turn in range(900)]
+    roles = ["system", *["user", "assistant"] * 450]
+    odd += [(-2, turn, role, f"turn {turn} " * 80) for turn, role in enumerate(roles)]
     sample = pq.read_table(f"{small_dir}/conversations.parquet")
-    data_dir = write_corpus(tmp_path, conversations=pa.concat_tables([sample, pa.table([*zip(*odd)], schema=sample.schema)]))
+    turns = pa.concat_tables([sample, pa.table([*zip(*odd)], schema=sample.schema)])
+    data_dir = write_corpus(tmp_path, conversations=turns)
     digests = jobs.conversation_digests(spark, data_dir).drop("formatted_chars")
     assert_equals_sql(digests, CONVERSATION_DIGESTS_SQL, data_dir, "conversations")
 
