@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -25,14 +26,16 @@ _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 _MERGED_AWAY = -1
+# From this many symbols on, links are kept in typed arrays, which are slower but a tenth of the size.
+_COMPACT_FROM = 4096
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text, as the tokenizers library gives them without added special tokens.
 
-    Every row stays, repeated ones too. A null or empty text has no ids, and a text of any length is encoded in
-    full. Other columns pass through; one named like `output` is replaced.
+    Every row stays, repeated ones too, and an empty table stays empty. A null or empty text has no ids, and a text
+    of any length is encoded in full. Other columns pass through; one named like `output` is replaced.
     """
     prepare_workers(docs.sparkSession)
     merger = docs.sparkSession.sparkContext.broadcast(_Merger.of(_read_byte_level_bpe(tokenizer_path)))
@@ -48,7 +51,7 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
     """Add the text that each list of ids spells, special tokens included.
 
     A null list gives an empty text, null and unknown ids spell nothing, and bytes that aren't UTF-8 become
-    U+FFFD. Other columns pass through; one named like `output` is replaced.
+    U+FFFD. Rows, other columns and an empty table are treated as by `encode`.
     """
     prepare_workers(rows.sparkSession)
     spellings = rows.sparkSession.sparkContext.broadcast(_spellings(_read_byte_level_bpe(tokenizer_path)))
@@ -63,7 +66,8 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
 def encode_and_verify(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids` as `encode` does, and `decodes_to_text`: whether they spell the text again, or "" for null.
 
-    One Python worker does both, where `encode` and then `decode` take two for each task.
+    Columns of those two names are replaced, and an empty table stays empty. One Python worker does both, where
+    `encode` and then `decode` take two for each task.
     """
     prepare_workers(docs.sparkSession)
     tokenizer = _read_byte_level_bpe(tokenizer_path)
@@ -103,7 +107,8 @@ class MergeTable:
         """
         # The extra symbol merges with nothing. It follows the last one and, as index -1, precedes the first.
         symbols, ranks, length = [*symbols, _MERGED_AWAY], self._ranks, len(symbols) + 1
-        preceding, following = [*range(-1, length)], [*range(1, length + 1)]
+        links = list if length < _COMPACT_FROM else partial(array, "i")
+        preceding, following = links(range(-1, length)), links(range(1, length + 1))
         queue = [
             rank * length + left
             for left in range(length - 2)
