@@ -82,6 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first language by name. A text that is null or has no letter is "und" with score 0, as are all
     if the model knows no language. Every row stays, repeated ones too. Other columns pass through and play no
     part; any named like the two new ones are replaced.
+    An empty table stays empty.
     """
     verdict = _verdict(docs, model)
     judged = docs.withColumn("lang_pred", verdict)
@@ -91,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     """The documents that `identify_languages` gives a language with at least `min_score`, in their own columns.
 
-    A null `lang` is filled with that language.
+    A null `lang` is filled with that language, and an empty table stays empty.
     """
     judged = docs.select(F.struct("*").alias("document"), _verdict(docs, model).alias("verdict"))
     accepted = judged.where((F.col("verdict.language") != UNDETERMINED) & (F.col("verdict.score") >= min_score))

@@ -91,6 +91,15 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return documents_named(docs, draw_mixture(docs, recipe))
 
 
+def with_training_order(mixed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give the rows of `mix_documents` the `epoch` and `draw` of their use, by which they are to be trained on.
+
+    A document's uses are its first epochs, so both follow from its id. Columns of those names are replaced.
+    """
+    epoch = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1
+    return mixed.withColumn("epoch", epoch).withColumn("draw", _draw(recipe, F.col("epoch")))
+
+
 def plan_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf: its groups, the `documents` and `tokens` that it has, and the `budget` that it gets."""
     leaves = _leaf_budgets(_document_sizes(docs, recipe), recipe)

@@ -141,7 +141,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def seed_listers(rules: PassageRules) -> list[SeedLister]:
-    """The first search's seeds in three parts, since together they outweigh the texts: k-mers by halves, and the rest."""
+    """The first search's seeds in three parts, since they outweigh the texts: k-mers by halves, and the rest."""
     every_kmer = [(rules.sure_words, 1, False)]
     sparse = [(2 * rules.sure_words, rules.seed_window, False), (rules.long_words, rules.long_window, True)]
     halves = [partial(_list_seeds, rules, every_kmer, (half,)) for half in (0, 1)]
@@ -214,7 +214,8 @@ def _diagonal_runs(matches: np.ndarray, least_cover: int) -> Iterator[tuple]:
     """Merge matches that go on from each other into runs, and leave out the sources with too few words in all."""
     columns = matches["doc_id"], matches["source_doc_id"], matches["source_position"] - matches["position"]
     order = np.lexsort((matches["position"], *columns[::-1]))
-    docs, sources, shifts, starts, words = (column[order] for column in (*columns, matches["position"], matches["words"]))
+    docs, sources, shifts = (column[order] for column in columns)
+    starts, words = matches["position"][order], matches["words"][order]
     new_pair = (np.diff(docs, prepend=~docs[:1]) != 0) | (np.diff(sources, prepend=0) != 0)
     # Lifting each diagonal above those before it lets one running maximum serve them all.
     lifted = starts + (np.cumsum(new_pair | (np.diff(shifts, prepend=0) != 0)) << 32)

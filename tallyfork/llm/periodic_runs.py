@@ -97,4 +97,5 @@ def search_texts(texts: pa.Array, rules: RunRules) -> pa.StructArray:
     kept = pa.ListArray.from_arrays(bounds_of(is_kept)[first_words], words.filter(is_kept))
     runs = pa.StructArray.from_arrays([starts - first_words[owners[starts]], lengths, periods], _RUN_FIELDS)
     by_text = pa.ListArray.from_arrays(np.searchsorted(starts, first_words), runs)
-    return pa.StructArray.from_arrays([by_text, pc.binary_join(kept, pa.scalar(" ", words.type))], ["runs", "collapsed"])
+    collapsed = pc.binary_join(kept, pa.scalar(" ", words.type))
+    return pa.StructArray.from_arrays([by_text, collapsed], ["runs", "collapsed"])

@@ -61,7 +61,8 @@ class SeedJoin:
         return packs.where("NOT is_crowd").drop("is_crowd").union(self._match_crowds(packs.where("is_crowd")))
 
     def _match_crowds(self, packs: DataFrame) -> DataFrame:
-        crowds = materialize(packs.mapInArrow(_with_holders, _CROWD_COLUMNS), "crowds").select("*", salt_of("first_holder"))
+        stored = materialize(packs.mapInArrow(_with_holders, _CROWD_COLUMNS), "crowds")
+        crowds = stored.select("*", salt_of("first_holder"))
         firsts = crowds.groupBy("bucket").agg(
             F.min(F.struct("first_holder", "first_position")).alias("first"),
             F.max("last_holder").alias("last_holder"),

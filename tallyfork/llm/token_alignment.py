@@ -65,7 +65,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: st
 
 
 def link_tokens(ids_a: Sequence[int], ends_a: Sequence[int], ids_b: Sequence[int], ends_b: Sequence[int]) -> list[int]:
-    """The links between two rows of tokens that cover the same bytes and end at the given offsets, three numbers each."""
+    """The links between two rows of tokens over the same bytes, given where each ends, as three numbers each."""
     stop_a, stop_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
     links, a, b = [], 0, 0
     for end in sorted(stop_a.keys() & stop_b.keys()):

@@ -40,7 +40,8 @@ def count_tokens(
 
     The table holds the `table_entries` most frequent pre-tokens in excerpts of `sampled_texts` texts, and takes
     at most 68 bytes for each. Every row stays, repeated ones too. A null or empty text counts 0, and a text of
-    any length is counted in full. Other columns pass through; one named like `output` is replaced.
+    any length is counted in full. Other columns pass through; one named like `output` is replaced. An empty
+    table stays empty.
     """
     token_count = token_counter(docs, tokenizer_path, text, table_entries, sampled_texts)
     return docs.withColumn(output, token_count(F.col(text)))

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tallyfork.llm.jobs import TRAINING_MIXTURE
+from tallyfork.llm.mixing import draw_mixture
 from tallyfork.llm.simhash import fingerprint
 from tallyfork.sources.scratch import materialize
 from tests.llm.support import AWKWARD_TEXTS, document_table, documents, write_corpus
+from tests.support import values
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, byte_library):
@@ -24,6 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, byte_libr
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         texts = {row.doc_id: row.text for row in docs.collect()}
+        if name == "mix_sources":
+            drawn = draw_mixture(docs, TRAINING_MIXTURE)
         docs = materialize(stage(spark, docs, small_dir), name)
         ids.append(Counter(row.doc_id for row in docs.collect()))
     identified, distinct, dissimilar, mixed, encoded = ids
@@ -32,10 +38,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, byte_libr
     assert distinct < identified and 1002 not in distinct and 1003 in distinct and max(distinct.values()) == 1
     assert dissimilar < distinct and 1003 not in dissimilar and original_id in dissimilar
     assert set(mixed) < set(dissimilar) and max(mixed.values()) == 2
-    assert encoded == mixed
+    assert encoded == mixed and values(docs, "epoch", "draw", "doc_id") == values(drawn, "epoch", "draw", "doc_id")
     for row in docs.collect():
         assert row.decodes_to_text and row.token_ids == byte_library.encode(texts[row.doc_id]).ids
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [("exact_dedup", [3, 4]), ("simhash_near_dedup", [1, 4]), ("mix_sources", [4]), ("bpe_encode", [1, 2, 3, 4, 4])],
+)
+def test_later_stages_take_null_empty_and_repeated_texts_too(spark, small_dir, name, kept):
+    docs = documents(spark, [(1, None), (2, ""), (3, " "), *[(4, "five words in two rows", "en", "src1")] * 2])
+    assert values(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir), "doc_id") == [*zip(kept)]
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents=document_table([]))).collect() == []

@@ -11,7 +11,7 @@ import pytest
 
 from tallyfork.llm import jobs
 from tallyfork.llm.byte_network import ByteNetwork
-from tallyfork.llm.language_id import identify_languages, keep_identified, learn_languages
+from tallyfork.llm.language_id import LanguageModel, identify_languages, keep_identified, learn_languages
 from tests.llm.support import documents, prose, write_corpus
 from tests.support import values
 
@@ -82,3 +82,20 @@ def test_empty_tables(spark, model):
     assert identify_languages(nothing, model).collect() == []
     unlearned = identify_languages(documents(spark, {1: "text"}), learn_languages(nothing))
     assert tuple(unlearned.select("lang_pred", "score").first()) == ("und", 0)
+
+
+def test_the_forward_pass_equals_sliding_each_filter_by_hand():
+    chance = np.random.default_rng(1)
+    weights = [chance.normal(0, 0.3, shape).astype(np.float32) for shape in ((256, 8), (40, 6), 6, (6, 3), 3)]
+    embeddings, filters, filter_biases, class_weights, class_biases = weights
+    windows = chance.integers(0, 256, (4, 20), np.uint8)
+    for window, probabilities in zip(windows, ByteNetwork(*weights).probabilities(windows)):
+        peaks = [max(embeddings[window[at : at + 5]].ravel() @ own for at in range(16)) for own in filters.T]
+        odds = np.exp(np.maximum(peaks + filter_biases, 0) @ class_weights + class_biases)
+        assert probabilities == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_is_named(spark):
+    blank = ByteNetwork(*(np.zeros(shape, np.float32) for shape in ((256, 8), (40, 6), 6, (6, 2), 2)))
+    judged = identify_languages(documents(spark, {1: "any text"}), LanguageModel(languages=["aa", "bb"], network=blank))
+    assert values(judged, "lang_pred", "score") == [("aa", 0.5)]

@@ -183,7 +183,7 @@ def test_matches_grow_in_line_with_the_texts_that_share_a_template(spark):
     prepare_workers(spark)
     join, counts = SeedJoin(text_bytes=0), []
     for copies in (100, 400):
-        texts = {doc_id: around(doc_id + 9, [*PASSAGE[:24], f"no{doc_id}", *PASSAGE[25:48]]) for doc_id in range(copies)}
+        texts = {n: around(n + 9, [*PASSAGE[:24], f"no{n}", *PASSAGE[25:48]]) for n in range(copies)}
         packs = join.match(documents(spark, texts).select("doc_id", "text"), seed_listers(PassageRules()))
         matches = np.concatenate([*join.matches.unpack(packs.toArrow().to_batches())])
         in_template = matches[(matches["words"] == 4) & np.isin(matches["position"], range(30, 75))]
