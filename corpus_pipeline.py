@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. Its result is written to the cluster's shared folder and read back,
 so a lost executor never sets the run back by more than a part of one stage.
+
+Every stage reads texts of any length in full, gives an empty table for an empty one, and keeps its own columns apart
+from the documents', whatever those are called. Each says what becomes of nulls and repeated rows.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from tallyfork.llm.corpus import read_table
 from tallyfork.llm.exact_dedup import drop_exact_duplicates
 from tallyfork.llm.jobs import BYTE_TOKENIZER, TRAINING_MIXTURE
 from tallyfork.llm.language_id import keep_identified, learn_languages
-from tallyfork.llm.mixing import mix_documents
+from tallyfork.llm.mixing import mix_documents, with_training_order
 from tallyfork.llm.simhash import drop_near_duplicates
 from tallyfork.llm.tokenizer_files import tokenizer_path
 from tallyfork.sources.scratch import materialize
@@ -23,30 +26,45 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without letters or without a clear language."""
+    """Learn the languages from the labelled documents, and drop texts without letters or without a clear language.
+
+    Null and empty texts go, and repeated rows and those without an id stay.
+    """
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and of those the first."""
+    """Of texts that differ only in white space, keep the longest, and of those the first.
+
+    A null text counts as empty. A repeated row stays once, and rows without an id go.
+    """
     return drop_exact_duplicates(docs, keep_longest=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that close SimHash fingerprints connect."""
+    """Keep the first document of each group that close SimHash fingerprints connect.
+
+    Null and empty texts form one group. A repeated row stays once, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture. A document that is used in two epochs comes twice."""
+    """Draw the training mixture, with sizes in words. A document that is used in two epochs comes twice.
+
+    Texts without words and rows without an id are never drawn, and a repeated row counts once.
+    """
     return mix_documents(docs, TRAINING_MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids in place of its text, and whether they decode to that text again."""
-    encoded = bpe.encode_and_verify(docs, tokenizer_path(BYTE_TOKENIZER))
+    """Each row's token ids in place of its text, whether they decode to it again, and its place in the training.
+
+    Train in the order of `epoch` and `draw`. Repeats of a row are its later epochs, and a null text has no tokens.
+    """
+    encoded = bpe.encode_and_verify(with_training_order(docs, TRAINING_MIXTURE), tokenizer_path(BYTE_TOKENIZER))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "decodes_to_text")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "decodes_to_text", "epoch", "draw")
 
 
 STAGES = [
