@@ -16,8 +16,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.jobs import JOBS
+from tallyfork.plans.catalog import open_ledger
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stage_files import in_reading_order
+from tallyfork.reports.analysts import run_sql
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.session import build_session
 from tallyfork.sources.results import Results
@@ -29,7 +31,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyfork").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
-    run_job(spark, options.pop("job"), **options).show(truncate=40)
+    name = options.pop("job")
+    result = run_query_file(spark, **options) if name == "sql" else run_job(spark, name, **options)
+    result.show(truncate=40)
+
+
+def run_query_file(spark: SparkSession, file: Path, data_dir: str, output_dir: str, rules: Rules) -> DataFrame:
+    """Run a SQL query on the library's functions, by the output folder's catalog, and store it by the file's name."""
+    results = Results(spark, output_dir)
+    query = file.read_text(encoding="utf-8")
+    return results.save(f"queries/{file.stem}", run_sql(spark, open_ledger(data_dir, results, rules), query))
 
 
 def run_job(
@@ -71,13 +82,20 @@ def _parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="tallyfork", description="Finance jobs for restaurant delivery orders.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+
+    def add_command(name: str, description: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        added.add_argument("--data", dest="data_dir", required=True, help="folder with the input tables")
+        added.add_argument("--output", dest="output_dir", required=True, help="folder for the results")
+        added.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return added
+
+    command = add_command("sql", inspect.getdoc(run_query_file))
+    command.add_argument("file", type=Path, help="file with one query")
+    command.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file of settings")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder with the input tables")
-        command.add_argument("--output", dest="output_dir", required=True, help="folder for the results")
+        command = add_command(name, inspect.getdoc(job))
         command.add_argument("--csv", action="store_true", help=f"also store the result as CSV, in {name}_as_csv")
-        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         for parameter in inspect.signature(job).parameters.values():
             flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
             if kind == "Rules":

@@ -8,9 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyfork.cli import main
 from tallyfork.plans.ledger import Ledger
 from tallyfork.reports.analysts import PRODUCT_DEMAND, run_sql, sql_product_demand
 from tallyfork.rules import Rules
+from tallyfork.sources.results import Results
 from tallyfork.sql_functions import register_functions
 from tests.support import ALIASES, HEADER, assert_as_defined, final_plan, order, row_counts, write_tables
 
@@ -63,6 +65,13 @@ def test_the_functions_follow_the_rules(spark):
     assert run_sql(spark.newSession(), ledger, "SELECT clean_product_names('chef\\'s')").first()[0] == "house\\"
 
 
+def test_a_query_file_runs_from_the_command_line(spark, tmp_path):
+    data_dir, results = write_tables(tmp_path, order_feed=[order()], location_aliases=ALIASES), Results(spark)
+    (tmp_path / "tacos.sql").write_text("SELECT location, product_name FROM basket_lines();\n")
+    main(["sql", str(tmp_path / "tacos.sql"), "--data", data_dir, "--output", results.folder])
+    assert results.read("queries/tacos").collect() == [("Cologne South", "Taco")]
+
+
 def test_worked_demand(spark, tmp_path):
     next_week = {"created_time_utc": HEADER["created_time_utc"].replace(month=7, day=8, hour=10)}
     feed = [order("P-1: 2, P-1: 0.5, ?: 1", "2 Taco, 1 Taco, 1 Fork")] * 2 + [order("P-1: x", order_id="8")]
