@@ -28,7 +28,8 @@ def publish_order_documents(
 
 def exchange_documents(documents: DataFrame, results: Results) -> DataFrame:
     """Store each `document` as a line of UTF-8 text in order_documents, and load those files."""
-    return load_documents(results.publish("order_documents", documents.select("document").write.format("text")), results)
+    folder = results.publish("order_documents", documents.select("document").write.format("text"))
+    return load_documents(folder, results)
 
 
 def load_documents(folder: str, results: Results) -> DataFrame:

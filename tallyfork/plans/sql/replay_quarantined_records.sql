@@ -12,8 +12,7 @@ reread AS (
             WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)')
                 THEN timezone('UTC', try_cast(text AS TIMESTAMPTZ))
         END AS moment,
-        IF(regexp_full_match(text, '[+-]?(\d+[.,]?\d*|[.,]\d+)'), try_cast(replace(text, ',', '.') AS DECIMAL(18, 2)), NULL)
-            AS amount,
+        try_cast(replace(regexp_extract(text, '^[+-]?(\d+[.,]?\d*|[.,]\d+)$'), ',', '.') AS DECIMAL(18, 2)) AS amount,
         list_contains(unreadable, header) AND CASE
             WHEN header LIKE '%TimeUTC' THEN moment IS NULL
             WHEN regexp_matches(header, 'I[dD]$|Minutes$|^Is') THEN true

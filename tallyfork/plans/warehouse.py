@@ -38,7 +38,8 @@ def build_order_warehouse(
     ledger, warehouse = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results), order_warehouse(results)
     booked = materialize(ledger.orders, "orders")
     size = stored_bytes(ledger.tables["order_feed"]) + stored_bytes(ledger.tables["item_feed"])
-    warehouse.publish([booked, align_to_orders(ledger.item_rows, booked, ledger.hot_keys)], buckets or buckets_for(size))
+    matched = align_to_orders(ledger.item_rows, booked, ledger.hot_keys)
+    warehouse.publish([booked, matched], buckets or buckets_for(size))
 
     orders, items = warehouse.attach()
     return orders.join(items.hint("merge"), orders.primary_key == items.matched_primary_key, "left").select(

@@ -7,7 +7,9 @@ WITH products AS (
     GROUP BY primary_key, product_plu, product_name
 ),
 weighted AS (
-    SELECT *, IF(max(revenue) OVER (PARTITION BY primary_key) > 0, (greatest(revenue, 0) * 100000)::HUGEINT, 1) AS weight
+    SELECT
+        *,
+        IF(max(revenue) OVER (PARTITION BY primary_key) > 0, (greatest(revenue, 0) * 100000)::HUGEINT, 1) AS weight
     FROM products
 ),
 parts AS (

@@ -7,7 +7,9 @@ loads AS (
     LEFT JOIN kitchen_periods p ON p.location_id = m.location_id AND p.begun <= moment AND moment < p.pickup
     GROUP BY ALL
 ),
-turns AS (SELECT * FROM loads QUALIFY is_rush <> lag(is_rush, 1, false) OVER (PARTITION BY location_id ORDER BY moment)),
+turns AS (
+    SELECT * FROM loads QUALIFY is_rush <> lag(is_rush, 1, false) OVER (PARTITION BY location_id ORDER BY moment)
+),
 rushes AS (
     SELECT
         location_id,

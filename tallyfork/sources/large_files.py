@@ -65,10 +65,11 @@ def _placed_blocks(lines: DataFrame) -> DataFrame:
     """For each block, the line of its `first_start` of a record, and the pieces that lines from and before it go to."""
     line, outcomes = F.col("line"), []
     ends_quoted = F.array(*(records.ends_within_quotes(line, quoted) for quoted in (False, True)))
-    flags = lines.select(*_BLOCK, "line_no", ends_quoted.alias("ends_quoted"), records.is_blank_line(line).alias("blank"))
+    blank, of_block = records.is_blank_line(line).alias("blank"), Window.partitionBy(*_BLOCK).orderBy("line_no")
+    flags = lines.select(*_BLOCK, "line_no", ends_quoted.alias("ends_quoted"), blank)
     for quoted in (False, True):
         continues = F.col(f"continues_{quoted}")
-        flags = flags.withColumn(f"continues_{quoted}", _quoted_before(Window.partitionBy(*_BLOCK).orderBy("line_no"), quoted))
+        flags = flags.withColumn(f"continues_{quoted}", _quoted_before(of_block, quoted))
         outcomes.append(
             F.struct(
                 F.max_by(F.col("ends_quoted")[continues.cast("int")], "line_no").alias("ends_quoted"),

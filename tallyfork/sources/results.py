@@ -75,7 +75,8 @@ class Results:
 
     def stream_every_version(self, name: str, columns: Columns) -> DataFrame:
         """The rows of a Parquet table's versions as they appear. Those of a repeated attempt come again."""
-        return file_stream_reader(self.spark, None).schema(ddl(columns)).parquet(f"{literal_path(self.folder)}/{name}/v*")
+        reader = file_stream_reader(self.spark, None).schema(ddl(columns))
+        return reader.parquet(f"{literal_path(self.folder)}/{name}/v*")
 
     def read_csv(self, name: str, columns: Columns) -> DataFrame:
         """The current version of a CSV report. A file that doesn't fit the columns is an error."""

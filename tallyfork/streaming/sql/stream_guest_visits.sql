@@ -14,7 +14,8 @@ numbered AS (
 visit_orders AS (
     SELECT
         customer_id, visit, receipt_id,
-        min(created_time_utc) AS first_row, max(created_time_utc) AS last_row, count(*) AS copies, max(sub_total) AS spend
+        min(created_time_utc) AS first_row, max(created_time_utc) AS last_row,
+        count(*) AS copies, max(sub_total) AS spend
     FROM numbered
     GROUP BY ALL
 )

@@ -26,7 +26,8 @@ from tests.support import ALIASES, Record, csv_text, entry, item, order, values,
 EARLIER = {"order_id": "9", "created_time_utc": datetime(2023, 6, 30, 22, 10)}
 ORDERS = [order("P-1: 1, P-2: 1", "1 Taco, 1 Cola"), order(**EARLIER)]
 ITEMS = [item(cents=600), item("P-2", "Cola", 300), item(**EARLIER)]
-LOOKUPS = {"location_aliases": ALIASES, "item_catalog": [entry("Taco", "P-1", "Taco"), entry("Cola", "P-2", ' "Cola", ')]}
+ENTRIES = [entry("Taco", "P-1", "Taco"), entry("Cola", "P-2", ' "Cola", ')]
+LOOKUPS = {"location_aliases": ALIASES, "item_catalog": ENTRIES}
 
 
 def upload(file_id: int, feed: ExportFeed, text: str) -> Record:
@@ -49,8 +50,10 @@ def test_one_call_delivers_fourteen_headed_outputs(spark, tmp_path):
     item_fact = values(records.where("output_name = 'item_fact'"), "row_position", "product_name", "amount")
     assert item_fact == [(1, "Taco", 10), (2, "Taco", 6), (3, ' "Cola", ', 3)]
 
-    outputs = {folder.name: sorted(folder.glob("part-*")) for folder in Path(results.path("run_delivery")).glob("[a-z]*")}
-    headers = {name: {tuple(next(csv.reader(file.read_text().splitlines()))) for file in outputs[name]} for name in outputs}
+    headers = {
+        folder.name: {tuple(next(csv.reader(file.read_text().splitlines()))) for file in folder.glob("part-*")}
+        for folder in Path(results.path("run_delivery")).glob("[a-z]*")
+    }
     assert len(headers) == 14 and all(len(found) == 1 for found in headers.values())
     assert (headers["item_fact"], headers["multiple_entries"]) == ({tuple(ITEM_FACT)}, {tuple(TOTALS_AUDIT)})
     assert headers["raw_orders"] == {tuple(ORDER_EXPORTS.raw_columns)}
@@ -89,7 +92,8 @@ def test_other_formats_are_recovered_once_and_the_rest_keep_their_reason(spark,
         ',e,,"1.000,50"',
         "free,f,,,,",
     ]
-    data_dir, results = write_tables(tmp_path, export_files=[upload(7, ORDER_EXPORTS, "\n".join(lines))]), Results(spark)
+    results = Results(spark)
+    data_dir = write_tables(tmp_path, export_files=[upload(7, ORDER_EXPORTS, "\n".join(lines))])
     outcomes = replay_quarantined_records(spark, data_dir, results.folder)
     expected = [
         (7, 2, "recovered", None, "a", datetime(2024, 1, 9, 18, 40), 12.5),

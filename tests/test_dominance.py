@@ -26,7 +26,8 @@ def test_skyline_and_counts_equal_those_of_all_pairs(spark, shape):
     def distinct(*columns: np.ndarray) -> list[tuple]:
         return sorted(set(map(tuple, np.column_stack(columns).tolist())))
 
-    assert values(skyline(rows, MEASURES, ["site"]), "site", *MEASURES) == distinct(sites[~is_beaten], points[~is_beaten])
+    found = skyline(rows, MEASURES, ["site"])
+    assert values(found, "site", *MEASURES) == distinct(sites[~is_beaten], points[~is_beaten])
     counts = outranks.sum(axis=1)
     counted = count_outranked(rows, rows, MEASURES)
     assert values(counted, *MEASURES, "outranked") == distinct(points[counts > 0], counts[counts > 0])

@@ -253,11 +253,10 @@ def test_sites_with_a_patchy_history_get_a_forecast_for_every_day(spark, awkward
 
 
 def test_guest_overlap_is_exact_while_the_sketches_hold_every_guest(spark, small_dir):
-    exact = """
+    exact = f"""
         WITH groups AS (
             SELECT unnest(['location', 'month']) AS dimension,
-                   unnest([location_id, strftime(timezone('Europe/Berlin', timezone('UTC', created_time_utc)), '%Y-%m')])
-                       AS name,
+                   unnest([location_id, strftime({LOCAL_MONTH}, '%Y-%m')]) AS name,
                    customer_id
             FROM order_feed WHERE customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL),
         guests AS (SELECT dimension, name, list(DISTINCT customer_id) AS ids FROM groups GROUP BY ALL)
@@ -269,7 +268,7 @@ def test_guest_overlap_is_exact_while_the_sketches_hold_every_guest(spark, small
 
 
 def test_guest_overlap_stays_within_its_error_with_sketches_of_bounded_size(spark, tmp_path):
-    guests = {"a": range(600_000), "b": range(400_000, 900_000), "c": range(899_000, 901_000), "d": range(10**6, 10**6 + 3)}
+    guests = {"a": range(600_000), "b": range(400_000, 900_000), "c": range(899_000, 901_000), "d": range(-3, 0)}
     for site, ids in guests.items():
         moment = "TIMESTAMP_NTZ '2023-05-05' AS created_time_utc"
         rows = spark.range(ids.start, ids.stop).selectExpr("id AS customer_id", f"'{site}' AS location_id", moment)

@@ -120,7 +120,7 @@ def test_files_with_stray_and_unclosed_quotes_read_the_same_in_pieces(spark, tmp
 
 def test_records_span_the_splits_of_the_text_source_and_no_python_reads_them(spark, tmp_path):
     rows = [{"order_id": f"\ufeff{number}", "note": 'a "b"\n' * (number % 40) + "c"} for number in range(150)]
-    text = '\ufeff\ufeff"Till\nno",' + csv_text(["order_id", "note"], []) + csv_text(["x", *rows[0]], rows).partition("\n")[2]
+    text = "\ufeff\ufeff" + csv_text(["Till\nnumber", "order_id", "note"], rows)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         parsed = read_exports(spark, land(tmp_path, {"Orders a+b.csv": text}), ORDER_EXPORTS, 200)
     expected = [("Orders a+b.csv", number, *row.values()) for number, row in enumerate(rows, 1)]

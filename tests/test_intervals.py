@@ -18,7 +18,7 @@ PERIOD = "id long, site string, begins long, ends long"
 def random_periods(seed: int, count: int, lengths: list[int]) -> list[tuple]:
     chance = Random(seed)
     starts = (chance.randrange(-300, 300) for _ in range(count))
-    return [(number, chance.choice("aab"), start, start + chance.choice(lengths)) for number, start in enumerate(starts)]
+    return [(n, chance.choice("aab"), start, start + chance.choice(lengths)) for n, start in enumerate(starts)]
 
 
 def test_the_sweep_equals_a_nested_loop(spark):
@@ -60,12 +60,13 @@ def test_the_binned_join_meets_each_pair_once(spark, bin_length):
     assert "Broadcast" not in final_plan(joined) and rows_shuffled(joined) < 8 * len(left + right)
 
 
-def test_worked_evening(spark, tmp_path):
-    noon = datetime(2023, 3, 12, 2)
+def test_worked_hour(spark, tmp_path):
+    start = datetime(2023, 3, 12, 2)
 
     def sold(receipt_id: int, pickup: float, preparation: int | None, delivery: int | None, site: str = "a") -> dict:
         minutes = {"preparation_time_in_minutes": preparation, "delivery_time_in_minutes": delivery}
-        return order(receipt_id=receipt_id, location_id=site, pickup_time_utc=noon + timedelta(minutes=pickup), **minutes)
+        picked_up = start + timedelta(minutes=pickup)
+        return order(receipt_id=receipt_id, location_id=site, pickup_time_utc=picked_up, **minutes)
 
     # Order 1 is on the road from minute 0 to 30. Order 4 merely touches it, and order 5 lasts four thousand years.
     feed = [sold(1, 0, 10, 30), sold(1, 0, None, 20), sold(2, 10, 20, None), sold(3, 15.5, 10, -1), sold(4, 40, 10, 0)]
@@ -78,4 +79,4 @@ def test_worked_evening(spark, tmp_path):
         (6, "b", 1, 0, 0, 0),
     ]
     during = deliveries_during_rushes(spark, data_dir).collect()
-    assert during == [("a", noon + timedelta(minutes=5.5), noon + timedelta(minutes=10), 1, 4.5)]
+    assert during == [("a", start + timedelta(minutes=5.5), start + timedelta(minutes=10), 1, 4.5)]
