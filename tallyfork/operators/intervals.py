@@ -53,10 +53,23 @@ def spells_of_load(periods: DataFrame, keys: Sequence[str], least: int, slice_le
     """The longest periods throughout which at least `least` of the given ones run. Those of a key never overlap."""
     if least < 1:
         raise ValueError("A spell needs at least one running period.")
-    crossings = _loads(periods, keys, slice_length).withColumn("crossing", _crossing(least)).where("crossing <> 0")
-    numbered = running_totals(crossings, ["slice"], ["moment"], keys, spell=F.expr("int(crossing > 0)"))
-    edges = F.min("moment").alias("begins"), F.max("moment").alias("ends")
-    return numbered.groupBy(*keys, "spell").agg(*edges).drop("spell")
+    return _spells(periods, keys, _crossing(least), slice_length)
+
+
+def subtract_periods(rows: DataFrame, periods: DataFrame, keys: Sequence[str], bin_length: int) -> DataFrame:
+    """Each row once for every longest part of its period in which none of `periods` runs, with that part's bounds.
+
+    A row that is covered throughout goes, and one that nothing overlaps stays as it is. The periods are first reduced
+    to the gaps between them, so a row meets only gaps, however many periods are piled upon it. See `join_overlapping`.
+    """
+    # A period just outside each end of a key's rows gives its first and its last gap a bound.
+    reach = rows.groupBy(*keys).agg(F.min("begins").alias("begins"), F.max("ends").alias("ends")).dropna()
+    fences = reach.selectExpr(*keys, "stack(2, begins - 1, begins, ends, ends + 1)")
+    fenced = periods.select(*keys, "begins", "ends").union(fences)
+    gaps = materialize(_spells(fenced, keys, -_crossing(1), bin_length), "gaps")
+    clipped = {"begins": F.greatest("left.begins", "right.begins"), "ends": F.least("left.ends", "right.ends")}
+    parts = join_overlapping(rows, gaps, keys, bin_length)
+    return parts.select([clipped.get(name, F.col("left")[name]).alias(name) for name in rows.columns])
 
 
 def join_overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str], bin_length: int) -> DataFrame:
@@ -95,6 +108,14 @@ def _place(host: str, level: Column) -> Column:
     return F.struct(F.lit(host).alias("host"), level.alias("level"))
 
 
+def _spells(periods: DataFrame, keys: Sequence[str], crossing: Column, slice_length: int) -> DataFrame:
+    """The periods from each moment at which `crossing` is 1 to the next at which it is -1."""
+    crossings = _loads(periods, keys, slice_length).withColumn("crossing", crossing).where("crossing <> 0")
+    numbered = running_totals(crossings, ["slice"], ["moment"], keys, spell=F.expr("int(crossing > 0)"))
+    edges = F.min("moment").alias("begins"), F.max("moment").alias("ends")
+    return numbered.groupBy(*keys, "spell").agg(*edges).where("begins < ends").drop("spell")
+
+
 def _loads(periods: DataFrame, keys: Sequence[str], slice_length: int, also_at: DataFrame | None = None) -> DataFrame:
     """For each moment at which a period starts or ends: the `change` in the number running, and the `load` after."""
     edges = periods.selectExpr(*keys, "stack(2, begins, 1, ends, -1) AS (moment, change)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.times import epoch_micros, from_epoch_micros
 from tallyfork.operators.dominance import count_outranked, skyline
-from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load
+from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load, subtract_periods
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.parallel import together
 from tallyfork.sources.scratch import materialize
@@ -53,6 +53,22 @@ def deliveries_during_rushes(spark: SparkSession, data_dir: str, least_load: int
     )
 
 
+def idle_kitchen_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of each delivery in which its kitchen had nothing to prepare, so a cook could have driven.
+
+    Each lasts until a preparation starts or the delivery ends. With its busy_minutes in delivery_kitchen_overlap,
+    a delivery's stretches add up to its length.
+    """
+    preparations, deliveries = _periods(spark, data_dir)
+    return subtract_periods(deliveries, preparations, _SITE, bin_length=_HOUR).select(
+        "receipt_id",
+        "location_id",
+        from_epoch_micros(F.col("begins")).alias("idle_from_utc"),
+        from_epoch_micros(F.col("ends")).alias("idle_until_utc"),
+        _in_minutes("ends - begins").alias("idle_minutes"),
+    )
+
+
 def worst_served_orders(spark: SparkSession, data_dir: str, longest_minutes: int = 180) -> DataFrame:
     """Find the orders that no other of their site surpasses in delivery fee, delivery time and value together.
 
@@ -92,4 +108,4 @@ def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _in_minutes(micros: str) -> Column:
-    return F.col(micros).cast("double") / _MINUTE
+    return F.expr(micros).cast("double") / _MINUTE

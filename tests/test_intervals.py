@@ -1,4 +1,4 @@
-"""Periods against nested loops: the sweep, the spells, the binned join, and the two reports on them."""
+"""Periods against nested loops: the sweep, the spells, the binned join, subtraction, and the reports on them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from random import Random
 
 import pytest
 
-from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load
-from tallyfork.reports.service import deliveries_during_rushes, delivery_kitchen_overlap
+from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load, subtract_periods
+from tallyfork.reports.service import deliveries_during_rushes, delivery_kitchen_overlap, idle_kitchen_stretches
 from tests.support import final_plan, order, rows_shuffled, values, write_tables
 
 PERIOD = "id long, site string, begins long, ends long"
@@ -60,6 +60,28 @@ def test_the_binned_join_meets_each_pair_once(spark, bin_length):
     assert "Broadcast" not in final_plan(joined) and rows_shuffled(joined) < 8 * len(left + right)
 
 
+def test_subtraction_leaves_the_moments_that_no_period_holds(spark):
+    rows, periods = random_periods(6, 150, [1, 2, 10, 90, 1000]), random_periods(7, 120, [1, 1, 3, 10, 25])
+    rows += [*rows[:5], (-1, "no periods", 3, 9), (-2, "covered", 3, 9), (-3, "touched", 3, 9)]
+    periods += [(0, "covered", 0, 5), (0, "covered", 5, 20), (0, "touched", 1, 3), (0, "touched", 9, 10), (0, "z", 0, 9)]
+    held, expected = {(site, at) for _, site, begins, ends in periods for at in range(begins, ends)}, []
+    for number, site, begins, ends in rows:
+        stretches = groupby(range(begins, ends), lambda at: (site, at) in held)
+        free = [list(moments) for is_held, moments in stretches if not is_held]
+        expected += [(number, site, moments[0], moments[-1] + 1) for moments in free]
+    left = subtract_periods(spark.createDataFrame(rows, PERIOD), spark.createDataFrame(periods, PERIOD), ["site"], 8)
+    assert values(left, *left.columns) == sorted(expected)
+
+
+def test_subtraction_forms_no_pairs_where_periods_pile_up(spark):
+    count = 100_000
+    rows = spark.range(count).selectExpr("id", "'a' AS site", "0L AS begins", "100L AS ends")
+    periods = spark.range(count).selectExpr("'a' AS site", "10 + id % 7 AS begins", "50 + id % 11 AS ends")
+    left = subtract_periods(rows, periods, ["site"], 100).groupBy("begins", "ends").count()
+    assert rows_shuffled(left) < 2 * count
+    assert sorted(left.collect()) == [(0, 10, count), (60, 100, count)]
+
+
 def test_worked_hour(spark, tmp_path):
     start = datetime(2023, 3, 12, 2)
 
@@ -80,3 +102,9 @@ def test_worked_hour(spark, tmp_path):
     ]
     during = deliveries_during_rushes(spark, data_dir).collect()
     assert during == [("a", start + timedelta(minutes=5.5), start + timedelta(minutes=10), 1, 4.5)]
+    assert values(idle_kitchen_stretches(spark, data_dir), "receipt_id", "idle_from_utc", "idle_minutes") == [
+        (1, start + timedelta(minutes=15.5), 14.5),
+        (5, start, 55),
+        (5, start + timedelta(hours=1), 2**31 - 61),
+        (6, start + timedelta(hours=1), 1),
+    ]
