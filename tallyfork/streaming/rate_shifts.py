@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tallyfork.functions.times import hours, instant, local_date
 from tallyfork.parallel import together
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.schemas import TIMESTAMP, Columns, ddl
+from tallyfork.schemas import TIMESTAMP, Columns, ddl, no_rows
 from tallyfork.sources.incremental import AppendedTable, IncrementalTable
 from tallyfork.sources.results import Results
 from tallyfork.sources.scratch import materialize
 from tallyfork.sources.tables import open_tables
-from tallyfork.streaming.batches import FILES_PER_BATCH, catch_up
-from tallyfork.streaming.shift_detector import ShiftRule, ShiftWatcher
+from tallyfork.streaming.batches import FILES_PER_BATCH, catch_up, stored_state
+from tallyfork.streaming.shift_detector import STANDING, ShiftRule, ShiftWatcher
 
+_ALERTS = "order_rate_shifts"
 _SITE_AND_DAY: Columns = {"location_id": "string", "day": "date"}
 _RECEIPTS: Columns = {**_SITE_AND_DAY, "receipt_id": "bigint"}
 _DAILY_ORDERS: Columns = {**_SITE_AND_DAY, "order_count": "bigint"}
@@ -56,7 +57,7 @@ def stream_order_rate_shifts(
     """
     results = Results(spark, output_dir)
     updates = AppendedTable(results, "daily_order_updates", {**_DAILY_ORDERS, "exported_at": TIMESTAMP})
-    alerts = IncrementalTable(results, "order_rate_shifts", _SHIFTS, key=["location_id"])
+    alerts = IncrementalTable(results, _ALERTS, _SHIFTS, key=["location_id"])
 
     created = F.col("created_time_utc")
     is_on_time = F.col("exported_at") <= created + hours(24 * late_after_days)
@@ -82,6 +83,29 @@ def stream_order_rate_shifts(
     return alerts.read()
 
 
+def stream_order_rate_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+    late_after_days: int = 7,
+    rule: ShiftRule = ShiftRule(),
+) -> DataFrame:
+    """Catch up on the alerts, and store in order_rate_watchlist how near each site is to its next one.
+
+    The scores are read from the state of stream_order_rate_shifts, with which this job shares its position, so no
+    order is counted again. A site whose baseline is still being set, as it is after each alert, has no figures.
+    """
+    results = Results(spark, output_dir)
+    stream_order_rate_shifts(spark, data_dir, results.folder, rules, files_per_batch, late_after_days, rule)
+    if _ALERTS in results:
+        standings = stored_state(results, _ALERTS, "standing").select("key.*", "value.*")
+    else:
+        standings = no_rows(spark, {"location_id": "string", **STANDING})
+    return results.save("order_rate_watchlist", standings)
+
+
 def _count_daily_orders(sightings: DataFrame, updates: AppendedTable) -> None:
     """Note for each batch the counts that it brings its days to, and in one more row its newest export."""
     results = updates.results

@@ -29,6 +29,18 @@ class Shift(NamedTuple):
     order_count: int
 
 
+class Standing(NamedTuple):
+    """How near a site is to a shift. Nothing is known while its baseline is being set."""
+
+    baseline_rate: float | None = None
+    up_score: float | None = None
+    down_score: float | None = None
+    alert_limit: float | None = None
+
+
+STANDING = {"judged_through": "date", **dict.fromkeys(Standing._fields, "double")}
+
+
 @dataclass(frozen=True)
 class ShiftRule:
     """After `baseline_days` that set the mean, two scores add up each day's excess and shortfall beyond `slack`.
@@ -44,19 +56,25 @@ class ShiftRule:
 
     def shifts(self, counts: Mapping[int, int], last_day: int) -> list[Shift]:
         """The shifts from the first counted day through `last_day`. Days are ordinals, and absent ones count 0."""
+        return self.scan(counts, last_day)[0]
+
+    def scan(self, counts: Mapping[int, int], last_day: int) -> tuple[list[Shift], Standing]:
+        """Those shifts, and the standing at the end of `last_day`."""
         found, baseline = [], []
         for day in range(min(counts, default=last_day + 1), last_day + 1):
             count = counts.get(day, 0)
             if len(baseline) < self.baseline_days:
                 baseline.append(count)
                 mean, up, down = Fraction(sum(baseline), self.baseline_days), 0, 0
+                limit = self.limit_means * mean + self.limit_orders
                 continue
             up, down = max(0, up + count - (1 + self.slack) * mean), max(0, down + (1 - self.slack) * mean - count)
-            if (score := max(up, down)) > self.limit_means * mean + self.limit_orders:
+            if (score := max(up, down)) > limit:
                 direction = "up" if score == up else "down"
                 found.append(Shift(date.fromordinal(day), direction, float(score), float(mean), count))
                 baseline = []
-        return found
+        is_set = len(baseline) == self.baseline_days
+        return found, Standing(*map(float, (mean, up, down, limit))) if is_set else Standing()
 
 
 @dataclass
@@ -67,6 +85,7 @@ class ShiftWatcher(StatefulProcessor):
     has fallen silent is judged too. The state is one number for each day with orders. Since counts only grow,
     rows may repeat and come in any order, and one for a day already judged revises the shifts. Whenever those
     change, all of the site's are sent again, after one row without a shift that withdraws the earlier ones.
+    The state variable `standing` shows readers of the state store how near the next shift is.
     """
 
     rule: ShiftRule
@@ -76,6 +95,7 @@ class ShiftWatcher(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._history = handle.getValueState("history", "days array<int>, counts array<bigint>, judged_through int")
+        self._standing = handle.getValueState("standing", ", ".join(map(" ".join, STANDING.items())))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         reached = [(row.day.toordinal(), row.order_count) for row in rows if row.day]
@@ -103,6 +123,7 @@ class ShiftWatcher(StatefulProcessor):
         if today - self.settling_days != judged_through:
             self._handle.registerTimer(1000 * midnight)
 
-        shifts = self.rule.shifts(counts, today - self.settling_days)
+        shifts, standing = self.rule.scan(counts, today - self.settling_days)
+        self._standing.update((date.fromordinal(today - self.settling_days), *standing))
         withdrawal = Shift(*[None] * len(Shift._fields))
         return [] if shifts == reported else [Row(location_id=key[0], **s._asdict()) for s in (withdrawal, *shifts)]

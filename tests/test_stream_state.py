@@ -8,7 +8,7 @@ from pathlib import Path
 from tallyfork.sources.incremental import AppendedTable
 from tallyfork.sources.results import Results
 from tallyfork.streaming.batches import stored_state
-from tallyfork.streaming.rate_shifts import stream_order_rate_shifts
+from tallyfork.streaming.rate_shifts import stream_order_rate_shifts, stream_order_rate_watchlist
 from tallyfork.streaming.shift_detector import Shift, ShiftRule
 from tallyfork.streaming.visits import stream_guest_visits
 from tests.support import Record, order, values, write_rows
@@ -55,6 +55,24 @@ def test_timers_judge_a_silent_site_and_a_row_at_the_last_moment_revises_the_ale
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_watchlist_follows_a_site_towards_its_alert(spark, tmp_path):
+    results = Results(spark)
+
+    def watchlist(rows: list[Record]) -> list[tuple]:
+        listed = stream_order_rate_watchlist(spark, arrive(tmp_path, rows), results.folder)
+        return values(listed, *listed.columns)
+
+    # Four orders a day through 14 March, and then none. The other site opens on that day.
+    trading = [placed(number, NOON + timedelta(days=number // 4)) for number in range(4 * 28)]
+    opening, unknown = placed(500, datetime(2023, 3, 14, 12), location_id="site-2"), [None] * 4
+    assert watchlist([*trading, opening, placed(None, datetime(2023, 3, 25, 12))]) == [
+        ("site-1", date(2023, 3, 17), 4, 0, 9, 13),
+        ("site-2", date(2023, 3, 17), *unknown),
+    ]
+    after_the_alert = watchlist([placed(None, datetime(2023, 3, 27, 12))])
+    assert after_the_alert == [(site, date(2023, 3, 19), *unknown) for site in ("site-1", "site-2")]
+
+
 def test_visits_merge_close_and_account_for_every_row(spark, tmp_path):
     results, week = Results(spark), timedelta(hours=168)
 
