@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfork.functions.times import zoneless
 from tallyfork.operators.items import align_to_orders
 from tallyfork.operators.sizing import stored_bytes
+from tallyfork.parallel import together
 from tallyfork.plans.aliases import with_adopted_aliases
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
@@ -20,6 +27,8 @@ TABLES = (
 )
 _OF_ORDER = "primary_key location order_placed_date order_status delivery_type payment_type gross_aov".split()
 _OF_ITEM = "product_plu product_name item_price item_quantity total_item_cost".split()
+_FEEDS = ("order_feed", "item_feed")
+_FIGURES = ("order_status", "gross_aov", "item_rows", "item_cost")
 
 
 def build_order_warehouse(
@@ -36,12 +45,7 @@ def build_order_warehouse(
     """
     results = Results(spark, output_dir)
     ledger, warehouse = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results), order_warehouse(results)
-    booked = materialize(ledger.orders, "orders")
-    size = stored_bytes(ledger.tables["order_feed"]) + stored_bytes(ledger.tables["item_feed"])
-    matched = align_to_orders(ledger.item_rows, booked, ledger.hot_keys)
-    warehouse.publish([booked, matched], buckets or buckets_for(size))
-
-    orders, items = warehouse.attach()
+    orders, items = _store(ledger, warehouse, buckets or _buckets_of(ledger))
     return orders.join(items.hint("merge"), orders.primary_key == items.matched_primary_key, "left").select(
         *(orders[name] for name in _OF_ORDER),
         items.matched_primary_key.isNotNull().alias("has_item"),
@@ -49,6 +53,57 @@ def build_order_warehouse(
     )
 
 
+def warehouse_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Store the warehouse as it is and as the exports before as_of had it, and list the orders that differ.
+
+    Teams that have reported from the tables learn which orders were 'added' or 'removed' since, or 'changed' in status,
+    subtotal, number of item rows or their cost. Both states go by today's lookups, and as_of is by default the start of
+    the newest order export's month, in UTC. The earlier tables, warehouse_orders_as_of and warehouse_items_as_of, are
+    bucketed like the current ones, so all four are grouped and joined without moving a row.
+    """
+    results = Results(spark, output_dir)
+    ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
+    if as_of is None:
+        (newest,) = ledger.tables["order_feed"].agg(F.max("exported_at")).first()
+        as_of = datetime(newest.year, newest.month, 1) if newest else datetime.max
+    known = {feed: ledger.tables[feed].where(F.col("exported_at") < zoneless(as_of)) for feed in _FEEDS}
+    earlier = Warehouse(results, "order_warehouse_as_of", [replace(t, name=f"{t.name}_as_of") for t in TABLES])
+    store = partial(_store, buckets=buckets or _buckets_of(ledger))
+    then, now = together(
+        spark, partial(store, ledger.with_tables(**known), earlier), partial(store, ledger, order_warehouse(results))
+    )
+    both = _order_figures(*then, "before").join(_order_figures(*now, "after").hint("merge"), "primary_key", "full")
+    return both.where("before IS DISTINCT FROM after").selectExpr(
+        "primary_key",
+        "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        *(f"{side}.{name} AS {name}_{side}" for name in _FIGURES for side in ("before", "after")),
+    )
+
+
 def order_warehouse(results: Results) -> Warehouse:
     """The warehouse of an output folder, whose `attach` makes its tables known to another session."""
     return Warehouse(results, "order_warehouse", TABLES)
+
+
+def _buckets_of(ledger: Ledger) -> int:
+    return buckets_for(sum(stored_bytes(ledger.tables[feed]) for feed in _FEEDS))
+
+
+def _store(ledger: Ledger, warehouse: Warehouse, buckets: int) -> list[DataFrame]:
+    booked = materialize(ledger.orders, "orders")
+    warehouse.publish([booked, align_to_orders(ledger.item_rows, booked, ledger.hot_keys)], buckets)
+    return warehouse.attach()
+
+
+def _order_figures(orders: DataFrame, items: DataFrame, name: str) -> DataFrame:
+    totals = items.groupBy("matched_primary_key").agg(F.expr("count(*) AS n"), F.expr("sum(total_item_cost) AS cost"))
+    of_items = "zeroifnull(n) AS item_rows, double(zeroifnull(cost)) AS item_cost"
+    joined = orders.join(totals.hint("merge"), F.expr("primary_key = matched_primary_key"), "left")
+    return joined.selectExpr("primary_key", f"struct(order_status, gross_aov, {of_items}) AS {name}")

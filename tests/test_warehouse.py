@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallyfork.operators.sizing import MEBIBYTE
-from tallyfork.plans.warehouse import build_order_warehouse, order_warehouse
+from tallyfork.plans.warehouse import build_order_warehouse, order_warehouse, warehouse_changes
 from tallyfork.sources.results import Results
 from tallyfork.sources.warehouse import BucketedTable, Warehouse, buckets_for
 from tests.support import ALIASES, assert_as_defined, final_plan, item, order, values, write_tables
@@ -19,6 +20,13 @@ LATER_QUERY = """
 """
 
 
+@pytest.fixture(autouse=True)
+def empty_catalog(spark) -> None:
+    """Other tests leave the warehouse's tables in the catalog that all sessions share."""
+    for table in ("warehouse_orders", "warehouse_items", "warehouse_orders_as_of", "warehouse_items_as_of"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def test_the_tables_join_in_place_and_a_second_run_replaces_them(spark, small_dir, tmp_path):
     results = Results(spark, str(tmp_path / "the chef's books"))
     first = build_order_warehouse(spark, small_dir, results.folder)
@@ -41,6 +49,22 @@ def test_the_tables_join_in_place_and_a_second_run_replaces_them(spark, small_di
     assert {table.name for table in other.catalog.listTables()} == {"warehouse_orders", "warehouse_items"}
 
 
+def test_two_states_of_the_warehouse_are_compared_in_place(spark, tmp_path):
+    late = {"exported_at": datetime(2023, 8, 1)}
+    orders = [order(order_id="1"), order(order_id="1", **late), order(order_id="2", order_status="CANCELED")]
+    orders += [order(order_id="2", **late), order(order_id="3"), order(order_id="4", sub_total=None, **late)]
+    items = [item(order_id="1"), item(order_id="3"), item(order_id="3", cents=250, **late)]
+    data_dir = write_tables(tmp_path, order_feed=orders, item_feed=items, location_aliases=ALIASES)
+    changes = warehouse_changes(spark, data_dir)
+    assert [(key[:2], *figures) for key, *figures in values(changes, *changes.columns)] == [
+        ("#2", "changed", "Canceled", "Delivered", 10, 10, 0, 0, 0, 0),
+        ("#3", "changed", "Delivered", "Delivered", 10, 10, 1, 2, 10, 12.5),
+        ("#4", "added", None, "Delivered", None, None, None, 0, None, 0),
+    ]
+    assert "Exchange" not in final_plan(changes) and final_plan(changes).count("Bucketed: true") == 4
+    assert (spark.table("warehouse_orders_as_of").count(), spark.table("warehouse_orders").count()) == (3, 4)
+
+
 def test_a_table_that_someone_else_made_is_left_alone(spark, tmp_path):
     spark.range(3).write.option("path", str(tmp_path / "theirs")).saveAsTable("numbers")
     warehouse = Warehouse(Results(spark), "counting", [BucketedTable("numbers", {"id": "bigint"}, "id")])
