@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.folders import literal_path
-from tallyfork.sources.order_documents import DOCUMENT_LINES, FLAT, NESTED, read_documents, write_documents
+from tallyfork.sources.order_documents import (
+    DOCUMENT_LINES,
+    FLAT,
+    NESTED,
+    describe_drift,
+    read_documents,
+    write_documents,
+)
 from tallyfork.sources.results import Results
 
 
@@ -37,8 +44,7 @@ def load_documents(folder: str, results: Results) -> DataFrame:
 
     One pass fills both its folders. That for is_quarantined=true holds each unreadable document with its problem.
     """
-    texts = results.spark.read.text(literal_path(folder), lineSep="\n").toDF("document")
-    lines = read_documents(texts.where(F.col("document").rlike(r"\S")))
+    lines = read_documents(_documents_in(results.spark, folder))
     marked = lines.withColumn("is_quarantined", F.col("problem").isNotNull())
     stored = results.save("document_lines", marked, partition_by=["is_quarantined"])
     return stored.select("is_quarantined", *DOCUMENT_LINES)
@@ -48,3 +54,13 @@ def quarantined_documents(results: Results) -> DataFrame:
     """The `problem` and the `document` for each one that the last load couldn't read."""
     stored = results.read("document_lines", {"problem": "string", "document": "string", "is_quarantined": "boolean"})
     return stored.where("is_quarantined").drop("is_quarantined")
+
+
+def inspect_documents(folder: str, results: Results) -> DataFrame:
+    """Store as document_drift which fields a folder of JSON lines has, with the first and last file name of each."""
+    return results.save("document_drift", describe_drift(_documents_in(results.spark, folder), "file_name"))
+
+
+def _documents_in(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(literal_path(folder), lineSep="\n")
+    return lines.selectExpr("value AS document", "_metadata.file_name").where(F.col("document").rlike(r"\S"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfork.operators.json_fields import INVALID, count_fields, parse_whole
 from tallyfork.schemas import MONEY, QUANTITY, Columns
 
 FLAT, NESTED = 1, 2
@@ -25,6 +26,17 @@ DOCUMENT_LINES: Columns = {
     "quantity": QUANTITY,
 }
 _PRODUCT = ("product_plu", "product_name")
+# The fields of both layouts, and the kinds of value that they have.
+_KINDS_BY_PATH = {
+    "$": ["object"],
+    "$.primary_key": ["string"],
+    "$.gross_aov": ["number"],
+    "$.lines": ["array"],
+    "$.lines[]": ["object"],
+    "$.lines[].quantity": ["number", "string"],
+    "$.lines[].product": ["object"],
+    **{f"{parent}.{name}": ["string"] for parent in ("$.lines[]", "$.lines[].product") for name in _PRODUCT},
+}
 
 
 def write_documents(lines: DataFrame, layout: Column) -> DataFrame:
@@ -55,18 +67,15 @@ def read_documents(documents: DataFrame) -> DataFrame:
     A document that can't be read gives one row instead, with only a `problem` and, only then, its text as `document`.
     Its problem is 'invalid JSON', 'not an order' without a key or a list of lines, or 'unreadable amount'.
     """
-    text, line = F.col("document"), F.col("line")
-    # The parser would stop after a first value. As an array's only element, a text has to be that and no more.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
-    parsed = documents.select(text, F.explode(F.array(wrapped)).alias("wrapped"))
-    is_json = _has(F.col("wrapped"), "$[1]") & ~_has(F.col("wrapped"), "$[2]")
+    text, order, line = F.col("document"), F.col("order"), F.col("line")
+    parsed = documents.select(text, F.explode(F.array(parse_whole(text))).alias("order"))
     orders = parsed.select(
         text,
-        is_json.alias("is_json"),
-        _get(F.col("wrapped"), "$[0].primary_key", "string").alias("primary_key"),
-        _get(F.col("wrapped"), "$[0].gross_aov", MONEY).alias("gross_aov"),
-        _is_unreadable(F.col("wrapped"), "$[0].gross_aov", MONEY).alias("has_bad_total"),
-        _get(F.col("wrapped"), "$[0].lines", "array<variant>").alias("lines"),
+        order.isNotNull().alias("is_json"),
+        _get(order, "$.primary_key", "string").alias("primary_key"),
+        _get(order, "$.gross_aov", MONEY).alias("gross_aov"),
+        _is_unreadable(order, "$.gross_aov", MONEY).alias("has_bad_total"),
+        _get(order, "$.lines", "array<variant>").alias("lines"),
     )
     has_bad_quantity = F.exists("lines", lambda entry: _is_unreadable(entry, "$.quantity", QUANTITY))
     problem = (
@@ -92,6 +101,26 @@ def read_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def describe_drift(documents: DataFrame, seen_in: str) -> DataFrame:
+    """Each `path` and `kind` of value in some documents, with its `occurrences` and how it departs from the layouts.
+
+    The loader ignores fields that it doesn't know, so a renamed one would only show as nulls. Here its `finding`
+    is 'new field'; the others are 'expected', 'new kind' and 'invalid JSON'. `first_seen` and `last_seen` are the
+    least and greatest value of the column `seen_in`, such as a date or a file name.
+    """
+    path, kind = F.col("path"), F.col("kind")
+    expected = F.create_map(*(F.lit(part) for entry in _KINDS_BY_PATH.items() for part in entry))[path]
+    finding = (
+        F.when(kind == INVALID, "invalid JSON")
+        .when(expected.isNull(), "new field")
+        .when(F.array_contains(expected, kind), "expected")
+        .otherwise("new kind")
+    )
+    seen = F.min(seen_in).alias("first_seen"), F.max(seen_in).alias("last_seen")
+    fields = count_fields(documents, [seen_in]).groupBy("path", "kind")
+    return fields.agg(F.sum("occurrences").alias("occurrences"), *seen).withColumn("finding", finding)
+
+
 def _get(value: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(value, path, kind)
 

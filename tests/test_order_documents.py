@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyfork.plans.documents import exchange_documents, load_documents, quarantined_documents
+from tallyfork.plans.documents import exchange_documents, inspect_documents, load_documents, quarantined_documents
 from tallyfork.sources.order_documents import write_documents
 from tallyfork.sources.results import Results
 from tests.support import values
@@ -56,3 +56,25 @@ def test_new_fields_do_no_harm_and_broken_documents_keep_their_text(spark, tmp_p
         *[(True, *[None] * 7)] * len(broken),
     ]
     assert dict(values(quarantined_documents(results), "document", "problem")) == broken
+
+
+def test_drift_names_the_files_in_which_a_field_came_and_went(spark, tmp_path):
+    files = {
+        "01.jsonl": ['{"primary_key": "a", "gross_aov": 1, "lines": [{"quantity": 1}, {"quantity": 2}]}', " "],
+        "02.jsonl": ['{"primary_key": "b", "gross_aov": "1,50", "lines": [{"quantity": 1, "qty": 1}]}', "{"],
+        "03.jsonl": ['{"primary_key": "c", "lines": [{"qty": 3}]}'],
+    }
+    for name, documents in files.items():
+        (tmp_path / name).write_text("\n".join(documents))
+    drift = inspect_documents(str(tmp_path), Results(spark))
+    assert values(drift, *drift.columns) == [
+        ("$", "invalid", 1, "02.jsonl", "02.jsonl", "invalid JSON"),
+        ("$", "object", 3, "01.jsonl", "03.jsonl", "expected"),
+        ("$.gross_aov", "number", 1, "01.jsonl", "01.jsonl", "expected"),
+        ("$.gross_aov", "string", 1, "02.jsonl", "02.jsonl", "new kind"),
+        ("$.lines", "array", 3, "01.jsonl", "03.jsonl", "expected"),
+        ("$.lines[]", "object", 4, "01.jsonl", "03.jsonl", "expected"),
+        ("$.lines[].qty", "number", 2, "02.jsonl", "03.jsonl", "new field"),
+        ("$.lines[].quantity", "number", 3, "01.jsonl", "02.jsonl", "expected"),
+        ("$.primary_key", "string", 3, "01.jsonl", "03.jsonl", "expected"),
+    ]
