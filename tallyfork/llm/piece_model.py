@@ -30,33 +30,39 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces by id, whether a space is put before each text, and how the unknown piece is spelled."""
+    """The pieces by id, what is done with spaces, and how the unknown piece is spelled.
+
+    A model may put a space before each text, and may drop those at a text's ends and after another space.
+    """
 
     pieces: list[Piece]
     adds_space: bool
+    squeezes_spaces: bool
     unknown_surface: bytes
 
 
 def read_piece_model(path: str) -> PieceModel:
-    """A merge-type (BPE) model with byte fallback that leaves texts as they are. Any other is refused."""
+    """A merge-type (BPE) model that rewrites nothing but spaces. Any other is refused."""
     fields = list(_fields(read_tokenizer_file(path)))
     trainer, normalizer, denormalizer = (
         dict(_fields(b"".join(value for number, value in fields if number == wanted)))
         for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
     )
     pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECE]
+    byte_pieces = sum(piece.kind == BYTE for piece in pieces)
     objections = {
         "isn't of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
+        "has the wrong number of byte pieces": byte_pieces != (256 if trainer.get(_BYTE_FALLBACK) else 0),
         "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-        "rewrites spaces": normalizer.get(_SQUEEZES_SPACES, True) or not normalizer.get(_MARKS_SPACES, True),
+        "leaves spaces unmarked": not normalizer.get(_MARKS_SPACES, True),
         "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
-        "has pieces that bypass the merges": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+        "has pieces that are switched off": any(piece.kind == UNUSED for piece in pieces),
     }
     if found := [objection for objection, applies in objections.items() if applies]:
         raise ValueError(f"{path} {' and '.join(found)}.")
     surface = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
-    return PieceModel(pieces, bool(normalizer.get(_LEADING_SPACE, True)), surface)
+    adds_space, squeezes_spaces = (bool(normalizer.get(field, True)) for field in (_LEADING_SPACE, _SQUEEZES_SPACES))
+    return PieceModel(pieces, adds_space, squeezes_spaces, surface)
 
 
 def _piece(fields: dict) -> Piece:

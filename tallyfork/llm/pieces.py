@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import cached_property, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, read_piece_model
+from tallyfork.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+    read_piece_model,
+)
 from tallyfork.llm.prefix_table import PrefixEncoder
-from tallyfork.llm.pretokens import CachedEncoder, text_bytes
+from tallyfork.llm.pretokens import CachedEncoder, bounds_of, text_bytes
 from tallyfork.llm.runtime import prepare_workers
 
 # Python stands these in for the bytes that aren't UTF-8, one for each.
@@ -27,6 +37,9 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", output: str = "
     Every row stays, repeated ones too, and an empty table stays empty. A null or empty text has no ids, and one of
     any length is encoded in full, in memory proportional to it. Of merges with equal scores the leftmost comes
     first. Other columns pass through; one named like `output` is replaced.
+
+    A model's user-defined pieces are taken out first, the leftmost and then the longest. Without byte fallback,
+    each row of characters that are in no piece becomes one unknown id.
     """
     codec = _shared_codec(docs, model_path)
 
@@ -70,15 +83,20 @@ class PieceCodec:
     """Encodes and decodes batches of texts by one model."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._adds_space = model.adds_space
+        self._adds_space, self._squeezes_spaces = model.adds_space, model.squeezes_spaces
         merged = {piece.text: (id_, piece.score) for id_, piece in enumerate(model.pieces) if piece.kind == NORMAL}
+        self._defined = {piece.text: id_ for id_, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
+        if self._defined:
+            # A piece that holds a user-defined one never comes about.
+            merged = {text: entry for text, entry in merged.items() if not self._defined_piece.search(text)}
         byte_of = {id_: int(piece.text[1:-1], 16) for id_, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        self._table = PrefixEncoder(merged, sorted(byte_of, key=byte_of.get))
+        self._unknown_id = None if byte_of else [piece.kind for piece in model.pieces].index(UNKNOWN)
+        self._table = PrefixEncoder(merged, sorted(byte_of, key=byte_of.get) or [self._unknown_id] * 256)
 
         # Two bytes hold together if they follow each other in some piece, or within one character.
         self._holds_together = np.zeros((256, 256), bool)
         self._holds_together[:, 0x80:0xC0] = True
-        content, bounds = text_bytes(pa.array(list(merged)))
+        content, bounds = text_bytes(pa.array([*merged, *self._defined]))
         inner = np.setdiff1d(np.arange(len(content)), bounds)
         self._holds_together[content[inner - 1], content[inner]] = True
 
@@ -93,17 +111,15 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """No piece spans two bytes that don't hold together, so the stretches between are encoded one by one."""
-        spaced = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self._adds_space:
-            spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
-        content, bounds = text_bytes(spaced)
+        content, bounds = text_bytes(self._spaced(texts))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = ~self._holds_together.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         ids = self._cache.encode_pretokens(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+        by_text = pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+        return by_text if self._unknown_id is None else _without_repeats(by_text, self._unknown_id)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Join the spellings. Control ids part the bytes around them, and the added space is taken off again."""
@@ -116,15 +132,53 @@ class PieceCodec:
         def text_of(row: int) -> str:
             inner = controls[control_bounds[row] : control_bounds[row + 1]].tolist()
             parts = zip([bounds[row], *(control + 1 for control in inner)], [*inner, bounds[row + 1]])
-            filled = [(first, end) for first, end in parts if first < end]
-            text = "".join(_as_text(content[starts[first] : starts[end]].tobytes()) for first, end in filled)
-            return text.removeprefix(" ") if self._adds_space and filled and kinds[filled[0][0]] == NORMAL else text
+            text = "".join(_as_text(content[starts[first] : starts[end]].tobytes()) for first, end in parts)
+            return text[self._spaces_to_drop(ids[bounds[row] : bounds[row + 1]]) :]
 
         return pa.array(map(text_of, range(len(lists))), pa.string())
 
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """Only true spaces are squeezed within a text, but space marks go from its end too."""
+        if self._squeezes_spaces:
+            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        if self._adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return pc.ascii_rtrim(texts, " ") if self._squeezes_spaces else texts
+
+    def _spaces_to_drop(self, ids: np.ndarray) -> int:
+        """The first piece loses a leading space. If spaces are squeezed, so do the next until something is spelled."""
+        dropped, most = 0, len(ids) if self._squeezes_spaces else int(self._adds_space)
+        for id_ in islice((id_ for id_ in ids if self._kinds[id_] != CONTROL), most):
+            spelling = self._spellings[int(id_)].as_py() if self._kinds[id_] in (NORMAL, USER_DEFINED) else b""
+            dropped += spelling.startswith(b" ")
+            if spelling != b" ":
+                break
+        return dropped
+
+    def _encode_around_defined(self, text: str) -> list[int]:
+        parts = self._defined_piece.split(text)
+        ids = self._table.encode(parts[0])
+        for defined, following in zip(parts[1::2], parts[2::2]):
+            ids += self._defined[defined], *self._table.encode(following)
+        return ids
+
+    @cached_property
+    def _defined_piece(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, sorted(self._defined, key=len, reverse=True)))})")
+
     @cached_property
     def _cache(self) -> CachedEncoder:
-        return CachedEncoder(partial(map, self._table.encode))
+        return CachedEncoder(partial(map, self._encode_around_defined if self._defined else self._table.encode))
+
+
+def _without_repeats(lists: pa.ListArray, id_: int) -> pa.ListArray:
+    """Keep only the first of each row of one id within a list."""
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    is_kept = np.ones(len(ids) + 1, bool)
+    is_kept[1:-1] = (ids[1:] != id_) | (ids[:-1] != id_)
+    is_kept[bounds] = True
+    return pa.ListArray.from_arrays(bounds_of(is_kept)[bounds], ids[is_kept[:-1]])
 
 
 def _as_text(content: bytes) -> str:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tallyfork.llm import bpe
 from tallyfork.llm.batches import small_slices
-from tallyfork.llm.piece_model import BYTE, NORMAL, read_piece_model
+from tallyfork.llm.piece_model import BYTE, NORMAL, USER_DEFINED, read_piece_model
 from tallyfork.llm.pretokens import CachedEncoder, bounds_of, cut
 from tallyfork.llm.runtime import prepare_workers
 from tallyfork.llm.tokenizer_files import NO_LEADING_SPACE, read_tokenizer_file
@@ -93,9 +93,12 @@ class Aligner:
 
     @classmethod
     def of(cls, byte_tokenizer_path: str, piece_model_path: str) -> Aligner:
-        pieces = read_piece_model(piece_model_path).pieces
-        merged = pa.array([piece.text for piece in pieces if piece.kind == NORMAL])
-        if len(cut(merged)[0]) > len(merged):
+        model = read_piece_model(piece_model_path)
+        if model.squeezes_spaces:
+            raise ValueError(f"{piece_model_path} drops spaces, so its pieces don't cover a text's bytes.")
+        pieces = model.pieces
+        spelled = pa.array([piece.text for piece in pieces if piece.kind in (NORMAL, USER_DEFINED)])
+        if len(cut(spelled)[0]) > len(spelled):
             raise ValueError(f"{piece_model_path} has pieces that reach across words.")
         return cls(
             read_tokenizer_file(byte_tokenizer_path),

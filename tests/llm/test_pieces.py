@@ -13,9 +13,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tallyfork.llm import jobs, pieces, prefix_table
-from tallyfork.llm.piece_model import read_piece_model
+from tallyfork.llm.piece_model import BYTE, CONTROL, USER_DEFINED, read_piece_model
 from tallyfork.llm.prefix_table import PrefixEncoder
 from tallyfork.llm.tokenizer_files import NO_LEADING_SPACE
 from tests.llm.support import AWKWARD_TEXTS, documents, plan_of, stored_texts
@@ -114,6 +115,40 @@ def test_a_model_without_the_leading_space(piece_model, tmp_path):
     assert plain.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize(
+    ("adds_space", "squeezes_spaces", "falls_back", "defined"),
+    [
+        (True, True, True, []),
+        (False, True, False, []),
+        (True, False, True, ["<turn>", "<turn", "n>x", "\n", "▁▁", "a▁b", "e"]),
+        (True, True, False, ["<turn>", "▁a", "🌮"]),
+    ],
+)
+def test_other_settings_equal_the_library(piece_model, tmp_path, adds_space, squeezes_spaces, falls_back, defined):
+    model = ModelProto.FromString(Path(piece_model).read_bytes())
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = adds_space, squeezes_spaces
+    model.trainer_spec.byte_fallback = falls_back
+    for text in sorted(set(defined) - {piece.piece for piece in model.pieces}):
+        model.pieces.add(piece=text)
+    for piece in model.pieces:
+        if piece.piece in defined:
+            piece.type = USER_DEFINED
+        elif piece.type == BYTE and not falls_back:
+            piece.type = CONTROL
+    (path := tmp_path / "altered.model").write_bytes(model.SerializeToString())
+    altered, library = pieces.PieceCodec(read_piece_model(str(path))), SentencePieceProcessor(model_file=str(path))
+
+    chance = random.Random(2)
+    parts = [*"   ▁\n\tabx>🌮\U00010000\U00010001", "the", "here", "<turn", "<turn>", "<s>", "<unk>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(5000)]
+    texts += filter(None, AWKWARD_TEXTS)
+    assert altered.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    ids = [0, 1, 2, 3 + ord(" "), *map(library.piece_to_id, ["▁", "▁", "▁▁", "▁a", "a", *defined])]
+    lists = [chance.choices(ids, k=chance.randrange(7)) for _ in range(5000)]
+    assert altered.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [*map(library.decode, lists)]
+    assert altered.encode(pa.array([None, ""])).to_pylist() == [[], []]
+
+
 def test_other_kinds_of_model_are_refused(piece_model, tmp_path):
     # The protocol buffer `trainer_spec { model_type: UNIGRAM }`.
     (path := tmp_path / "unigram.model").write_bytes(Path(piece_model).read_bytes() + b"\x12\x02\x18\x01")
