@@ -16,11 +16,13 @@ COMMANDS = (
     jobs.near_duplicates,
     jobs.repeated_passages,
     jobs.periodic_runs,
+    jobs.documents_without_loops,
     jobs.training_mixture,
     jobs.document_lengths,
     jobs.bpe_round_trip,
     jobs.piece_round_trip,
     jobs.tokenizer_agreement,
+    jobs.vocabulary_map,
     jobs.token_shards,
     jobs.chat_windows,
     jobs.conversation_digests,

@@ -17,7 +17,7 @@ from tallyfork.llm.language_id import identify_languages, learn_languages
 from tallyfork.llm.link_counts import count_linked_pairs, score_links
 from tallyfork.llm.mixing import Level, Recipe, draw_mixture
 from tallyfork.llm.passages import find_repeated_passages
-from tallyfork.llm.periodic_runs import find_periodic_runs, summarize_runs
+from tallyfork.llm.periodic_runs import find_periodic_runs, remove_periodic_runs, summarize_runs
 from tallyfork.llm.simhash import find_near_duplicates
 from tallyfork.llm.token_alignment import align_tokens
 from tallyfork.llm.token_counts import count_tokens
@@ -104,8 +104,7 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
     The texts are aligned once. Only their distinct linked pairs are stored, to be counted and then scored.
     """
-    tokenizers = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
-    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *tokenizers)
+    aligned = _aligned_documents(spark, data_dir, tokenizer_dir)
     counted = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends_a", "n_links": "links_a"}
     sizes = (F.size(f"alignment.{field}").cast("long").alias(name) for name, field in counted.items())
     digest = F.expr("IF(alignment.groups = '', '', sha2(alignment.groups, 256)) AS groups_sha256")
@@ -115,11 +114,22 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return scored.select("doc_id", *counted, *scores, "groups_sha256")
 
 
+def vocabulary_map(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each byte-level token in the corpus, the SentencePiece ids that it is linked with in the most documents."""
+    aligned = _aligned_documents(spark, data_dir, tokenizer_dir).select("alignment.linked_pairs")
+    return count_linked_pairs(aligned).where("is_best").drop("is_best")
+
+
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's runs of six words or more that repeat four times, and digests of them and of what is left."""
     return summarize_runs(find_periodic_runs(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with each of their periodic runs cut down to its first period."""
+    return remove_periodic_runs(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 words or more that documents repeat from earlier ones, at least four fifths alike."""
     return find_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -175,6 +185,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def _aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    tokenizers = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    return align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *tokenizers)
+
+
 def _round_trip_digests(rows: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",

@@ -5,7 +5,9 @@ Each text is searched by itself, so nothing is shuffled. `suffix_classes` has th
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tallyfork.llm.runtime import prepare_workers
 from tallyfork.llm.suffix_classes import find_runs
 
 _RUN_FIELDS = ("start", "length", "period")
+_SPACED_WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,24 @@ def find_periodic_runs(docs: DataFrame, rules: RunRules = RunRules(), text: str
     return both.withColumns({"runs": F.col("runs.runs"), "collapsed": F.col("runs.collapsed")})
 
 
+def remove_periodic_runs(docs: DataFrame, rules: RunRules = RunRules(), text: str = "text") -> DataFrame:
+    """Cut the words that `collapsed` lacks out of each text, each with the white space before it.
+
+    All other white space stays, so lines and paragraphs survive, and a text without runs is unchanged, a null or empty
+    one too. Rows and other columns pass through as in `find_periodic_runs`.
+    """
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def without_repeats(texts: pa.Array) -> pa.Array:
+        runs = search_texts(texts, rules).field("runs")
+        has_runs = pc.greater(runs.value_lengths(), 0)
+        shortened = map(_cut_repeats, texts.filter(has_runs).to_pylist(), runs.filter(has_runs).to_pylist())
+        return pc.replace_with_mask(texts, has_runs, pa.array(shortened, texts.type))
+
+    return docs.withColumn(text, without_repeats(text))
+
+
 def summarize_runs(found: DataFrame) -> DataFrame:
     """For each row of `find_periodic_runs`: its `doc_id`, its number of runs, the longest, and digests of both results.
 
@@ -99,3 +120,11 @@ def search_texts(texts: pa.Array, rules: RunRules) -> pa.StructArray:
     by_text = pa.ListArray.from_arrays(np.searchsorted(starts, first_words), runs)
     collapsed = pc.binary_join(kept, pa.scalar(" ", words.type))
     return pa.StructArray.from_arrays([by_text, collapsed], ["runs", "collapsed"])
+
+
+def _cut_repeats(text: str, runs: list[dict[str, int]]) -> str:
+    words = _SPACED_WORD.findall(text)
+    is_kept = np.ones(len(words), bool)
+    for run in runs:
+        is_kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(words, is_kept))
