@@ -8,6 +8,7 @@ only the cells, and the points of the cells, for which the corners leave the que
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,22 @@ def skyline(rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ())
     return found.select(*(F.col("group")[key].alias(key) for key in keys), "point.*")
 
 
+def skyline_tiers(rows: DataFrame, measures: Sequence[str], tiers: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The first `tiers` skylines, each of the rows that the earlier ones leave, with its `tier` from 1.
+
+    A point's tier is the length of the longest chain of points, each outranking the next, that ends in it.
+    """
+    if tiers < 1:
+        raise ValueError("There has to be at least one tier.")
+    rest, found = rows.select(*keys, *measures), []
+    for tier in range(1, tiers + 1):
+        top = materialize(skyline(rest, measures, keys), "skyline-tier")
+        found.append(top.withColumn("tier", F.lit(tier)))
+        if tier < tiers:
+            rest = materialize(rest.distinct().join(top, top.columns, "left_anti"), "lower-points")
+    return reduce(DataFrame.union, found)
+
+
 def count_outranked(probes: DataFrame, rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The distinct measures of `probes`, each with the number of `rows` that it has `outranked`, if there are any.
 

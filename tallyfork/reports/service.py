@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfork.functions.times import epoch_micros, from_epoch_micros
-from tallyfork.operators.dominance import count_outranked, skyline
+from tallyfork.operators.dominance import count_outranked, skyline, skyline_tiers
 from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load, subtract_periods
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.parallel import together
@@ -76,8 +76,7 @@ def worst_served_orders(spark: SparkSession, data_dir: str, longest_minutes: int
     surpasses, and outranked_orders counts the orders that each surpasses. Longer times than longest_minutes are
     taken for recording errors.
     """
-    receipts = orders_by_receipt(open_tables(spark, data_dir)["order_feed"], [*_SITE, *_GRIEVANCES])
-    orders = materialize(receipts.where(F.col("delivery_time_in_minutes").between(1, longest_minutes)), "deliveries")
+    orders = _delivered_orders(spark, data_dir, longest_minutes)
     of_site = materialize(skyline(orders, _GRIEVANCES, _SITE), "site-skylines")
     of_chain, counts = together(
         spark, lambda: skyline(of_site, _GRIEVANCES), lambda: count_outranked(of_site, orders, _GRIEVANCES)
@@ -88,6 +87,22 @@ def worst_served_orders(spark: SparkSession, data_dir: str, longest_minutes: int
     )
 
 
+def goodwill_refund_tiers(spark: SparkSession, data_dir: str, tiers: int = 3, longest_minutes: int = 180) -> DataFrame:
+    """Sort each site's worst-served orders into tiers, for when refunds can reach beyond worst_served_orders.
+
+    Those are tier 1, and each further tier holds the orders that only earlier tiers surpass. Refunding tier by tier
+    therefore never passes over a guest who fared worse than a refunded one, however fee, time and value are weighed.
+    """
+    orders = _delivered_orders(spark, data_dir, longest_minutes)
+    tiered = orders.join(skyline_tiers(orders, _GRIEVANCES, tiers, _SITE), [*_SITE, *_GRIEVANCES])
+    return tiered.select(*orders.columns, "tier")
+
+
+def _delivered_orders(spark: SparkSession, data_dir: str, longest_minutes: int) -> DataFrame:
+    receipts = orders_by_receipt(open_tables(spark, data_dir)["order_feed"], [*_SITE, *_GRIEVANCES])
+    return materialize(receipts.where(F.col("delivery_time_in_minutes").between(1, longest_minutes)), "deliveries")
+
+
 def _periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The orders' preparations and deliveries, in microseconds."""
     feed = open_tables(spark, data_dir)["order_feed"]

@@ -1,22 +1,6 @@
-WITH kept AS (
-    SELECT receipt_id, location_id, delivery_cost, delivery_time_in_minutes, sub_total
-    FROM receipts
-    WHERE location_id IS NOT NULL AND delivery_cost IS NOT NULL AND sub_total IS NOT NULL
-        AND delivery_time_in_minutes BETWEEN 1 AND 180
-),
-outranking AS (
-    SELECT a.receipt_id AS winner, b.receipt_id AS loser, a.location_id = b.location_id AS is_same_site
-    FROM kept a
-    JOIN kept b
-        ON a.delivery_cost >= b.delivery_cost
-        AND a.delivery_time_in_minutes >= b.delivery_time_in_minutes
-        AND a.sub_total >= b.sub_total
-    WHERE (a.delivery_cost, a.delivery_time_in_minutes, a.sub_total)
-        <> (b.delivery_cost, b.delivery_time_in_minutes, b.sub_total)
-)
 SELECT
     *,
-    receipt_id NOT IN (SELECT loser FROM outranking) AS is_chain_wide,
-    (SELECT count(*) FROM outranking WHERE winner = receipt_id) AS outranked_orders
-FROM kept
-WHERE receipt_id NOT IN (SELECT loser FROM outranking WHERE is_same_site)
+    receipt_id NOT IN (SELECT loser FROM outranking_deliveries) AS is_chain_wide,
+    (SELECT count(*) FROM outranking_deliveries WHERE winner = receipt_id) AS outranked_orders
+FROM rated_deliveries
+WHERE receipt_id NOT IN (SELECT loser FROM outranking_deliveries WHERE is_same_site)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from operator import ge
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyfork.operators.dominance import count_outranked, skyline
+from tallyfork.operators.dominance import count_outranked, skyline, skyline_tiers
 from tallyfork.reports.service import worst_served_orders
 from tests.support import order, rows_shuffled, values, write_tables
 
@@ -33,6 +35,15 @@ def test_skyline_and_counts_equal_those_of_all_pairs(spark, shape):
     assert values(counted, *MEASURES, "outranked") == distinct(points[counts > 0], counts[counts > 0])
 
 
+def test_a_tier_is_the_length_of_the_longest_chain_above(spark):
+    rows, tiers = np.random.default_rng(1).integers(0, [2, 15, 15, 15], (800, 4)), {}
+    for point in sorted(set(map(tuple, rows.tolist())), reverse=True):
+        above = (tier for other, tier in tiers.items() if other[0] == point[0] and all(map(ge, other, point)))
+        tiers[point] = 1 + max(above, default=0)
+    found = skyline_tiers(spark.createDataFrame(pa.table([*rows.T], ["site", *MEASURES])), MEASURES, 3, ["site"])
+    assert values(found, *found.columns) == sorted((*point, tier) for point, tier in tiers.items() if tier <= 3)
+
+
 def test_champions_leave_few_points_to_compare(spark):
     rows = spark.range(200_000).selectExpr(*(f"hash(id, '{name}') AS {name}" for name in MEASURES))
     assert rows_shuffled(skyline(rows, MEASURES)) < 5000

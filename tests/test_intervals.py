@@ -63,7 +63,8 @@ def test_the_binned_join_meets_each_pair_once(spark, bin_length):
 def test_subtraction_leaves_the_moments_that_no_period_holds(spark):
     rows, periods = random_periods(6, 150, [1, 2, 10, 90, 1000]), random_periods(7, 120, [1, 1, 3, 10, 25])
     rows += [*rows[:5], (-1, "no periods", 3, 9), (-2, "covered", 3, 9), (-3, "touched", 3, 9)]
-    periods += [(0, "covered", 0, 5), (0, "covered", 5, 20), (0, "touched", 1, 3), (0, "touched", 9, 10), (0, "z", 0, 9)]
+    periods += [(0, "covered", 0, 5), (0, "covered", 5, 20), (0, "touched", 1, 3), (0, "touched", 9, 10)]
+    periods += [(0, "no rows", 0, 9)]
     held, expected = {(site, at) for _, site, begins, ends in periods for at in range(begins, ends)}, []
     for number, site, begins, ends in rows:
         stretches = groupby(range(begins, ends), lambda at: (site, at) in held)
