@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfork.functions.times import local_date, month_of, order_month
@@ -32,8 +32,7 @@ def approx_distinct_customers(
     a guest of several sites or months counts once and the feed is read once.
     """
     sketches = (
-        open_tables(spark, data_dir)["order_feed"]
-        .where("customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL")
+        _guest_rows(spark, data_dir)
         .groupBy("location_id", _month_created(rules))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("customer_id", _GUEST_SKETCH_BITS).alias("guests"))
     )
@@ -62,8 +61,7 @@ def approx_guest_overlap(
     guests. Beyond that, t guests out of u in either group have a standard error of sqrt(t * u / 2**sketch_bits).
     """
     sketches = (
-        open_tables(spark, data_dir)["order_feed"]
-        .where("customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL")
+        _guest_rows(spark, data_dir)
         .withColumn("month", F.substring(_month_created(rules).cast("string"), 1, len("yyyy-MM")))
         .selectExpr("customer_id", "stack(2, 'location', location_id, 'month', month) AS (dimension, group)")
         .groupBy("dimension", "group")
@@ -87,6 +85,47 @@ def compare_guest_sets(sketches: DataFrame, sketch_bits: int) -> DataFrame:
     return both.select("dimension", "group_a", "group_b", *estimates)
 
 
+def approx_guest_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    sketch_bits: int = 16,
+) -> DataFrame:
+    """Estimate how many guests each site won, kept, won back and lost in each month.
+
+    A month's guests are new to the site, retained from the month before, or returned after a longer absence. Lost
+    ones came in the month before but not in this one. A site has a row for each month with guests and for the next,
+    up to the last of any site. All is worked out from one theta sketch for a site and month, stored as
+    monthly_guest_sketches, with the errors that approx_guest_overlap describes. No guest's orders are brought together.
+    """
+    sketches = (
+        _guest_rows(spark, data_dir)
+        .groupBy("location_id", _month_created(rules))
+        .agg(F.theta_sketch_agg("customer_id", sketch_bits).alias("guests"))
+    )
+    stored = Results(spark, output_dir).save("monthly_guest_sketches", sketches)
+    (last_month,) = stored.agg(F.max("order_month")).first()
+    twice = "stack(2, order_month, guests, NULL, add_months(order_month, 1), NULL, guests)"
+    months = (
+        stored.selectExpr("location_id", f"{twice} AS (order_month, now, before)")
+        .where(F.col("order_month") <= F.lit(last_month))
+        .groupBy("location_id", "order_month")
+        .agg(*(F.theta_union_agg(name, sketch_bits).alias(name) for name in ("now", "before")))
+    )
+    so_far = Window.partitionBy("location_id").orderBy("order_month")
+    sets = {
+        "guests": F.col("now"),
+        "new_guests": F.theta_difference("now", "ever"),
+        "retained_guests": F.theta_intersection("now", "before"),
+        "returned_guests": F.theta_difference(F.theta_intersection("now", "ever"), "before"),
+        "lost_guests": F.theta_difference("before", "now"),
+    }
+    estimates = (F.theta_sketch_estimate(guests).alias(name) for name, guests in sets.items())
+    with_history = months.withColumn("ever", F.theta_union_agg("before", sketch_bits).over(so_far))
+    return with_history.select("location_id", "order_month", *estimates)
+
+
 def approx_order_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order value per channel and month."""
     quantiles = F.percentile_approx("gross_aov", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
@@ -119,5 +158,10 @@ def approx_top_products(
     )
 
 
+def _guest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = open_tables(spark, data_dir)["order_feed"]
+    return feed.where("customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL")
+
+
 def _month_created(rules: Rules) -> Column:
     return month_of(local_date(F.col("created_time_utc"), rules.time_zone)).alias("order_month")

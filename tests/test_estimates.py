@@ -281,3 +281,36 @@ def test_guest_overlap_stays_within_its_error_with_sketches_of_bounded_size(spar
         true_numbers = [*map(len, (a & b, a - b, b - a, a | b))]
         assert all(abs(e - t) <= 2 + 0.05 * (t * true_numbers[-1]) ** 0.5 for e, t in zip(estimated, true_numbers))
     assert max(len(row.guests) for row in results.read("guest_set_sketches").collect()) < 1_100_000
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_guest_turnover_is_exact_while_the_sketches_hold_every_guest(request, spark, folder):
+    exact = f"""
+        WITH came AS (
+            SELECT DISTINCT location_id, customer_id, {LOCAL_MONTH}::DATE AS month
+            FROM order_feed WHERE customer_id IS NOT NULL AND location_id IS NOT NULL AND created_time_utc IS NOT NULL),
+        twice AS (
+            SELECT *, min(month) OVER (PARTITION BY location_id, customer_id) AS first_month
+            FROM (SELECT *, unnest([month, (month + INTERVAL 1 MONTH)::DATE]) AS order_month FROM came)),
+        guests AS (
+            SELECT location_id, order_month, customer_id, first_month = order_month AS is_new,
+                   bool_or(month = order_month) AS came_now, bool_or(month < order_month) AS came_before
+            FROM twice WHERE order_month <= (SELECT max(month) FROM came) GROUP BY ALL)
+        SELECT location_id, order_month, count_if(came_now), count_if(is_new), count_if(came_now AND came_before),
+               count_if(NOT came_before AND NOT is_new), count_if(NOT came_now)
+        FROM guests GROUP BY ALL
+    """
+    data_dir = request.getfixturevalue(folder)
+    assert row_counts(sketches.approx_guest_turnover(spark, data_dir).toArrow()) == row_counts(query(data_dir, exact))
+
+
+def test_guest_turnover_stays_within_its_error_with_small_sketches(spark, tmp_path):
+    guests = {1: range(60_000), 2: range(40_000, 90_000), 4: range(80_000, 120_000)}
+    for month, ids in guests.items():
+        moment = f"TIMESTAMP_NTZ '2023-0{month}-05' AS created_time_utc"
+        rows = spark.range(ids.start, ids.stop).selectExpr("id AS customer_id", "'a' AS location_id", moment)
+        rows.write.mode("append").parquet(str(tmp_path / "order_feed.parquet"))
+    thousands = [(60, 60, 0, 0, 0), (50, 30, 20, 0, 40), (0, 0, 0, 0, 50), (40, 30, 0, 10, 0)]
+    estimates = sorted(sketches.approx_guest_turnover(spark, str(tmp_path), sketch_bits=12).collect())
+    for row, true_numbers in zip(estimates, thousands, strict=True):
+        assert all(abs(e / 1000 - t) <= 4 * (t * 120 / 2**12) ** 0.5 for e, t in zip(row[2:], true_numbers))
