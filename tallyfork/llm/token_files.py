@@ -17,7 +17,7 @@ import struct
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +40,22 @@ _HAS_CHECKSUMS = 0x80
 _SKIPPABLE_HEADER, _SEEK_ENTRY, _FOOTER = struct.Struct("<II"), struct.Struct("<III"), struct.Struct("<IBI")
 _ID_BYTES = 4
 _BYTES_PER_READ = 4 * 1024 * 1024
+_FILE_COLUMNS = "shard long, part long, file string, first_id long, last_id long, n_tokens long"
+FILE_BYTES = 256 * 1024 * 1024
 
 
 class DamagedTokenFile(ValueError):
     """A token file is cut short, or differs from its checksums."""
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Encode every whole text, append `end_id`, and write the ids to a new folder in ascending `doc_id` order.
 
+    A file unpacks to at most `file_bytes`, however few partitions there are, and that bounds its seek table and each
+    reader's share. Documents are never cut: a longer one gets a file of its own.
+
     A null or empty text is stored as the end id alone, and a long one as one long frame. Rows that share an id
     are all stored, in the order of their texts. Rows without an id are left out and other columns are ignored.
     An empty table gives a manifest without files. A folder that already has a manifest is refused.
@@ -66,19 +73,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for doc_id, (start, stop) in zip(batch["doc_id"].to_pylist(), pairwise(ids.offsets.to_pylist())):
             yield doc_id, values[start:stop].tobytes() + end
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = chain.from_iterable(map(packed_documents, batches))
-        if first := next(documents, None):
+        for part, of_file in _by_file(documents, file_bytes):
             shard = TaskContext.get().partitionId()
-            name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.zst"
+            name = f"tokens-{shard:06d}-{part:06d}-{uuid.uuid4().hex}.zst"
             file_system, path = open_in_task(shards_uri)
             with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as file:
-                summary = write_frames(file, chain([first], documents))
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **summary}])
+                summary = write_frames(file, of_file)
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "part": part, "file": name, **summary}])
 
     in_order = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = in_order.mapInArrow(write_shard, "shard long, file string, first_id long, last_id long, n_tokens long")
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = in_order.mapInArrow(write_shards, _FILE_COLUMNS)
+    earlier = Window.orderBy("shard", "part").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
     shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -151,6 +158,20 @@ class TokenFile:
         return self._file.read_at(int(stop - start), int(start))
 
 
+def _by_file(documents: Iterable[tuple[int, bytes]], file_bytes: int) -> Iterator[tuple[int, Iterator]]:
+    """The number and the documents of each file. The next file starts where a document no longer fits."""
+    number = size = 0
+
+    def file_of(document: tuple[int, bytes]) -> int:
+        nonlocal number, size
+        if size and size + len(document[1]) > file_bytes:
+            number, size = number + 1, 0
+        size += len(document[1])
+        return number
+
+    return groupby(documents, file_of)
+
+
 def _read_shards(uri: str, wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, path = open_in_task(uri)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -41,6 +41,19 @@ def test_job_reads_back_what_the_library_encodes(spark, corpus_dir, byte_library
     assert len(files) > 1 and b"".join(reader.read() for reader in unpacked) == stream
 
 
+def test_files_are_rolled_at_their_size(spark, byte_tokenizer, byte_library, tmp_path):
+    texts = {doc_id: prose(doc_id, 3000 if doc_id == 7 else 30) for doc_id in range(120)}
+    write_token_files(documents(spark, texts), str(tmp_path), byte_tokenizer, end_id=0, file_bytes=2000)
+    files = [TokenFile(pa.BufferReader(path.read_bytes())) for path in sorted((tmp_path / "shards").iterdir())]
+    assert [doc_id for file in files for doc_id in file.doc_ids] == [*texts] and 10 < len(files) < 60
+    assert [file.doc_ids.tolist() for file in files if 4 * file.token_bounds[-1] > 2000] == [[7]]
+
+    expected = [packed(byte_library, text) for text in texts.values()]
+    stored = read_token_files(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.packed_ids for row in stored] == expected
+    assert [4 * row.start for row in stored] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
+
+
 def test_requested_documents_are_read_without_touching_others(spark, byte_tokenizer, byte_library, tmp_path):
     folder = tmp_path / "a [folder]"
     texts = {doc_id: prose(doc_id, 30) for doc_id in range(20)}
