@@ -8,10 +8,12 @@ from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -26,7 +28,7 @@ _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + index): byte for index, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 _MERGED_AWAY = -1
-# From this many symbols on, links are kept in typed arrays, which are slower but a tenth of the size.
+# From this many symbols on, links and the queue are kept in typed arrays, which are slower but a tenth of the size.
 _COMPACT_FROM = 4096
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -63,15 +65,27 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", output:
     return rows.withColumn(output, decoded(F.coalesce(ids, F.array()).cast("array<int>")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add `token_ids` as `encode` does and `decoded` as `decode` does, with one Python worker for both."""
+    shared = _shared_codec(docs, tokenizer_path)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        merger, spellings = shared.value
+        ids = merger.encoder.encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, _concatenate(spellings, ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("token_ids", token_ids("text"))
+    return both.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")})
+
+
 def encode_and_verify(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids` as `encode` does, and `decodes_to_text`: whether they spell the text again, or "" for null.
 
     Columns of those two names are replaced, and an empty table stays empty. One Python worker does both, where
     `encode` and then `decode` take two for each task.
     """
-    prepare_workers(docs.sparkSession)
-    tokenizer = _read_byte_level_bpe(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((_Merger.of(tokenizer), _spellings(tokenizer)))
+    shared = _shared_codec(docs, tokenizer_path)
 
     @F.arrow_udf("struct<ids: array<int>, is_intact: boolean>")
     def round_trip(texts: pa.Array) -> pa.Array:
@@ -89,6 +103,46 @@ def token_bytes(tokenizer_path: str) -> list[bytes]:
     return _spellings(_read_byte_level_bpe(tokenizer_path)).to_pylist()
 
 
+class RankQueue:
+    """A priority queue of the numbers rank × length + position, which holds most of them in four bytes.
+
+    Positions wait unsorted in one array for each rank, which is sorted when its turn comes. Only entries that
+    arrive after that, as those of odd vocabularies can, go into a heap of their own.
+    """
+
+    def __init__(self, length: int) -> None:
+        self._length, self._size, self._rank = length, 0, -1
+        self._waiting: dict[int, array] = {}
+        self._later_ranks: list[int] = []
+        self._latecomers: list[int] = []
+        self._descending = array("i")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def push(self, entry: int) -> None:
+        rank, position = divmod(entry, self._length)
+        self._size += 1
+        if rank <= self._rank:
+            heappush(self._latecomers, entry)
+        elif rank in self._waiting:
+            self._waiting[rank].append(position)
+        else:
+            self._waiting[rank] = array("i", [position])
+            heappush(self._later_ranks, rank)
+
+    def pop(self) -> int:
+        if not self._descending and not self._latecomers:
+            self._rank = heappop(self._later_ranks)
+            self._descending = self._waiting.pop(self._rank)
+            np.frombuffer(self._descending, np.intc)[::-1].sort()
+        self._size -= 1
+        first = self._rank * self._length
+        if self._latecomers and (not self._descending or self._latecomers[0] < first + self._descending[-1]):
+            return heappop(self._latecomers)
+        return first + self._descending.pop()
+
+
 class MergeTable:
     """The merges of a vocabulary of `size` symbols, each a left symbol, a right one and their result, best first."""
 
@@ -107,16 +161,16 @@ class MergeTable:
         """
         # The extra symbol merges with nothing. It follows the last one and, as index -1, precedes the first.
         symbols, ranks, length = [*symbols, _MERGED_AWAY], self._ranks, len(symbols) + 1
-        links = list if length < _COMPACT_FROM else partial(array, "i")
+        if length < _COMPACT_FROM:
+            links, queue, push, pop = list, [], heappush, heappop
+        else:
+            links, queue, push, pop = partial(array, "i"), RankQueue(length), RankQueue.push, RankQueue.pop
         preceding, following = links(range(-1, length)), links(range(1, length + 1))
-        queue = [
-            rank * length + left
-            for left in range(length - 2)
-            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
-        ]
-        heapify(queue)
+        for left in range(length - 2):
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None:
+                push(queue, rank * length + left)
         while queue:
-            rank, left = divmod(heappop(queue), length)
+            rank, left = divmod(pop(queue), length)
             right = following[left]
             if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
@@ -124,9 +178,9 @@ class MergeTable:
             symbols[left], symbols[right] = merged, _MERGED_AWAY
             following[left], preceding[after] = after, left
             if (rank := ranks[symbols[before]].get(merged)) is not None:
-                heappush(queue, rank * length + before)
+                push(queue, rank * length + before)
             if (rank := ranks[merged].get(symbols[after])) is not None:
-                heappush(queue, rank * length + left)
+                push(queue, rank * length + left)
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
@@ -168,6 +222,12 @@ class _Merger:
         return CachedEncoder(partial(map, ids_of))
 
 
+def _shared_codec(docs: DataFrame, tokenizer_path: str) -> Broadcast[tuple[_Merger, pa.Array]]:
+    prepare_workers(docs.sparkSession)
+    tokenizer = _read_byte_level_bpe(tokenizer_path)
+    return docs.sparkSession.sparkContext.broadcast((_Merger.of(tokenizer), _spellings(tokenizer)))
+
+
 def _spellings(tokenizer: dict) -> pa.Array:
     """The bytes of each token by its id, and then none for all unknown ids."""
     by_id = {id_: bytes(map(_BYTE_OF_LETTER.get, token)) for token, id_ in tokenizer["model"]["vocab"].items()}
