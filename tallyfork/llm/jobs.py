@@ -88,9 +88,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return _round_trip_digests(bpe.decode(encoded, tokenizer))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _round_trip_digests(bpe.encode_and_decode(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
