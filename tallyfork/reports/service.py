@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfork.functions.times import epoch_micros, from_epoch_micros
+from tallyfork.functions.times import epoch_micros, from_epoch_micros, local_date
 from tallyfork.operators.dominance import count_outranked, skyline, skyline_tiers
 from tallyfork.operators.intervals import join_overlapping, measure_overlap, spells_of_load, subtract_periods
+from tallyfork.operators.lanes import assign_lanes
 from tallyfork.operators.receipts import orders_by_receipt
 from tallyfork.parallel import together
+from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.scratch import materialize
 from tallyfork.sources.tables import open_tables
 
@@ -69,6 +71,30 @@ def idle_kitchen_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def courier_rosters(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Deal each site's deliveries of each day to the fewest couriers who could have driven them all.
+
+    A trip takes its delivery time twice, out and back, and belongs to the local day on which it leaves. It goes to
+    the courier who has waited longest. For a courier's later trips, previous_receipt_id names the one before and
+    waited_minutes the time in between, which shows the sites and hours in which couriers stand idle.
+    """
+    _, deliveries = _periods(spark, data_dir)
+    leaves = from_epoch_micros(F.col("begins"))
+    there_and_back = F.col("ends") + (F.col("ends") - F.col("begins"))
+    trips = deliveries.withColumns({"roster_date": local_date(leaves, rules.time_zone), "ends": there_and_back})
+    return trips.join(assign_lanes(trips, [*_SITE, "roster_date"], "receipt_id"), "receipt_id").select(
+        "receipt_id",
+        "location_id",
+        "roster_date",
+        F.col("lane").alias("courier"),
+        F.col("lanes").alias("couriers"),
+        leaves.alias("leaves_utc"),
+        F.expr("2L * delivery_minutes").alias("trip_minutes"),
+        F.col("previous").alias("previous_receipt_id"),
+        _in_minutes("begins - free_since").alias("waited_minutes"),
+    )
+
+
 def worst_served_orders(spark: SparkSession, data_dir: str, longest_minutes: int = 180) -> DataFrame:
     """Find the orders that no other of their site surpasses in delivery fee, delivery time and value together.
 
