@@ -36,5 +36,7 @@ dealt AS (
     JOIN numbered t
         ON t.location_id = d.location_id AND t.roster_date = d.roster_date AND t.nth_out = d.nth_back + d.couriers
 )
-SELECT * EXCLUDE (back, out_then, nth_out, nth_back)
+SELECT
+    receipt_id, location_id, roster_date, courier, couriers,
+    leaves_utc, trip_minutes, previous_receipt_id, waited_minutes
 FROM dealt
