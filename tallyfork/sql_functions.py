@@ -7,6 +7,10 @@
 All are SQL functions made from the expressions and plans that the jobs use. Spark optimizes them together with the
 calling query, they start no Python worker, and they can't drift from the jobs. DESCRIBE FUNCTION EXTENDED explains
 each one.
+
+Spark joins a lateral call back to its caller. On a large table, unpack without moving a row like this instead:
+
+    SELECT id, inline(lines) FROM (SELECT id, basket_array(codes, names) AS lines FROM my_baskets)
 """
 
 from __future__ import annotations
@@ -102,14 +106,19 @@ def _define_unpack_basket(spark: SparkSession, rules: Rules) -> None:
     bodies = _as_sql(spark, {"offset": "int", "piece": "struct<code: string, name: string>"}, values.values())
     (has_basket,) = _as_sql(spark, packed, [baskets.has_basket()])
     codes, names = (f"split({name}, '{baskets.LINE_SEPARATOR}')" for name in packed)
+    pieces = f"arrays_zip({codes}, {names})::array<struct<code: string, name: string>>"
+    is_paired = "piece.code IS NOT NULL AND piece.name IS NOT NULL"
     query = f"""
         SELECT {", ".join(f"{body} AS line_{number}" for number, body in enumerate(bodies))}
-        FROM posexplode(arrays_zip({codes}, {names})::array<struct<code: string, name: string>>) AS (offset, piece)
-        WHERE {has_basket} AND piece.code IS NOT NULL AND piece.name IS NOT NULL
+        FROM posexplode({pieces}) AS (offset, piece)
+        WHERE {has_basket} AND {is_paired}
     """
     columns = ddl({name: schemas.BASKET_LINES[name] for name in values})
     comment = "The lines of a basket, given its cleaned codes and names"
     _define(spark, "unpack_basket", ddl(packed), f"RETURNS TABLE ({columns}) COMMENT '{comment}' RETURN {query}")
+    line = f"IF({is_paired}, struct({', '.join(bodies)})::struct<{columns}>, NULL)"
+    lines = f"IF({has_basket}, array_compact(transform({pieces}, (piece, offset) -> {line})), array())"
+    _define(spark, "basket_array", ddl(packed), f"COMMENT '{comment}, as an array' RETURN {lines}")
 
 
 def _define(spark: SparkSession, name: str, parameters: str, definition: str) -> None:

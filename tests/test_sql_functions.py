@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfork.cli import main
 from tallyfork.plans.ledger import Ledger
@@ -41,6 +41,17 @@ def test_unpacking_laterally_gives_the_basket_lines(analyst):
     assert row_counts(analyst.sql(lateral).toArrow()) == row_counts(stage.toArrow())
 
 
+def test_unpacking_an_array_gives_the_basket_lines_without_a_shuffle(analyst):
+    def unpacked(table: str) -> DataFrame:
+        baskets = f"SELECT primary_key, basket_array(product_plu, product_name) AS lines FROM {table}"
+        return analyst.sql(f"SELECT primary_key, inline(lines) FROM ({baskets})")
+
+    stage = analyst.sql("SELECT primary_key, line_pos, product_plu, product_name, quantity FROM basket_lines()")
+    assert row_counts(unpacked("clean_orders()").toArrow()) == row_counts(stage.toArrow())
+    own = "(SELECT id AS primary_key, 'P-1: ' || id AS product_plu, id || ' Taco' AS product_name FROM range(3))"
+    assert "Exchange" not in final_plan(unpacked(own))
+
+
 def test_scalar_functions_clean_as_the_jobs_do(analyst):
     # Values that are made up for the test, with the damage that exports have.
     calls = {
