@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfork.operators.json_patches import diff_documents
 from tallyfork.plans.ledger import Ledger
 from tallyfork.rules import DEFAULT_RULES, Rules
 from tallyfork.sources.folders import literal_path
@@ -18,6 +21,8 @@ from tallyfork.sources.order_documents import (
 )
 from tallyfork.sources.results import Results
 
+_ORDER_PATCH = "struct<primary_key: string, patch: array<struct<op: string, path: string, value: variant>>>"
+
 
 def publish_order_documents(
     spark: SparkSession,
@@ -33,6 +38,36 @@ def publish_order_documents(
     return exchange_documents(documents, Results(spark, output_dir))
 
 
+def publish_order_patches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    layout: int = NESTED,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Deliver what has changed in the order documents since as_of, and list the operations as read back.
+
+    A partner who holds the documents of the exports before as_of needs only order_patches to catch up. It has one line
+    of JSON for each changed order, with its primary_key and a JSON Patch. A new or withdrawn order is added or removed
+    at the path "". Both states go by today's lookups, and as_of is by default the start of the newest order export's
+    month, in UTC.
+    """
+    if layout not in (FLAT, NESTED):
+        raise ValueError(f"There is no layout {layout}.")
+    ledger = Ledger.open(spark, data_dir, rules)
+    then, now = (
+        write_documents(books.basket_lines, F.lit(layout)).select("primary_key", F.col("document").alias(side))
+        for side, books in (("before", ledger.known_before(as_of, ["order_feed"])), ("after", ledger))
+    )
+    patches = diff_documents(then.join(now, "primary_key", "full"), "primary_key")
+    lines = patches.select(F.to_json(F.struct("primary_key", "patch"), {"ignoreNullFields": "true"}))
+    folder = Results(spark, output_dir).publish("order_patches", lines.write.format("text"))
+    stored = _documents_in(spark, folder).selectExpr(f"parse_json(document)::{_ORDER_PATCH} AS sent")
+    operations = stored.selectExpr("sent.primary_key", "posexplode(sent.patch)")
+    return operations.selectExpr("primary_key", "pos + 1 AS step", "col.op", "col.path", "to_json(col.value) AS value")
+
+
 def exchange_documents(documents: DataFrame, results: Results) -> DataFrame:
     """Store each `document` as a line of UTF-8 text in order_documents, and load those files."""
     folder = results.publish("order_documents", documents.select("document").write.format("text"))

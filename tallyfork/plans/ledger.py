@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfork.functions.times import zoneless
 from tallyfork.operators import audits, balancing, baskets, catalog, facts, items, modifiers, pricing
 from tallyfork.operators.hot_keys import hot_values
 from tallyfork.operators.line_runs import expand_runs
@@ -105,6 +108,14 @@ class Ledger:
         """A ledger over other rows, such as newly arrived ones, with the remaining tables unchanged."""
         return Ledger(ChainMap(tables, self.tables), self.rules)
 
+    def known_before(self, as_of: datetime | None, feeds: Sequence[str] = ("order_feed", "item_feed")) -> Ledger:
+        """The ledger whose `feeds` end before a UTC time, or for None before the newest order export's month."""
+        if as_of is None:
+            (newest,) = self.tables["order_feed"].agg(F.max("exported_at")).first()
+            as_of = datetime(newest.year, newest.month, 1) if newest else datetime.max
+        is_known = F.col("exported_at") < zoneless(as_of)
+        return self.with_tables(**{feed: self.tables[feed].where(is_known) for feed in feeds})
+
     @cached_property
     def sites(self) -> DataFrame:
         """The lookup from a site's spellings to its name."""

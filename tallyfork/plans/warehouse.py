@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfork.functions.times import zoneless
 from tallyfork.operators.items import align_to_orders
 from tallyfork.operators.sizing import stored_bytes
 from tallyfork.parallel import together
@@ -70,14 +69,10 @@ def warehouse_changes(
     """
     results = Results(spark, output_dir)
     ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
-    if as_of is None:
-        (newest,) = ledger.tables["order_feed"].agg(F.max("exported_at")).first()
-        as_of = datetime(newest.year, newest.month, 1) if newest else datetime.max
-    known = {feed: ledger.tables[feed].where(F.col("exported_at") < zoneless(as_of)) for feed in _FEEDS}
     earlier = Warehouse(results, "order_warehouse_as_of", [replace(t, name=f"{t.name}_as_of") for t in TABLES])
     store = partial(_store, buckets=buckets or _buckets_of(ledger))
     then, now = together(
-        spark, partial(store, ledger.with_tables(**known), earlier), partial(store, ledger, order_warehouse(results))
+        spark, partial(store, ledger.known_before(as_of), earlier), partial(store, ledger, order_warehouse(results))
     )
     both = _order_figures(*then, "before").join(_order_figures(*now, "after").hint("merge"), "primary_key", "full")
     return both.where("before IS DISTINCT FROM after").selectExpr(
