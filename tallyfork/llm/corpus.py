@@ -28,4 +28,4 @@ def documents_named(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     whole = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("document.text"))
     single = whole.withColumn("copy", F.row_number().over(same_id)).where("copy = 1")
-    return single.join(chosen.select("doc_id"), "doc_id").select("document.*")
+    return single.join(chosen.select("doc_id").hint("merge"), "doc_id").select("document.*")

@@ -104,7 +104,8 @@ def _close_clusters(distinct: DataFrame, max_distance: int, block_size: int) ->
              OR probe.value = entry.value AND probe.point = probe.value AND probe.block <= entry.block)
         AND exists(probe.members, a -> exists(entry.members, b -> a != b AND bit_count(a ^ b) <= {max_distance}))
     """
-    matches = probes.alias("probe").join(entries.alias("entry"), F.expr(is_match))
+    # Spark takes the balls to be no larger than the blocks that they grow from, and would broadcast them.
+    matches = probes.alias("probe").join(entries.hint("merge").alias("entry"), F.expr(is_match))
     return matches.selectExpr("probe.members AS probes", "entry.members AS entries").mapInArrow(
         partial(_verify, max_distance), "fingerprint long, cluster long"
     )

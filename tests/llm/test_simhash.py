@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from tallyfork.llm import jobs
+from tallyfork.llm import jobs, simhash
 from tallyfork.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from tallyfork.operators import linking
+from tallyfork.sources.scratch import materialize
 from tests.llm.support import documents, prose, stored_texts
+from tests.support import final_plan
 
 
 def plain_fingerprint(text: str) -> int:
@@ -66,3 +70,24 @@ def test_nulls_repeats_and_a_large_group_of_near_copies(spark):
 
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.fixture(scope="module")
+def broadcast_keys(spark) -> set[str]:
+    """The first key of every broadcast join on the way to a corpus without near copies."""
+    plans = []
+
+    def noting_the_plan(rows, name):
+        plans.append(final_plan(rows))
+        return materialize(rows, name)
+
+    docs = materialize(documents(spark, [(doc_id, f"{prose(1, 300)} {doc_id}") for doc_id in range(20)]), "documents")
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (simhash, linking):
+            patch.setattr(module, "materialize", noting_the_plan)
+        plans.append(final_plan(drop_near_duplicates(docs)))
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans)))
+
+
+def test_neither_hamming_balls_nor_documents_are_broadcast(broadcast_keys):
+    assert not broadcast_keys & {"point", "doc_id"}
