@@ -58,11 +58,12 @@ def link_fingerprints(rows: DataFrame, max_distance: int, block_size: int = 512)
     distinct = materialize(distinct, "distinct-fingerprints")
 
     clusters = materialize(_close_clusters(distinct, max_distance, block_size), "close-fingerprints")
-    leaders = group_leaders(clusters.join(distinct, "fingerprint"), member="first_id", link="cluster")
-    components = distinct.join(leaders, "first_id", "left").select(
+    # All these tables grow with the corpus, and take many times their stored size as a broadcast.
+    leaders = group_leaders(clusters.join(distinct.hint("merge"), "fingerprint"), member="first_id", link="cluster")
+    components = distinct.join(leaders.hint("merge"), "first_id", "left").select(
         "fingerprint", "salts", F.coalesce("leader", "first_id").alias("component_id")
     )
-    labelled = signed.join(once_per_salt(components), ["fingerprint", "salt"])
+    labelled = signed.join(once_per_salt(components).hint("merge"), ["fingerprint", "salt"])
     return labelled.select("doc_id", "fingerprint", "component_id")
 
 

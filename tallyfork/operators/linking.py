@@ -2,7 +2,8 @@
 
 The method is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014). Each pass shortens every chain by at least half, and needs only minimums and
-equi-joins, so neither a long chain nor a very large group ends up in one task.
+equi-joins, so neither a long chain nor a very large group ends up in one task. Both sides of every join
+grow with the input, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def group_leaders(memberships: DataFrame, member: str, link: str) -> DataFrame:
     """
     links = memberships.select(F.col(member).alias("node"), F.col(link).alias("link")).where("link IS NOT NULL")
     ends = links.groupBy("link").agg(F.min("node").alias("parent"), F.max("node").alias("last"))
-    shared = for_hot_keys(ends.where("parent < last"))
+    shared = for_hot_keys(ends.where("parent < last")).hint("merge")
     edges = links.join(shared, "link").where("parent < node").select("node", "parent")
     while True:
         edges = materialize(edges.distinct(), "links")
@@ -31,7 +32,7 @@ def group_leaders(memberships: DataFrame, member: str, link: str) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return for_hot_keys(edges.groupBy("node").agg(F.min("parent").alias("least_parent")))
+    return for_hot_keys(edges.groupBy("node").agg(F.min("parent").alias("least_parent"))).hint("merge")
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:

@@ -91,3 +91,7 @@ def broadcast_keys(spark) -> set[str]:
 
 def test_neither_hamming_balls_nor_documents_are_broadcast(broadcast_keys):
     assert not broadcast_keys & {"point", "doc_id"}
+
+
+def test_components_are_found_without_broadcasting_more_than_the_crowded_values(broadcast_keys):
+    assert broadcast_keys <= {"value"}
