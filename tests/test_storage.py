@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfork.operators.key_filters import may_match
 from tallyfork.parallel import together
 from tallyfork.schemas import ddl
 from tallyfork.sources import incremental
@@ -120,3 +121,20 @@ def test_any_text_survives_the_trip_through_csv(spark):
     texts = ['"\0', *("".join(chance.choices('a ,"\0\\#\n\r\t\ufeff', k=chance.randint(1, 6))) for _ in range(3000))]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     assert Counter(Results(spark).save_csv("texts", rows).collect()) == Counter(rows.collect())
+
+
+def test_the_filter_of_many_keys_has_few_rows_and_lets_all_of_them_pass(spark):
+    wanted = spark.range(200_000, numPartitions=1)
+    passed = may_match(spark.range(199_000, 201_000), wanted, ["id"])
+    assert rows_shuffled(passed) <= 2**17
+    ids = {row.id for row in passed.collect()}
+    assert ids >= set(range(199_000, 200_000)) and len(ids) < 1010
+
+
+def test_a_lookup_of_many_keys_broadcasts_only_their_filter(spark):
+    table = IncrementalTable(Results(spark), "amounts", COLUMNS, ["name"], "day")
+    rows = spark.range(60_000).selectExpr("md5(string(id)) AS name", "DATE '2023-01-01' AS day", "int(id) AS amount")
+    table.write(0, rows.where("amount < 3"))
+    found = table.rows_for(materialize(rows, "wanted"), 0)
+    assert final_plan(found).count("- BroadcastExchange") == 1
+    assert sorted(row.amount for row in found.collect()) == [0, 1, 2]
