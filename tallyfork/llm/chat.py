@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyfork.llm.batches import scan_partitions
 from tallyfork.llm.chat_template import ASSISTANT, END_OF_TURN, SYSTEM, header, render_turn
-from tallyfork.llm.runtime import releasing_shuffles
 from tallyfork.llm.token_counts import token_counter
-from tallyfork.sources.scratch import materialize
+from tallyfork.sources.scratch import materialize, releasing_shuffles
 
 _TURNS = "array<struct<role: string, rendered: string, header_length: int, n_tokens: long>>"
 _SECTION_COLUMNS = f"conv_id long, section long, is_split boolean, turns {_TURNS}"

@@ -32,9 +32,9 @@ from tallyfork.llm.batches import scan_batches, scan_partitions, small_slices
 from tallyfork.llm.chaining import collinear_chains
 from tallyfork.llm.corpus import identified_texts
 from tallyfork.llm.packs import Packing, records_from
-from tallyfork.llm.runtime import kept, prepare_workers, releasing_shuffles
+from tallyfork.llm.runtime import kept, prepare_workers
 from tallyfork.llm.seed_join import SEED, SeedJoin, SeedLister
-from tallyfork.sources.scratch import materialize
+from tallyfork.sources.scratch import materialize, releasing_shuffles
 
 _ALIGNED_COLUMNS = """
     doc_id long,

@@ -40,7 +40,10 @@ def deliver_run_as_csv(
 
     def read_back(name: str) -> DataFrame:
         records = read_csv_files(spark, f"{results.path('run_delivery')}/{name}", dict(outputs[name].dtypes))
-        return _listed(name, with_row_position(records) if name in ordered else records)
+        if name in ordered:
+            shown = ("primary_key", "product_plu", "product_name", _AMOUNTS[name])
+            records = with_row_position(records.select(*(column for column in records.columns if column in shown)))
+        return _listed(name, records)
 
     results.publish_files("run_delivery", fill)
     finish_run(run, results)

@@ -21,7 +21,7 @@ from tallyfork.schemas import ITEM_FACT, TOTALS_AUDIT
 from tallyfork.sources import csv_files
 from tallyfork.sources.exports import ITEM_EXPORTS, ORDER_EXPORTS, ExportFeed
 from tallyfork.sources.results import Results
-from tests.support import ALIASES, Record, csv_text, entry, item, order, values, write_tables
+from tests.support import ALIASES, Record, csv_text, entry, item, order, rows_shuffled, settings, values, write_tables
 
 EARLIER = {"order_id": "9", "created_time_utc": datetime(2023, 6, 30, 22, 10)}
 ORDERS = [order("P-1: 1, P-2: 1", "1 Taco, 1 Cola"), order(**EARLIER)]
@@ -129,3 +129,21 @@ def test_charges_are_split_to_the_cent(spark, tmp_path):
     assert [int(100 * row.promotion_share) for row in shares] == [-34, -33, -33, -17, -83, 0, -34, -33, -33]
     assert [int(100 * row.fee_share) for row in shares] == [1, 1, 0, 0, 2, 0, 1, 1, 0]
     assert {row.tips_share for row in shares} == {None} and shares[0].net_revenue == 0.66
+
+
+def test_records_are_numbered_through_files_and_batches_without_moving(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 70)
+    records = Results(spark).save_csv("numbers", spark.range(1000, numPartitions=2))
+    few_tasks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "33", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, few_tasks):
+        numbered = csv_files.with_row_position(records)
+        assert rows_shuffled(numbered) <= 2 * len(records.inputFiles())
+        assert sorted(numbered.collect()) == [(number + 1, number) for number in range(1000)]
+
+
+def test_the_stage_delivery_keeps_none_of_its_scratch_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("tallyfork/*/rows"))
+    data_dir = write_tables(tmp_path, order_feed=ORDERS, item_feed=ITEMS, **LOOKUPS)
+    records = publish_stage_csvs(spark, data_dir)
+    assert set(shared.glob("tallyfork/*/rows")) == before and len(records.collect()) == 19
