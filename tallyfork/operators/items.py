@@ -53,9 +53,9 @@ def join_on_snapshot(
     return join_null_safe(items, orders, ["primary_key_alt", "salt"], ["order_status"], how).drop("salt")
 
 
-def align_to_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str] = ()) -> DataFrame:
-    """One row per item row and booked order that it belongs to, with that order's matched_primary_key."""
-    booked = orders.selectExpr(*SNAPSHOT_KEY, "primary_key AS matched_primary_key")
+def align_to_orders(items: DataFrame, orders: DataFrame, hot_keys: Sequence[str] = (), *also: str) -> DataFrame:
+    """One row per item row and booked order that it belongs to, with that order's matched_primary_key and `also`."""
+    booked = orders.selectExpr(*SNAPSHOT_KEY, "primary_key AS matched_primary_key", *also)
     return join_on_snapshot(items, booked, "inner", hot_keys)
 
 

@@ -26,6 +26,11 @@ def may_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return _join_filter(rows, wanted, key, "left_semi")
 
 
+def cannot_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that `may_match` leaves out."""
+    return _join_filter(rows, wanted, key, "left_anti")
+
+
 def flag_listed(rows: DataFrame, listed: DataFrame, flag: str, keys_repeat: bool) -> DataFrame:
     """Add `flag`: true for rows that equal a row of `listed` in all of its columns, otherwise null.
 

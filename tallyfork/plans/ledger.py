@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfork.functions.times import zoneless
@@ -110,11 +110,15 @@ class Ledger:
 
     def known_before(self, as_of: datetime | None, feeds: Sequence[str] = ("order_feed", "item_feed")) -> Ledger:
         """The ledger whose `feeds` end before a UTC time, or for None before the newest order export's month."""
+        is_known = self.is_known_before(as_of)
+        return self.with_tables(**{feed: self.tables[feed].where(is_known) for feed in feeds})
+
+    def is_known_before(self, as_of: datetime | None) -> Column:
+        """The condition on a feed row by which `known_before` keeps it."""
         if as_of is None:
             (newest,) = self.tables["order_feed"].agg(F.max("exported_at")).first()
             as_of = datetime(newest.year, newest.month, 1) if newest else datetime.max
-        is_known = F.col("exported_at") < zoneless(as_of)
-        return self.with_tables(**{feed: self.tables[feed].where(is_known) for feed in feeds})
+        return F.col("exported_at") < zoneless(as_of)
 
     @cached_property
     def sites(self) -> DataFrame:

@@ -6,11 +6,14 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfork.functions import keys
 from tallyfork.operators.items import align_to_orders
+from tallyfork.operators.key_filters import cannot_match, may_match
 from tallyfork.operators.sizing import stored_bytes
+from tallyfork.operators.snapshots import best_snapshots
 from tallyfork.parallel import together
 from tallyfork.plans.aliases import with_adopted_aliases
 from tallyfork.plans.ledger import Ledger
@@ -70,10 +73,9 @@ def warehouse_changes(
     results = Results(spark, output_dir)
     ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
     earlier = Warehouse(results, "order_warehouse_as_of", [replace(t, name=f"{t.name}_as_of") for t in TABLES])
-    store = partial(_store, buckets=buckets or _buckets_of(ledger))
-    then, now = together(
-        spark, partial(store, ledger.known_before(as_of), earlier), partial(store, ledger, order_warehouse(results))
-    )
+    current = order_warehouse(results)
+    _store_both_states(ledger, ledger.is_known_before(as_of), current, earlier, buckets or _buckets_of(ledger))
+    then, now = earlier.attach(), current.attach()
     both = _order_figures(*then, "before").join(_order_figures(*now, "after").hint("merge"), "primary_key", "full")
     return both.where("before IS DISTINCT FROM after").selectExpr(
         "primary_key",
@@ -97,6 +99,30 @@ def _store(ledger: Ledger, warehouse: Warehouse, buckets: int) -> list[DataFrame
     return warehouse.attach()
 
 
+def _store_both_states(ledger: Ledger, is_known: Column, current: Warehouse, earlier: Warehouse, buckets: int) -> None:
+    """Most rows are the same in both states, and are cleaned, matched and moved once for both."""
+    orders = _orders_of_both_states(ledger, is_known)
+    matched = align_to_orders(ledger.item_rows, orders.hint("merge"), ledger.hot_keys, "was_there", "is_there")
+    items = matched.withColumn("was_there", F.col("was_there") & is_known.eqNullSafe(True))
+    product = keys.product_ref(F.col("product_plu"), F.col("product_name"), ledger.rules)
+    item_key = keys.item_key(F.col("primary_key_alt"), product)
+    current.publish_with(earlier, [orders, items], buckets, primary_key_item=item_key)
+
+
+def _orders_of_both_states(ledger: Ledger, is_known: Column) -> DataFrame:
+    """The booked snapshots, marked was_there and is_there. Later ones only have to beat those that were booked."""
+    feed = ledger.tables["order_feed"]
+    parts = (ledger.with_tables(order_feed=feed.where(part)) for part in (is_known, ~is_known | is_known.isNull()))
+    known, later = together(feed.sparkSession, *(partial(materialize, part.orders, "orders") for part in parts))
+    settled, contested = (split(known, later, ["primary_key"]) for split in (cannot_match, may_match))
+    winners = best_snapshots(contested.unionByName(later), ledger.rules)
+    return (
+        settled.selectExpr("*", "true AS was_there", "true AS is_there")
+        .unionByName(contested.selectExpr("*", "true AS was_there", "false AS is_there"))
+        .unionByName(winners.selectExpr("*", "false AS was_there", "true AS is_there"))
+    )
+
+
 def _order_figures(orders: DataFrame, items: DataFrame, name: str) -> DataFrame:
     totals = items.groupBy("matched_primary_key").agg(F.expr("count(*) AS n"), F.expr("sum(total_item_cost) AS cost"))
     of_items = "zeroifnull(n) AS item_rows, double(zeroifnull(cost)) AS item_cost"

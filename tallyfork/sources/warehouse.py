@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfork.operators.sizing import MEBIBYTE
 from tallyfork.parallel import together
 from tallyfork.schemas import Columns, conform, ddl
-from tallyfork.sources.folders import matching_paths, write_file
+from tallyfork.sources.folders import exists, make_folder, matching_paths, rename, write_file
 from tallyfork.sources.results import Results
 
 _BYTES_PER_BUCKET = 256 * MEBIBYTE
@@ -50,11 +51,40 @@ class Warehouse:
 
         def fill(folder: str) -> None:
             spark = self.results.spark
-            root, _, _ = write_file(spark, f"{folder}/{_LAYOUT_FILE}{buckets}", b"").rpartition("/")
+            root = _lay_out(spark, folder, buckets)
             together(spark, *(partial(_write, *content, root, buckets) for content in zip(self.tables, contents)))
 
         self.results.publish_files(self.name, fill)
 
+    def publish_with(self, earlier: Warehouse, contents: Sequence[DataFrame], buckets: int, **derived: Column) -> None:
+        """Store the next version of these tables and of an earlier state of them, whose tables differ only in name.
+
+        Rows are marked is_there for this state and was_there for the earlier. One that is in both is shuffled only
+        once, and without the `derived` columns, which are worked out from its others afterwards.
+        """
+        spark = self.results.spark
+        states = F.expr("explode(IF(was_there, IF(is_there, array(0, 1), array(1)), array(0)))")
+
+        def write(roots: list[str], rows: DataFrame, *tables: BucketedTable) -> None:
+            table, both = tables[0], f"{roots[0]}/{tables[0].name}_states"
+            by_bucket = rows.where("is_there OR was_there").hint("rebalance", buckets, table.key)
+            whole = by_bucket.withColumns({name: value for name, value in derived.items() if name in table.columns})
+            stated = conform(whole.withColumn("state", states), {**table.columns, "state": "int"})
+            _save_buckets(spark, stated.write.partitionBy("state"), table, both, buckets)
+            for number, (root, own) in enumerate(zip(roots, tables)):
+                if exists(spark, f"{both}/state={number}"):
+                    rename(spark, f"{both}/state={number}", f"{root}/{own.name}")
+                else:
+                    make_folder(spark, f"{root}/{own.name}")
+
+        def fill(*folders: str) -> None:
+            roots = [_lay_out(spark, folder, buckets) for folder in folders]
+            together(spark, *(partial(write, roots, *parts) for parts in zip(contents, self.tables, earlier.tables)))
+
+        self.results.publish_files(
+            self.name, lambda folder: earlier.results.publish_files(earlier.name, partial(fill, folder))
+        )
+
     def attach(self) -> list[DataFrame]:
         """Point the tables' names at the current version, and return the tables.
 
@@ -87,11 +117,20 @@ def buckets_for(stored_bytes: int) -> int:
     return min(max(1 << (stored_bytes // _BYTES_PER_BUCKET).bit_length(), _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
+def _lay_out(spark: SparkSession, folder: str, buckets: int) -> str:
+    """Note the number of buckets in a version's folder, and return its full path."""
+    return write_file(spark, f"{folder}/{_LAYOUT_FILE}{buckets}", b"").rpartition("/")[0]
+
+
 def _write(table: BucketedTable, rows: DataFrame, root: str, buckets: int) -> None:
     """A bucket becomes one file, unless a hot key makes it so large that adaptive execution splits it."""
     by_bucket = conform(rows, table.columns).hint("rebalance", buckets, table.key)
-    # Spark writes buckets only for a table. This one is external, so its files outlast it.
+    _save_buckets(rows.sparkSession, by_bucket.write, table, f"{root}/{table.name}", buckets)
+
+
+def _save_buckets(spark: SparkSession, writer: DataFrameWriter, table: BucketedTable, path: str, buckets: int) -> None:
+    """Spark writes buckets only for a table. This one is external, so its files outlast it."""
     staging = f"{table.name}_{uuid.uuid4().hex}"
-    writer = by_bucket.write.format("parquet").bucketBy(buckets, table.key).sortBy(table.key)
-    writer.option("path", f"{root}/{table.name}").saveAsTable(staging)
-    rows.sparkSession.sql(f"DROP TABLE {staging}")
+    bucketed = writer.format("parquet").bucketBy(buckets, table.key).sortBy(table.key)
+    bucketed.options(path=path, compression="zstd").saveAsTable(staging)
+    spark.sql(f"DROP TABLE {staging}")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from tallyfork.operators.items import align_to_orders
 from tallyfork.operators.sizing import MEBIBYTE
 from tallyfork.plans.warehouse import build_order_warehouse, order_warehouse, warehouse_changes
 from tallyfork.sources.results import Results
@@ -77,3 +79,11 @@ def test_a_table_that_someone_else_made_is_left_alone(spark, tmp_path):
 
 def test_buckets_grow_with_the_data():
     assert [buckets_for(size * MEBIBYTE) for size in (0, 10**4, 10**6, 10**8)] == [8, 64, 4096, 65_536]
+
+
+def test_items_are_matched_once_for_both_states_and_stored_whole(spark, awkward_dir):
+    with patch("tallyfork.plans.warehouse.align_to_orders", wraps=align_to_orders) as matching:
+        warehouse_changes(spark, awkward_dir)
+    assert matching.call_count == 1
+    assert_as_defined(spark.table("warehouse_orders"), "clean_orders", awkward_dir)
+    assert_as_defined(spark.table("warehouse_items"), "clean_items", awkward_dir)
