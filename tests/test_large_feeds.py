@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyfork.plans import updates
-from tallyfork.plans.stored_books import table_of_orders
+from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.schemas import ITEM_FACT
+from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
-from tests.support import assert_as_defined, settings
+from tallyfork.streaming.arrivals import follow_exports
+from tests.support import ALIASES, assert_as_defined, csv_text, entry, order, settings, values, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +54,17 @@ def test_the_item_fact_is_summed_and_filed_with_one_shuffle_of_its_lines(spark,
     assert_as_defined(table_of_orders(results, "current_item_fact", ITEM_FACT).read(), "edited_item_fact", awkward_dir)
     load, update = plans_of("current_item_fact")
     assert not [keys for keys in shuffle_keys(load + update) if re.search("primary_key|_shelf", keys)]
+
+
+def test_a_backlog_of_several_batches_is_booked_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "follow_exports", partial(follow_exports, files_per_batch=1))
+    upload = {"folder": ORDER_EXPORTS.folder, "file_name": "Orders.csv"}
+    texts = {number: csv_text([*ORDER_EXPORTS.columns], [order(order_id=str(number))]) for number in (1, 2)}
+    files = [{**upload, "file_id": number, "csv_text": text} for number, text in texts.items()]
+    lookups = {"location_aliases": ALIASES, "item_catalog": [entry("Taco", "P-1", "Taco")]}
+    results, data_dir = Results(spark), write_tables(tmp_path, order_feed=[order()], export_files=files, **lookups)
+    restated = updates.refresh_order_fact(spark, data_dir, results.folder)
+    assert values(restated, "primary_key", "change_kind") == [
+        (f"#{number} - Cologne South - 2023-07-01", "inserted") for number in texts
+    ]
+    assert (results.next_version("applied_files"), StoredBooks(results, "current").version) == (2, 1)
