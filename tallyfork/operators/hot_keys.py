@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 HOT_FROM_ROWS = 10_000
 _SAMPLED_SHARE = 0.01
 # Any further hot key holds under a hundredth of the rows, and is left to adaptive execution.
-_MOST_SALTED_KEYS = 100
+MOST_HOT_VALUES = 100
 # Salts are hashed to partitions, so it takes a few for each to reach nearly all of them.
 _SALTS_PER_PARTITION = 4
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -24,7 +24,7 @@ def hot_values(rows: DataFrame, key: Column) -> list:
     """The most frequent values of a key, null included, that a sample shows to have HOT_FROM_ROWS rows or more."""
     counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key.alias("value")).count()
     hot = counts.where(F.col("count") >= HOT_FROM_ROWS * _SAMPLED_SHARE)
-    return [row.value for row in hot.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)]
+    return [row.value for row in hot.orderBy(F.desc("count")).take(MOST_HOT_VALUES)]
 
 
 def salted(many: DataFrame, few: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:

@@ -13,9 +13,23 @@ from tallyfork.operators.joins import join_null_safe
 PRICE_COLUMNS = (*SNAPSHOT_KEY, "product_ref", "item_price", "item_quantity")
 
 
-def count_prices(items: DataFrame, *also: str) -> DataFrame:
-    """Collapse prepared item rows to what pricing needs, with the number of `copies` of each."""
-    return items.where("order_id IS NOT NULL").groupBy(*PRICE_COLUMNS, *also).agg(F.expr("count(*) AS copies"))
+def count_prices(items: DataFrame, *also: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Collapse prepared item rows to what pricing needs, with the number of `copies` of each. See `add_up_copies`."""
+    return add_up_copies(items.where("order_id IS NOT NULL").withColumn("copies", F.expr("1L")), *also, only=only)
+
+
+def add_up_copies(prices: DataFrame, *also: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Unite equal prices, of all alternate keys or `only` of some. Pricing gives the same lines either way.
+
+    That takes a shuffle, which keeps a hot order's copies out of one task but hardly shortens any other order.
+    """
+    rows = prices.select(*PRICE_COLUMNS, *also, "copies")
+    if only is None:
+        return rows.groupBy(*PRICE_COLUMNS, *also).agg(F.sum("copies").alias("copies"))
+    if not only:
+        return rows
+    is_named = F.col("primary_key_alt").isin(*only)
+    return rows.where(~is_named).unionByName(add_up_copies(rows.where(is_named), *also))
 
 
 def prices_of_orders(prices: DataFrame, orders: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that one more shuffle of them doesn't matter."""
+    return stored_bytes(rows) < _FEW_SPLITS_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast only if the files behind the lookup are within the limit.
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.times import zoneless
 from tallyfork.operators import audits, balancing, baskets, catalog, facts, items, modifiers, pricing
-from tallyfork.operators.hot_keys import hot_values
+from tallyfork.operators.hot_keys import MOST_HOT_VALUES, hot_values
 from tallyfork.operators.line_runs import expand_runs
 from tallyfork.operators.locations import site_directory
 from tallyfork.operators.sequencing import sequence_lines
-from tallyfork.operators.sizing import spread_if_small
+from tallyfork.operators.sizing import is_small, spread_if_small
 from tallyfork.operators.snapshots import at_unmapped_locations, best_snapshots
 from tallyfork.operators.standardize import drop_excluded, is_marked_duplicate, raw_alternate_key, standardize
 from tallyfork.rules import DEFAULT_RULES, Rules
@@ -182,6 +182,16 @@ class Ledger:
         """The few alternate keys with so many item rows that a join has to scatter them."""
         return hot_values(self.tables["item_feed"], raw_alternate_key(self.rules))
 
+    @cached_property
+    def keys_with_copies(self) -> list[str] | None:
+        """The alternate keys whose equal prices have to be united before they meet in one task.
+
+        None stands for all: in a feed that is too small to be worth a sample, or has more hot keys than one names.
+        """
+        if is_small(self.tables["item_feed"]) or len(self.hot_keys) == MOST_HOT_VALUES:
+            return None
+        return [key for key in self.hot_keys if key is not None]
+
     @cached_property
     def items(self) -> DataFrame:
         """The item rows of booked orders."""
@@ -194,8 +204,9 @@ class Ledger:
 
     @cached_property
     def prices(self) -> DataFrame:
-        """The prices in the item rows, with copies counted rather than repeated."""
-        return self.without_excluded(pricing.count_prices(self.prepared_items, "primary_key")).drop("primary_key")
+        """The prices in the item rows. Where an order has many copies, they are counted rather than repeated."""
+        counted = pricing.count_prices(self.prepared_items, "primary_key", only=self.keys_with_copies)
+        return self.without_excluded(counted).drop("primary_key")
 
     @cached_property
     def books(self) -> Books:

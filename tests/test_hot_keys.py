@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfork.operators import hot_keys
+from tallyfork.operators import hot_keys, sizing
 from tallyfork.operators.items import drop_ruled_out
 from tallyfork.operators.line_runs import expand_runs
 from tallyfork.operators.standardize import flag_excluded
@@ -109,3 +109,11 @@ def test_only_the_long_run_of_a_hot_order_is_moved(spark):
 @pytest.mark.parametrize("job", [cleaning.clean_items, cleaning.audit_orphan_items, facts.order_fact])
 def test_results_are_whole(spark, hot_dir, job):
     assert_as_defined(job(spark, hot_dir), job.__name__, hot_dir)
+
+
+def test_of_a_large_feed_only_the_prices_of_the_hot_order_are_moved_to_be_counted(spark, hot_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_FEW_SPLITS_BYTES", 0)
+    prices = Ledger.open(spark, hot_dir).prices
+    assert rows_shuffled(prices) < 2 * FILES
+    assert [row.copies for row in prices.collect() if row.primary_key_alt == HOT_KEY] == [FILES * ROWS_PER_FILE / 3]
+    assert_as_defined(facts.item_fact(spark, hot_dir), "item_fact", hot_dir)

@@ -9,7 +9,8 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyfork.plans import updates
+from tallyfork.operators import sizing
+from tallyfork.plans import facts, updates
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.schemas import ITEM_FACT
 from tallyfork.sources.exports import ORDER_EXPORTS
@@ -19,7 +20,8 @@ from tests.support import ALIASES, assert_as_defined, csv_text, entry, order, se
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark) -> Iterator[None]:
+def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(sizing, "_FEW_SPLITS_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
@@ -68,3 +70,9 @@ def test_a_backlog_of_several_batches_is_booked_once(spark, tmp_path, monkeypatc
         (f"#{number} - Cologne South - 2023-07-01", "inserted") for number in texts
     ]
     assert (results.next_version("applied_files"), StoredBooks(results, "current").version) == (2, 1)
+
+
+def test_prices_are_shuffled_once_on_their_way_into_the_item_files(spark, awkward_dir, plans_of):
+    assert_as_defined(facts.publish_item_fact_csv(spark, awkward_dir), "publish_item_fact_csv", awkward_dir)
+    (plan,) = plans_of("item_fact")
+    assert not [keys for keys in shuffle_keys(plan) if "item_price" in keys]
