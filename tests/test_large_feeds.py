@@ -16,6 +16,7 @@ from tallyfork.schemas import ITEM_FACT
 from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
 from tallyfork.streaming.arrivals import follow_exports
+from tallyfork.streaming.orders import stream_order_fact
 from tests.support import ALIASES, assert_as_defined, csv_text, entry, order, settings, values, write_tables
 
 
@@ -76,3 +77,10 @@ def test_prices_are_shuffled_once_on_their_way_into_the_item_files(spark, awkwar
     assert_as_defined(facts.publish_item_fact_csv(spark, awkward_dir), "publish_item_fact_csv", awkward_dir)
     (plan,) = plans_of("item_fact")
     assert not [keys for keys in shuffle_keys(plan) if "item_price" in keys]
+
+
+def test_the_first_load_stores_snapshots_and_prices_where_they_are_read(spark, awkward_dir, plans_of):
+    assert_as_defined(stream_order_fact(spark, awkward_dir), "stream_order_fact", awkward_dir)
+    (snapshots,), (prices,), (fact,) = map(plans_of, ("live_snapshots", "live_prices", "live_order_fact"))
+    assert set(shuffle_keys(snapshots + prices)) <= {"location_name", "alias_name"}
+    assert not [keys for keys in shuffle_keys(fact) if "item_price" in keys]
