@@ -46,7 +46,7 @@ def close_monthly_books(
         materialize(ledger.without_excluded(prices).drop("primary_key"), "known-prices"),
     )
 
-    books = Books.from_prices(orders, prices, rules)
+    books = Books.from_prices(orders, prices, rules, ledger.tasks)
     products = facts.sum_products(books.cataloged(ledger.tables["item_catalog"]), rules)
     sales = completed_sales(books.orders, rules).join(facts.sum_orders(products, rules), list(facts.ORDER_KEYS))
     postings = _postings(sales, ["gross_aov", *rules.revenue_columns])

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 
 from tallyfork.operators import sizing
 from tallyfork.plans import facts, updates
+from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
+from tallyfork.reports.charges import allocate_order_charges
 from tallyfork.schemas import ITEM_FACT
 from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
@@ -44,6 +46,20 @@ def plans_of(monkeypatch):
     return lambda name: [plan for path, plan in written if re.search(f"/{name}[/-]", path)]
 
 
+@pytest.fixture
+def many_tasks(spark, awkward_dir, monkeypatch) -> int:
+    """Makes a task's share so small that the awkward feeds need more tasks than there are cores, and says how many."""
+    ledger = Ledger.open(spark, awkward_dir)
+    size = sum(sizing.stored_bytes(ledger.tables[feed]) for feed in ("order_feed", "item_feed"))
+    monkeypatch.setattr(sizing, "_BYTES_PER_BOOKING_TASK", size // (spark.sparkContext.defaultParallelism + 2))
+    assert ledger.tasks > spark.sparkContext.defaultParallelism
+    return ledger.tasks
+
+
+def tasks_by_alternate_key(plan: str) -> set[int]:
+    return {int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(primary_key_alt.*, (\d+)\), ", plan)}
+
+
 def shuffle_keys(plan: str) -> list[str]:
     """The keys of each of a plan's shuffles."""
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", plan)]
@@ -84,3 +100,14 @@ def test_the_first_load_stores_snapshots_and_prices_where_they_are_read(spark, a
     (snapshots,), (prices,), (fact,) = map(plans_of, ("live_snapshots", "live_prices", "live_order_fact"))
     assert set(shuffle_keys(snapshots + prices)) <= {"location_name", "alias_name"}
     assert not [keys for keys in shuffle_keys(fact) if "item_price" in keys]
+
+
+def test_charges_are_split_in_as_many_tasks_as_the_feeds_need(spark, awkward_dir, many_tasks):
+    shares = allocate_order_charges(spark, awkward_dir)
+    assert tasks_by_alternate_key(shares._jdf.queryExecution().executedPlan().toString()) == {many_tasks}
+    assert_as_defined(shares, "allocate_order_charges", awkward_dir)
+
+
+def test_booking_tasks_grow_in_line_with_the_feeds(spark):
+    sizes = (0, 10**3 * sizing.MEBIBYTE, 10**4 * sizing.MEBIBYTE, 2**60)
+    assert [sizing.booking_tasks(spark.range(rows)) for rows in sizes] == [None, 1001, 10_001, None]
