@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyfork.functions.money import total
 from tallyfork.operators import catalog
+from tallyfork.operators.facts import ORDER_KEYS, SUMMED_COLUMNS
 from tallyfork.operators.line_runs import over_copies
 from tallyfork.parallel import together
 from tallyfork.plans.aliases import with_adopted_aliases
 from tallyfork.plans.ledger import Books, Ledger, item_fact_of
 from tallyfork.rules import DEFAULT_RULES, Rules
-from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY, FOLDED_LINES, ITEM_FACT, conform
+from tallyfork.schemas import CATALOG, CATALOG_ATTRIBUTES, CATALOG_KEY, ITEM_FACT, conform
 from tallyfork.sources.results import Results
 from tallyfork.sources.scratch import materialize
 from tallyfork.sources.tables import open_tables
@@ -49,16 +50,19 @@ def run_catalog_cycle(
 
     Returns each product's state in the four catalog versions that this goes through (absent, pending or
     filled), its final attributes, and the revenue that it brought into the first and the second item fact.
-    The lines don't depend on the catalog, so they are priced once for both.
+    The lines don't depend on the catalog, so they are priced, and summed by product, once for both.
     """
     results = Results(spark, output_dir)
     ledger = with_adopted_aliases(Ledger.open(spark, data_dir, rules), results)
     orders = materialize(ledger.orders, "orders")
-    lines = materialize(Books.from_prices(orders, ledger.prices, rules).folded.select(*FOLDED_LINES, "copies"), "lines")
+    folded = Books.from_prices(orders, ledger.prices, rules, ledger.tasks).folded
+    lines = materialize(folded.select(*ORDER_KEYS, *CATALOG_KEY, *SUMMED_COLUMNS, "copies"), "lines")
+    revenue = F.sum(over_copies("total_item_cost")).alias("revenue")
+    sales = materialize(lines.groupBy(*CATALOG_KEY).agg(revenue), "product-sales")
 
     def book_and_extend() -> list[DataFrame]:
         current = current_catalog(data_dir, results)
-        with_pending = catalog.with_pending_entries(current, catalog.look_up_products(lines, current))
+        with_pending = catalog.with_pending_entries(current, catalog.look_up_products(sales, current))
         _, extended = together(
             spark,
             partial(results.save, "item_fact", conform(item_fact_of(lines, orders, current, rules), ITEM_FACT)),
@@ -68,7 +72,7 @@ def run_catalog_cycle(
 
     versions = book_and_extend()
     apply_catalog_edits(spark, data_dir, results.folder)
-    return _products_through(versions + book_and_extend(), lines)
+    return _products_through(versions + book_and_extend(), sales)
 
 
 def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,7 +117,7 @@ def _changes_since_intake(delivered: DataFrame, results: Results) -> DataFrame:
     return catalog.changed_entries(results.read("item_catalog", CATALOG, version=0), delivered)
 
 
-def _products_through(versions: list[DataFrame], lines: DataFrame) -> DataFrame:
+def _products_through(versions: list[DataFrame], sales: DataFrame) -> DataFrame:
     def entry_in(number: int) -> Column:
         return F.max(F.when(F.col("version") == number, F.struct(*CATALOG_ATTRIBUTES)))
 
@@ -125,7 +129,6 @@ def _products_through(versions: list[DataFrame], lines: DataFrame) -> DataFrame:
         return F.when(state_in(number) == "filled", total("revenue")).otherwise(0).cast("double")
 
     numbered = [catalog.catalog_entries(rows).withColumn("version", F.lit(n)) for n, rows in enumerate(versions, 1)]
-    sales = lines.select(*CATALOG_KEY, over_copies("total_item_cost").alias("revenue"))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*numbered, sales])
         .groupBy(*CATALOG_KEY)

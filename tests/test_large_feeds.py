@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyfork.operators import sizing
-from tallyfork.plans import facts, updates
+from tallyfork.plans import catalog, facts, updates
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.reports.charges import allocate_order_charges
@@ -111,3 +111,8 @@ def test_charges_are_split_in_as_many_tasks_as_the_feeds_need(spark, awkward_dir
 def test_booking_tasks_grow_in_line_with_the_feeds(spark):
     sizes = (0, 10**3 * sizing.MEBIBYTE, 10**4 * sizing.MEBIBYTE, 2**60)
     assert [sizing.booking_tasks(spark.range(rows)) for rows in sizes] == [None, 1001, 10_001, None]
+
+
+def test_the_catalog_cycle_finds_unknown_products_without_reading_the_lines_again(spark, awkward_dir, plans_of):
+    assert_as_defined(catalog.run_catalog_cycle(spark, awkward_dir), "run_catalog_cycle", awkward_dir)
+    assert len(plans_of("item_catalog")) == 4 and "/lines-" not in "".join(plans_of("item_catalog"))
