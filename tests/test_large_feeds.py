@@ -19,7 +19,17 @@ from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
 from tallyfork.streaming.arrivals import follow_exports
 from tallyfork.streaming.orders import stream_order_fact
-from tests.support import ALIASES, assert_as_defined, csv_text, entry, order, settings, values, write_tables
+from tests.support import (
+    ALIASES,
+    assert_as_defined,
+    csv_text,
+    entry,
+    order,
+    rows_shuffled,
+    settings,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -116,3 +126,9 @@ def test_booking_tasks_grow_in_line_with_the_feeds(spark):
 def test_the_catalog_cycle_finds_unknown_products_without_reading_the_lines_again(spark, awkward_dir, plans_of):
     assert_as_defined(catalog.run_catalog_cycle(spark, awkward_dir), "run_catalog_cycle", awkward_dir)
     assert len(plans_of("item_catalog")) == 4 and "/lines-" not in "".join(plans_of("item_catalog"))
+
+
+def test_the_delivered_orders_are_read_back_without_a_shuffle(spark, awkward_dir):
+    delivered = facts.publish_order_fact_csv(spark, awkward_dir)
+    assert rows_shuffled(delivered) <= 2 * len(delivered.inputFiles())
+    assert_as_defined(delivered, "publish_order_fact_csv", awkward_dir)
