@@ -13,6 +13,7 @@ from tallyfork.functions.money import total
 from tallyfork.functions.ordering import fields_of
 from tallyfork.functions.times import local_date, month_of, order_month
 from tallyfork.operators import facts
+from tallyfork.operators.key_filters import cannot_match, may_match
 from tallyfork.operators.pricing import count_prices
 from tallyfork.operators.snapshots import booked_snapshot, completed_sales, rank_snapshots
 from tallyfork.plans.catalog import open_ledger
@@ -40,7 +41,8 @@ def close_monthly_books(
     ledger = open_ledger(data_dir, results, rules)
     known_from = month_of(local_date(F.col("exported_at"), rules.time_zone) - deadline_day)
     orders = _booking_periods(ledger.prepared_orders.withColumn("known_from", known_from), rules)
-    prices = count_prices(ledger.prepared_items.withColumn("known_from", known_from), "primary_key", "known_from")
+    items = ledger.prepared_items.withColumn("known_from", known_from)
+    prices = count_prices(items, "primary_key", "known_from", only=ledger.keys_with_copies)
     orders, prices = _once_per_edition(
         materialize(ledger.without_excluded(orders), "booking-periods"),
         materialize(ledger.without_excluded(prices).drop("primary_key"), "known-prices"),
@@ -69,18 +71,29 @@ def _booking_periods(snapshots: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _once_per_edition(orders: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An edition is what is known of an alternate key from one close until another. Each gets a key of its own."""
+    """An edition is what is known of an alternate key from one close until another. Each gets a key of its own.
+
+    Only keys with several editions are listed and joined. The rows of any other are its one edition as they stand.
+    """
     news = orders.selectExpr("primary_key_alt", "explode(array_compact(array(known_from, replaced_in))) AS known_from")
-    editions = (
+    editions = materialize(
         news.union(prices.select(news.columns))
         .groupBy("primary_key_alt")
         .agg(F.sort_array(F.collect_set("known_from")).alias("closes"))
+        .where("size(closes) > 1")
         .selectExpr("*", "posexplode(closes) AS (place, valid_from)")
-        .selectExpr("primary_key_alt", "valid_from", "get(closes, place + 1) AS valid_to")
+        .selectExpr("primary_key_alt", "valid_from", "get(closes, place + 1) AS valid_to"),
+        "editions",
     )
 
     def in_editions(rows: DataFrame) -> DataFrame:
-        known = rows.join(editions, "primary_key_alt").where("known_from <= valid_from")
+        revised, single = (split(rows, editions, ["primary_key_alt"]) for split in (may_match, cannot_match))
+        known = (
+            revised.join(editions.hint("merge"), "primary_key_alt", "left")
+            .unionByName(single, allowMissingColumns=True)
+            .withColumn("valid_from", F.coalesce("valid_from", "known_from"))
+            .where("known_from <= valid_from")
+        )
         return known.withColumn("primary_key_alt", F.concat_ws(" @ ", "primary_key_alt", "valid_from"))
 
     return in_editions(orders).where("replaced_in IS NULL OR valid_from < replaced_in"), in_editions(prices)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyfork.operators import sizing
-from tallyfork.plans import catalog, facts, updates
+from tallyfork.plans import catalog, closing, facts, updates
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.reports.charges import allocate_order_charges
 from tallyfork.schemas import ITEM_FACT
 from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
+from tallyfork.sources.scratch import materialize
 from tallyfork.streaming.arrivals import follow_exports
 from tallyfork.streaming.orders import stream_order_fact
 from tests.support import (
@@ -132,3 +134,15 @@ def test_the_delivered_orders_are_read_back_without_a_shuffle(spark, awkward_dir
     delivered = facts.publish_order_fact_csv(spark, awkward_dir)
     assert rows_shuffled(delivered) <= 2 * len(delivered.inputFiles())
     assert_as_defined(delivered, "publish_order_fact_csv", awkward_dir)
+
+
+def test_only_orders_with_several_editions_are_moved_to_get_them(spark):
+    july, august = date(2023, 7, 1), date(2023, 8, 1)
+    keys = spark.range(500).selectExpr("string(id) AS primary_key_alt", f"DATE '{july}' AS known_from")
+    late = spark.range(1).selectExpr("'7'", f"DATE '{august}'")
+    orders = materialize(keys.selectExpr("*", "CAST(NULL AS date) AS replaced_in"), "orders")
+    editions, _ = closing._once_per_edition(orders, materialize(keys.union(late), "prices"))
+    assert rows_shuffled(editions) < 20
+    expected = {(f"{number} @ {july}", july, august if number == 7 else None) for number in range(500)}
+    expected.add((f"7 @ {august}", august, None))
+    assert values(editions, "primary_key_alt", "valid_from", "valid_to") == sorted(expected)
