@@ -215,10 +215,12 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str, rules: Rules = D
     ledger = Ledger.open(spark, data_dir, rules)
     day = ["location", "product_plu", "order_placed_date"]
     orders = materialize(ledger.order_columns(*SNAPSHOT_KEY, *day, "product_name"), "orders")
-    counted = ledger.without_excluded(count_prices(ledger.prepared_items, "primary_key", *day)).drop("primary_key")
+    counted = count_prices(ledger.prepared_items, "primary_key", *day, only=ledger.keys_with_copies)
+    counted = ledger.without_excluded(counted).drop("primary_key")
+    orders, counted = (by_alternate_key(rows, ledger.tasks) for rows in (orders, counted))
     charged = materialize(prices_of_orders(counted, orders), "charged-prices")
-    lines = unpack_baskets(by_alternate_key(in_reporting_period(orders, rules)), rules)
-    unpriced = lines.where(F.col("product_plu") != rules.missing_code).join(charged, _ITEM_KEY, "left_anti")
+    lines = unpack_baskets(in_reporting_period(orders, rules), rules).where(F.col("product_plu") != rules.missing_code)
+    unpriced = lines.join(by_alternate_key(charged, ledger.tasks).hint("merge"), _ITEM_KEY, "left_anti")
     unpriced = materialize(unpriced.select("primary_key", "line_pos", "quantity", *day), "unpriced-lines")
 
     evidence = usual_prices(charged, day, F.col("copies")).select(

@@ -15,6 +15,7 @@ from tallyfork.plans import catalog, closing, facts, updates
 from tallyfork.plans.ledger import Ledger
 from tallyfork.plans.stored_books import StoredBooks, table_of_orders
 from tallyfork.reports.charges import allocate_order_charges
+from tallyfork.reports.reconciliation import estimate_missing_prices
 from tallyfork.schemas import ITEM_FACT
 from tallyfork.sources.exports import ORDER_EXPORTS
 from tallyfork.sources.results import Results
@@ -146,3 +147,9 @@ def test_only_orders_with_several_editions_are_moved_to_get_them(spark):
     expected = {(f"{number} @ {july}", july, august if number == 7 else None) for number in range(500)}
     expected.add((f"7 @ {august}", august, None))
     assert values(editions, "primary_key_alt", "valid_from", "valid_to") == sorted(expected)
+
+
+def test_missing_prices_are_found_in_as_many_tasks_as_the_feeds_need(spark, awkward_dir, many_tasks, plans_of):
+    assert_as_defined(estimate_missing_prices(spark, awkward_dir), "estimate_missing_prices", awkward_dir)
+    (charged,), (unpriced,) = plans_of("charged-prices"), plans_of("unpriced-lines")
+    assert tasks_by_alternate_key(charged + unpriced) == {many_tasks}
