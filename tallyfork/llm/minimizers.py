@@ -75,15 +75,26 @@ def number_repeats(hashes: np.ndarray, owners: np.ndarray, positions: np.ndarray
     Where one word or phrase stands many times in a row, every repeat is a minimizer. One for each `stride` words
     and the last say as much as all.
     """
-    order = np.argsort(hashes, kind="stable")
+    may_repeat = _may_repeat(hashes + owners.astype(np.uint64) * _MULTIPLIER)
+    order = may_repeat[np.argsort(hashes[may_repeat], kind="stable")]
     is_first = (np.diff(hashes[order], prepend=hashes[:1]) != 0) | (np.diff(owners[order], prepend=-1) != 0)
     starts_row = is_first | (np.diff(positions[order], prepend=0) >= stride)
     is_kept = starts_row | np.roll(starts_row, -1) | (np.diff(positions[order] // stride, prepend=0) != 0)
-    places, earlier = np.arange(np.count_nonzero(is_kept)), np.full(len(hashes), -1)
+    places, earlier = np.arange(np.count_nonzero(is_kept)), np.zeros(len(hashes), np.int64)
+    earlier[order] = -1
     earlier[order[is_kept]] = places - np.maximum.accumulate(places * is_first[is_kept])
     return earlier
 
 
+def _may_repeat(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that share their high half with another. Sorting values is far faster than places."""
+    ordered = np.sort(hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64))
+    pairs = np.flatnonzero((ordered[1:] ^ ordered[:-1]) <= _LOW_HALF)
+    is_paired = np.zeros(len(hashes), bool)
+    is_paired[(ordered[np.append(pairs, pairs + 1)] & _LOW_HALF).view(np.int64)] = True
+    return np.flatnonzero(is_paired)
+
+
 def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
     return mixed(first) + second

@@ -34,11 +34,13 @@ class Packing:
         shift = np.uint64(64 - min(bits or self.bits_per_shuffle, self.bits))
         for records in gathered(chunks):
             buckets = (records["key"] >> shift).view(np.int64)
-            order = np.argsort(buckets)
+            # Numbers of 16 bits are sorted by counting. That keeps a text's records together, so they compress better.
+            order = np.argsort(buckets.astype(np.uint16), kind="stable") if shift >= 48 else np.argsort(buckets)
             firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
             # A pack has all its records' first bytes, then the second, and so on, which compresses far better.
             content = records.view(np.uint8).reshape(len(records), -1).take(order, axis=0)
-            packs = [content[first:end].T.tobytes() for first, end in pairwise([*firsts.tolist(), len(order)])]
+            bounds = pairwise([*firsts.tolist(), len(order)])
+            packs = [np.ascontiguousarray(content[first:end].T).tobytes() for first, end in bounds]
             yield pa.record_batch({"bucket": buckets[order[firsts]], "records": pa.array(packs, pa.binary())})
 
     def unpack(self, batches: Iterator[pa.RecordBatch], whole_buckets: bool = True) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tallyfork.llm import jobs
 from tallyfork.llm.alignment import align_chain, passages_along, passages_in
 from tallyfork.llm.chaining import GAP_COST, chain_scores, collinear_chains
-from tallyfork.llm.minimizers import hash_words, minimizers
+from tallyfork.llm.minimizers import hash_words, minimizers, number_repeats
 from tallyfork.llm.packs import PACK_COLUMNS, Packing, records_from
 from tallyfork.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages, seed_listers
 from tallyfork.llm.runtime import prepare_workers
@@ -267,3 +267,18 @@ def test_every_window_has_a_seed_and_none_spans_two_texts():
     starts, _ = minimizers(*hash_words(pa.array([prose(1, 13), prose(2, 200)])), k=5, window=10)
     assert 13 <= starts.min() and starts.max() <= 213 - 5
     assert all(set(starts) & set(range(first, first + 10)) for first in range(13, 200))
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0, 1, 2**32, 2**63, 2**64 - 1])), max_size=40))
+def test_seeds_are_numbered_within_their_text_even_where_hashes_share_their_high_half(seeds):
+    seeds.sort(key=lambda seed: seed[0])
+    owners, hashes = np.array([seed[0] for seed in seeds], int), np.array([seed[1] for seed in seeds], np.uint64)
+    earlier = number_repeats(hashes, owners, np.arange(len(seeds)), stride=1)
+    assert earlier.tolist() == [seeds[:place].count(seed) for place, seed in enumerate(seeds)]
+
+
+def test_a_pack_keeps_its_records_in_their_order():
+    packing, keys = Packing(SEED, bits=4), np.random.default_rng(1).integers(0, 2**64, 5000, np.uint64)
+    (packs,) = packing.pack([records_from(SEED, key=keys, position=np.arange(len(keys)))])
+    positions = packing.records_of(packs["records"].to_pylist())["position"].tolist()
+    assert positions == sorted(range(len(keys)), key=lambda place: int(keys[place]) >> 60)
