@@ -26,7 +26,7 @@ def item_fact(
     """Store item_fact: one row per order and cataloged product, with the order's header."""
     results = Results(spark, output_dir)
     rows = open_ledger(data_dir, results, rules).item_fact
-    return results.save("item_fact", conform(rows, ITEM_FACT))
+    return results.save("item_fact", conform(rows, ITEM_FACT), compression="zstd")
 
 
 def order_fact(
@@ -35,7 +35,7 @@ def order_fact(
     """Store order_fact: one row per order, with its food, dessert and drink revenue and a readable basket."""
     results = Results(spark, output_dir)
     rows = open_ledger(data_dir, results, rules).order_fact
-    return results.save("order_fact", conform(rows, order_fact_columns(rules.revenue_columns)))
+    return results.save("order_fact", conform(rows, order_fact_columns(rules.revenue_columns)), compression="zstd")
 
 
 def corrected_order_fact(

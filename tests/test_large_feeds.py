@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -27,6 +28,7 @@ from tests.support import (
     assert_as_defined,
     csv_text,
     entry,
+    final_plan,
     order,
     rows_shuffled,
     settings,
@@ -137,6 +139,27 @@ def test_the_delivered_orders_are_read_back_without_a_shuffle(spark, awkward_dir
     assert_as_defined(delivered, "publish_order_fact_csv", awkward_dir)
 
 
+@pytest.mark.parametrize("fact", ["order_fact", "item_fact"])
+def test_a_fact_deals_out_its_orders_once_and_its_prices_once(spark, awkward_dir, fact):
+    plan = final_plan(getattr(Ledger.open(spark, awkward_dir), fact))
+    assert plan.count("- Exchange hashpartitioning(primary_key_alt") == 2
+
+
+@pytest.mark.parametrize("job", [facts.order_fact, facts.item_fact])
+def test_the_stored_facts_are_compressed_with_zstd(spark, awkward_dir, job):
+    files = [pq.read_metadata(path) for path in job(spark, awkward_dir).inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("job", [facts.publish_order_fact_csv, facts.publish_item_fact_csv])
+def test_a_delivery_is_sorted_in_as_many_tasks_as_its_size_needs(spark, awkward_dir, job, monkeypatch):
+    monkeypatch.setattr(sizing, "_BYTES_PER_SORTING_TASK", 2000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        delivered = job(spark, awkward_dir)
+    assert len(delivered.inputFiles()) > 2
+    assert_as_defined(delivered, job.__name__, awkward_dir)
+
+
 def test_only_orders_with_several_editions_are_moved_to_get_them(spark):
     july, august = date(2023, 7, 1), date(2023, 8, 1)
     keys = spark.range(500).selectExpr("string(id) AS primary_key_alt", f"DATE '{july}' AS known_from")
